@@ -25,6 +25,16 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Names that Spark can tell apart although it ignores case: a repeat gets trailing underscores."""
+    taken: dict[str, str] = {}
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())
+
+
 def col(column: str | Column) -> Column:
     """The column with exactly this name; an expression passes through."""
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -108,8 +108,8 @@ def chi2_tail(statistic: str | Column, df: str | Column) -> Column:
 def kolmogorov_tail(distance: str | Column, count: str | Column) -> Column:
     """The chance that ``count`` values lie at least ``distance`` from their true distribution function.
 
-    Small samples use exact forms at both ends. Elsewhere this is Kolmogorov's limit with the finite-sample
-    correction of Vrbik (2018), whose error is below 0.01 for any count and falls quickly as it grows.
+    It is exact for up to 20 values. Beyond, it is Kolmogorov's limit with the finite-sample correction of
+    Vrbik (2018), whose error starts at about 0.001 and falls as the count grows.
     """
     d, n = col(distance), col(count)
     x = F.sqrt(n) * d
@@ -119,23 +119,19 @@ def kolmogorov_tail(distance: str | Column, count: str | Column) -> Column:
         F.lit(0.0),
         lambda total, k: total - 2 * F.pow(-1.0, k) * F.exp(-2 * F.pow(k * corrected, 2.0)),
     )
-    small = n <= _LARGEST_FACTORIAL
-    tail = (
-        F.when(n * d <= 0.5, 1.0)
-        .when(small & (n * d <= 1), 1 - F.factorial(n) * F.pow(2 * d - F.try_divide(F.lit(1), n), n))
-        .when(small & ((d >= 0.5) | (x >= 0.75)), 2 * _one_sided_tail(d, n))
-        .when(corrected < 0.2, 1.0)
-        .otherwise(series)
-    )
-    return _reported(tail)
+    tail = F.when(n <= _LARGEST_FACTORIAL, 1 - _within_band(d, n)).when(corrected < 0.2, 1.0).otherwise(series)
+    return F.when(d.isNotNull(), _reported(tail))
+
 
+def _within_band(d: Column, n: Column) -> Column:
+    """The chance that all ``n`` values stay within ``d``: Steck's (1971) determinant, by its leading minors."""
 
-def _one_sided_tail(d: Column, n: Column) -> Column:
-    """The exact one-sided tail of Birnbaum and Tingey (1951)."""
+    def extend(minors: Column, size: Column) -> Column:
+        def add_term(total: Column, span: Column) -> Column:
+            width = F.least((size - span) / n + d, F.lit(1.0)) - F.greatest(size / n - d, F.lit(0.0))
+            return total - F.get(minors, size - span) * F.pow(F.least(-width, F.lit(0.0)), span) / F.factorial(span)
 
-    def term(j: Column) -> Column:
-        share = F.least(d + j / n, F.lit(1.0))
-        ways = F.factorial(n) / F.factorial(j) / F.factorial(n - j)
-        return ways * F.pow(1 - share, n - j) * F.pow(share, j - 1)
+        return F.array_append(minors, F.aggregate(F.sequence(F.lit(1), size), F.lit(0.0), add_term))
 
-    return d * F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda total, j: total + term(j))
+    minors = F.aggregate(F.sequence(F.lit(1), n.cast("int")), F.array(F.lit(1.0)), extend)
+    return F.factorial(n) * F.element_at(minors, -1)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from statloom.frames import all_quoted, col, collect_at_most, expressions, named
+from statloom.frames import all_quoted, col, collect_at_most, distinct_names, expressions
 from statloom.functions.numbers import finite
 from statloom.operators.anova import exact_if_constant
 from statloom.operators.groups import ROWS
@@ -150,13 +150,7 @@ class Indicators:
         Spark ignores case in column names, so a name that is already taken gets a trailing underscore.
         """
         kept = [name for name in df.columns if name not in self.levels]
-        taken, flags = {name.lower() for name in kept}, {}
-        for name, flag in zip(self.names(), self.flags()):
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            flags[name] = flag
-        return df.select(*all_quoted(kept), *named(flags))
+        return df.select(*all_quoted(kept), *self.flags()).toDF(*distinct_names([*kept, *self.names()]))
 
     def stack(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and indicator: the columns in ``keep``, ``feature`` and ``flag``."""

@@ -76,6 +76,11 @@ class Groups:
         compact = row_count <= most or tally(frame, keys).where(F.col(ROWS) > most).isEmpty()
         return cls(frame.repartition(*all_quoted(keys)) if compact else frame, keys, row_count, compact)
 
+    @property
+    def by(self) -> list[str]:
+        """The columns that the caller grouped by."""
+        return [key for key in self.keys if key != _WHOLE_TABLE]
+
     def rows(self) -> DataFrame:
         """The table with everything that was added to it."""
         return self.frame.drop(_WHOLE_TABLE)
@@ -107,8 +112,8 @@ class Groups:
         return replace(self, frame=frame) if self.compact else Groups.of(frame, self.keys)
 
     def summarise(self, **aggregates: Column) -> DataFrame:
-        """One row per group."""
-        return self.frame.groupBy(all_quoted(self.keys)).agg(*named(aggregates)).drop(_WHOLE_TABLE)
+        """One row per group. A table that is one group gives a row even when it is empty."""
+        return self.frame.groupBy(all_quoted(self.by)).agg(*named(aggregates))
 
     def rank(self, *order: str | Column, weight: str | Column = ROWS) -> Groups:
         """Add ``BEFORE`` and ``TOTAL``. ``order`` must tell the rows of a group apart."""

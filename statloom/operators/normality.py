@@ -116,13 +116,14 @@ def qq_of_counts(counts: Groups, value_name: str, intervals: int = 1000) -> Data
     first = F.expr(f"({BEFORE} * {steps} + {span} - 1) DIV {span}")
     last = F.expr(f"least((({BEFORE} + {ROWS}) * {steps} - 1) DIV {span}, {steps})")
     quantile = F.col("_quantile")
-    shown = ranked.rows().where(first <= last)
     return (
-        shown.withColumn("_step", F.explode(F.sequence(first, last)))
+        ranked.rows()
+        .where(first <= last)
+        .withColumn("_step", F.explode(F.sequence(first, last)))
         .withColumn("point_no", F.expr(f"1 + (_step * {span}) DIV {steps}"))
         .withColumn("_quantile", normal_quantile(F.col("point_no") / (F.col(TOTAL) + 1)))
         .select(
-            *all_quoted(key for key in counts.keys if key in shown.columns),
+            *all_quoted(counts.by),
             "point_no",
             snap_to_zero(VALUE).alias(value_name),
             snap_to_zero(quantile).alias("normal_quantile"),

@@ -21,4 +21,4 @@ def equivalent_sql(job: Callable) -> str | None:
 
 
 def _read(path: Path) -> str:
-    return _INCLUDE.sub(lambda match: _read(next(_PLANS.glob(f"*/sql/{match[1]}.sql"))), path.read_text("utf-8"))
+    return _INCLUDE.sub(lambda match: _read(next(_PLANS.rglob(f"{match[1]}.sql"))), path.read_text("utf-8"))

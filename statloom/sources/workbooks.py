@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statloom.frames import all_quoted, collect_at_most
+from statloom.frames import all_quoted, collect_at_most, distinct_names, quoted
 from statloom.functions.dates import from_serial_days, parse_timestamp
 from statloom.functions.labels import null_if_token
 from statloom.functions.numbers import to_numeric
@@ -20,7 +20,7 @@ from statloom.sources import xlsx
 from statloom.sources.delimited import write_csv
 from statloom.sources.store import ResultStore
 
-_ORIGIN = "file_name string, sheet_no int, sheet_name string, row_no int, error string"
+_ORIGIN = {"file_name": "string", "sheet_no": "int", "sheet_name": "string", "row_no": "int", "error": "string"}
 _ROWS_PER_BATCH = 10_000
 
 
@@ -34,7 +34,8 @@ def sheet_rows(
     sound sheets, but one row with an ``error``.
     """
     columns = list(columns)
-    schema = StructType.fromDDL(", ".join([_ORIGIN, *(f"{name} string" for name in all_quoted(columns))]))
+    names = distinct_names([*_ORIGIN, *columns])
+    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {_ORIGIN.get(name, 'string')}" for name in names))
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +49,7 @@ def sheet_rows(
 
     files = workbooks.select("file_name", "content")
     rows = (files if files.isStreaming else spread(files)).mapInArrow(decode, schema)
-    return rows.withColumns({name: null_if_token(name) for name in columns})
+    return rows.withColumns({name: null_if_token(name) for name in names if name not in _ORIGIN})
 
 
 def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
