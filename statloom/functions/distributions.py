@@ -1,15 +1,15 @@
 """Probability distributions as column expressions.
 
 The normal functions run on every row of a table, so they are rational approximations that Spark compiles.
+They add their result in several projections: as one expression they would outgrow what the JVM optimises.
 The F and chi-squared tails run once per test and call Commons Math, which ships with Spark.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import col
@@ -61,24 +61,32 @@ def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]])
     return _polynomial(x, coefficients[0]) / _polynomial(x, coefficients[1])
 
 
-def normal_quantile(probability: str | Column) -> Column:
-    """The standard normal quantile to double precision; null unless the probability is inside (0, 1)."""
-    p = col(probability)
+def with_normal_quantile(df: DataFrame, name: str, probability: str | Column) -> DataFrame:
+    """Add the standard normal quantile to double precision; null unless the probability is inside (0, 1)."""
+    p, depth, x = F.col("_p"), F.col("_depth"), F.col("_x")
     offset = p - 0.5
-    depth = F.sqrt(-F.log(F.least(p, 1 - p)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _QUANTILE_TAIL)).otherwise(
-        _rational(depth - 5, _QUANTILE_FAR_TAIL)
+    central, near = F.abs(offset) <= 0.425, depth <= 5
+    tail = F.when(near, _rational(x, _QUANTILE_TAIL)).when(~near, _rational(x, _QUANTILE_FAR_TAIL))
+    argument = F.when(central, 0.180625 - offset * offset).when(near, depth - 1.6).otherwise(depth - 5)
+    return (
+        df.withColumn("_p", col(probability))
+        .withColumn("_depth", F.when(~central, F.sqrt(-F.log(F.least(p, 1 - p)))))
+        .withColumn("_x", F.zeroifnull(argument))
+        .withColumn(name, F.when(central, offset * _rational(x, _QUANTILE_CENTRE)).otherwise(F.sign(offset) * tail))
+        .drop("_p", "_depth", "_x")
     )
-    centre = offset * _rational(0.180625 - offset * offset, _QUANTILE_CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)
 
 
-def normal_cdf(score: str | Column) -> Column:
-    """The standard normal distribution function, with an absolute error below 1e-14."""
-    z = col(score)
-    size = F.least(F.abs(z), F.lit(40.0))
-    tail = F.exp(size * size / -2) * _rational(size, _TAIL_RATIO)
-    return F.when(z > 0, 1 - tail).when(z <= 0, tail)
+def with_normal_cdf(df: DataFrame, name: str, score: str | Column) -> DataFrame:
+    """Add the standard normal distribution function, with an absolute error below 1e-14."""
+    z, x = F.col("_z"), F.col("_x")
+    tail = F.exp(x * x / -2) * _rational(x, _TAIL_RATIO)
+    return (
+        df.withColumn("_z", col(score))
+        .withColumn("_x", F.least(F.abs(z), F.lit(40.0)))
+        .withColumn(name, 0.5 + F.sign(z) * (0.5 - tail))
+        .drop("_z", "_x")
+    )
 
 
 def _special(owner: str, method: str, defined: Column, *arguments: Column) -> Column:

@@ -17,11 +17,15 @@ _SHORT_DECIMAL = r"\A-?\d{1,18}+(?:\.\d++)?\z"
 _INTEGER = r"\A[+-]?\d++\z"
 
 
+def is_finite(value: str | Column) -> Column:
+    """Whether a number is neither NaN nor infinite."""
+    # Spark orders NaN above infinity, so one comparison rules out all three.
+    return F.abs(col(value).cast("double")) < math.inf
+
+
 def finite(value: str | Column) -> Column:
     """The value, or null if it is NaN or infinite."""
-    value = col(value)
-    # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(is_finite(value), col(value))
 
 
 def to_numeric(text: str | Column, padded: bool = True) -> Column:

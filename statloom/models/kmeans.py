@@ -11,15 +11,15 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import col
-from statloom.operators.batches import map_matrix, matrix_frame, reduce_batches, to_matrix
+from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete, to_matrix
 from statloom.operators.sampling import row_hash
-from statloom.runtime import cached
 
 _SEEDING_ROWS = 3_000
 _MOST_STEPS = 300
@@ -56,23 +56,45 @@ class KMeansModel:
         return assigned.withColumns({"segment": result[0].cast("int"), "distance": result[1]}).drop("_assigned")
 
 
+class _Step(NamedTuple):
+    """What a Lloyd step learns about some centres, and the ``gain`` in cost from moving them to the means."""
+
+    centres: np.ndarray
+    means: np.ndarray
+    sizes: np.ndarray
+    cost: float
+    gain: float
+
+    @classmethod
+    def of(cls, centres: np.ndarray, totals: np.ndarray) -> _Step:
+        """Evaluate the ``_cluster_totals`` of these centres. The centre of an empty cluster stays put."""
+        sizes, squares, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
+        means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+        cost = squares.sum() - 2 * (centres * sums).sum() + (sizes * centres * centres).sum()
+        gain = (sizes * (means - centres) ** 2).sum()
+        return cls(centres, means, sizes[:, 0].astype(np.int64), max(float(cost), 0.0), float(gain))
+
+    def settled(self, tolerance: float) -> bool:
+        """Whether moving the centres would save at most ``tolerance`` of the cost, or only rounding noise."""
+        return self.gain <= tolerance * self.cost or np.allclose(self.means, self.centres, rtol=1e-12, atol=0)
+
+
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (points @ centres.T - (centres * centres).sum(axis=1) / 2).argmax(axis=1)
 
 
-def _cluster_totals(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
-    """For each centre of each run: the count, summed squared norm and coordinate sums of its points."""
-    summands = np.column_stack([np.ones(len(points)), (points * points).sum(axis=1), points])
-    return np.vstack(
-        [(_nearest(points, centres) == np.arange(len(centres))[:, None]) @ summands for centres in runs]
-    )
+def _summands(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(points)), (points * points).sum(axis=1), points])
+
 
+def _cluster_totals(summands: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre: the count, the summed squared norm and the coordinate sums of its points."""
+    return (_nearest(summands[:, 2:], centres) == np.arange(len(centres))[:, None]) @ summands
 
-def _lloyd_step(centres: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, float]:
-    """The means of the clusters around ``centres`` (an empty one stays put), and the cost of ``centres``."""
-    sizes, squares, sums = totals[:, :1], totals[:, 1], totals[:, 2:]
-    cost = squares.sum() - 2 * (centres * sums).sum() + (sizes * centres * centres).sum()
-    return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), max(float(cost), 0.0)
+
+def _all_totals(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+    summands = _summands(require_complete(points))
+    return np.vstack([_cluster_totals(summands, centres) for centres in runs])
 
 
 def _seed(sample: np.ndarray, k: int, rng: np.random.Generator, tolerance: float) -> np.ndarray:
@@ -86,13 +108,14 @@ def _seed(sample: np.ndarray, k: int, rng: np.random.Generator, tolerance: float
         chosen.append(candidates[best])
         gaps = trials[best]
 
+    summands = _summands(sample)
     centres = moved = sample[chosen]
     for _ in range(_MOST_STEPS):
-        totals = _cluster_totals(sample, [moved])
-        if not totals[:, 0].all():
+        step = _Step.of(moved, _cluster_totals(summands, moved))
+        if not step.sizes.all():
             break
-        centres, moved = moved, _lloyd_step(moved, totals)[0]
-        if ((moved - centres) ** 2).sum() <= tolerance:
+        centres, moved = step.centres, step.means
+        if step.settled(tolerance / 10):
             break
     return centres
 
@@ -100,11 +123,14 @@ def _seed(sample: np.ndarray, k: int, rng: np.random.Generator, tolerance: float
 def _seeding_sample(rows: DataFrame, largest_k: int) -> np.ndarray:
     """The rows with the lowest tickets, plus further distinct points if those are too few for ``largest_k``."""
     ticket, *coordinates = rows.columns
-    sample = to_matrix(rows.orderBy(*rows.columns).limit(_SEEDING_ROWS).drop(ticket).toArrow().columns)
-    if len(sample) == _SEEDING_ROWS and len(np.unique(sample, axis=0)) < largest_k:
+    # Thinning out first keeps every task from sending a full sample of its own to the final merge.
+    stride = max(1, rows.count() // (2 * _SEEDING_ROWS))
+    lowest = rows.where(F.pmod(ticket, F.lit(stride)) == 0).orderBy(*rows.columns).limit(_SEEDING_ROWS)
+    sample = to_matrix(lowest.drop(ticket).toArrow().columns)
+    if len(np.unique(sample, axis=0)) < largest_k:
         distinct = rows.select(coordinates).distinct().orderBy(coordinates).limit(largest_k)
         sample = np.vstack([sample, to_matrix(distinct.toArrow().columns)])
-    return sample
+    return require_complete(sample)
 
 
 def fit_kmeans(
@@ -118,49 +144,41 @@ def fit_kmeans(
 ) -> dict[int, KMeansModel]:
     """The cheapest of ``starts`` runs for each count that does not exceed the number of distinct points.
 
-    ``columns`` must be complete and should be standardised. A run ends when its centres move by a summed
-    square of at most ``tolerance`` times the mean variance of the columns. With ``key``, columns that
-    identify a row, repeated points are sampled in proportion.
+    ``columns`` must be complete and should be standardised. A run ends when moving its centres would save
+    at most ``tolerance`` of its cost. With ``key``, columns that identify a row, repeated points are seeded
+    in proportion to their number.
     """
     cluster_counts = sorted(cluster_counts)
-    ticket = row_hash(key or columns, seed, "kmeans")
-    with cached(matrix_frame(df, [ticket, *map(col, columns)])) as rows:
-        sample = _seeding_sample(rows, max(cluster_counts))
-        if not np.isfinite(sample).all():
-            raise ValueError("A coordinate is missing. Drop or fill incomplete rows first.")
-        feasible = [k for k in cluster_counts if k <= len(np.unique(sample, axis=0))]
-        if not feasible:
-            return {}
-        tolerance *= sample.var(axis=0).mean()
-        runs = [
-            _seed(sample, k, np.random.default_rng([seed, k, start]), tolerance)
-            for k in feasible
-            for start in range(starts)
-        ]
-        finished = _converge(rows.drop(rows.columns[0]), runs, list(columns), tolerance)
+    rows = matrix_frame(df, [row_hash(key or columns, seed, "kmeans"), *map(col, columns)])
+    sample = _seeding_sample(rows, max(cluster_counts))
+    distinct_points = len(np.unique(sample, axis=0))
+    runs = [
+        _seed(sample, k, np.random.default_rng([seed, k, start]), tolerance)
+        for k in cluster_counts
+        for start in range(starts)
+        if k <= distinct_points
+    ]
+    with CachedMatrix(rows.drop(rows.columns[0])) as points:
+        finished = _converge(points, runs, tolerance)
 
     best: dict[int, KMeansModel] = {}
-    for model in sorted(finished, key=lambda model: (0 in model.sizes, model.cost)):
-        best.setdefault(len(model.centres), model)
-    return dict(sorted(best.items()))
+    for step in sorted(finished, key=lambda step: (len(step.centres), not step.sizes.all(), step.cost)):
+        fitted = step.centres.tolist(), step.means.tolist(), step.sizes.tolist()
+        best.setdefault(len(step.centres), KMeansModel(list(columns), *fitted, step.cost))
+    return best
 
 
-def _converge(points: DataFrame, runs: list[np.ndarray], columns: list[str], tolerance: float) -> list[KMeansModel]:
-    finished = []
-    for steps_left in reversed(range(_MOST_STEPS)):
+def _converge(points: CachedMatrix, runs: list[np.ndarray], tolerance: float) -> list[_Step]:
+    finished, passes = [], 0
+    while runs:
         # Sorting the centres numbers them and shows which runs have met, so that each is followed once.
         ordered = (centres[np.lexsort(centres.T[::-1])] for centres in runs)
         active, runs = list({centres.tobytes(): centres for centres in ordered}.values()), []
-        totals = reduce_batches(points, partial(_cluster_totals, runs=active))
-        for centres, own in zip(active, np.split(totals, np.cumsum([len(centres) for centres in active]))):
-            means, cost = _lloyd_step(centres, own)
+        totals, passes = points.sum(partial(_all_totals, runs=active)), passes + 1
+        for step in map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))):
             # A single cluster has no assignments to change, so it always takes the one step to its exact mean.
-            allowed = tolerance if len(centres) > 1 else tolerance * 1e-12
-            if ((means - centres) ** 2).sum() > allowed and steps_left:
-                runs.append(means)
+            if passes == _MOST_STEPS or (step.settled(tolerance) if len(step.centres) > 1 else passes > 1):
+                finished.append(step)
             else:
-                sizes = own[:, 0].astype(np.int64).tolist()
-                finished.append(KMeansModel(columns, centres.tolist(), means.tolist(), sizes, cost))
-        if not runs:
-            break
+                runs.append(step.means)
     return finished

@@ -37,6 +37,11 @@ class Design:
         """Learn the levels of the categorical columns."""
         return cls(list(numeric), Indicators.fit(df, categorical, drop_first=True))
 
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> Design:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(saved["numeric"], Indicators(**saved["indicators"]))
+
     def names(self) -> list[str]:
         """The names of the terms."""
         return [*self.numeric, *self.indicators.names()]
@@ -62,8 +67,7 @@ class LinearModel:
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> LinearModel:
         """The inverse of ``dataclasses.asdict``."""
-        design = Design(saved["design"]["numeric"], Indicators(**saved["design"]["indicators"]))
-        return cls(design, saved["intercept"], saved["slopes"])
+        return cls(Design.from_dict(saved["design"]), saved["intercept"], saved["slopes"])
 
     def prediction(self) -> Column:
         """The model's value for a row, on the scale of the target it was fitted to."""

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from statloom.frames import all_quoted, col, small_frame
 from statloom.functions.labels import recode
 from statloom.functions.numbers import sigmoid, weighted_sum
-from statloom.operators.batches import matrix_frame, reduce_batches
+from statloom.operators.batches import CachedMatrix, matrix_frame
 from statloom.operators.cleaning import with_binary_label
 from statloom.operators.features import FeatureEncoder
 from statloom.operators.sampling import class_sizes
-from statloom.runtime import cached
 from statloom.sources.store import ResultStore
 
 # Newton's method needs about eight passes where L-BFGS needs hundreds, but its cost per row grows with the
@@ -64,6 +63,9 @@ def fit_logistic(
     Rows whose label is not 0 or 1 are ignored. The result is None if a class is absent.
     """
     rows = with_binary_label(df, label).select(all_quoted([label, *numeric, *categorical]))
+    sizes = class_sizes(rows, label)
+    if len(sizes) < 2:
+        return None
     encoder = FeatureEncoder.fit(rows, numeric, categorical)
     levels = {name: found for name, found in encoder.indicators.levels.items() if found}
     # A category travels as the index of its level and is expanded to indicators only inside the tasks.
@@ -71,22 +73,22 @@ def fit_logistic(
     columns = [col(label), *(F.zeroifnull(col(name)) for name in numeric), *codes]
     widths = [len(found) for found in levels.values()]
 
-    with cached(matrix_frame(encoder.prepare(rows), columns)) as matrix:
-        sizes = class_sizes(matrix, matrix.columns[0])
-        if len(sizes) < 2:
-            return None
-        solve = _by_newton if len(numeric) + sum(widths) <= _NEWTON_FEATURES else _by_lbfgs
-        intercept, *weights = solve(matrix, len(numeric), widths, sizes, c)
+    table = matrix_frame(encoder.prepare(rows), columns)
+    if len(numeric) + sum(widths) > _NEWTON_FEATURES:
+        intercept, *weights = _by_lbfgs(table, len(numeric), sizes, c)
+    else:
+        with CachedMatrix(table) as matrix:
+            intercept, *weights = _by_newton(matrix, len(numeric), widths, sizes, c)
     return LogisticModel(encoder, intercept, weights)
 
 
-def _by_newton(matrix: DataFrame, numbers: int, widths: list[int], sizes: Mapping, c: float) -> list[float]:
+def _by_newton(matrix: CachedMatrix, numbers: int, widths: list[int], sizes: Mapping, c: float) -> list[float]:
     penalty = np.r_[0.0, np.full(numbers + sum(widths), 1 / c)]
     best = np.r_[math.log(sizes[1] / sizes[0]), np.zeros(len(penalty) - 1)]
     best_loss, step = math.inf, np.zeros(len(best))
     for _ in range(_MOST_PASSES):
         trial = best + step
-        totals = reduce_batches(matrix, partial(_derivatives, parameters=trial, numbers=numbers, widths=widths))
+        totals = matrix.sum(partial(_derivatives, parameters=trial, numbers=numbers, widths=widths))
         loss = totals[0] + penalty @ trial**2 / 2
         if loss > best_loss * (1 + 1e-12):
             step /= 2
@@ -116,7 +118,7 @@ def _derivatives(batch: np.ndarray, parameters: np.ndarray, numbers: int, widths
     return np.r_[(softplus - labels * margins).sum(), gradient, (features.T @ features).ravel()]
 
 
-def _by_lbfgs(matrix: DataFrame, numbers: int, widths: list[int], sizes: Mapping, c: float) -> list[float]:
+def _by_lbfgs(matrix: DataFrame, numbers: int, sizes: Mapping, c: float) -> list[float]:
     label, *inputs = matrix.columns
     codes = inputs[numbers:]
     vectors = [f"{name}_levels" for name in codes]

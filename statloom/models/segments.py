@@ -29,7 +29,7 @@ class Segmentation:
         """The best of ten starts on the complete rows. There are no clusters without ``k`` distinct points."""
         rows = drop_missing(df, columns)
         scaler = Scaler.fit(rows, columns)
-        return cls(scaler, fit_kmeans(scaler.transform(rows), columns, [k], key, tolerance=1e-5, seed=seed).get(k))
+        return cls(scaler, fit_kmeans(scaler.transform(rows), columns, [k], key, tolerance=1e-6, seed=seed).get(k))
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Segmentation:

@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import Any
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col
 from statloom.models.ensemble import TreeEnsemble
 from statloom.models.linear import Design
+from statloom.operators.batches import matrix_frame
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.evaluation import binary_metrics
 from statloom.operators.features import Scaler
@@ -59,19 +61,83 @@ def boosted_trees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int
     )
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """How raw rows become a classifier's features: the terms of a design, each standardised."""
+
+    design: Design
+    scaler: Scaler
+
+    @classmethod
+    def fit(cls, training: DataFrame, design: Design) -> Inputs:
+        """Learn the scaling of the terms."""
+        terms = matrix_frame(training, design.columns())
+        return cls(design, Scaler.fit(terms, terms.columns))
+
+    @classmethod
+    def from_dict(cls, saved: Mapping[str, Any]) -> Inputs:
+        """The inverse of ``dataclasses.asdict``."""
+        return cls(Design.from_dict(saved["design"]), Scaler(**saved["scaler"]))
+
+    @cached_property
+    def features(self) -> dict[str, Column]:
+        """Each feature by name, as an expression over a raw row."""
+        scores = self.scaler.scores(dict(zip(self.scaler.scales, self.design.columns())))
+        return dict(zip(self.design.names(), scores.values()))
+
+    def vector(self) -> Column:
+        """All features as an MLlib vector."""
+        return array_to_vector(F.array(*self.features.values()))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A trained MLlib model together with the inputs that it expects."""
+
+    inputs: Inputs
+    model: Model
+
+    @classmethod
+    def load(cls, store: ResultStore, name: str) -> Classifier | None:
+        """What ``save_classifier`` saved."""
+        saved = store.read_json(name)
+        if saved is None:
+            return None
+        model = DefaultParamsReader.loadParamsInstance(_model_path(store, name), store.spark)
+        return cls(Inputs.from_dict(saved), model)
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """Raw rows with complete features, unchanged, with the ``probability`` of class 1 and ``predicted``."""
+        classified = self.model.transform(df.withColumn("features", self.inputs.vector()))
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = classified.select(*all_quoted(df.columns), probability)
+        return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+
+
+def _model_path(store: ResultStore, name: str) -> str:
+    return f"{store.path(name)}/model"
+
+
+def save_classifier(classifier: Classifier | None, store: ResultStore, name: str) -> None:
+    """Save the model in MLlib's format with its features' names and scaling. None is recorded as such."""
+    with store.publishing(name) as folder:
+        if classifier:
+            classifier.model.save(f"{folder}/model")
+        inputs = classifier and classifier.inputs
+        store.add_json(folder, inputs and {"features": inputs.design.names(), **asdict(inputs)})
+
+
 @dataclass(frozen=True)
 class Experiment:
-    """Labelled rows, split once and encoded, on which any number of classifiers can be compared.
+    """Labelled rows with ``is_test``, on which any number of classifiers can be trained and compared.
 
-    ``rows`` has the key, the label, ``is_test``, and the standardised terms of ``design`` as ``x0``, ``x1``
-    and so on. Scaling and class weights come from the training rows alone.
+    Scaling and class weights come from the training rows alone.
     """
 
     rows: DataFrame
     key: str
     label: str
-    design: Design
-    scaler: Scaler
+    inputs: Inputs
     training_sizes: dict[int, int]
 
     @classmethod
@@ -86,66 +152,55 @@ class Experiment:
         seed: int = 42,
     ) -> Experiment:
         """Drop rows that lack a number or a 0/1 label, and hold out a stratified share of the rest."""
-        design = Design.fit(df, numeric, categorical)
-        terms = [f"x{index}" for index in range(len(design.names()))]
         usable = with_binary_label(drop_missing(df, numeric), label)
         split = train_test_split(usable, test_share, [key], stratify=label, seed=seed)
-        encoded = pin(
-            split.select(col(key), col(label), "is_test", *design.columns()).toDF(key, label, "is_test", *terms)
-        )
-        training = encoded.where("NOT is_test")
-        scaler = Scaler.fit(training, terms)
-        return cls(encoded.withColumns(scaler.scores()), key, label, design, scaler, class_sizes(training, label))
+        return cls.on_split(split, key, label, numeric, categorical)
 
-    def fit(self, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
+    @classmethod
+    def on_split(
+        cls, split: DataFrame, key: str, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()
+    ) -> Experiment:
+        """An experiment on complete rows that already have ``is_test``."""
+        rows = pin(split.select(all_quoted([key, label, "is_test", *numeric, *categorical])))
+        training = rows.where("NOT is_test")
+        inputs = Inputs.fit(training, Design.fit(rows, numeric, categorical))
+        return cls(rows, key, label, inputs, class_sizes(training, label))
+
+    def fit(self, estimators: Mapping[str, Estimator]) -> dict[str, Classifier | None]:
         """Train MLlib classifiers side by side, with both classes weighted to the same total.
 
-        The result is empty if the training rows lack a class.
+        Each result is None if the training rows lack a class.
         """
         if len(self.training_sizes) < 2:
-            return {}
+            return dict.fromkeys(estimators)
         rows = sum(self.training_sizes.values())
         partitions = max(math.ceil(rows / _LARGEST_PARTITION), min(8, math.ceil(rows / _SMALLEST_PARTITION)))
         # MLlib draws its samples by partition and position. Fixing both makes a seed give the same model
         # however the input was stored, and lets a lost partition come back exactly as it was.
         training = pin(
-            self._vectors(self.rows.where("NOT is_test"))
+            self.rows.where("NOT is_test")
             .repartition(partitions, col(self.key))
             .sortWithinPartitions(col(self.key))
             .select(
-                "features",
+                self.inputs.vector().alias("features"),
                 col(self.label).cast("double").alias("label"),
                 positive_weight(self.label, self.training_sizes).alias("weight"),
             )
         )
         fits = {name: partial(estimator.fit, training) for name, estimator in estimators.items()}
-        return concurrently(self.rows.sparkSession, fits)
-
-    def score(self, model: Model | None) -> DataFrame:
-        """Key, label, ``is_test``, ``probability`` and ``predicted`` of every row; none without a model."""
-        if model is None:
-            scored = self.rows.limit(0).withColumn("probability", F.lit(None).cast("double"))
-        else:
-            classified = model.transform(self._vectors(self.rows))
-            scored = classified.withColumn("probability", vector_to_array(F.col("probability"))[1])
-        predicted = (F.col("probability") > 0.5).cast("int").alias("predicted")
-        return scored.select(*all_quoted([self.key, self.label]), "is_test", "probability", predicted)
-
-    def held_out_predictions(self, models: Mapping[str, Model]) -> DataFrame:
-        """The scores of the held-out rows under each ``model``."""
-        scored = [self.score(model).withColumn("model", F.lit(name)) for name, model in models.items()]
-        return union_all(scored or [self.score(None).withColumn("model", F.lit(""))]).where("is_test")
+        models = concurrently(self.rows.sparkSession, fits)
+        return {name: Classifier(self.inputs, model) for name, model in models.items()}
 
-    def save(self, model: Model | None, store: ResultStore, name: str) -> None:
-        """Save a model in MLlib's format, and in the same version the names and scaling of its features."""
-        with store.publishing(name) as folder:
-            if model is not None:
-                model.save(f"{folder}/model")
-            inputs = {"features": self.design.names(), "design": asdict(self.design), "scaler": asdict(self.scaler)}
-            store.add_json(folder, {"trained": model is not None, **inputs})
+    def score(self, classifier: Classifier | None) -> DataFrame:
+        """Key, label, ``is_test``, ``probability`` and ``predicted`` of every row; none without a classifier."""
+        unscored = {"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")}
+        scored = classifier.score(self.rows) if classifier else self.rows.limit(0).withColumns(unscored)
+        return scored.select(*all_quoted([self.key, self.label]), "is_test", *unscored)
 
-    def _vectors(self, rows: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=list(self.scaler.scales), outputCol="features").transform(rows)
+    def held_out_predictions(self, classifiers: Mapping[str, Classifier | None]) -> DataFrame:
+        """The scores of the held-out rows under each ``model``."""
+        scored = [self.score(found).withColumn("model", F.lit(name)) for name, found in classifiers.items()]
+        return union_all(scored).where("is_test")
 
 
 def compare_models(predictions: DataFrame, label: str) -> DataFrame:
@@ -155,16 +210,16 @@ def compare_models(predictions: DataFrame, label: str) -> DataFrame:
 
 
 def load_boosted_ensemble(store: ResultStore, name: str) -> tuple[TreeEnsemble, dict[str, Column]]:
-    """A saved boosted model as a tree table, and its features as columns of an experiment's rows."""
-    folder, saved = store.path(name), store.read_json(name)
-    if not saved["trained"]:
+    """A saved boosted classifier as a table of trees, and its features as expressions over raw rows."""
+    saved = store.read_json(name)
+    if saved is None:
         return TreeEnsemble([]), {}
-    features = saved["features"]
-    nodes = store.spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*")
-    weights = store.spark.read.parquet(f"{folder}/model/treesMetadata").toDF("treeID", "metadata", "weight")
+    folder = _model_path(store, name)
+    nodes = store.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    weights = store.spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
     is_leaf = F.col("leftChild") < 0
     node = F.struct(
-        F.when(~is_leaf, F.get(F.lit(features), F.col("split.featureIndex"))).alias("feature"),
+        F.when(~is_leaf, F.get(F.lit(saved["features"]), F.col("split.featureIndex"))).alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
         F.when(~is_leaf, F.col("rightChild")).alias("right_child"),
@@ -178,4 +233,4 @@ def load_boosted_ensemble(store: ResultStore, name: str) -> tuple[TreeEnsemble,
     for split in (node for tree in ensemble.trees for node in tree if node["feature"] is not None):
         # MLlib sends a value equal to the threshold left, and a tree table sends it right.
         split["threshold"] = math.nextafter(split["threshold"], math.inf)
-    return ensemble, {feature: F.col(f"x{index}") for index, feature in enumerate(features)}
+    return ensemble, Inputs.from_dict(saved).features

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import operator
 import pickle
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 from typing import TypeVar
 
 import numpy as np
@@ -21,6 +23,7 @@ T = TypeVar("T")
 
 # Beyond this many tasks, partial results are merged on the cluster before they are collected.
 _MOST_PARTIALS = 128
+_PACKED = "packed binary"
 
 
 def matrix_frame(df: DataFrame, columns: Iterable[Column]) -> DataFrame:
@@ -34,6 +37,13 @@ def to_matrix(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=np.float64).T
 
 
+def require_complete(matrix: np.ndarray) -> np.ndarray:
+    """The matrix itself, after checking that it has no missing value."""
+    if not np.isfinite(matrix).all():
+        raise ValueError("A value that the model needs is missing. Drop or fill incomplete rows first.")
+    return matrix
+
+
 def reduce_batches(
     df: DataFrame, summarise: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = operator.add
 ) -> T | None:
@@ -41,23 +51,51 @@ def reduce_batches(
 
     A summary's size must not depend on the number of rows.
     """
+    return _reduce(df, lambda batches: map(summarise, _matrices(batches)), merge)
+
+
+class CachedMatrix:
+    """An all-numeric table kept on the executors as ready matrices, for a fit that takes many passes.
+
+    Use it in a ``with`` block. Blocks that are lost with an executor are rebuilt from the table.
+    """
+
+    def __init__(self, df: DataFrame) -> None:
+        self._blocks = df.mapInArrow(lambda batches: _pack(_matrices(batches)), _PACKED)
+
+    def __enter__(self) -> CachedMatrix:
+        self._blocks.persist()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._blocks.unpersist()
+
+    def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+        """One pass: the sum of ``summarise`` over all blocks."""
+        return _reduce(self._blocks, lambda batches: map(summarise, _unpack(batches)), operator.add)
+
+
+def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (to_matrix(batch.columns) for batch in batches if batch.num_rows)
+
+
+def _pack(values: Iterable) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"packed": [pickle.dumps(value)]}) for value in values)
+
 
-    def merged(summaries: Iterator[T]) -> Iterator[pa.RecordBatch]:
-        first = next(summaries, None)
-        if first is not None:
-            yield pa.record_batch({"summary": [pickle.dumps(reduce(merge, summaries, first))]})
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
 
-    def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(summarise(to_matrix(batch.columns)) for batch in batches if batch.num_rows)
 
-    def from_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return merged(pickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0))
+def _reduce(df: DataFrame, summaries: Callable[[Iterator], Iterator[T]], merge: Callable[[T, T], T]) -> T | None:
+    def per_task(table: DataFrame, values: Callable[[Iterator], Iterator[T]]) -> DataFrame:
+        return table.mapInArrow(lambda batches: _pack(deque(accumulate(values(batches), merge), 1)), _PACKED)
 
-    partials = df.mapInArrow(from_rows, "summary binary")
+    partials = per_task(df, summaries)
     if partials.rdd.getNumPartitions() > _MOST_PARTIALS:
-        partials = partials.repartition(_MOST_PARTIALS).mapInArrow(from_partials, "summary binary")
-    summaries = [pickle.loads(row.summary) for row in partials.collect()]
-    return reduce(merge, summaries) if summaries else None
+        partials = per_task(partials.repartition(_MOST_PARTIALS), _unpack)
+    collected = [pickle.loads(row.packed) for row in partials.collect()]
+    return reduce(merge, collected) if collected else None
 
 
 def map_matrix(columns: Iterable[Column], compute: Callable[[np.ndarray], np.ndarray]) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col
-from statloom.functions.numbers import finite
+from statloom.functions.numbers import is_finite
 from statloom.operators.quantiles import column_quantiles
-from statloom.operators.shaping import null_non_finite, numeric_columns
+from statloom.operators.shaping import floating_columns, null_non_finite, numeric_columns
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -23,7 +23,10 @@ def all_present(columns: Sequence[str]) -> Column:
 
 def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """The rows without a null or non-finite value in ``subset``, by default in any column."""
-    return null_non_finite(df).where(all_present(df.columns if subset is None else subset))
+    required = df.columns if subset is None else subset
+    floating = [name for name in floating_columns(df) if name in required]
+    complete = df.where(reduce(and_, map(is_finite, floating), all_present(required)))
+    return null_non_finite(complete, skip=floating)
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def with_binary_label(df: DataFrame, label: str) -> DataFrame:
 
 def log_transform(df: DataFrame, column: str, output: str) -> DataFrame:
     """The rows with a positive ``column``, and its natural logarithm as ``output``."""
-    return df.where(finite(column) > 0).withColumn(output, F.log(col(column)))
+    return df.where(is_finite(column) & (col(column) > 0)).withColumn(output, F.log(col(column)))
 
 
 def remove_outliers_iqr(df: DataFrame, columns: Sequence[str] | None = None, reach: float = 1.5) -> DataFrame:

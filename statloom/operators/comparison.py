@@ -11,7 +11,7 @@ from statloom.functions.distributions import chi2_tail
 from statloom.functions.labels import SIGNIFICANT, significance_label
 from statloom.operators.anova import anova_of_moments, exact_if_constant, observations
 from statloom.operators.cleaning import drop_missing
-from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, tally
+from statloom.operators.groups import ROWS, Groups, tally
 from statloom.operators.normality import ks_of_counts, qq_of_counts
 from statloom.operators.shaping import VALUE
 
@@ -76,14 +76,11 @@ class GroupComparison:
 
     def kruskal_wallis(self) -> DataFrame:
         """The Kruskal-Wallis test, corrected for ties. It is null with one level or one distinct value."""
-        rows, before, rank = F.col(ROWS), F.col(BEFORE), F.col("_rank")
+        rows, rank = F.col(ROWS), F.col("_rank")
         # Mid-ranks are measured from the middle. H is then n - 1 times the share of their sum of squares that
         # lies between levels, which includes the tie correction and subtracts no two large numbers.
-        levels = (
-            self._cells.rank(VALUE, self.factor)
-            .annotate([VALUE], _first=F.min(before), _last=F.max(before + rows))
-            .derive(_rank=(F.col("_first") + F.col("_last") - F.col(TOTAL)) / 2)
-            .collapse([self.factor], _n=F.sum(rows), _sum=F.sum(rows * rank), _squares=F.sum(rows * rank * rank))
+        levels = self._cells.mid_rank(VALUE, "_rank").collapse(
+            [self.factor], _n=F.sum(rows), _sum=F.sum(rows * rank), _squares=F.sum(rows * rank * rank)
         )
         n, df = F.sum("_n"), F.count("_n") - 1
         between = F.sum(F.col("_sum") * F.col("_sum") / F.col("_n"))

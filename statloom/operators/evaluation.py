@@ -1,4 +1,4 @@
-"""Measures of how well predictions match what happened. ``by`` judges several models in one pass."""
+"""Measures of how well predictions match what happened. ``by`` measures several models in one pass."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most, named
+from statloom.frames import all_quoted, col, collect_at_most
 from statloom.functions.numbers import ratio_or_zero
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, Groups, tally
@@ -133,7 +133,7 @@ def feature_auc(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame
 def approx_roc_auc(df: DataFrame, label: str, score: str, tolerance: float = 0.005) -> DataFrame:
     """``roc_auc`` from a histogram of the scores, guaranteed to be within ``tolerance``.
 
-    Only pairs inside one bucket can be misjudged, each by at most one half, which bounds the error. Should
+    Only pairs inside one bucket can be misordered, each by at most one half, which bounds the error. Should
     the scores be so crowded that the bound exceeds the tolerance, the exact area is returned instead.
     """
     value = col(score)

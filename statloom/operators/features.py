@@ -13,14 +13,13 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from statloom.frames import all_quoted, col, collect_at_most, distinct_names, expressions
 from statloom.functions.numbers import finite
 from statloom.operators.anova import exact_if_constant
 from statloom.operators.groups import ROWS
 from statloom.operators.quantiles import column_quantiles
-from statloom.operators.shaping import VALUE, columns_of_type, null_non_finite, stack_numbers
+from statloom.operators.shaping import VALUE, floating_columns, null_non_finite, stack_numbers
 from statloom.runtime import concurrently, limit
 
 
@@ -84,7 +83,7 @@ class GapFiller:
 
     def filled(self, df: DataFrame) -> dict[str, Column]:
         """Each column of ``df`` with its gaps filled. One filled with a mean or median becomes double."""
-        floating = columns_of_type(df, DoubleType, FloatType)
+        floating = floating_columns(df)
         return {
             name: F.coalesce(finite(name) if name in floating else col(name), F.lit(value))
             for name, value in self.values.items()

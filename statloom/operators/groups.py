@@ -8,13 +8,13 @@ combines on the map side, so ties cost nothing, and often leaves so few rows tha
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, named
+from statloom.frames import all_quoted, col, expressions, named
 from statloom.operators.joins import attach
 from statloom.runtime import limit, pin, task_count
 
@@ -25,6 +25,7 @@ BEFORE = "_before"
 TOTAL = "_total"
 
 _WHOLE_TABLE = "_whole_table"
+_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 _MOST_RANGES = 20_000
 _COPIES_PER_CHUNK = 10_000
 
@@ -115,12 +116,15 @@ class Groups:
         """One row per group. A table that is one group gives a row even when it is empty."""
         return self.frame.groupBy(all_quoted(self.by)).agg(*named(aggregates))
 
-    def rank(self, *order: str | Column, weight: str | Column = ROWS) -> Groups:
-        """Add ``BEFORE`` and ``TOTAL``. ``order`` must tell the rows of a group apart."""
+    def rank(self, *order: str | Column, weight: str | Column = ROWS, **summed: Column) -> Groups:
+        """Add ``BEFORE``, ``TOTAL`` and the group's sum of each of ``summed``.
+
+        ``order`` must tell the rows of a group apart.
+        """
         order_by, weight, keys = [col(column) for column in order], col(weight), all_quoted(self.keys)
+        summed = {TOTAL: weight, **summed}
         if self.compact:
-            before = _weight_before(weight, keys, order_by)
-            return self.derive(**{BEFORE: before}).annotate(**{TOTAL: F.sum(weight)})
+            return self.derive(**_running_sums(keys, order_by, BEFORE, weight, summed))
 
         spark = self.frame.sparkSession
         needed = math.ceil(self.row_count / limit(spark, "windowRows"))
@@ -130,23 +134,36 @@ class Groups:
             self.frame.repartitionByRange(ranges, *keys, *order_by)
             .withColumn("_range", F.spark_partition_id())
             .repartitionById(ranges, F.col("_range"))
-            .withColumn(BEFORE, _weight_before(weight, [*keys, "_range"], order_by))
+            .withColumns(_running_sums([*keys, "_range"], order_by, BEFORE, weight, {}))
         )
-        size = F.col("_size")
-        offsets = local.groupBy(*keys, "_range").agg(F.sum(weight).alias("_size")).select(
-            *keys,
-            "_range",
-            _weight_before(size, keys, [F.col("_range")]).alias("_offset"),
-            F.sum(size).over(Window.partitionBy(keys)).alias(TOTAL),
+        subtotals = local.groupBy(*keys, "_range").agg(*named({name: F.sum(term) for name, term in summed.items()}))
+        offsets = subtotals.withColumns(
+            _running_sums(keys, [F.col("_range")], "_offset", F.col(TOTAL), expressions(list(summed)))
         )
-        ranked = attach(local.drop(TOTAL), offsets, [*self.keys, "_range"])
+        ranked = attach(local.drop(*summed), offsets, [*self.keys, "_range"])
         ranked = ranked.withColumn(BEFORE, F.col(BEFORE) + F.col("_offset")).drop("_range", "_offset")
         return replace(self, frame=ranked)
 
-
-def _weight_before(weight: Column, keys: Sequence[str], order_by: Sequence[Column]) -> Column:
-    so_far = Window.partitionBy(*keys).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(weight).over(so_far) - weight
+    def mid_rank(self, column: str, name: str) -> Groups:
+        """Add the mean rank of each row's value in a tally, measured from the middle rank of its group."""
+        if self.compact:
+            window = Window.partitionBy(all_quoted(self.keys)).orderBy(col(column))
+            through, tied, total = (
+                F.sum(ROWS).over(window.rangeBetween(*bounds)) for bounds in ((_START, 0), (0, 0), (_START, _END))
+            )
+            return self.derive(**{name: through - (tied + total) / 2})
+        values = self.collapse([column], **{ROWS: F.sum(ROWS)}).rank(column).frame
+        keys, rank = [*self.keys, column], F.col(BEFORE) + (F.col(ROWS) - F.col(TOTAL)) / 2
+        return replace(self, frame=attach(self.frame, values.select(*all_quoted(keys), rank.alias(name)), keys))
+
+
+def _running_sums(
+    keys: Sequence[str], order_by: Sequence[Column], name: str, weight: Column, summed: Mapping[str, Column]
+) -> dict[str, Column]:
+    """The weight before each row, and whole-group sums. Sharing one ordering, they take one window pass."""
+    window = Window.partitionBy(*keys).orderBy(*order_by)
+    totals = {total: F.sum(term).over(window.rowsBetween(_START, _END)) for total, term in summed.items()}
+    return {name: F.sum(weight).over(window.rowsBetween(_START, 0)) - weight, **totals}
 
 
 def number_rows(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, quoted, small_frame
-from statloom.functions.numbers import finite, snap_to_zero
+from statloom.functions.numbers import snap_to_zero
 from statloom.operators.cleaning import drop_missing
 from statloom.operators.groups import ROWS, tally
 from statloom.operators.shaping import VALUE, stack_numbers
@@ -43,22 +43,21 @@ class _Bins:
         last = max(math.ceil(end / step), first + 1)
         return cls([float(number * step) for number in range(first, last + 1)], first)
 
-    def edge(self, index: Column) -> Column:
-        """The edge with this index."""
-        return F.get(F.expr(f"array({', '.join(f'{edge!r}D' for edge in self.edges)})"), index)
-
-    def index(self, value: Column) -> Column:
-        """The bin of a value in range: a division finds it roughly, and the neighbouring edges settle it."""
-        last = len(self.edges) - 2
-        width = (self.edges[-1] - self.edges[0]) / (last + 1)
-        if width == 0:
-            return F.when(value.isNotNull(), 0)
-        rough = F.least(F.floor((value - self.edges[0]) / width), F.lit(last)).cast("int")
-        return (
-            F.when(value < self.edge(rough), rough - 1)
-            .when((value >= self.edge(rough + 1)) & (rough < last), rough + 1)
-            .when(value.isNotNull(), rough)
-        )
+    def literal(self) -> Column:
+        """The edges as an array expression."""
+        return F.expr(f"array({', '.join(f'{edge!r}D' for edge in self.edges)})")
+
+
+def _bin_index(value: Column, edges: Column) -> Column:
+    """The bin of a value in range: a division finds it roughly, and the neighbouring edges settle it."""
+    bins, low, high = F.size(edges) - 1, F.get(edges, 0), F.element_at(edges, -1)
+    rough = F.least(F.floor((value - low) / (high - low) * bins), bins - 1).cast("int")
+    return (
+        F.when(low == high, 0)
+        .when(value == high, bins - 1)
+        .when(value < F.get(edges, rough), rough - 1)
+        .otherwise(rough + (value >= F.get(edges, rough + 1)).cast("int"))
+    )
 
 
 def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
@@ -70,21 +69,21 @@ def _ranges(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, flo
 def histogram_nice(df: DataFrame, columns: Sequence[str], max_bins: int = 40) -> DataFrame:
     """The non-empty bins of each column, with edges that read well. ``bin_no`` is the start over the step."""
     bins = {name: _Bins.nice(low, high, max_bins) for name, (low, high) in _ranges(df, columns).items()}
-    slots = small_frame(
-        df.sparkSession,
-        [
-            (name, index, layout.first_number + index, start, end)
-            for name, layout in bins.items()
-            for index, (start, end) in enumerate(zip(layout.edges, layout.edges[1:]))
-        ],
-        "column_name string, _index int, bin_no bigint, bin_start double, bin_end double",
+    layouts = F.broadcast(
+        small_frame(
+            df.sparkSession,
+            [(name, layout.first_number, layout.edges) for name, layout in bins.items()],
+            "column_name string, first_number bigint, edges array<double>",
+        )
     )
-    if not bins:
-        return slots.drop("_index").withColumn("n", F.lit(0).cast("bigint"))
-    indexes = df.select([layout.index(finite(name)) for name, layout in bins.items()]).toDF(*bins)
-    counts = tally(indexes.unpivot([], all_quoted(bins), "column_name", "_index"))
-    return counts.join(F.broadcast(slots), ["column_name", "_index"]).select(
-        "column_name", "bin_no", "bin_start", "bin_end", F.col(ROWS).alias("n")
+    values = stack_numbers(df, columns, "column_name").join(layouts, "column_name")
+    counts = tally(values.select("column_name", _bin_index(F.col(VALUE), F.col("edges")).alias("place")))
+    return counts.join(layouts, "column_name").selectExpr(
+        "column_name",
+        "first_number + place AS bin_no",
+        "edges[place] AS bin_start",
+        "edges[place + 1] AS bin_end",
+        f"{ROWS} AS n",
     )
 
 
@@ -97,7 +96,8 @@ def histogram_fixed(df: DataFrame, column: str, bins: int = 20) -> DataFrame:
     low, high = extremes
     layout = _Bins.equal(low - 0.5, high + 0.5, bins) if low == high else _Bins.equal(low, high, bins)
     slots = small_frame(df.sparkSession, zip(count(1), layout.edges, layout.edges[1:]), schema)
-    counts = tally(df.select((layout.index(finite(column)) + 1).alias("bin_no")))
+    bin_no = _bin_index(col(column), layout.literal()) + 1
+    counts = tally(drop_missing(df, [column]).select(bin_no.alias("bin_no")))
     return slots.join(F.broadcast(counts), "bin_no", "left").withColumn("n", F.zeroifnull(ROWS)).drop(ROWS)
 
 
@@ -141,12 +141,12 @@ def scatter_grid(
     hues = [hue] if hue else []
     points = drop_missing(df.select(all_quoted([*hues, x, y])))
     extremes = _ranges(points, [x, y])
-    layouts = {axis: _Bins.equal(*extremes.get(axis, (0.0, 0.0)), bins) for axis in (x, y)}
+    layouts = {axis: _Bins.equal(*extremes.get(axis, (0.0, 0.0)), bins).literal() for axis in (x, y)}
     cells = points.select(
-        *all_quoted(hues), *[layout.index(col(axis)).alias(f"{axis}_bin") for axis, layout in layouts.items()]
+        *all_quoted(hues), *[_bin_index(col(axis), edges).alias(f"{axis}_bin") for axis, edges in layouts.items()]
     )
     return tally(cells).select(
         *all_quoted(cells.columns),
-        *[layout.edge(col(f"{axis}_bin")).alias(f"{axis}_start") for axis, layout in layouts.items()],
+        *[F.get(edges, col(f"{axis}_bin")).alias(f"{axis}_start") for axis, edges in layouts.items()],
         F.col(ROWS).alias(count_name),
     )

@@ -23,7 +23,7 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     ``rows`` get their few lookup rows by broadcast and only the rest is shuffled, so no key can swamp a task.
     ``how`` is ``inner`` or ``left``.
     """
-    lookup = pin(lookup)
+    lookup = lookup if lookup.isLocal() else pin(lookup)
     budget = limit(rows.sparkSession, "broadcastBytes")
     total_bytes, widest_row = _measure(lookup)
     if total_bytes <= budget:

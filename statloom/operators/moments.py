@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.batches import matrix_frame, reduce_batches
+from statloom.operators.batches import matrix_frame, reduce_batches, require_complete
 
 # On the correlation scale, a direction with less variance than this is an exact linear dependency.
 SINGULAR = 1e-12
@@ -51,9 +51,7 @@ def moments_by_part(df: DataFrame, columns: Sequence[Column], part: Column) -> d
     """The moments of complete ``columns`` for each of the few values of ``part``, such as a fold number."""
 
     def summarise(matrix: np.ndarray) -> dict[int, tuple]:
-        if not np.isfinite(matrix).all():
-            raise ValueError("A feature or target is missing. Drop or fill incomplete rows first.")
-        parts, summaries = matrix[:, 0], {}
+        parts, summaries = require_complete(matrix)[:, 0], {}
         for number in np.unique(parts):
             rows = matrix[parts == number, 1:]
             # Measuring from one of the rows gives a constant column a scatter of exactly 0.
@@ -80,7 +78,7 @@ def least_squares(gram: np.ndarray, cross: np.ndarray) -> tuple[np.ndarray, int]
     solution = np.zeros(len(cross))
     varying = np.diag(gram) > 0
     scale = np.sqrt(np.diag(gram)[varying])
-    # The rank is judged on the correlation scale, where units cannot make a column look negligible.
+    # The rank is decided on the correlation scale, where units cannot make a column look negligible.
     values, vectors = np.linalg.eigh(gram[np.ix_(varying, varying)] / np.outer(scale, scale))
     kept = values > SINGULAR * len(values)
     found = vectors[:, kept] @ (vectors[:, kept].T @ (cross[varying] / scale) / values[kept]) / scale

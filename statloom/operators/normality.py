@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, quoted
-from statloom.functions.distributions import kolmogorov_tail, normal_cdf, normal_quantile
+from statloom.functions.distributions import kolmogorov_tail, with_normal_cdf, with_normal_quantile
 from statloom.functions.labels import SIGNIFICANT
 from statloom.functions.numbers import snap_to_zero
 from statloom.operators.cleaning import drop_missing
@@ -31,11 +31,12 @@ def probability_plot(df: DataFrame, column: str, labels: Sequence[str] = ()) ->
     points = (
         untally(ranked, "_copy")
         .withColumn("point_no", F.col(BEFORE) + F.col("_copy") + 1)
-        .withColumn("_position", position)
-        .withColumn("_quantile", F.signum(n + 1 - 2 * rank) * normal_quantile("_position"))
+        .transform(with_normal_quantile, "_quantile", position)
+        .withColumn("_quantile", F.sign(n + 1 - 2 * rank) * F.col("_quantile"))
     )
     value = col(column)
-    line = points.agg(F.regr_slope(value, "_quantile"), F.regr_intercept(value, "_quantile")).first()
+    # The quantiles are symmetric around 0, so the line's intercept is the mean of the values.
+    line = points.agg(F.regr_slope(value, "_quantile"), F.when(F.count(value) > 1, F.avg(value))).first()
     slope, intercept = (snap_to_zero(F.lit(number).cast("double")) for number in line)
     return points.select(
         *all_quoted(labels),
@@ -58,7 +59,7 @@ def approx_probability_plot(
     return (
         sketch.select("n", F.posexplode("_quantiles").alias("_index", column))
         .withColumn("point_no", F.col("_index") + 1)
-        .withColumn("normal_quantile", normal_quantile(F.col("point_no") / (points + 1)))
+        .transform(with_normal_quantile, "normal_quantile", F.col("point_no") / (points + 1))
         .select("point_no", "n", "normal_quantile", quoted(column))
     )
 
@@ -80,8 +81,8 @@ def _counted(df: DataFrame, columns: Sequence[str]) -> Groups:
 def _ranked_with_scale(counts: Groups) -> tuple[Groups, Column, Column]:
     """Rank a tally of ``VALUE``, and give expressions for its mean and population deviation."""
     value, rows, n = F.col(VALUE), F.col(ROWS), F.col(TOTAL)
-    ranked = counts.rank(VALUE).annotate(_sum=F.sum(rows * value), _least=F.min(value), _most=F.max(value))
-    mean = F.when(F.col("_least") == F.col("_most"), F.col("_least")).otherwise(F.col("_sum") / n)
+    ranked = counts.rank(VALUE, _sum=rows * value)
+    mean = F.when(rows == n, value).otherwise(F.col("_sum") / n)
     ranked = ranked.annotate(_squares=F.sum(rows * (value - mean) * (value - mean)))
     return ranked, mean, F.sqrt(F.col("_squares") / n)
 
@@ -94,10 +95,11 @@ def ks_of_counts(counts: Groups) -> DataFrame:
     """
     ranked, mean, deviation = _ranked_with_scale(counts)
     before, rows, n, expected = F.col(BEFORE), F.col(ROWS), F.col(TOTAL), F.col("_expected")
+    gap = F.greatest((before + rows) / n - expected, expected - before / n)
     return (
-        ranked.derive(_score=F.try_divide(F.col(VALUE) - mean, deviation))
-        .derive(_expected=normal_cdf("_score"))
-        .summarise(n=F.sum(rows), ks_d=F.max(F.greatest((before + rows) / n - expected, expected - before / n)))
+        with_normal_cdf(ranked.rows(), "_expected", F.try_divide(F.col(VALUE) - mean, deviation))
+        .groupBy(all_quoted(counts.by))
+        .agg(F.sum(rows).alias("n"), F.max(gap).alias("ks_d"))
         .withColumn("ks_p", kolmogorov_tail("ks_d", "n"))
         .withColumn("violated", F.col("ks_p") < SIGNIFICANT)
     )
@@ -121,7 +123,7 @@ def qq_of_counts(counts: Groups, value_name: str, intervals: int = 1000) -> Data
         .where(first <= last)
         .withColumn("_step", F.explode(F.sequence(first, last)))
         .withColumn("point_no", F.expr(f"1 + (_step * {span}) DIV {steps}"))
-        .withColumn("_quantile", normal_quantile(F.col("point_no") / (F.col(TOTAL) + 1)))
+        .transform(with_normal_quantile, "_quantile", F.col("point_no") / (F.col(TOTAL) + 1))
         .select(
             *all_quoted(counts.by),
             "point_no",

@@ -6,7 +6,7 @@ operators rank counted values instead. Quantiles interpolate linearly at positio
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,48 +17,46 @@ from statloom.operators.shaping import VALUE, numeric_columns, stack_numbers, wi
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def ranked_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Groups:
+def _ranked(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **summed: Column) -> Groups:
     """The distinct finite values of each ``column_name`` and group, counted and ranked."""
     counts = tally(stack_numbers(df, columns, "column_name", keep=by))
-    return Groups.of(counts, ["column_name", *by]).rank(VALUE)
+    return Groups.of(counts, ["column_name", *by]).rank(VALUE, **summed)
 
 
-def _with_quantiles(ranked: Groups, probabilities: Mapping[str, float], **more: Column) -> Groups:
-    """Give every row its group's quantiles, and further group aggregates from the same pass."""
-    before, last, value = F.col(BEFORE), F.col(TOTAL) - 1, F.col(VALUE)
-    neighbours, quantiles = {}, {}
-    for name, probability in probabilities.items():
-        position = last * probability
-        neighbours[f"_below_{name}"] = F.max(F.when(before <= F.floor(position), value))
-        neighbours[f"_above_{name}"] = F.max(F.when(before <= F.ceil(position), value))
-        below, above = F.col(f"_below_{name}"), F.col(f"_above_{name}")
-        quantiles[name] = below + (above - below) * (position - F.floor(position))
-    return ranked.annotate(**neighbours, **more).derive(**quantiles)
+def _neighbours(probability: float) -> tuple[Column, Column]:
+    """Aggregates for the values just below and just above a quantile's position."""
+    position, before = (F.col(TOTAL) - 1) * float(probability), F.col(BEFORE)
+    return F.max(F.when(before <= position, F.col(VALUE))), F.max(F.when(before - 1 < position, F.col(VALUE)))
+
+
+def _interpolate(below: Column, above: Column, total: Column, probability: float) -> Column:
+    return below + (above - below) * ((total - 1) * float(probability) % 1)
+
+
+def _quantile(probability: float) -> Column:
+    return _interpolate(*_neighbours(probability), F.max(TOTAL), probability)
 
 
 def _five_numbers() -> dict[str, Column]:
-    return {"min_value": F.min(VALUE), **{name: F.max(name) for name in QUARTILES}, "max_value": F.max(VALUE)}
+    quartiles = {name: _quantile(probability) for name, probability in QUARTILES.items()}
+    return {"min_value": F.min(VALUE), **quartiles, "max_value": F.max(VALUE)}
 
 
 def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """Exact quantiles of each column. A column without a finite value has no entry."""
-    wanted = {f"_quantile_{index}": probability for index, probability in enumerate(probabilities)}
-    table = _with_quantiles(ranked_values(df, columns), wanted).summarise(**{n: F.max(n) for n in wanted})
-    return {name: quantiles for name, *quantiles in table.collect()}
+    return dict(_ranked(df, columns).summarise(quantiles=F.array(*map(_quantile, probabilities))).collect())
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each (numeric) column."""
     columns = numeric_columns(df) if columns is None else columns
-    value, rows = F.col(VALUE), F.col(ROWS)
-    # Distances from the median keep the variance accurate, since the mean is within one deviation of it.
-    offset = value - F.col("median")
-    n, drift = F.sum(rows), F.sum(rows * offset)
-    variance = F.try_divide(F.sum(rows * offset * offset) - drift * drift / n, n - 1)
-    summary = _with_quantiles(ranked_values(df, columns), QUARTILES).summarise(
-        n=n, mean=F.max("median") + drift / n, std=F.sqrt(variance), **_five_numbers()
+    value, rows, n = F.col(VALUE), F.col(ROWS), F.col(TOTAL)
+    mean = F.when(rows == n, value).otherwise(F.col("_sum") / n)
+    variance = F.try_divide(F.sum(rows * (value - mean) * (value - mean)), F.max(n) - 1)
+    summary = _ranked(df, columns, _sum=rows * value).summarise(
+        n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers()
     )
     return with_all_names(summary, "column_name", columns).fillna(0, "n")
 
@@ -89,8 +87,7 @@ def sketch_quantiles(column: str, probabilities: Sequence[float], rank_error: fl
 
 def box_minmax(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, minimum, quartiles and maximum per column and group: a box whose whiskers span everything."""
-    boxes = _with_quantiles(ranked_values(df, columns, by), QUARTILES)
-    return boxes.summarise(n=F.sum(ROWS), **_five_numbers())
+    return _ranked(df, columns, by).summarise(n=F.sum(ROWS), **_five_numbers())
 
 
 def box_by_category(df: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
@@ -106,9 +103,16 @@ def box_tukey(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rea
     The fences lie ``reach`` interquartile ranges outside the box. A whisker ends at the farthest value inside
     its fence, and the values beyond the fences are the outliers.
     """
+    neighbours, quartiles = {}, {}
+    for name, probability in QUARTILES.items():
+        below, above = f"_below_{name}", f"_above_{name}"
+        neighbours[below], neighbours[above] = _neighbours(probability)
+        quartiles[name] = _interpolate(F.col(below), F.col(above), F.col(TOTAL), probability)
+
     value, q1, q3 = F.col(VALUE), F.col("q1"), F.col("q3")
     inside = value.between(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1))
-    return _with_quantiles(ranked_values(df, columns, by), QUARTILES).summarise(
+    boxed = _ranked(df, columns, by).annotate(**neighbours).derive(**quartiles)
+    return boxed.summarise(
         n=F.sum(ROWS),
         **{name: F.max(name) for name in QUARTILES},
         whisker_low=F.least(F.min(F.when(inside, value)), F.max(q1)),

@@ -22,7 +22,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most
+from statloom.frames import all_quoted, col, collect_at_most, quoted, small_frame
 from statloom.functions.labels import recode
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, number_rows, tally, untally
@@ -30,6 +30,7 @@ from statloom.runtime import limit, pin
 
 _TICKET, _TIE_BREAK, _COPY = "_ticket", "_tie_break", "_copy"
 _BITS_PER_PASS = 10
+_NARROW_KEY = 4
 _MOST_CLASSES = 1_000
 
 
@@ -57,14 +58,15 @@ class _Lottery:
         identity = key or [*df.columns, _COPY]
         rows = df if key else untally(tally(df), _COPY)
         rows = rows.withColumns({name: row_hash(identity, seed, purpose, name) for name in (_TICKET, _TIE_BREAK)})
-        self._rows = rows if key else pin(rows.drop(_COPY))
+        # The tickets of a narrow key are cheaper to hash again than to store.
+        self._rows = rows if key and len(key) <= _NARROW_KEY else pin(rows.drop(_COPY))
         self._stratum = col(label) if label else F.lit("all")
         self._top = self._histogram(self._rows, F.shiftright(_TICKET, 64 - _BITS_PER_PASS))
         self.sizes = {stratum: sum(rows for _, rows in buckets) for stratum, buckets in self._top.items()}
 
-    def with_column(self, name: str, value: Column) -> DataFrame:
-        """The original table and one column that may depend on the tickets."""
-        return self._rows.withColumn(name, value).drop(_TICKET, _TIE_BREAK)
+    def table(self, **columns: Column) -> DataFrame:
+        """The original table, with further columns that may depend on the tickets."""
+        return self._rows.withColumns(columns).drop(_TICKET, _TIE_BREAK)
 
     def among_lowest(self, quotas: Iterable[tuple[Hashable, int]]) -> list[Column]:
         """For each class and count, whether a row is of that class and holds one of its lowest tickets."""
@@ -140,7 +142,7 @@ def train_test_split(
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
     lottery = _Lottery(df, key, seed, "split", stratify)
-    return lottery.with_column("is_test", _any(lottery.among_lowest(_quotas(lottery.sizes, test_share).items())))
+    return lottery.table(is_test=_any(lottery.among_lowest(_quotas(lottery.sizes, test_share).items())))
 
 
 def random_folds(df: DataFrame, folds: int = 5, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
@@ -149,21 +151,37 @@ def random_folds(df: DataFrame, folds: int = 5, key: Sequence[str] | None = None
     n = lottery.sizes.get("all", 0)
     ends = accumulate(n // folds + (fold < n % folds) for fold in range(folds - 1))
     within = lottery.among_lowest(("all", end) for end in ends)
-    return lottery.with_column("fold", reduce(add, [(~inside).cast("int") for inside in within], F.lit(0)))
+    return lottery.table(fold=reduce(add, [(~inside).cast("int") for inside in within], F.lit(0)))
 
 
 def consecutive_folds(df: DataFrame, folds: int = 5) -> DataFrame:
     """The table with a ``fold`` from 0, cut consecutively from its rows sorted by all columns in turn.
 
-    The first ``n mod folds`` folds are one row longer. Copies of a row may fall into two folds.
+    The first ``n mod folds`` folds are one row longer. Copies of a row may fall into two folds. Only the first
+    column is ranked in full; whole rows are sorted just for the few of its values in which a fold begins.
     """
-    ranked = untally(Groups.of(tally(df)).rank(*df.columns).rows(), _COPY)
-    position, short, longer = f"({BEFORE} + {_COPY})", f"({TOTAL} DIV {folds})", f"({TOTAL} % {folds})"
-    fold = F.expr(
-        f"CASE WHEN {position} < {longer} * ({short} + 1) THEN {position} DIV ({short} + 1) "
-        f"ELSE ({position} - {longer}) DIV {short} END"
+
+    def fold_at(position: str, n: str) -> Column:
+        short, longer = f"({n} DIV {folds})", f"({n} % {folds})"
+        return F.expr(
+            f"CASE WHEN {position} < {longer} * ({short} + 1) THEN ({position}) DIV ({short} + 1) "
+            f"ELSE ({position} - {longer}) DIV {short} END"
+        ).cast("int")
+
+    name, lead = df.columns[0], col(df.columns[0])
+    last_fold = fold_at(f"{BEFORE} + {ROWS} - 1", TOTAL)
+    leads = Groups.of(tally(df, [name])).rank(name).rows()
+    begins = leads.where(last_fold > fold_at(f"greatest({BEFORE} - 1, 0)", TOTAL))
+    fold, offset, total = F.lit(0), F.lit(None), 0
+    for before, total, value, number in sorted(begins.select(BEFORE, TOTAL, lead, last_fold).collect()):
+        fold = F.when(lead.isNotNull() if value is None else lead > value, number).otherwise(fold)
+        offset = F.when(lead.eqNullSafe(value), before).otherwise(offset)
+
+    contested = Groups.of(tally(df.where(offset.isNotNull())), [name]).rank(*df.columns).rows()
+    placed = untally(contested.withColumn("_first", offset), _COPY).select(
+        *all_quoted(df.columns), fold_at(f"_first + {BEFORE} + {_COPY}", f"{total}L")
     )
-    return ranked.select(*all_quoted(df.columns), fold.cast("int").alias("fold"))
+    return df.where(offset.isNull()).withColumn("fold", fold).union(placed)
 
 
 def class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:
@@ -173,16 +191,23 @@ def class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:
 
 def undersample(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
     """Cut every class down to the size of the smallest, drawing without replacement."""
-    lottery = _Lottery(drop_missing(df, [label]), key, seed, "undersample", label)
+    return _undersample(_Lottery(drop_missing(df, [label]), key, seed, "undersample", label))
+
+
+def _undersample(lottery: _Lottery) -> DataFrame:
     smallest = min(lottery.sizes.values(), default=0)
     kept = _any(lottery.among_lowest((stratum, smallest) for stratum in lottery.sizes))
-    return lottery.with_column("_kept", kept).where("_kept").drop("_kept")
+    return lottery.table(_kept=kept).where("_kept").drop("_kept")
 
 
 def oversample(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
     """Fill every class up to the size of the largest, drawing with replacement. ``is_copy`` marks the draws."""
-    df = drop_missing(df, [label])
-    sizes = class_sizes(df, label)
+    return _oversample(drop_missing(df, [label]), label, class_sizes(df, label), key, seed)
+
+
+def _oversample(
+    df: DataFrame, label: str, sizes: Mapping[Hashable, int], key: Sequence[str] | None, seed: int
+) -> DataFrame:
     result = df.withColumn("is_copy", F.lit(False))
     for stratum, size in sorted(sizes.items()):
         if deficit := max(sizes.values()) - size:
@@ -201,15 +226,29 @@ def _draw_with_replacement(
     return untally(numbered.join(tally(picks), "_number"), _COPY).select(all_quoted(df.columns))
 
 
-def rebalance(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
+class Rebalanced(NamedTuple):
+    """The balanced ``rows``, and a ``report`` of each class's count and share before and after."""
+
+    rows: DataFrame
+    report: DataFrame
+
+
+def rebalance(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> Rebalanced:
     """Make class 0 exactly as large as class 1, which is kept as it is. Other labels are left out."""
-    df = with_binary_label(df, label)
-    sizes = class_sizes(df, label)
-    if len(sizes) < 2 or sizes[0] == sizes[1]:
-        return df
-    if sizes[0] > sizes[1]:
-        return undersample(df, label, key, seed)
-    return oversample(df, label, key, seed).drop("is_copy")
+    lottery = _Lottery(with_binary_label(df, label), key, seed, "undersample", label)
+    before = lottery.sizes
+    after = dict.fromkeys(before, before[1]) if len(before) == 2 else before
+    if before.get(0, 0) > after.get(0, 0):
+        rows = _undersample(lottery)
+    else:
+        rows = _oversample(lottery.table(), label, before, key, seed).drop("is_copy")
+    counts = [
+        (stage, int(stratum), size, size / sum(sizes.values()))
+        for stage, sizes in (("before", before), ("after", after))
+        for stratum, size in sorted(sizes.items())
+    ]
+    schema = f"stage string, {quoted(label)} int, n bigint, share double"
+    return Rebalanced(rows, small_frame(df.sparkSession, counts, schema))
 
 
 def balanced_weight(label: str, sizes: Mapping[Hashable, int]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType
 
 from statloom.frames import all_quoted, col, quoted, small_frame
-from statloom.functions.numbers import finite
+from statloom.functions.numbers import finite, is_finite
 from statloom.sources.schema import require_columns
 
 # The column of numbers in a stacked table.
@@ -27,6 +27,11 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return columns_of_type(df, NumericType)
 
 
+def floating_columns(df: DataFrame) -> list[str]:
+    """The names of the columns that can hold NaN."""
+    return columns_of_type(df, DoubleType, FloatType)
+
+
 def select_by_type(df: DataFrame, *kinds: type[DataType]) -> DataFrame:
     """The columns whose type is one of ``kinds``, by default the numeric ones."""
     return df.select(all_quoted(columns_of_type(df, *(kinds or (NumericType,)))))
@@ -53,9 +58,10 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df.toDF(*[mapping.get(name, name) for name in df.columns])
 
 
-def null_non_finite(df: DataFrame) -> DataFrame:
+def null_non_finite(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
     """Turn NaN and infinities into nulls, so that there is only one kind of missing value."""
-    return df.withColumns({name: finite(name) for name in columns_of_type(df, DoubleType, FloatType)})
+    cleaned = {name: finite(name) for name in floating_columns(df) if name not in skip}
+    return df.withColumns(cleaned) if cleaned else df
 
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -70,7 +76,7 @@ def stack_numbers(df: DataFrame, columns: Sequence[str], name: str, keep: Sequen
         *[f"CAST({column} AS double) AS {column}" for column in all_quoted(columns)],
     )
     stacked = wide.unpivot(kept, all_quoted(columns), "_name", VALUE).toDF(*keep, name, VALUE)
-    return stacked.where(f"abs({VALUE}) < double('inf')")
+    return stacked.where(is_finite(VALUE))
 
 
 def with_all_names(summary: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,6 @@ The table has no key and holds whole-row duplicates, so nearly every job starts
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from statloom.functions.dates import assemble_date, days_before, month_number
 from statloom.functions.numbers import snap_to_zero
 from statloom.operators.cleaning import drop_duplicates, with_binary_label
 from statloom.operators.features import FeatureEncoder, GapFiller
-from statloom.operators.profile import value_counts
 from statloom.operators.sampling import rebalance
 from statloom.runtime import pin
 from statloom.sources.delimited import load_files
@@ -118,15 +116,10 @@ def booking_class_rebalance(
     spark: SparkSession, source: str, output: str | None = None, seed: int = 42
 ) -> DataFrame:
     """All cancelled bookings and exactly as many kept ones. The class counts before and after are saved."""
-    bookings = pin(labelled_bookings(spark, source))
+    bookings = labelled_bookings(spark, source)
     balanced = rebalance(bookings, LABEL, key=bookings.columns, seed=seed)
-    ResultStore(spark, output).write_all(
-        {
-            "class_counts_before": partial(value_counts, bookings, LABEL),
-            "class_counts_after": partial(value_counts, balanced, LABEL),
-        }
-    )
-    return balanced
+    ResultStore(spark, output).write("class_counts", balanced.report)
+    return balanced.rows
 
 
 JOBS = (

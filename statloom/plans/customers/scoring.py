@@ -1,4 +1,4 @@
-"""Applying, judging and explaining a complaint model that was handed over as a table of trees."""
+"""Applying, evaluating and explaining a complaint model that was handed over as a table of trees."""
 
 from __future__ import annotations
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.models.density import NOISE, outlier_summary
 from statloom.models.segments import elbow_curve
 from statloom.models.shapley import shap_importance, shap_values
-from statloom.models.trees import load_boosted_ensemble
+from statloom.models.trees import load_boosted_ensemble, save_classifier
 from statloom.operators.profile import group_means
 from statloom.operators.shaping import rename_columns
 from statloom.plans.customers.data import BEHAVIOUR, CAMPAIGN_CUSTOMERS, LABEL, prepared_customers
@@ -67,12 +67,12 @@ def segment_risk_drivers(spark: SparkSession, source: str, output: str | None =
     found = concurrently(
         spark,
         {
-            "model": lambda: experiment.fit(estimator).get(EXPLAINED_MODEL),
+            "model": lambda: experiment.fit(estimator)[EXPLAINED_MODEL],
             "segments": lambda: CAMPAIGN_STUDY.segmentation(customers).transform(customers),
             "clusters": lambda: CAMPAIGN_STUDY.density_clusters(customers),
         },
     )
-    experiment.save(found["model"], store, EXPLAINED_MODEL)
+    save_classifier(found["model"], store, EXPLAINED_MODEL)
     outliers = found["clusters"].select("id", (F.col("density_cluster") == NOISE).alias("is_outlier"))
     membership = store.write("groups", found["segments"].select("id", "segment").join(outliers, "id"))
 

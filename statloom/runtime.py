@@ -7,9 +7,8 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,16 +67,6 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors during an iterative fit. Lost blocks are rebuilt from lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose work is far larger than its input, which Spark would coalesce."""
     return spark.sparkContext.defaultParallelism

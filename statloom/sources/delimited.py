@@ -7,7 +7,7 @@ do, since it matches columns by position.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from statloom.frames import all_quoted, col
+from statloom.frames import col, quoted
 from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
@@ -95,24 +95,20 @@ def _coerce(text: Column, data_type: DataType) -> Column:
     """Typed text, forgiving padding and notations like ``12.0`` for an integer."""
     if isinstance(data_type, IntegralType):
         return to_whole_number(text, data_type)
-    if isinstance(data_type, FractionalType):
-        return _parse(F.trim(text), data_type)
-    return _parse(text, data_type)
+    return _parser(data_type)(F.trim(text) if isinstance(data_type, FractionalType) else text)
 
 
-def _parse(text: Column, data_type: DataType, day_first: bool = False) -> Column:
-    """Typed text, or null if it is not written exactly as the type demands."""
-    if isinstance(data_type, StringType):
-        return text
+def _parser(data_type: DataType, day_first: bool = False) -> Callable[[Column], Column]:
+    """Turns text into a type, or into null if it is not written exactly as the type demands."""
     if isinstance(data_type, IntegralType):
-        return to_integer(text, data_type)
+        return lambda text: to_integer(text, data_type)
     if isinstance(data_type, DoubleType):
-        return to_numeric(text, padded=False)
+        return lambda text: to_numeric(text, padded=False)
     if isinstance(data_type, DateType):
-        return parse_date(text, day_first)
+        return lambda text: parse_date(text, day_first)
     if isinstance(data_type, TimestampNTZType):
-        return parse_timestamp(text)
-    return text.try_cast(data_type)
+        return lambda text: parse_timestamp(text)
+    return lambda text: text.try_cast(data_type)
 
 
 def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first: bool = False) -> DataFrame:
@@ -123,59 +119,57 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
     or with a value that does not fit its type, has a ``reject_reason`` and keeps its text in ``record``.
     ``record_no`` counts the records of a file from 1, and ``day_first`` says how dates are written.
     """
-    records = _records(files, schema.names, sep)
-    texts = [f"_text_{index}" for index in range(len(schema))]
-    text_of = dict(zip(schema.names, texts))
-    checked = [field.name for field in schema if not isinstance(field.dataType, StringType)]
-
-    typed = records.selectExpr("*", *[f"get(_aligned, {index}) AS {text}" for index, text in enumerate(texts)])
-    typed = typed.withColumns(
-        {field.name: _parse(F.col(text_of[field.name]), field.dataType, day_first) for field in schema}
+    names_by_type: dict[DataType, list[str]] = {}
+    for field in schema:
+        names_by_type.setdefault(field.dataType, []).append(field.name)
+
+    # The columns of one type are parsed together as an array. One expression per column would generate more
+    # code than the JVM optimises.
+    texts, values, misfits, picks = {}, {}, [], {}
+    for group, (data_type, names) in enumerate(names_by_type.items()):
+        text, value = f"_texts_{group}", f"_values_{group}"
+        texts[text] = F.transform(F.col("_at")[group], lambda at: null_if_token(F.get("_fields", at)))
+        values[value] = F.transform(text, _parser(data_type, day_first))
+        misfits.append(F.zip_with(text, value, lambda raw, typed: raw.isNotNull() & typed.isNull()))
+        picks.update({name: f"{value}[{index}] AS {quoted(name)}" for index, name in enumerate(names)})
+
+    flagged = F.zip_with(F.concat(*misfits), F.lit(list(picks)), lambda bad, name: F.when(bad, name))
+    offenders = F.array_join(flagged, ", ")
+    reason = F.when(F.size("_fields") > F.col("_width"), "more fields than the header").when(
+        offenders != "", F.concat(F.lit("bad value in "), offenders)
     )
-    misfits = [F.nvl2(name, F.lit(None), F.nvl2(text_of[plain], F.lit(plain), F.lit(None)))
-               for plain, name in zip(checked, all_quoted(checked))]
-    reason = F.when(F.col("_surplus") > 0, "more fields than the header").otherwise(
-        F.concat(F.lit("bad value in "), F.nullif(F.concat_ws(", ", *misfits), F.lit("")))
-    )
-    return typed.withColumn("reject_reason", reason).selectExpr(
-        "file_name",
-        "record_no",
-        *all_quoted(schema.names),
-        "reject_reason",
-        "nvl2(reject_reason, record, NULL) AS record",
+    return (
+        _records(files, list(names_by_type.values()), sep)
+        .withColumns(texts)
+        .withColumns(values)
+        .withColumn("reject_reason", reason)
+        .selectExpr(
+            "file_name",
+            "record_no",
+            *[picks[name] for name in schema.names],
+            "reject_reason",
+            "nvl2(reject_reason, record, NULL) AS record",
+        )
     )
 
 
-def _records(files: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
-    """Each record with its fields in the order of ``names``, and how many more it has than its header."""
-    field, separator = _field_pattern(sep), _literal(sep)
-    record = rf"(?!\r?\n|\z){field}(?:{separator}{field})*+"
+def _records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFrame:
+    """Each record with its ``_fields``, its header's ``_width``, and ``_at`` which field each name is."""
+
+    def positions(names: list[str]) -> Column:
+        return F.transform(F.lit(names), lambda name: F.array_position("_header", name).cast("int") - 1)
+
+    field = _field_pattern(sep)
+    record = rf"(?!\r?\n|\z){field}(?:{_literal(sep)}{field})*+"
     content = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    lines = F.col("_lines")
     records = (
         files.select("file_name", F.regexp_extract_all(content, F.lit(record), 0).alias("_lines"))
-        .withColumn("_header", _fields(F.get(lines, 0), sep))
-        .select(
-            "file_name",
-            lines,
-            F.size("_header").alias("_width"),
-            F.transform(F.lit(list(names)), lambda name: F.array_position("_header", name) - 1).alias("_at"),
-        )
-        .select("file_name", "_width", "_at", F.posexplode_outer(lines).alias("record_no", "record"))
+        .withColumn("_header", _fields(F.get("_lines", 0), sep))
+        .withColumns({"_width": F.size("_header"), "_at": F.array(*map(positions, name_groups))})
+        .select("file_name", "_width", "_at", F.posexplode_outer("_lines").alias("record_no", "record"))
         .where("record_no > 0")
     )
-    fields = F.col("_fields")
-    return (
-        spread(records)
-        .withColumn("_fields", _fields(F.col("record"), sep))
-        .select(
-            "file_name",
-            "record_no",
-            "record",
-            (F.size(fields) - F.col("_width")).alias("_surplus"),
-            F.transform("_at", lambda at: null_if_token(F.get(fields, at.cast("int")))).alias("_aligned"),
-        )
-    )
+    return spread(records).withColumn("_fields", _fields(F.col("record"), sep))
 
 
 def _literal(sep: str) -> str:

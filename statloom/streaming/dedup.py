@@ -8,10 +8,9 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from statloom.frames import all_quoted, col
-from statloom.operators.shaping import columns_of_type, null_non_finite
+from statloom.operators.shaping import floating_columns, null_non_finite
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,7 +23,7 @@ def first_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     The state holds a 32-byte SHA-256 digest per distinct row instead of the row.
     """
     # Adding zero turns -0.0 into 0.0, which is an equal value but different text.
-    signless = {name: col(name) + 0.0 for name in columns_of_type(rows, DoubleType, FloatType)}
+    signless = {name: col(name) + 0.0 for name in floating_columns(rows)}
     content = F.to_json(F.struct(all_quoted(rows.columns)), _FULL_PRECISION)
     digests = null_non_finite(rows.withColumns(signless)).select(
         F.unhex(F.sha2(content, 256)).alias("_digest"), *all_quoted(keep)

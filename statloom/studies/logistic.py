@@ -14,7 +14,7 @@ from statloom.models.linear import VIF_LIMIT, variance_inflation
 from statloom.models.logistic import fit_logistic, load_logistic, odds_ratios, score
 from statloom.operators.cleaning import drop_duplicates, with_binary_label
 from statloom.operators.evaluation import binary_metrics, classification_report, confusion_matrix
-from statloom.operators.profile import cross_counts, missing_profile, value_counts
+from statloom.operators.profile import cross_counts, missing_profile
 from statloom.operators.quantiles import box_minmax, box_tukey, describe
 from statloom.operators.sampling import rebalance, train_test_split
 from statloom.sources.schema import require_columns
@@ -73,12 +73,11 @@ class LogisticStudy(Study):
     def balance(self, store: ResultStore) -> None:
         """Save the balanced rows, the class shares before and after, and the collinearity check."""
         labelled = with_binary_label(store.read("prepared"), self.label).select(all_quoted(self._model_columns()))
-        balanced = store.write("balanced", rebalance(labelled, self.label, seed=self.seed))
+        balanced = rebalance(labelled, self.label, seed=self.seed)
         saved = store.write_all(
             {
-                "class_shares_before": partial(value_counts, labelled, self.label),
-                "class_shares_after": partial(value_counts, balanced, self.label),
-                "variance_inflation": partial(variance_inflation, balanced, self.numeric),
+                "class_shares": lambda: balanced.report,
+                "variance_inflation": lambda: variance_inflation(store.write("balanced", balanced.rows), self.numeric),
             }
         )
         if collinear := [row.feature for row in saved["variance_inflation"].where("too_high").collect()]:

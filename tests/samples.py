@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
+from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
@@ -73,6 +74,10 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True, replace
         strings.append(f"<si>{text}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
+    def line(number: int, row: list) -> str:
+        cells = "".join(cell(f"{letter}{number}", value) for letter, value in zip(ascii_uppercase, row))
+        return f'<row r="{number}">{cells}</row>'
+
     def links(*targets: tuple[str, str, str]) -> str:
         entries = (f'<Relationship Id="{id_}" Type="{_LINKS}/{kind}" Target="{to}"/>' for id_, kind, to in targets)
         return f"<Relationships>{''.join(entries)}</Relationships>"
@@ -80,14 +85,12 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True, replace
     parts, tabs, targets = {}, [], [("text", "sharedStrings", "/xl/strings.xml")]
     for tab, (name, rows) in enumerate(sheets.items()):
         path = f"worksheets/sheet{len(sheets) - tab}.xml"
-        body = "".join(
-            f'<row r="{number}">{"".join(cell(f"{chr(65 + at)}{number}", v) for at, v in enumerate(row))}</row>'
-            for number, row in enumerate(rows, 1)
-        )
+        body = "".join(line(number, row) for number, row in enumerate(rows, 1))
         parts[f"xl/{path}"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
         tabs.append(f'<sheet name={quoteattr(name)} sheetId="{tab + 1}" r:id="tab{tab}"/>')
         targets.append((f"tab{tab}", "worksheet", path))
-    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{"".join(tabs)}</sheets></workbook>'
+    listing = f"<sheets>{''.join(tabs)}</sheets>"
+    parts["xl/workbook.xml"] = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{listing}</workbook>'
     parts["xl/strings.xml"] = f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>'
     parts["xl/_rels/workbook.xml.rels"] = links(*targets)
     parts["_rels/.rels"] = links(("book", "officeDocument", "xl/workbook.xml"))

@@ -45,7 +45,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value * math.e:.7g}") if abs(value) > 1e-9 else 0 for value in row if isinstance(value, float)]
+    # The irrational factor keeps short decimals away from the points at which rounding tips over.
+    scaled = [value * math.e for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.7g}") if abs(value) > 1e-9 else 0 for value in scaled]
 
 
 def _close(left, right, tolerance: float) -> bool:

@@ -32,8 +32,9 @@ def parse(spark, content: str, columns: str, **options):
 
 def test_each_file_is_read_by_its_own_header(spark):
     content = '﻿\r\n\nnote,s,n\r\nx,"a,""b""\r\nc",+1\r\n\r\ny,"NA"\nz,5" nail,\n"",  \n,"",7'
-    expected = [(1, 'a,"b"\r\nc', None), (None, None, None), (None, '5" nail', None), (None, "  ", None), (7, None, None)]
-    assert rows_of(parse(spark, content, "n int, s string, absent date").select("n", "s", "absent")) == expected
+    expected = [(1, 'a,"b"\r\nc'), (None, None), (None, '5" nail'), (None, "  "), (7, None)]
+    parsed = parse(spark, content, "n int, s string, absent date")
+    assert rows_of(parsed.select("n", "s", "absent")) == [(*row, None) for row in expected]
 
 
 def test_rejected_records_keep_their_text_and_reason(spark):

@@ -89,7 +89,8 @@ def test_estimated_distinct_counts_ignore_repeats_and_partitioning(spark):
     df = spark.range(150_000).selectExpr("'many' AS k", "string(id) AS v").union(rare)
     once = dict(rows_of(profile.approx_distinct_by_group(df, "k", "v").select("k", "n")))
     assert once == {"many": pytest.approx(150_000, rel=0.03), "blank": 1, "none": 0}
-    assert dict(rows_of(profile.approx_distinct_by_group(df.union(df).repartition(3), "k", "v").select("k", "n"))) == once
+    twice = profile.approx_distinct_by_group(df.union(df).repartition(3), "k", "v")
+    assert dict(rows_of(twice.select("k", "n"))) == once
 
 
 @pytest.mark.parametrize("partitions", [1, 5, 130])

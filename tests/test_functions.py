@@ -8,6 +8,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import Column
 
 from statloom.frames import col, small_frame
 from statloom.functions import dates, distributions, labels, numbers
@@ -21,7 +22,8 @@ def evaluate(spark, request):
     def run(expression, types: str, *rows):
         schema = ", ".join(f"{name} {kind}" for name, kind in zip("abc", types.split()))
         df = small_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
-        return [value for (value,) in rows_of(df.select(expression))]
+        result = df.select(expression) if isinstance(expression, Column) else expression(df, "z", "a").select("z")
+        return [value for (value,) in rows_of(result)]
 
     changed = {"spark.sql.ansi.enabled": request.param, "spark.sql.session.timeZone": "America/Sao_Paulo"}
     with session_settings(spark, changed):
@@ -111,11 +113,11 @@ def test_age(evaluate):
 def test_normal_distribution(evaluate):
     probabilities = [1e-300, 1e-12, 1e-5, 0.05, 0.075, 0.3, 0.5, 0.9, 0.999999]
     expected = [pytest.approx(NormalDist().inv_cdf(p), rel=1e-14) for p in probabilities] + [None] * 3
-    actual = evaluate(distributions.normal_quantile("a"), "double", *probabilities, 0.0, 1.0, None)
+    actual = evaluate(distributions.with_normal_quantile, "double", *probabilities, 0.0, 1.0, None)
     assert actual == expected
     scores = [-1e9, *np.linspace(-9, 9, 73).tolist(), 1e200]
     expected = [NormalDist().cdf(z) for z in scores] + [None]
-    assert evaluate(distributions.normal_cdf("a"), "double", *scores, None) == pytest.approx(expected, abs=1e-14)
+    assert evaluate(distributions.with_normal_cdf, "double", *scores, None) == pytest.approx(expected, abs=1e-14)
 
 
 def test_tails_match_closed_forms(evaluate):

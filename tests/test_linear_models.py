@@ -91,7 +91,8 @@ def test_cross_validated_errors_match_separate_mllib_fits(spark):
     df = df.selectExpr("*", "2 + a + 0.01 * b + randn(300) AS y")
     search = fit_lasso_cv(df, "y", Design.fit(df, ["a", "b"]))
     vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
-    lasso = LinearRegression(labelCol="y", regParam=search.alphas[30], elasticNetParam=1, standardization=False, tol=1e-12)
+    alpha = search.alphas[30]
+    lasso = LinearRegression(labelCol="y", regParam=alpha, elasticNetParam=1, standardization=False, tol=1e-12)
     errors = [
         lasso.fit(vectors.where(f"fold != {fold}")).evaluate(vectors.where(f"fold = {fold}")).meanSquaredError
         for fold in range(3)

@@ -74,7 +74,7 @@ def test_cancellation_study(spark, disturbed, labelled, store):
     assert len(held_out) == math.ceil(len(rows) / 5) and abs(held_out[LABEL].sum() - len(held_out) / 2) < 1
     np.testing.assert_allclose(rows.probability, probabilities(rows, rows[~rows.is_test]), atol=1e-6)
     assert store.read("metrics").first().accuracy == pytest.approx((held_out[LABEL] == held_out.predicted).mean())
-    assert {"prepared", "counts_by_month", "class_shares_after", "odds_ratios", "confusion_matrix"} <= {*store.names()}
+    assert {"prepared", "counts_by_month", "class_shares", "odds_ratios", "confusion_matrix"} <= {*store.names()}
 
 
 def test_both_solvers_find_the_same_optimum(spark, monkeypatch):

@@ -46,9 +46,9 @@ def test_copies_of_a_row_are_drawn_one_by_one(spark):
     assert Counter(split)[1, 1, True] == pytest.approx(600, abs=60)
 
 
-@pytest.mark.parametrize(("rows", "share", "expected"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (5, 0, 0), (5, 1, 5)])
-def test_split_size_rounds_up_exactly(spark, rows, share, expected):
-    assert sampling.train_test_split(spark.range(rows), share, ["id"]).where("is_test").count() == expected
+@pytest.mark.parametrize(("rows", "share", "size"), [(0, 0.2, 0), (1, 0.2, 1), (100, 0.07, 7), (5, 0, 0), (5, 1, 5)])
+def test_split_size_rounds_up_exactly(spark, rows, share, size):
+    assert sampling.train_test_split(spark.range(rows), share, ["id"]).where("is_test").count() == size
 
 
 def test_a_key_with_repeats_is_refused(spark):
@@ -77,7 +77,7 @@ def test_oversampling_draws_uniformly_with_replacement(spark, both_plans):
 @pytest.mark.parametrize(("zeros", "ones", "kept_zeros"), [(30, 8, 8), (3, 8, 8), (8, 8, 8), (5, 0, 5)])
 def test_rebalance_adjusts_class_zero_only(spark, zeros, ones, kept_zeros):
     unlabelled = small_frame(spark, [(-1, None), (-2, 7)], "id bigint, label int")
-    rows = rows_of(sampling.rebalance(labelled(spark, zeros, ones).union(unlabelled), "label"))
+    rows = rows_of(sampling.rebalance(labelled(spark, zeros, ones).union(unlabelled), "label").rows)
     assert sorted(key for key, label in rows if label == 1) == list(range(zeros, zeros + ones))
     assert len(rows) == kept_zeros + ones and len(set(rows)) == min(zeros, kept_zeros) + ones
 
@@ -98,7 +98,9 @@ def test_resampling_jobs(spark, disturbed, store):
     balanced, bookings = booking_class_rebalance(spark, disturbed, store.root), labelled_bookings(spark, disturbed)
     cancelled = bookings.where("is_canceled = 1").count()
     assert balanced.exceptAll(bookings).isEmpty() and balanced.count() == 2 * cancelled
-    assert_same_rows(store.read("class_counts_after"), [(0, cancelled, 50.0), (1, cancelled, 50.0)])
+    before = [("before", 0, bookings.count() - cancelled), ("before", 1, cancelled)]
+    after = [("after", 0, cancelled), ("after", 1, cancelled)]
+    assert_same_rows(store.read("class_counts").drop("share"), before + after)
 
     oversampled = complaint_oversample(spark, disturbed, store.root).toPandas()
     assert oversampled.complain.mean() == 0.5 and oversampled[~oversampled.is_copy].id.is_unique

@@ -100,8 +100,8 @@ def test_tests_from_the_merge_reuse_only_a_finished_one(spark, medium, store):
     (half_written / "part.csv").write_text("quantity,price,country\n1,1,Nowhere\n")
     tests = jobs.workbooks_to_country_tests(spark, medium, store.root)
     merge = store.path(INVOICE_LINES.csv_name)
-    from_merge = country_anova(spark, store.root).where("term = 'country'")
-    assert_same_rows(tests.select("response", "anova_f", "anova_p"), from_merge.select("response", "f_value", "p_value"))
+    from_merge = country_anova(spark, store.root).where("term = 'country'").select("response", "f_value", "p_value")
+    assert_same_rows(tests.select("response", "anova_f", "anova_p"), from_merge)
     assert tests.first().n > 1_000
 
     assert_same_rows(jobs.workbooks_to_country_tests(spark, medium, store.root), tests)
