@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -10,10 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Columns of a table by name, or named expressions over it. Expressions let a feature carry a name that
-# Spark could not tell from another, such as two category levels that differ only in case.
-Features = Sequence[str] | Mapping[str, Column]
-
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, dots and backticks included."""
@@ -40,16 +37,19 @@ def col(column: str | Column) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
-def expressions(features: Features) -> dict[str, Column]:
-    """Features as an ordered mapping from name to expression."""
-    return dict(features) if isinstance(features, Mapping) else {name: col(name) for name in features}
-
-
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Expressions under their names, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def literal_array(values: Iterable) -> Column:
+    """A constant array. Texts go to Spark in one piece, which is far quicker than one literal each."""
+    values = list(values)
+    if all(isinstance(value, str) for value in values):
+        return F.from_json(F.lit(json.dumps(values)), "array<string>")
+    return F.lit(values)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few local rows. Going through Arrow means that it needs no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -57,10 +57,11 @@ def days_before(day: str | Column, days: str | Column) -> Column:
 def parse_date(text: str | Column, day_first: bool = False) -> Column:
     """A real date written ``2024-03-07`` or, with ``day_first``, ``07-03-2024`` or ``7-3-2024``; else null."""
     text = col(text)
-    pattern = r"\A\d\d?-\d\d?-\d{4}\z" if day_first else r"\A\d{4}-\d\d-\d\d\z"
-    positions = (3, 2, 1) if day_first else (1, 2, 3)
-    parts = [F.split_part(text, F.lit("-"), F.lit(position)).try_cast("int") for position in positions]
-    return F.when(text.rlike(pattern), assemble_date(*parts))
+    year = r"(?!0000)\d{4}"
+    if not day_first:
+        return F.when(text.rlike(rf"\A{year}-\d\d-\d\d\z"), text.try_cast("date"))
+    pattern = rf"\A(\d\d?)-(\d\d?)-({year})\z"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date"))
 
 
 def parse_timestamp(text: str | Column, pattern: str | None = None, strict: bool = False) -> Column:

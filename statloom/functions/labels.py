@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.frames import col
+from statloom.frames import col, literal_array
 
 # The texts that stand for a missing value in delivered files.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
@@ -19,8 +19,9 @@ VERY_SIGNIFICANT = 0.001
 
 def recode(value: str | Column, mapping: Mapping) -> Column:
     """The mapping's entry for each value; null where it has none."""
-    entries = [F.lit(item) for pair in mapping.items() for item in pair]
-    return F.try_element_at(F.create_map(*entries), col(value)) if entries else F.lit(None)
+    if not mapping:
+        return F.lit(None)
+    return F.try_element_at(F.map_from_arrays(literal_array(mapping), literal_array(mapping.values())), col(value))
 
 
 def null_if_token(text: str | Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:

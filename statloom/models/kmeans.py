@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import col
+from statloom.functions.hashing import row_hash
 from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete, to_matrix
-from statloom.operators.sampling import row_hash
 
 _SEEDING_ROWS = 3_000
 _MOST_STEPS = 300
+# Every start is followed to this tolerance, and further only if so many more equal steps could make it the best.
+_ROUGH_TOLERANCE = 1e-4
+_PATIENCE = 20
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ def fit_kmeans(
     cluster_counts: Iterable[int],
     key: Sequence[str] | None = None,
     starts: int = 10,
-    tolerance: float = 1e-4,
+    tolerance: float = _ROUGH_TOLERANCE,
     seed: int = 42,
 ) -> dict[int, KMeansModel]:
     """The cheapest of ``starts`` runs for each count that does not exceed the number of distinct points.
@@ -175,9 +178,13 @@ def _converge(points: CachedMatrix, runs: list[np.ndarray], tolerance: float) ->
         ordered = (centres[np.lexsort(centres.T[::-1])] for centres in runs)
         active, runs = list({centres.tobytes(): centres for centres in ordered}.values()), []
         totals, passes = points.sum(partial(_all_totals, runs=active)), passes + 1
-        for step in map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))):
+        steps = list(map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))))
+        for step in steps:
+            best = min(other.cost for other in finished + steps if len(other.centres) == len(step.centres))
+            can_win = step.cost - _PATIENCE * step.gain <= best
+            settled = step.settled(tolerance if can_win else max(tolerance, _ROUGH_TOLERANCE))
             # A single cluster has no assignments to change, so it always takes the one step to its exact mean.
-            if passes == _MOST_STEPS or (step.settled(tolerance) if len(step.centres) > 1 else passes > 1):
+            if passes == _MOST_STEPS or (settled if len(step.centres) > 1 else passes > 1):
                 finished.append(step)
             else:
                 runs.append(step.means)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted
+from statloom.frames import all_quoted, literal_array
 from statloom.functions.numbers import snap_to_zero
 from statloom.models.ensemble import Tree, TreeEnsemble
 from statloom.operators.batches import map_matrix
@@ -115,7 +115,7 @@ def shap_values(
     columns = [inputs[name] for name in ensemble.features] if inputs else ensemble.inputs(df)
     explained = df.select(
         *all_quoted(keep),
-        F.lit(ensemble.features).cast("array<string>").alias("feature"),
+        literal_array(ensemble.features).alias("feature"),
         F.array(*columns).cast("array<double>").alias("feature_value"),
         map_matrix(columns or [F.lit(0)], _Explainer(ensemble)).alias("shap_value"),
     )

@@ -15,7 +15,8 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col
+from statloom.frames import all_quoted, col, literal_array
+from statloom.functions.labels import recode
 from statloom.models.ensemble import TreeEnsemble
 from statloom.models.linear import Design
 from statloom.operators.batches import matrix_frame
@@ -23,7 +24,7 @@ from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.evaluation import binary_metrics
 from statloom.operators.features import Scaler
 from statloom.operators.groups import number_rows
-from statloom.operators.sampling import class_sizes, positive_weight, train_test_split
+from statloom.operators.sampling import class_sizes, train_test_split
 from statloom.operators.shaping import union_all
 from statloom.runtime import concurrently, pin
 from statloom.sources.store import ResultStore
@@ -184,7 +185,8 @@ class Experiment:
             .select(
                 self.inputs.vector().alias("features"),
                 col(self.label).cast("double").alias("label"),
-                positive_weight(self.label, self.training_sizes).alias("weight"),
+                # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
+                recode(self.label, {0: self.training_sizes[1], 1: self.training_sizes[0]}).alias("weight"),
             )
         )
         fits = {name: partial(estimator.fit, training) for name, estimator in estimators.items()}
@@ -219,7 +221,7 @@ def load_boosted_ensemble(store: ResultStore, name: str) -> tuple[TreeEnsemble,
     weights = store.spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
     is_leaf = F.col("leftChild") < 0
     node = F.struct(
-        F.when(~is_leaf, F.get(F.lit(saved["features"]), F.col("split.featureIndex"))).alias("feature"),
+        F.when(~is_leaf, F.get(literal_array(saved["features"]), F.col("split.featureIndex"))).alias("feature"),
         F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
         F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
         F.when(~is_leaf, F.col("rightChild")).alias("right_child"),

@@ -68,7 +68,7 @@ class GroupComparison:
         explained = F.try_divide("ss_between", F.col("ss_between") + F.col("ss_within"))
         return (
             self._anova_of(squares.collapse([self.factor, VALUE], **{ROWS: F.sum(ROWS)}))
-            .withColumns({"df": F.col("levels") - 1, "lm": F.when(F.col("levels") > 1, F.col("n") * explained)})
+            .withColumns({"df": F.col("levels") - 1, "lm": F.col("n") * explained})
             .withColumns({"lm_p": chi2_tail("lm", "df"), "f_p": F.col("p_value")})
             .withColumn("violated", F.col("f_p") < SIGNIFICANT)
             .select(*self.keys, "n", "df", "lm", "lm_p", "f_value", "f_p", "violated")

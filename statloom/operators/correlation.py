@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from statloom.frames import Features, expressions, small_frame
+from statloom.frames import col, small_frame
 from statloom.operators.batches import matrix_frame, reduce_batches
+from statloom.operators.features import level_statistics
+from statloom.operators.shaping import numeric_columns
 
 # Matrices whose entry [a, b] describes column a on the rows that also have column b:
 # their number, its mean, its centred sum of squares, and its centred cross product with b.
@@ -40,37 +45,56 @@ def _merge(left: _PairMoments, right: _PairMoments) -> _PairMoments:
     return n, mean, left[2] + right[2] + weight * shift * shift, left[3] + right[3] + weight * shift * shift.T
 
 
-def _correlations(df: DataFrame, features: Features) -> dict[tuple[str, str], tuple[int, float | None]]:
-    """The row count and correlation of every ordered pair; None where either side is constant."""
-    columns = expressions(features)
-    found = reduce_batches(matrix_frame(df, columns.values()), _summarise, _merge)
-    n, mean, spread, cross = found or np.zeros((4, len(columns), len(columns)))
-    mean_square = np.diag(mean) ** 2 + np.diag(spread) / np.maximum(np.diag(n), 1)
-    varies = spread > n * _NOISE**2 * mean_square[:, None]
+def _coefficient(cross: float, spread_a: float, spread_b: float) -> float:
+    value = cross / np.sqrt(spread_a * spread_b)
+    return 0.0 if abs(value) <= 1e-9 else float(np.clip(value, -1, 1))
+
+
+class _Pairs:
+    """The pair moments of some columns, from a single pass over a table."""
 
-    def coefficient(a: int, b: int) -> float | None:
-        if not (varies[a, b] and varies[b, a]):
-            return None
-        value = 1.0 if a == b else cross[min(a, b), max(a, b)] / np.sqrt(spread[a, b] * spread[b, a])
-        return 0.0 if abs(value) <= 1e-9 else float(np.clip(value, -1, 1))
+    def __init__(self, df: DataFrame, columns: Sequence[str]) -> None:
+        found = reduce_batches(matrix_frame(df, map(col, columns)), _summarise, _merge)
+        self.n, self.mean, self.spread, self.cross = found or np.zeros((4, len(columns), len(columns)))
+        mean_square = np.diag(self.mean) ** 2 + np.diag(self.spread) / np.maximum(np.diag(self.n), 1)
+        self.varies = self.spread > self.n * _NOISE**2 * mean_square[:, None]
 
-    return {
-        (name_a, name_b): (int(n[a, b]), coefficient(a, b))
-        for a, name_a in enumerate(columns)
-        for b, name_b in enumerate(columns)
-    }
+    def correlation(self, a: int, b: int) -> tuple[int, float | None]:
+        """The row count and correlation of two columns by position; None if either is constant."""
+        a, b = sorted((a, b))
+        if not (self.varies[a, b] and self.varies[b, a]):
+            return int(self.n[a, b]), None
+        value = 1.0 if a == b else _coefficient(self.cross[a, b], self.spread[a, b], self.spread[b, a])
+        return int(self.n[a, b]), value
 
 
-def correlation_matrix(df: DataFrame, features: Features) -> DataFrame:
-    """One row per ordered pair of features, from a single pass over the table."""
-    rows = [(*pair, *result) for pair, result in _correlations(df, features).items()]
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ordered pair of (numeric) columns."""
+    columns = numeric_columns(df) if columns is None else columns
+    pairs = _Pairs(df, columns)
+    rows = [(columns[a], columns[b], *pairs.correlation(a, b)) for a, b in np.ndindex(pairs.n.shape)]
     return small_frame(df.sparkSession, rows, "column_a string, column_b string, n bigint, correlation double")
 
 
-def correlation_with_target(df: DataFrame, features: Features, target: str) -> DataFrame:
-    """Each feature's correlation with ``target``, itself included, numbered from the most positive."""
-    pairs = _correlations(df, {**expressions(features), **expressions([target])})
-    rows = [(feature, *result) for (feature, other), result in pairs.items() if other == target]
+def correlation_with_target(
+    df: DataFrame, numeric: Sequence[str], target: str, categorical: Sequence[str] = ()
+) -> DataFrame:
+    """Each feature's correlation with ``target``, itself included, numbered from the most positive.
+
+    A categorical column contributes a 0/1 indicator for each level but its lowest.
+    """
+    columns = list(dict.fromkeys([target, *numeric]))
+    pairs = _Pairs(df, columns)
+    rows = [(name, *pairs.correlation(0, position)) for position, name in enumerate(columns)]
+
+    # An indicator's moments follow from its level's count and sum, so no indicator columns are built.
+    n, deviation = int(pairs.n[0, 0]), col(target) - float(pairs.mean[0, 0])
+    for name, levels in level_statistics(df, categorical, F.count(deviation), F.sum(deviation)).items():
+        for level, (count, cross) in list(levels.items())[1:]:
+            defined = pairs.varies[0, 0] and 0 < count < n
+            value = _coefficient(cross, count * (n - count) / n, pairs.spread[0, 0]) if defined else None
+            rows.append((f"{name}_{level}", n, value))
+
     rows.sort(key=lambda row: (row[2] is None, -round(row[2] or 0.0, 9), row[0]))
     return small_frame(
         df.sparkSession,

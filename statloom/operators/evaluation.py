@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most
+from statloom.frames import all_quoted, col, collect_at_most, literal_array
 from statloom.functions.numbers import ratio_or_zero
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, Groups, tally
@@ -54,7 +54,7 @@ def confusion_matrix(
     classes = counts.select(*all_quoted(by), F.explode(F.array("actual", "predicted")).alias("actual")).distinct()
     found = collect_at_most(classes.select("actual").distinct(), limit(df.sparkSession, "levels"), "classes")
     class_type = classes.schema["actual"].dataType.simpleString()
-    every_class = F.lit([row.actual for row in found]).cast(f"array<{class_type}>")
+    every_class = literal_array(row.actual for row in found).cast(f"array<{class_type}>")
     grid = classes.withColumn("predicted", F.explode(every_class)).withColumn(ROWS, F.lit(0))
     return grid.unionByName(counts).groupBy(*all_quoted(by), "actual", "predicted").agg(F.sum(ROWS).alias(count_name))
 

@@ -14,7 +14,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most, distinct_names, expressions
+from statloom.frames import all_quoted, col, collect_at_most, distinct_names, literal_array
 from statloom.functions.numbers import finite
 from statloom.operators.anova import exact_if_constant
 from statloom.operators.groups import ROWS
@@ -39,21 +39,20 @@ def _scales(df: DataFrame, columns: Sequence[str]) -> dict[str, _Scale]:
     return {name: _Scale(*scale) for name, *scale in table.collect()}
 
 
-def _level_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _by_level(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per level of each column, with the other columns null, so that each keeps its own type."""
     names = all_quoted(columns)
-    counts = null_non_finite(df.select(names)).groupingSets([[name] for name in names], *names)
-    return counts.agg(F.count(F.lit(1)).alias(ROWS))
+    return null_non_finite(df).groupingSets([[name] for name in names], *names).agg(*aggregates)
 
 
-def _frequencies(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[Any, int]]:
-    """The count of every level of each column, in ascending order of level (text by code point)."""
+def level_statistics(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> dict[str, dict[Any, tuple]]:
+    """The aggregates for every level of each column, in ascending order of level (text by code point)."""
     if not columns:
         return {}
     most = limit(df.sparkSession, "levels")
-    rows = collect_at_most(_level_counts(df, columns), most, f"levels in {', '.join(columns)}")
+    rows = collect_at_most(_by_level(df, columns, *aggregates), most, f"levels in {', '.join(columns)}")
     return {
-        name: dict(sorted((row[index], row[-1]) for row in rows if row[index] is not None))
+        name: dict(sorted((row[index], row[len(columns) :]) for row in rows if row[index] is not None))
         for index, name in enumerate(columns)
     }
 
@@ -78,7 +77,7 @@ class GapFiller:
                 f"min_by({name}, struct(-{ROWS}, {name})) FILTER (WHERE {name} IS NOT NULL)"
                 for name in all_quoted(mode)
             ]
-            values.update(zip(mode, _level_counts(df, mode).selectExpr(*winners).first()))
+            values.update(zip(mode, _by_level(df, mode, F.count("*").alias(ROWS)).selectExpr(*winners).first()))
         return cls(values)
 
     def filled(self, df: DataFrame) -> dict[str, Column]:
@@ -108,7 +107,7 @@ class Scaler:
 
     def scores(self, values: Mapping[str, Column] | None = None) -> dict[str, Column]:
         """The standard score of each column, or of the expression given for it in ``values``."""
-        values = values or expressions(list(self.scales))
+        values = values or {name: col(name) for name in self.scales}
         return {
             name: (values[name] - scale[0]) / scale[1] if scale else F.lit(None).cast("double")
             for name, scale in self.scales.items()
@@ -128,8 +127,8 @@ class Indicators:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], drop_first: bool = False) -> Indicators:
         """Learn the sorted levels. ``drop_first`` makes the lowest of each column the baseline."""
-        skipped = 1 if drop_first else 0
-        return cls({name: list(counts)[skipped:] for name, counts in _frequencies(df, columns).items()})
+        found = level_statistics(df, columns, F.count("*"))
+        return cls({name: list(levels)[1 if drop_first else 0 :] for name, levels in found.items()})
 
     def names(self) -> list[str]:
         """The indicators' names, each ``<column>_<level>``."""
@@ -153,14 +152,16 @@ class Indicators:
 
     def stack(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and indicator: the columns in ``keep``, ``feature`` and ``flag``."""
-        pairs = F.arrays_zip(
-            F.lit(self.names()).cast("array<string>").alias("feature"), self.array().alias("flag")
-        )
+        pairs = F.arrays_zip(literal_array(self.names()).alias("feature"), self.array().alias("flag"))
         return df.select(*all_quoted(keep), F.inline(pairs))
 
     def array(self) -> Column:
-        """All indicators as one array."""
-        return F.array(*self.flags()).cast("array<int>")
+        """All indicators as one array, from one expression per column however many levels it has."""
+
+        def of_column(name: str) -> Column:
+            return F.transform(literal_array(self.levels[name]), lambda level: col(name).eqNullSafe(level).cast("int"))
+
+        return F.concat(F.array().cast("array<int>"), *[of_column(name) for name in self.levels if self.levels[name]])
 
 
 @dataclass(frozen=True)
@@ -178,7 +179,7 @@ class FeatureEncoder:
             df.sparkSession,
             {
                 "scales": lambda: _scales(df.withColumn(ROWS, F.lit(1)), [*numeric, ROWS]),
-                "levels": lambda: _frequencies(df, categorical),
+                "levels": lambda: level_statistics(df, categorical, F.count("*")),
             },
         )
         fills, scales = dict.fromkeys(numeric), dict.fromkeys(numeric)

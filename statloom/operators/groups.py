@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, expressions, named
+from statloom.frames import all_quoted, col, named
 from statloom.operators.joins import attach
 from statloom.runtime import limit, pin, task_count
 
@@ -138,7 +138,7 @@ class Groups:
         )
         subtotals = local.groupBy(*keys, "_range").agg(*named({name: F.sum(term) for name, term in summed.items()}))
         offsets = subtotals.withColumns(
-            _running_sums(keys, [F.col("_range")], "_offset", F.col(TOTAL), expressions(list(summed)))
+            _running_sums(keys, [F.col("_range")], "_offset", F.col(TOTAL), {name: F.col(name) for name in summed})
         )
         ranked = attach(local.drop(*summed), offsets, [*self.keys, "_range"])
         ranked = ranked.withColumn(BEFORE, F.col(BEFORE) + F.col("_offset")).drop("_range", "_offset")

@@ -17,10 +17,13 @@ from statloom.operators.quantiles import sketch_quantiles
 from statloom.operators.shaping import VALUE, stack_numbers
 
 
-def probability_plot(df: DataFrame, column: str, labels: Sequence[str] = ()) -> DataFrame:
+def probability_plot(
+    df: DataFrame, column: str, labels: Sequence[str] = (), max_points: int | None = None
+) -> DataFrame:
     """Every value in ascending order against its normal quantile, with the least-squares line through them.
 
-    ``labels`` are kept and break ties. The plotting positions are Filliben's (1975).
+    ``labels`` are kept and break ties. The plotting positions are Filliben's (1975). For a chart,
+    ``max_points`` returns only that many evenly spaced ranks; the line is still fitted to all values.
     """
     counts = tally(drop_missing(df, [column]), [column, *labels])
     ranked = Groups.of(counts).rank(column, *labels).rows()
@@ -38,6 +41,9 @@ def probability_plot(df: DataFrame, column: str, labels: Sequence[str] = ()) ->
     # The quantiles are symmetric around 0, so the line's intercept is the mean of the values.
     line = points.agg(F.regr_slope(value, "_quantile"), F.when(F.count(value) > 1, F.avg(value))).first()
     slope, intercept = (snap_to_zero(F.lit(number).cast("double")) for number in line)
+    if max_points:
+        stride = F.greatest(F.try_divide(n - 1, F.lit(max_points - 1)), F.lit(1.0))
+        points = points.where(F.round(F.round((rank - 1) / stride) * stride) == rank - 1)
     return points.select(
         *all_quoted(labels),
         "point_no",

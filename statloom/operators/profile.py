@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, named, quoted
+from statloom.frames import all_quoted, col, literal_array, named, quoted
 from statloom.functions.dates import month_bucket
 from statloom.functions.numbers import percentage
 from statloom.operators.cleaning import drop_missing
@@ -28,7 +28,7 @@ def missing_profile(df: DataFrame) -> DataFrame:
     gaps = ", ".join(f"count(1) - count({name})" for name in all_quoted(df.columns))
     counts = null_non_finite(df).selectExpr("count(1) AS row_count", f"array({gaps}) AS gaps")
     entries = F.zip_with(
-        "gaps", F.lit(df.columns), lambda gap, name: F.struct((-gap).alias("deficit"), name.alias("name"))
+        "gaps", literal_array(df.columns), lambda gap, name: F.struct((-gap).alias("deficit"), name.alias("name"))
     )
     missing = -F.col("entry.deficit")
     return (
@@ -72,10 +72,11 @@ def counts_by_level(
     """
     slots = (
         df.sparkSession.range(0, 1, 1, 1)
-        .select(F.posexplode(F.lit(list(levels))).alias("position", column))
-        .withColumn(hue, F.explode(F.lit(list(hues))))
+        .select(F.posexplode(literal_array(levels)).alias("position", column))
+        .withColumn(hue, F.explode(literal_array(hues)))
     )
     listed = df.where(col(column).isin(*levels) & col(hue).isin(*hues))
+    # There is at most one count per slot, which bounds the broadcast.
     return slots.join(F.broadcast(tally(listed, [column, hue])), [column, hue], "left").select(
         (F.col("position") + 1).alias("position"), *all_quoted([column, hue]), F.zeroifnull(ROWS).alias(count_name)
     )

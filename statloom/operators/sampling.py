@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, collect_at_most, quoted, small_frame
+from statloom.functions.hashing import row_hash
 from statloom.functions.labels import recode
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, number_rows, tally, untally
@@ -43,14 +44,6 @@ class _Cut(NamedTuple):
     rows: int
 
 
-def row_hash(columns: Sequence[str], *salts: object) -> Column:
-    """A 64-bit hash of ``columns``. Different ``salts`` give independent hashes."""
-    names = all_quoted(columns)
-    # xxhash64 skips nulls, so without the flags (null, 1) and (1, null) would always collide.
-    flags = F.expr(f"array({', '.join(f'isnull({name})' for name in names)})")
-    return F.xxhash64(F.lit(repr(salts)), flags, *names)
-
-
 class _Lottery:
     """A table whose rows hold tickets, drawn separately for each ``purpose`` and counted per class."""
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.frames import expressions
+from statloom.functions.labels import recode
 from statloom.operators.correlation import correlation_matrix, correlation_with_target
-from statloom.operators.features import Indicators
 from statloom.operators.histograms import histogram_fixed, kde, scatter_grid
 from statloom.operators.profile import column_totals, value_counts
-from statloom.operators.quantiles import box_tukey
+from statloom.operators.quantiles import box_tukey, describe
 from statloom.operators.shaping import rename_columns, sort_by
 from statloom.plans.customers.data import (
     CAMPAIGN_CUSTOMERS,
@@ -26,6 +25,7 @@ from statloom.plans.customers.data import (
 
 PROMOTIONS = (*CAMPAIGNS, "num_deals_purchases")
 PRODUCTS = (*SPENDING, "total_spent")
+_PEOPLE = ("age", "income", "kidhome", "teenhome", "total_children", "recency")
 _COMPARED = ("income", "age", "total_spent", "total_children", "recency", "num_web_visits_month")
 
 
@@ -78,13 +78,15 @@ def complaint_correlations(spark: SparkSession, source: str) -> DataFrame:
 
 def correlate_with_complaint(prepared: DataFrame) -> DataFrame:
     """``complaint_correlations`` for customers that are already prepared."""
-    indicators = Indicators.fit(prepared, CATEGORICAL, drop_first=True)
-    features = {
-        **expressions([*NUMERIC, "year_birth"]),
-        "dt_customer": F.unix_date("dt_customer"),
-        **dict(zip(indicators.names(), indicators.flags())),
-    }
-    return correlation_with_target(prepared, features, LABEL)
+    customers = prepared.withColumn("dt_customer", F.unix_date("dt_customer"))
+    return correlation_with_target(customers, [*NUMERIC, "year_birth", "dt_customer"], LABEL, CATEGORICAL)
+
+
+def describe_by_subject(prepared: DataFrame) -> DataFrame:
+    """Summary statistics of the prepared customers, each with the ``subject`` that its column belongs to."""
+    subjects = {"people": _PEOPLE, "products": PRODUCTS, "promotions": PROMOTIONS, "channels": CHANNELS}
+    subject_of = {name: subject for subject, names in subjects.items() for name in names}
+    return describe(prepared, list(subject_of)).select(recode("column_name", subject_of).alias("subject"), "*")
 
 
 def income_spend_grid(spark: SparkSession, source: str) -> DataFrame:

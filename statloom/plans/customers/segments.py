@@ -91,7 +91,7 @@ def segment_risk_drivers(spark: SparkSession, source: str, output: str | None =
     risk = risk.withColumn("complaint_share", F.try_divide("complaints", risk.agg(F.sum("complaints")).scalar()))
     ensemble, inputs = load_boosted_ensemble(store, EXPLAINED_MODEL)
     attributions = shap_values(ensemble, experiment.rows.join(membership, "id"), group, inputs)
-    return store.write("risk_by_group", F.broadcast(risk).join(shap_importance(attributions, top, group), group))
+    return store.write("risk_by_group", risk.join(shap_importance(attributions, top, group), group))
 
 
 JOBS = (

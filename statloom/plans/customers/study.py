@@ -22,7 +22,13 @@ from statloom.plans.customers.data import (
     NUMERIC,
     prepare_customers,
 )
-from statloom.plans.customers.profile import PRODUCTS, PROMOTIONS, compare_by_complaint, correlate_with_complaint
+from statloom.plans.customers.profile import (
+    PRODUCTS,
+    PROMOTIONS,
+    compare_by_complaint,
+    correlate_with_complaint,
+    describe_by_subject,
+)
 from statloom.sources.store import Reports, ResultStore
 from statloom.studies import CustomerStudy
 
@@ -43,6 +49,7 @@ class CampaignStudy(CustomerStudy):
         """Reports on people, products, promotions and channels, and on how each relates to complaining."""
         return {
             **super().profile_reports(df),
+            "summary_statistics": partial(describe_by_subject, df),
             "campaign_totals": partial(column_totals, df, PROMOTIONS),
             "age_histogram": partial(histogram_fixed, df, "age"),
             "age_density": partial(kde, df, "age"),

@@ -23,8 +23,7 @@ def approx_house_quartiles(spark: SparkSession, source: str) -> DataFrame:
 
 def house_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """The correlation of every pair of measures, each on the sales that have both."""
-    measures = select_by_type(drop_columns(HOUSE_SALES.read(spark, source), ["id"], strict=True))
-    return correlation_matrix(measures, measures.columns)
+    return correlation_matrix(select_by_type(drop_columns(HOUSE_SALES.read(spark, source), ["id"])))
 
 
 def house_histograms(spark: SparkSession, source: str) -> DataFrame:

@@ -2,6 +2,6 @@ WITH samples AS (SELECT test, country, residual * residual AS value FROM (${coun
 SELECT test AS response, n, df, x AS lm, ${chi_squared_upper_tail} AS lm_p, f AS f_value, p_value AS f_p,
        p_value < 0.05 AS violated
 FROM (
-    SELECT *, d1 AS df, CASE WHEN d1 > 0 THEN n * ss_between / nullif(ss_between + ss_within, 0) END AS x
+    SELECT *, d1 AS df, n * ss_between / nullif(ss_between + ss_within, 0) AS x
     FROM (${variance_analysis})
 )

@@ -73,9 +73,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal out the rows of a table stored in too few files to keep all cores busy with per-row work."""
+    """Deal out a small table that is stored in too few files to keep all cores busy with per-row work.
+
+    A table whose scan takes more than one wave of tasks is never shuffled for this.
+    """
     tasks = task_count(df.sparkSession)
-    return df.repartition(tasks) if 0 < len(df.inputFiles()) <= tasks // 2 else df
+    too_few = 0 < len(df.inputFiles()) <= tasks // 2 and df.rdd.getNumPartitions() <= tasks
+    return df.repartition(tasks) if too_few else df
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from statloom.frames import col, quoted
+from statloom.frames import col, literal_array, quoted
 from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
@@ -128,15 +128,16 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
     texts, values, misfits, picks = {}, {}, [], {}
     for group, (data_type, names) in enumerate(names_by_type.items()):
         text, value = f"_texts_{group}", f"_values_{group}"
-        texts[text] = F.transform(F.col("_at")[group], lambda at: null_if_token(F.get("_fields", at)))
-        values[value] = F.transform(text, _parser(data_type, day_first))
-        misfits.append(F.zip_with(text, value, lambda raw, typed: raw.isNotNull() & typed.isNull()))
+        texts[text] = F.transform(F.col("_at")[group], lambda at: F.get("_fields", at))
+        # A null token fits no other type, so only text columns have to be searched for them.
+        parse = (lambda raw: null_if_token(raw)) if data_type == StringType() else _parser(data_type, day_first)
+        values[value] = F.transform(text, parse)
+        misfits.append(F.zip_with(text, value, lambda raw, typed: typed.isNull() & ~raw.isin(*NULL_TOKENS)))
         picks.update({name: f"{value}[{index}] AS {quoted(name)}" for index, name in enumerate(names)})
 
-    flagged = F.zip_with(F.concat(*misfits), F.lit(list(picks)), lambda bad, name: F.when(bad, name))
-    offenders = F.array_join(flagged, ", ")
+    flagged = F.zip_with(F.concat(*misfits), literal_array(picks), lambda bad, name: F.when(bad, name))
     reason = F.when(F.size("_fields") > F.col("_width"), "more fields than the header").when(
-        offenders != "", F.concat(F.lit("bad value in "), offenders)
+        F.array_contains(F.concat(*misfits), True), F.concat(F.lit("bad value in "), F.array_join(flagged, ", "))
     )
     return (
         _records(files, list(names_by_type.values()), sep)
@@ -157,7 +158,7 @@ def _records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFr
     """Each record with its ``_fields``, its header's ``_width``, and ``_at`` which field each name is."""
 
     def positions(names: list[str]) -> Column:
-        return F.transform(F.lit(names), lambda name: F.array_position("_header", name).cast("int") - 1)
+        return F.transform(literal_array(names), lambda name: F.array_position("_header", name).cast("int") - 1)
 
     field = _field_pattern(sep)
     record = rf"(?!\r?\n|\z){field}(?:{_literal(sep)}{field})*+"

@@ -7,28 +7,24 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col
-from statloom.operators.shaping import floating_columns, null_non_finite
+from statloom.frames import all_quoted, named
+from statloom.functions.hashing import row_hash
+from statloom.operators.shaping import null_non_finite
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_FULL_PRECISION = {"timestampFormat": "y-M-d H:m:s.SSSSSS XXX", "timestampNTZFormat": "y-M-d H:m:s.SSSSSS"}
 
 
 def first_occurrences(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep`` of each row that differs in any column from all rows before it.
 
-    The state holds a 32-byte SHA-256 digest per distinct row instead of the row.
+    The state holds a 128-bit hash per distinct row instead of the row. Even among a trillion rows, the chance
+    that any two share one is negligible.
     """
-    # Adding zero turns -0.0 into 0.0, which is an equal value but different text.
-    signless = {name: col(name) + 0.0 for name in floating_columns(rows)}
-    content = F.to_json(F.struct(all_quoted(rows.columns)), _FULL_PRECISION)
-    digests = null_non_finite(rows.withColumns(signless)).select(
-        F.unhex(F.sha2(content, 256)).alias("_digest"), *all_quoted(keep)
-    )
-    return digests.mapInArrow(_thin_out, digests.schema).dropDuplicates(["_digest"]).drop("_digest")
+    digest = {f"_digest_{half}": row_hash(rows.columns, half) for half in range(2)}
+    digests = null_non_finite(rows).select(*named(digest), *all_quoted(keep))
+    return digests.mapInArrow(_thin_out, digests.schema).dropDuplicates(list(digest)).drop(*digest)
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,7 +28,8 @@ logger = logging.getLogger(__name__)
 class LogisticStudy(Study):
     """Remove duplicates, profile, balance the classes, then fit, evaluate and explain a logistic model.
 
-    The classes are balanced before rows are held out, so the metrics describe a balanced population.
+    With ``balance_first`` the classes are balanced before rows are held out, so the metrics describe a balanced
+    population. Without it only the training rows are balanced, and the metrics describe the real one.
     ``boxes`` names the numeric columns to compare between the classes, by default all.
     """
 
@@ -36,6 +37,7 @@ class LogisticStudy(Study):
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
     boxes: tuple[str, ...] = ()
+    balance_first: bool = True
     test_share: float = 0.2
     seed: int = 42
 
@@ -71,13 +73,25 @@ class LogisticStudy(Study):
         return reports
 
     def balance(self, store: ResultStore) -> None:
-        """Save the balanced rows, the class shares before and after, and the collinearity check."""
-        labelled = with_binary_label(store.read("prepared"), self.label).select(all_quoted(self._model_columns()))
-        balanced = rebalance(labelled, self.label, seed=self.seed)
+        """Save the rows balanced and split, the class shares before and after, and the collinearity check."""
+        labelled, columns = with_binary_label(store.read("prepared"), self.label), all_quoted(self._model_columns())
+        # The prepared rows are distinct, so all their columns together are a key.
+        balance = partial(rebalance, label=self.label, key=labelled.columns, seed=self.seed)
+        split = partial(train_test_split, test_share=self.test_share, stratify=self.label, seed=self.seed)
+        if self.balance_first:
+            balanced = balance(labelled)
+            rows = split(balanced.rows.select(columns))
+        else:
+            sides = split(labelled, key=labelled.columns)
+            balanced = balance(sides.where("NOT is_test"))
+            rows = balanced.rows.union(sides.where("is_test")).select(*columns, "is_test")
+
+        rows = store.write("balanced", rows)
+        checked = rows if self.balance_first else rows.where("NOT is_test")
         saved = store.write_all(
             {
                 "class_shares": lambda: balanced.report,
-                "variance_inflation": lambda: variance_inflation(store.write("balanced", balanced.rows), self.numeric),
+                "variance_inflation": partial(variance_inflation, checked, self.numeric),
             }
         )
         if collinear := [row.feature for row in saved["variance_inflation"].where("too_high").collect()]:
@@ -85,7 +99,7 @@ class LogisticStudy(Study):
 
     def fit(self, store: ResultStore) -> None:
         """Save the model, the score of every balanced row, and the measures on the held-out ones."""
-        rows = train_test_split(store.read("balanced"), self.test_share, stratify=self.label, seed=self.seed)
+        rows = store.read("balanced")
         model = fit_logistic(rows.where("NOT is_test"), self.label, self.numeric, self.categorical)
         store.write_json("model", model and asdict(model))
         held_out = store.write("predictions", score(model, rows)).where("is_test")

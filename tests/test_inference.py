@@ -67,6 +67,7 @@ def test_plots_rank_ties_consecutively(spark, both_plans):
     positions = [1 - 0.5**0.2, *((rank - 0.3175) / 5.365 for rank in (2, 3, 4)), 0.5**0.2]
     expected = zip(range(1, 6), [1.0, 1.0, 1.0, 2.0, 3.0], map(NormalDist().inv_cdf, positions))
     assert_same_rows(probability_plot(df, "y").drop("slope", "intercept"), expected)
+    assert_same_rows(probability_plot(df, "y", max_points=3), probability_plot(df, "y").where("point_no % 2 = 1"))
     thinned = qq_plot(df, ["y"], intervals=2).select("point_no", "value")
     assert sorted(rows_of(thinned)) == [(1, 1.0), (3, 1.0), (5, 3.0)]
 

@@ -98,3 +98,11 @@ def test_collinear_features_are_warned_about(spark, store, caplog):
     with caplog.at_level(logging.WARNING):
         LogisticStudy("y", ("a", "b")).run(df, store, ["prepare", "balance"])
     assert "Variance inflation exceeds 10" in caplog.text
+
+
+def test_holding_out_first_keeps_the_real_class_shares(spark, store):
+    df = spark.range(500).selectExpr("id AS x", "int(id % 5 > 0) AS y")
+    LogisticStudy("y", ("x",), balance_first=False).run(df, store, ["prepare", "balance"])
+    rows = store.read("balanced").toPandas()
+    assert rows.groupby("is_test").y.mean().tolist() == [0.5, 0.8]
+    assert not set(rows[rows.is_test].x) & set(rows[~rows.is_test].x)
