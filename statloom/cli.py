@@ -15,13 +15,24 @@ from statloom.plans.catalog import jobs, summary
 from statloom.session import get_session
 from statloom.sources.schema import SchemaError
 from statloom.sources.store import ResultStore
+from statloom.streaming.sinks import Pace
 from statloom.studies import MissingStepError
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"'{text}' is not of the form KEY=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", required=True, help="folder that holds the input tables")
     shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    shared.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting; repeatable"
+    )
 
     parser = argparse.ArgumentParser(prog="statloom", description="Statistical studies on large tables.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -30,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[shared], help="run one job and show its first rows")
     job.add_argument("name", choices=list(jobs()), metavar="NAME", help="a job shown by 'statloom list'")
     job.add_argument("--output", help="folder for the whole result and anything else that the job saves")
+    job.add_argument("--files-per-batch", type=int, help="for a stream: the most input files in one batch")
+    job.add_argument("--every", help="for a stream: keep running, and look for input at this interval")
 
     studies = commands.add_parser("studies", parents=[shared], help="run the studies, or resume them")
     studies.add_argument("--output", required=True, help="folder for the studies' tables and models")
@@ -41,12 +54,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _run(arguments: argparse.Namespace) -> DataFrame:
-    spark = get_session(arguments.master)
+    spark = get_session(arguments.master, dict(arguments.conf))
     if arguments.command == "studies":
         return run_all_studies(spark, arguments.source, arguments.output, arguments.steps, arguments.rerun)
     job = jobs()[arguments.name]
-    saves = "output" in inspect.signature(job).parameters
-    result = job(spark, arguments.source, arguments.output) if saves else job(spark, arguments.source)
+    options = {"output": arguments.output, "pace": Pace(arguments.files_per_batch, arguments.every)}
+    accepted = inspect.signature(job).parameters
+    result = job(spark, arguments.source, **{name: value for name, value in options.items() if name in accepted})
     return ResultStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 

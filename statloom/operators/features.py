@@ -7,6 +7,7 @@ Each step learns its statistics from one table with ``fit`` and applies them to
 from __future__ import annotations
 
 import math
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -45,6 +46,13 @@ def _by_level(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> Dat
     return null_non_finite(df).groupingSets([[name] for name in names], *names).agg(*aggregates)
 
 
+def _modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
+    if not columns:
+        return {}
+    winners = [f"min_by({c}, struct(-{ROWS}, {c})) FILTER (WHERE {c} IS NOT NULL)" for c in all_quoted(columns)]
+    return dict(zip(columns, _by_level(df, columns, F.count("*").alias(ROWS)).selectExpr(*winners).first()))
+
+
 def level_statistics(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> dict[str, dict[Any, tuple]]:
     """The aggregates for every level of each column, in ascending order of level (text by code point)."""
     if not columns:
@@ -68,17 +76,13 @@ class GapFiller:
         cls, df: DataFrame, mean: Sequence[str] = (), median: Sequence[str] = (), mode: Sequence[str] = ()
     ) -> GapFiller:
         """Learn the mean, the exact interpolated median or the most frequent value (ties: the smallest)."""
-        values = dict.fromkeys([*mean, *median, *mode])
-        values.update({name: scale.mean for name, scale in _scales(df, mean).items()})
-        if median:
-            values.update({name: middle for name, (middle,) in column_quantiles(df, median, [0.5]).items()})
-        if mode:
-            winners = [
-                f"min_by({name}, struct(-{ROWS}, {name})) FILTER (WHERE {name} IS NOT NULL)"
-                for name in all_quoted(mode)
-            ]
-            values.update(zip(mode, _by_level(df, mode, F.count("*").alias(ROWS)).selectExpr(*winners).first()))
-        return cls(values)
+        learners = {
+            "mean": lambda: {name: scale.mean for name, scale in _scales(df, mean).items()},
+            "median": lambda: {name: middle for name, (middle,) in column_quantiles(df, median, [0.5]).items()},
+            "mode": lambda: _modes(df, mode),
+        }
+        found = ChainMap(*concurrently(df.sparkSession, learners).values())
+        return cls({name: found.get(name) for name in [*mean, *median, *mode]})
 
     def filled(self, df: DataFrame) -> dict[str, Column]:
         """Each column of ``df`` with its gaps filled. One filled with a mean or median becomes double."""

@@ -26,6 +26,7 @@ TOTAL = "_total"
 
 _WHOLE_TABLE = "_whole_table"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_ROWS_WORTH_A_TASK = 10_000
 _MOST_RANGES = 20_000
 _COPIES_PER_CHUNK = 10_000
 
@@ -74,8 +75,13 @@ class Groups:
         frame = pin(df if by else df.withColumn(_WHOLE_TABLE, F.lit(0)))
         most = limit(df.sparkSession, "windowRows")
         row_count = frame.count()
-        compact = row_count <= most or tally(frame, keys).where(F.col(ROWS) > most).isEmpty()
-        return cls(frame.repartition(*all_quoted(keys)) if compact else frame, keys, row_count, compact)
+        if row_count <= most:
+            # Left to itself, Spark would merge so few bytes into one task, although windows are costly per row.
+            tasks = min(task_count(df.sparkSession), row_count // _ROWS_WORTH_A_TASK + 2)
+            return cls(frame.repartition(tasks, *all_quoted(keys)), keys, row_count, compact=True)
+        if tally(frame, keys).where(F.col(ROWS) > most).isEmpty():
+            return cls(frame.repartition(*all_quoted(keys)), keys, row_count, compact=True)
+        return cls(frame, keys, row_count, compact=False)
 
     @property
     def by(self) -> list[str]:

@@ -46,6 +46,8 @@ def column_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float]
 ) -> dict[str, list[float]]:
     """Exact quantiles of each column. A column without a finite value has no entry."""
+    if not columns:
+        return {}
     return dict(_ranked(df, columns).summarise(quantiles=F.array(*map(_quantile, probabilities))).collect())
 
 

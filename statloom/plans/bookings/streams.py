@@ -10,27 +10,26 @@ from statloom.operators.cleaning import with_binary_label
 from statloom.plans.bookings.data import HOTEL_BOOKINGS, LABEL
 from statloom.plans.bookings.models import MODEL, train_cancellation_model
 from statloom.sources.store import ResultStore
-from statloom.streaming.dedup import first_occurrences, state_on_disk
-from statloom.streaming.sinks import append_to, keep_current
+from statloom.streaming.dedup import first_occurrences
+from statloom.streaming.sinks import Pace, append_to, keep_current
 
 
 def stream_booking_cancellations(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each hotel's cancellation rate current, counting a booking once however often it is sent."""
-    arriving = with_binary_label(HOTEL_BOOKINGS.read_stream(spark, source, files_per_batch), LABEL)
+    arriving = with_binary_label(HOTEL_BOOKINGS.read_stream(spark, source, pace.files_per_batch), LABEL)
     rates = (
         first_occurrences(arriving.where("hotel IS NOT NULL"), keep=["hotel", LABEL])
         .groupBy("hotel")
         .agg(F.count(LABEL).alias("bookings"), F.sum(LABEL).alias("cancelled"))
         .withColumn("cancellation_rate", F.col("cancelled") / F.col("bookings"))
     )
-    with state_on_disk(spark):
-        return keep_current(rates, ResultStore(spark, output), "cancellation_rates")
+    return keep_current(rates, ResultStore(spark, output), "cancellation_rates", every=pace.every, growing_state=True)
 
 
 def stream_cancellation_scores(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each arriving booking's risk of cancellation to a table. The model is trained on the first run."""
     store, columns = ResultStore(spark, output), ["hotel", "lead_time", "deposit_type", LABEL, "probability"]
@@ -40,8 +39,8 @@ def stream_cancellation_scores(
     if model is None:
         # The stream is not started, so these bookings are scored once a later run can train a model.
         return score(None, HOTEL_BOOKINGS.read(spark, source)).select(columns)
-    arriving = HOTEL_BOOKINGS.read_stream(spark, source, files_per_batch)
-    return append_to(score(model, arriving).select(columns), store, "cancellation_scores")
+    arriving = HOTEL_BOOKINGS.read_stream(spark, source, pace.files_per_batch)
+    return append_to(score(model, arriving).select(columns), store, "cancellation_scores", every=pace.every)
 
 
 JOBS = (stream_booking_cancellations, stream_cancellation_scores)

@@ -13,38 +13,38 @@ from statloom.plans.retail.data import COUNTRY_STUDY, INVOICE_LINES, RESPONSES
 from statloom.plans.retail.workbooks import MAX_ROWS_PER_SHEET, RETAIL_WORKBOOKS
 from statloom.sources.store import ResultStore
 from statloom.sources.workbooks import cell_timestamp, sheet_rows
-from statloom.streaming.sinks import append_to, keep_current
+from statloom.streaming.sinks import Pace, append_to, keep_current
 
 
 def stream_monthly_totals(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the lines and units of each month current. A late line still updates its own month."""
-    totals = monthly_totals(INVOICE_LINES.read_stream(spark, source, files_per_batch), "invoice_date", "quantity")
-    return keep_current(totals, ResultStore(spark, output), "monthly_totals")
+    totals = monthly_totals(INVOICE_LINES.read_stream(spark, source, pace.files_per_batch), "invoice_date", "quantity")
+    return keep_current(totals, ResultStore(spark, output), "monthly_totals", every=pace.every)
 
 
 def stream_country_anova(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the analysis of variance by country current. The state is a few numbers per response and country."""
 
     def f_tests(moments: DataFrame) -> DataFrame:
         return anova_of_moments(Groups.of(moments, ["response"])).withColumnRenamed("levels", "countries")
 
-    lines = COUNTRY_STUDY.typed(INVOICE_LINES.read_stream(spark, source, files_per_batch))
+    lines = COUNTRY_STUDY.typed(INVOICE_LINES.read_stream(spark, source, pace.files_per_batch))
     moments = level_moments(lines, RESPONSES, "country")
-    return keep_current(moments, ResultStore(spark, output), "country_anova", finish=f_tests)
+    return keep_current(moments, ResultStore(spark, output), "country_anova", finish=f_tests, every=pace.every)
 
 
 def stream_workbook_merge(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each arriving workbook once to the merged table, and return a summary of it per file and sheet.
 
     Unreadable workbooks go to the table's partition ``status=unreadable``, in the same commit as the lines.
     """
-    workbooks = RETAIL_WORKBOOKS.read_stream(spark, source, files_per_batch)
+    workbooks = RETAIL_WORKBOOKS.read_stream(spark, source, pace.files_per_batch)
     rows = sheet_rows(workbooks, INVOICE_LINES.schema.names, MAX_ROWS_PER_SHEET).withColumns(
         {
             "quantity": to_whole_number("quantity"),
@@ -53,7 +53,7 @@ def stream_workbook_merge(
             "status": F.nvl2("error", F.lit("unreadable"), F.lit("merged")),
         }
     )
-    merged = append_to(rows, ResultStore(spark, output), "merged_lines", partition_by=["status"])
+    merged = append_to(rows, ResultStore(spark, output), "merged_lines", partition_by=["status"], every=pace.every)
     return (
         merged.where("status = 'merged'")
         .groupBy("file_name", "sheet_name")

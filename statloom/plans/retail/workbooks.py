@@ -30,7 +30,7 @@ def _merge(workbooks: DataFrame, store: ResultStore) -> str:
 def retail_workbook_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge all sheets of all workbooks into CSV and read it back. ``output`` can feed the country study."""
     folder = _merge(RETAIL_WORKBOOKS.read(spark, source), ResultStore(spark, output))
-    return read_csv(spark, folder, INVOICE_LINES.schema).withColumn("price", to_numeric("price"))
+    return read_csv(spark, folder, INVOICE_LINES.schema, multi_line=True).withColumn("price", to_numeric("price"))
 
 
 def workbook_sheet_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
@@ -51,7 +51,7 @@ class _MergeAndTest(Study):
 
     def compare(self, store: ResultStore) -> None:
         schema = StructType.fromDDL("quantity double, price double, country string")
-        lines = read_csv(store.spark, store.path(INVOICE_LINES.csv_name), schema)
+        lines = read_csv(store.spark, store.path(INVOICE_LINES.csv_name), schema, multi_line=True)
         tests = GroupComparison(lines, RESPONSES, "country").both_tests()
         store.write("country_tests", tests.withColumnRenamed("levels", "countries").drop("significance"))
 

@@ -52,14 +52,18 @@ def read_csv(
     schema: StructType | None = None,
     sep: str = ",",
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header.
 
     With ``schema``, its columns are picked by name, and a value that does not fit its type is null. Without
-    one, an extra pass finds the columns that hold only integers or only numbers. Pass ``multi_line=False``
-    if no field holds a line break, which lets Spark split large files.
+    one, an extra pass finds the columns that hold only integers or only numbers.
+
+    ``multi_line`` says whether a quoted field may hold a line break. Spark can split a large file only if none
+    does, so by default the text is searched for a line that leaves a quote open.
     """
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
     raw = spark.read.options(sep=sep, multiLine=multi_line, enforceSchema=False, **_DIALECT).csv(path)
     if schema is not None:
         require_columns(raw, schema.names, f"the schema of {path}")

@@ -59,11 +59,12 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _aligned_rows(file_name: str, content: bytes, columns: list[str], most: int | None) -> Iterator[tuple]:
-    for sheet_no, (sheet_name, rows) in enumerate(xlsx.sheets(content), 1):
+    with_header = None if most is None else most + 1
+    for sheet_no, (sheet_name, rows) in enumerate(xlsx.sheets(content, with_header), 1):
         # Of two columns with the same heading, the left one counts.
         number_of = {heading: number for number, heading in sorted(next(rows, {}).items(), reverse=True)}
         numbers = [number_of.get(name) for name in columns]
-        for row_no, cells in enumerate(islice(rows, most), 1):
+        for row_no, cells in enumerate(rows, 1):
             yield (file_name, sheet_no, sheet_name, row_no, None, *map(cells.get, numbers))
 
 

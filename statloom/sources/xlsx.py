@@ -8,10 +8,22 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.parsers import expat
 
 # What a cut-off, encrypted or otherwise damaged file can raise.
-DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ParseError,
+    expat.ExpatError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
 
 # Characters that XML cannot carry are stored as _xHHHH_. Halves of surrogate pairs are left alone.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
@@ -20,8 +32,8 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 Cells = dict[int, str]
 
 
-def sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cells]]]:
-    """Each sheet in tab order, as its name and a lazy sequence of the rows that have values."""
+def sheets(content: bytes, max_rows: int | None = None) -> Iterator[tuple[str, Iterator[Cells]]]:
+    """Each sheet in tab order, as its name and a lazy sequence of its (first) rows that have values."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _part_of_kind(_related_parts(archive, ""), "officeDocument")
         if workbook is None:
@@ -31,8 +43,16 @@ def sheets(content: bytes) -> Iterator[tuple[str, Iterator[Cells]]]:
         shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
         for sheet in fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
             (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            rows = (_cells(row, shared) for row in _elements(archive, parts[link][1], "row"))
-            yield sheet.attrib["name"], filter(None, rows)
+            yield sheet.attrib["name"], _rows(archive, parts[link][1], shared, max_rows)
+
+
+def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], most: int | None) -> Iterator[Cells]:
+    rows = filter(None, (_cells(row, shared) for row in _elements(archive, part, "row")))
+    yield from islice(rows, most)
+    if next(rows, None):
+        # The rest is not wanted, but damage there must still be noticed. A parser without handlers is quick.
+        with archive.open(part) as stream:
+            expat.ParserCreate().ParseFile(stream)
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:

@@ -1,20 +1,37 @@
-"""The two ways a stream reaches a ``ResultStore``. Both resume from a checkpoint kept beside the result.
-
-By default a call takes in everything that has arrived and returns, which suits a job run on a timer. With
-``every``, an interval such as ``"1 minute"``, it keeps running until it is stopped.
-"""
+"""The two ways a stream reaches a ``ResultStore``. Both resume from a checkpoint kept beside the result."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from statloom.frames import small_frame
+from statloom.runtime import task_count
+from statloom.session import session_settings
 from statloom.sources.files import Files
 from statloom.sources.store import ResultStore
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class Pace:
+    """How a streaming job takes in its input.
+
+    By default it takes everything that has arrived and returns, which suits a job run on a timer. With
+    ``every``, an interval such as ``"1 minute"``, it keeps running until its query is stopped.
+    """
+
+    files_per_batch: int | None = None
+    every: str | None = None
+
 
 def keep_current(
     aggregate: DataFrame,
@@ -22,17 +39,20 @@ def keep_current(
     name: str,
     finish: Callable[[DataFrame], DataFrame] = lambda df: df,
     every: str | None = None,
+    growing_state: bool = False,
 ) -> DataFrame:
     """Replace the table ``name`` after each batch by ``finish`` of a streaming aggregate, and return it.
 
     A batch that is repeated after a failure publishes the same totals again, so nothing counts twice.
+    ``growing_state`` says that the stream's state grows with its input, as when it remembers every row.
     """
 
     def publish(totals: DataFrame, _batch_id: int) -> None:
         store.write(name, finish(totals))
         store.retire(name)
 
-    _run(aggregate.writeStream.outputMode("complete").foreachBatch(publish), store, name, every)
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    _run(writer, store, name, every, _state_settings(store.spark, growing_state))
     if store.current(name) is None:
         publish(small_frame(store.spark, [], aggregate.schema), 0)
     return store.read(name)
@@ -44,15 +64,24 @@ def append_to(
     """Append a stream exactly once to the Parquet table in ``<root>/<name>``, and return the table."""
     folder = f"{store.root}/{name}"
     writer = rows.writeStream.format("parquet").option("path", folder)
-    _run(writer.partitionBy(*partition_by) if partition_by else writer, store, name, every)
+    _run(writer.partitionBy(*partition_by) if partition_by else writer, store, name, every, {})
     if not Files(store.spark, folder).exists(folder):
         return small_frame(store.spark, [], rows.schema)
     return store.spark.read.schema(rows.schema).parquet(folder)
 
 
-def _run(writer: DataStreamWriter, store: ResultStore, name: str, every: str | None) -> None:
+def _state_settings(spark: SparkSession, growing: bool) -> dict[str, object]:
+    """Growing state goes to RocksDB, off the heap. Other state needs no more partitions than there are cores."""
+    if growing:
+        return {_STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB}
+    return {_STATE_PARTITIONS: min(int(spark.conf.get(_STATE_PARTITIONS)), task_count(spark))}
+
+
+def _run(writer: DataStreamWriter, store: ResultStore, name: str, every: str | None, settings: Mapping) -> None:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = timed.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
+    # A query copies the session's settings when it starts.
+    with _STARTING, session_settings(store.spark, settings):
+        query = timed.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:

@@ -8,10 +8,9 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
-from statloom.session import get_session
+from statloom.session import get_session, session_settings
 from statloom.sources.store import ResultStore
 from tests.samples import OTHER_TABLES, ROW_TABLES, copy_tables, disturb
-from tests.support import session_settings
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)

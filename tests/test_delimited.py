@@ -17,6 +17,7 @@ from statloom.functions.labels import NULL_TOKENS
 from statloom.plans.bookings.data import BOOKING_FILES, booking_csv_load
 from statloom.plans.customers.data import CAMPAIGN_FILES, campaign_tsv_load
 from statloom.plans.houses.data import HOUSE_FILES, HOUSE_SALES, house_csv_load, house_sales_with_deliveries
+from statloom.session import session_settings
 from statloom.sources.delimited import parse_files, read_csv, read_tsv, write_csv
 from statloom.sources.schema import SchemaError
 from tests.support import assert_same_rows, rows_of
@@ -71,6 +72,16 @@ def test_text_survives_writing_and_reading(spark, tmp_path_factory, rows):
     assert_same_rows(read_csv(spark, path, df.schema), rows)
 
 
+@pytest.mark.parametrize(("field", "is_split"), [("a, b", True), ("a\nb", False)])
+def test_a_large_file_is_split_unless_fields_hold_line_breaks(spark, tmp_path, field, is_split):
+    path = tmp_path / "large.csv"
+    path.write_text("\ufeffn,s\n" + f'1,"{field}"\n' * 500, "utf-8")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        df = read_csv(spark, str(path), StructType.fromDDL("n int, s string"))
+        assert (df.rdd.getNumPartitions() > 1) == is_split
+        assert rows_of(df) == [(1, field)] * 500
+
+
 def test_types_are_inferred(spark, tmp_path):
     path = tmp_path / "members.csv"
     path.write_text("n\tx\ts\tnothing\n1\t1\t1\tNA\nNULL\t2.5\ttwo\t\n")

@@ -10,7 +10,8 @@ import pytest
 
 from statloom.frames import small_frame
 from statloom.operators.features import FeatureEncoder, GapFiller, Indicators, Scaler
-from tests.support import NAN, assert_same_rows, rows_of, session_settings
+from statloom.session import session_settings
+from tests.support import NAN, assert_same_rows, rows_of
 
 
 def test_fill_values(spark):

@@ -12,7 +12,8 @@ from pyspark.sql import Column
 
 from statloom.frames import col, small_frame
 from statloom.functions import dates, distributions, labels, numbers
-from tests.support import INF, NAN, rows_of, session_settings
+from statloom.session import session_settings
+from tests.support import INF, NAN, rows_of
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])

@@ -10,7 +10,8 @@ from statloom.frames import small_frame
 from statloom.operators.components import connected_components
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, number_rows, tally, untally
 from statloom.operators.joins import attach
-from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
+from statloom.session import session_settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def test_rank_and_annotate(spark, both_plans):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,7 @@ from statloom.plans.bookings.streams import stream_booking_cancellations, stream
 from statloom.plans.equivalent_sql import equivalent_sql
 from statloom.plans.retail.data import INVOICE_LINES
 from statloom.plans.retail.streams import stream_country_anova, stream_monthly_totals
-from statloom.streaming.sinks import keep_current
+from statloom.streaming.sinks import Pace, keep_current
 from tests.support import INF, NAN, assert_same_rows, rows_of, run_sql, write_table
 
 
@@ -44,7 +46,7 @@ def test_result_follows_the_input_across_restarts(spark, disturbed, tmp_path, st
     assert job(spark, str(tmp_path), store.root).isEmpty()
     for parts in ([2], [0, 1], []):
         deliver(disturbed, table, tmp_path, *parts)
-        result = job(spark, str(tmp_path), store.root, files_per_batch=1)
+        result = job(spark, str(tmp_path), store.root, Pace(files_per_batch=1))
         assert_same_rows(result, run_sql(equivalent_sql(job), str(tmp_path)))
 
 
@@ -60,6 +62,25 @@ def test_a_batch_that_fails_after_its_state_was_saved_counts_once(spark, small,
     assert_same_rows(keep_current(totals, store, "totals"), run_sql(equivalent_sql(stream_monthly_totals), small))
 
 
+def test_a_running_stream_follows_new_files_until_it_is_stopped(spark, small, tmp_path, store):
+    deliver(small, INVOICE_LINES, tmp_path, 0)
+    (tmp_path / "staged").mkdir()
+    deliver(small, INVOICE_LINES, tmp_path / "staged", 1, 2)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_monthly_totals, spark, str(tmp_path), store.root, Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for path in (tmp_path / "staged").glob("*/*.parquet"):
+                path.rename(tmp_path / path.parent.name / path.name)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(running.result(), run_sql(equivalent_sql(stream_monthly_totals), small))
+
+
 def test_which_bookings_are_duplicates(spark, tmp_path):
     booking = {"hotel": "Inn", "is_canceled": 1}
     equal = [{**booking, "adr": rate} for rate in (None, NAN, INF, 0.0, -0.0)]
@@ -73,5 +94,5 @@ def test_scoring_resumes_with_the_same_model(spark, small, tmp_path, store):
     early = rows_of(stream_cancellation_scores(spark, str(tmp_path), store.root))
     model = store.path(MODEL)
     total = deliver(small, HOTEL_BOOKINGS, tmp_path, 1, 2)
-    late = rows_of(stream_cancellation_scores(spark, str(tmp_path), store.root, files_per_batch=1))
+    late = rows_of(stream_cancellation_scores(spark, str(tmp_path), store.root, Pace(files_per_batch=1)))
     assert len(late) == total and set(early) <= set(late) and store.path(MODEL) == model

@@ -12,8 +12,9 @@ from statloom.frames import small_frame
 from statloom.models import shapley
 from statloom.models.ensemble import TREE_COLUMNS, TreeEnsemble
 from statloom.plans.customers import scoring as jobs
+from statloom.session import session_settings
 from statloom.sources.schema import SchemaError
-from tests.support import INF, NAN, assert_same_rows, physical_plan, rows_of, session_settings
+from tests.support import INF, NAN, assert_same_rows, physical_plan, rows_of
 
 FEATURES = ["a", "b", "c", "d", "e"]
 

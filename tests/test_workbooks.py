@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from statloom.plans.retail.inference import country_anova
 from statloom.plans.retail.streams import stream_workbook_merge
 from statloom.sources import xlsx
 from statloom.sources.workbooks import data_rows, read_workbooks
+from statloom.streaming.sinks import Pace
 from tests.samples import RawCell, workbook
 from tests.support import assert_same_rows, rows_of
 
@@ -62,6 +64,23 @@ def test_cell_kinds():
     assert row == {1: "rich", 2: "a\rb_x0041_", 3: "formula", 4: "True", 6: "1200"}
 
 
+def test_damage_beyond_the_wanted_rows_is_noticed():
+    unfinished = '<worksheet xmlns="main"><sheetData>' + "<row><c><v>1</v></c></row>" * 5_000
+    content = workbook({"s": []}, replace={"xl/worksheets/sheet1.xml": unfinished})
+    with pytest.raises(xlsx.DAMAGE):
+        [list(rows) for _, rows in xlsx.sheets(content, max_rows=5)]
+
+
+def test_no_flipped_byte_escapes_as_another_error():
+    sound = workbook(FIRST)
+    for position in range(len(sound)):
+        for mask in (0x01, 0xFF):
+            damaged = bytearray(sound)
+            damaged[position] ^= mask
+            with suppress(*xlsx.DAMAGE):
+                [list(rows) for _, rows in xlsx.sheets(bytes(damaged))]
+
+
 def test_merge_keeps_text_and_reports_damage(spark, inbox, store):
     assert_same_rows(jobs.retail_workbook_merge(spark, str(inbox.parent), store.root), LINES * 2)
     damaged = sorted(row.file_name for row in store.read("unreadable_workbooks").collect())
@@ -86,7 +105,7 @@ def test_stream_takes_each_workbook_once(spark, inbox, store):
         return [row for n in names for row in ((n, "2023", 3, 7, datetime(2023, 3, 16)), (n, "2024", 6, 0, None))]
 
     source = str(inbox.parent)
-    assert_same_rows(stream_workbook_merge(spark, source, store.root, 3), summary("first.xlsx", "again.xlsx"))
+    assert_same_rows(stream_workbook_merge(spark, source, store.root, Pace(3)), summary("first.xlsx", "again.xlsx"))
     (inbox / "late.xlsx").write_bytes(workbook(FIRST))
     assert_same_rows(stream_workbook_merge(spark, source, store.root), summary("first.xlsx", "again.xlsx", "late.xlsx"))
     merged = spark.read.parquet(f"{store.root}/merged_lines")
