@@ -41,6 +41,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", parents=[shared], help="run one job and show its first rows")
     job.add_argument("name", choices=list(jobs()), metavar="NAME", help="a job shown by 'statloom list'")
     job.add_argument("--output", help="folder for the whole result and anything else that the job saves")
+    job.add_argument("--columns", nargs="+", help="for the house jobs: the features or measures to use")
+    job.add_argument("--seed", type=int, help="for splits and resampling: another draw")
     job.add_argument("--files-per-batch", type=int, help="for a stream: the most input files in one batch")
     job.add_argument("--every", help="for a stream: keep running, and look for input at this interval")
 
@@ -53,14 +55,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _job_options(arguments: argparse.Namespace) -> dict:
+    """The options given for a job, as its keyword arguments. One that it cannot use is a usage error."""
+    accepted = inspect.signature(jobs()[arguments.name]).parameters
+    pace = Pace(arguments.files_per_batch, arguments.every)
+    given = {"columns": arguments.columns, "seed": arguments.seed, "pace": None if pace == Pace() else pace}
+    options = {name: value for name, value in given.items() if value is not None}
+    if unusable := sorted(options.keys() - accepted.keys()):
+        _parser().error(f"{arguments.name} has no setting for: {', '.join(unusable)}")
+    return {**options, "output": arguments.output} if "output" in accepted else options
+
+
 def _run(arguments: argparse.Namespace) -> DataFrame:
+    options = _job_options(arguments) if arguments.command == "job" else {}
     spark = get_session(arguments.master, dict(arguments.conf))
     if arguments.command == "studies":
         return run_all_studies(spark, arguments.source, arguments.output, arguments.steps, arguments.rerun)
-    job = jobs()[arguments.name]
-    options = {"output": arguments.output, "pace": Pace(arguments.files_per_batch, arguments.every)}
-    accepted = inspect.signature(job).parameters
-    result = job(spark, arguments.source, **{name: value for name, value in options.items() if name in accepted})
+    result = jobs()[arguments.name](spark, arguments.source, **options)
     return ResultStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 

@@ -15,7 +15,7 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, literal_array
+from statloom.frames import all_quoted, col, literal_array, named
 from statloom.functions.labels import recode
 from statloom.models.ensemble import TreeEnsemble
 from statloom.models.linear import Design
@@ -29,8 +29,10 @@ from statloom.operators.shaping import union_all
 from statloom.runtime import concurrently, pin
 from statloom.sources.store import ResultStore
 
-_SMALLEST_PARTITION = 4_000
+# Training rows per partition. The number of partitions follows from the data alone, never from the cluster.
+_SMALLEST_PARTITION = 3_000
 _LARGEST_PARTITION = 250_000
+_FEW_PARTITIONS = 8
 
 
 def decision_tree(seed: int = 42) -> Estimator:
@@ -162,10 +164,18 @@ class Experiment:
         cls, split: DataFrame, key: str, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()
     ) -> Experiment:
         """An experiment on complete rows that already have ``is_test``."""
-        rows = pin(split.select(all_quoted([key, label, "is_test", *numeric, *categorical])))
-        training = rows.where("NOT is_test")
-        inputs = Inputs.fit(training, Design.fit(rows, numeric, categorical))
-        return cls(rows, key, label, inputs, class_sizes(training, label))
+        sizes = class_sizes(split.where("NOT is_test"), label)
+        count = sum(sizes.values())
+        partitions = max(count // _LARGEST_PARTITION, min(count // _SMALLEST_PARTITION, _FEW_PARTITIONS), 1)
+        # MLlib draws its samples by partition and position. Fixing both makes a seed give the same model
+        # however the input was stored, and lets a lost partition come back exactly as it was.
+        rows = pin(
+            split.select(all_quoted([key, label, "is_test", *numeric, *categorical]))
+            .repartition(partitions, col(key))
+            .sortWithinPartitions(col(key))
+        )
+        inputs = Inputs.fit(rows.where("NOT is_test"), Design.fit(rows, numeric, categorical))
+        return cls(rows, key, label, inputs, sizes)
 
     def fit(self, estimators: Mapping[str, Estimator]) -> dict[str, Classifier | None]:
         """Train MLlib classifiers side by side, with both classes weighted to the same total.
@@ -174,21 +184,10 @@ class Experiment:
         """
         if len(self.training_sizes) < 2:
             return dict.fromkeys(estimators)
-        rows = sum(self.training_sizes.values())
-        partitions = max(math.ceil(rows / _LARGEST_PARTITION), min(8, math.ceil(rows / _SMALLEST_PARTITION)))
-        # MLlib draws its samples by partition and position. Fixing both makes a seed give the same model
-        # however the input was stored, and lets a lost partition come back exactly as it was.
-        training = pin(
-            self.rows.where("NOT is_test")
-            .repartition(partitions, col(self.key))
-            .sortWithinPartitions(col(self.key))
-            .select(
-                self.inputs.vector().alias("features"),
-                col(self.label).cast("double").alias("label"),
-                # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
-                recode(self.label, {0: self.training_sizes[1], 1: self.training_sizes[0]}).alias("weight"),
-            )
-        )
+        # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
+        weight = recode(self.label, {0: self.training_sizes[1], 1: self.training_sizes[0]})
+        columns = {"features": self.inputs.vector(), "label": col(self.label).cast("double"), "weight": weight}
+        training = pin(self.rows.where("NOT is_test").select(named(columns)))
         fits = {name: partial(estimator.fit, training) for name, estimator in estimators.items()}
         models = concurrently(self.rows.sparkSession, fits)
         return {name: Classifier(self.inputs, model) for name, model in models.items()}

@@ -37,14 +37,14 @@ PRICE_STUDY = RegressionStudy(
 FEATURES = (*PRICE_STUDY.numeric, *PRICE_STUDY.coded)
 
 
-def complete_sales(spark: SparkSession, source: str) -> DataFrame:
+def complete_sales(spark: SparkSession, source: str, study: RegressionStudy = PRICE_STUDY) -> DataFrame:
     """The sales that the plain price model uses: no gap outside the id, date and postcode."""
-    return PRICE_STUDY.complete(HOUSE_SALES.read(spark, source))
+    return study.complete(HOUSE_SALES.read(spark, source))
 
 
-def logged_sales(spark: SparkSession, source: str) -> DataFrame:
+def logged_sales(spark: SparkSession, source: str, study: RegressionStudy = PRICE_STUDY) -> DataFrame:
     """The sales that the log models use: complete, with a positive price and its ``log_price``."""
-    return log_transform(complete_sales(spark, source), "price", "log_price")
+    return log_transform(complete_sales(spark, source, study), "price", "log_price")
 
 
 def house_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

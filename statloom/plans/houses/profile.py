@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators.correlation import correlation_matrix
@@ -26,14 +28,14 @@ def house_correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     return correlation_matrix(select_by_type(drop_columns(HOUSE_SALES.read(spark, source), ["id"])))
 
 
-def house_histograms(spark: SparkSession, source: str) -> DataFrame:
-    """Histograms of the seven main measures, with edges that read well."""
-    return histogram_nice(HOUSE_SALES.read(spark, source), PRICE_STUDY.histograms)
+def house_histograms(spark: SparkSession, source: str, columns: Sequence[str] = PRICE_STUDY.histograms) -> DataFrame:
+    """Histograms of the seven main measures, or of other ``columns``, with edges that read well."""
+    return histogram_nice(HOUSE_SALES.read(spark, source), columns)
 
 
-def house_price_boxes(spark: SparkSession, source: str) -> DataFrame:
+def house_price_boxes(spark: SparkSession, source: str, columns: Sequence[str] = PRICE_STUDY.boxes_by) -> DataFrame:
     """Five-number summaries of the price for each number of bedrooms, bathrooms and floors."""
-    return box_by_category(HOUSE_SALES.read(spark, source), "price", PRICE_STUDY.boxes_by)
+    return box_by_category(HOUSE_SALES.read(spark, source), "price", columns)
 
 
 JOBS = (

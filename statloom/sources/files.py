@@ -11,7 +11,7 @@ class Files:
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._system = self._path(str(location)).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""

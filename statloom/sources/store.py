@@ -37,7 +37,7 @@ class ResultStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = (root or new_folder(spark)).rstrip("/")
+        self.root = str(root or new_folder(spark)).rstrip("/")
         self._files = Files(spark, self.root)
         self._schemas: dict[str, StructType] = {}
         self._own_versions: dict[str, list[str]] = defaultdict(list)
@@ -70,7 +70,7 @@ class ResultStore:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Save a table as Parquet and return it as read from there."""
         with self.publishing(name) as folder:
-            df.write.parquet(folder)
+            (df.coalesce(1) if df.isLocal() else df).write.parquet(folder)
         self._schemas[folder] = df.schema
         return self._table(folder)
 

@@ -40,7 +40,7 @@ class Table:
         ``source`` is a folder with ``<name>.parquet``, ``<name>.csv`` or ``<name>.tsv`` in it (each a file or
         a folder of files), the output folder of a job that loaded the table, or the table's own path.
         """
-        source = source.rstrip("/")
+        source = str(source).rstrip("/")
         files = Files(spark, source)
         for suffix, file_format in _FORMAT_BY_SUFFIX.items():
             if source.endswith(suffix):
@@ -65,12 +65,13 @@ class Table:
         path, file_format = self._require(spark, source)
         if file_format != "parquet":
             raise ValueError(f"Only Parquet tables can be streamed, but {path} is text.")
-        reader = spark.readStream.schema(self.schema)
+        has_files = bool(spark.read.schema(self.schema).parquet(path).inputFiles())
+        reader = spark.readStream.schema(spark.read.parquet(path).schema if has_files else self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes folders and patterns but no single file; a one-choice pattern covers both.
         folder, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", path).rpartition("/")
-        return reader.parquet(f"{folder or '.'}/{{{name}}}")
+        return conform(reader.parquet(f"{folder or '.'}/{{{name}}}"), self.schema, self.name)
 
     def _require(self, spark: SparkSession, source: str) -> tuple[str, str]:
         found = self.locate(spark, source)

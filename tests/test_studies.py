@@ -113,5 +113,11 @@ def test_command_line(spark, small, store, capsys):
     assert main(["job", "campaign_acceptance_totals", "--source", small, "--output", store.root]) == 0
     assert len(rows_of(store.read("campaign_acceptance_totals"))) == 7
 
+    assert main(["job", "house_log_ols_coefficients", "--source", small, "--columns", "lat", "waterfront"]) == 0
+    shown = capsys.readouterr().out
+    assert "lat" in shown and "waterfront_1" in shown and "grade" not in shown
+    with pytest.raises(SystemExit):
+        main(["job", "country_anova", "--source", small, "--seed", "1"])
+
     assert main(["studies", "--source", small, "--output", store.root, "--steps", "bookings.explain"]) == 1
     assert "needs step 'fit'" in capsys.readouterr().err
