@@ -1,13 +1,14 @@
 """K-Means that improves many starts, for many cluster counts, in the same passes over the table.
 
 An elbow curve of nine counts and ten starts would be 90 separate MLlib fits and thousands of scans. Here one
-scan makes a Lloyd step for all of them. Each start is seeded by k-means++ and settled on a small sample first
-(Bradley and Fayyad, 1998), so few steps are left. Centres and costs always come from all rows.
+scan makes a Lloyd step for all of them. Each start is seeded by k-means++ and settled on a small weighted sample
+first, a coreset (Bachem, Lucic and Krause, 2018), so few steps are left. Centres and costs always come from all rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,11 +18,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import col
+from statloom.frames import all_quoted, col
 from statloom.functions.hashing import row_hash
 from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete, to_matrix
 
-_SEEDING_ROWS = 3_000
+_CORESET_POINTS = 3_000
 _MOST_STEPS = 300
 # Every start is followed to this tolerance, and further only if so many more equal steps could make it the best.
 _ROUGH_TOLERANCE = 1e-4
@@ -75,7 +76,7 @@ class _Step(NamedTuple):
         means = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
         cost = squares.sum() - 2 * (centres * sums).sum() + (sizes * centres * centres).sum()
         gain = (sizes * (means - centres) ** 2).sum()
-        return cls(centres, means, sizes[:, 0].astype(np.int64), max(float(cost), 0.0), float(gain))
+        return cls(centres, means, sizes[:, 0], max(float(cost), 0.0), float(gain))
 
     def settled(self, tolerance: float) -> bool:
         """Whether moving the centres would save at most ``tolerance`` of the cost, or only rounding noise."""
@@ -90,52 +91,52 @@ def _summands(points: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(points)), (points * points).sum(axis=1), points])
 
 
-def _cluster_totals(summands: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cluster_totals(points: np.ndarray, summands: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """For each centre: the count, the summed squared norm and the coordinate sums of its points."""
-    return (_nearest(summands[:, 2:], centres) == np.arange(len(centres))[:, None]) @ summands
+    return (_nearest(points, centres) == np.arange(len(centres))[:, None]) @ summands
 
 
-def _all_totals(points: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
-    summands = _summands(require_complete(points))
-    return np.vstack([_cluster_totals(summands, centres) for centres in runs])
+def _all_totals(block: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
+    points = require_complete(block[:, 1:])
+    summands = _summands(points)
+    return np.vstack([_cluster_totals(points, summands, centres) for centres in runs])
 
 
-def _seed(sample: np.ndarray, k: int, rng: np.random.Generator, tolerance: float) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps, all on the sample."""
-    chosen = [rng.integers(len(sample))]
-    gaps = ((sample - sample[chosen[0]]) ** 2).sum(axis=1)
+def _draw_coreset(block: np.ndarray, whole: _Step) -> Counter:
+    """Points with weights. Far points are drawn more often, so that a few costly outliers are not missed."""
+    tickets, points = block[:, 0], block[:, 1:]
+    scatter = whole.cost - whole.gain
+    remoteness = ((points - whole.means) ** 2).sum(axis=1) / scatter if scatter > 0 else np.zeros(len(points))
+    chance = np.minimum(_CORESET_POINTS * (1 / whole.sizes + remoteness) / 2, 1.0)
+    coreset: Counter = Counter()
+    for index in np.flatnonzero(tickets < chance):
+        coreset[tuple(points[index])] += 1 / chance[index]
+    return coreset
+
+
+def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps, all on the coreset."""
+    chosen = [rng.choice(len(points), p=weights / weights.sum())]
+    gaps = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k:
-        candidates = rng.choice(len(sample), 2 + int(math.log(k)), p=gaps / gaps.sum())
-        trials = [np.minimum(gaps, ((sample - sample[index]) ** 2).sum(axis=1)) for index in candidates]
-        best = int(np.argmin([trial.sum() for trial in trials]))
+        candidates = rng.choice(len(points), 2 + int(math.log(k)), p=weights * gaps / (weights @ gaps))
+        trials = [np.minimum(gaps, ((points - points[index]) ** 2).sum(axis=1)) for index in candidates]
+        best = int(np.argmin([weights @ trial for trial in trials]))
         chosen.append(candidates[best])
         gaps = trials[best]
 
-    summands = _summands(sample)
-    centres = moved = sample[chosen]
+    summands = _summands(points) * weights[:, None]
+    centres = moved = points[chosen]
     for _ in range(_MOST_STEPS):
-        step = _Step.of(moved, _cluster_totals(summands, moved))
+        step = _Step.of(moved, _cluster_totals(points, summands, moved))
         if not step.sizes.all():
             break
         centres, moved = step.centres, step.means
-        if step.settled(tolerance / 10):
+        if step.settled(_ROUGH_TOLERANCE / 10):
             break
     return centres
 
 
-def _seeding_sample(rows: DataFrame, largest_k: int) -> np.ndarray:
-    """The rows with the lowest tickets, plus further distinct points if those are too few for ``largest_k``."""
-    ticket, *coordinates = rows.columns
-    # Thinning out first keeps every task from sending a full sample of its own to the final merge.
-    stride = max(1, rows.count() // (2 * _SEEDING_ROWS))
-    lowest = rows.where(F.pmod(ticket, F.lit(stride)) == 0).orderBy(*rows.columns).limit(_SEEDING_ROWS)
-    sample = to_matrix(lowest.drop(ticket).toArrow().columns)
-    if len(np.unique(sample, axis=0)) < largest_k:
-        distinct = rows.select(coordinates).distinct().orderBy(coordinates).limit(largest_k)
-        sample = np.vstack([sample, to_matrix(distinct.toArrow().columns)])
-    return require_complete(sample)
-
-
 def fit_kmeans(
     df: DataFrame,
     columns: Sequence[str],
@@ -152,32 +153,39 @@ def fit_kmeans(
     in proportion to their number.
     """
     cluster_counts = sorted(cluster_counts)
-    rows = matrix_frame(df, [row_hash(key or columns, seed, "kmeans"), *map(col, columns)])
-    sample = _seeding_sample(rows, max(cluster_counts))
-    distinct_points = len(np.unique(sample, axis=0))
-    runs = [
-        _seed(sample, k, np.random.default_rng([seed, k, start]), tolerance)
-        for k in cluster_counts
-        for start in range(starts)
-        if k <= distinct_points
-    ]
-    with CachedMatrix(rows.drop(rows.columns[0])) as points:
-        finished = _converge(points, runs, tolerance)
+    ticket = row_hash(key or columns, seed, "kmeans") / 2.0**64 + 0.5
+    with CachedMatrix(matrix_frame(df, [ticket, *map(col, columns)])) as blocks:
+        origin = np.zeros((1, len(columns)))
+        totals = blocks.sum(partial(_all_totals, runs=[origin]))
+        if totals is None:
+            return {}
+        coreset = blocks.sum(partial(_draw_coreset, whole=_Step.of(origin, totals)))
+        if len(coreset) < cluster_counts[-1]:
+            names = all_quoted(columns)
+            coreset.update(map(tuple, df.select(names).distinct().orderBy(names).head(cluster_counts[-1])))
+        points, weights = (np.array(values, dtype=float) for values in zip(*sorted(coreset.items())))
+        runs = [
+            _seed(points, weights, k, np.random.default_rng([seed, k, start]))
+            for k in cluster_counts
+            for start in range(starts)
+            if k <= len(points)
+        ]
+        finished = _converge(blocks, runs, tolerance)
 
     best: dict[int, KMeansModel] = {}
     for step in sorted(finished, key=lambda step: (len(step.centres), not step.sizes.all(), step.cost)):
-        fitted = step.centres.tolist(), step.means.tolist(), step.sizes.tolist()
+        fitted = step.centres.tolist(), step.means.tolist(), step.sizes.astype(np.int64).tolist()
         best.setdefault(len(step.centres), KMeansModel(list(columns), *fitted, step.cost))
     return best
 
 
-def _converge(points: CachedMatrix, runs: list[np.ndarray], tolerance: float) -> list[_Step]:
+def _converge(blocks: CachedMatrix, runs: list[np.ndarray], tolerance: float) -> list[_Step]:
     finished, passes = [], 0
     while runs:
         # Sorting the centres numbers them and shows which runs have met, so that each is followed once.
         ordered = (centres[np.lexsort(centres.T[::-1])] for centres in runs)
         active, runs = list({centres.tobytes(): centres for centres in ordered}.values()), []
-        totals, passes = points.sum(partial(_all_totals, runs=active)), passes + 1
+        totals, passes = blocks.sum(partial(_all_totals, runs=active)), passes + 1
         steps = list(map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))))
         for step in steps:
             best = min(other.cost for other in finished + steps if len(other.centres) == len(step.centres))

@@ -70,7 +70,7 @@ class CachedMatrix:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def sum(self, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray | None:
+    def sum(self, summarise: Callable[[np.ndarray], T]) -> T | None:
         """One pass: the sum of ``summarise`` over all blocks."""
         return _reduce(self._blocks, lambda batches: map(summarise, _unpack(batches)), operator.add)
 

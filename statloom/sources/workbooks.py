@@ -15,7 +15,7 @@ from statloom.frames import all_quoted, collect_at_most, distinct_names, quoted
 from statloom.functions.dates import from_serial_days, parse_timestamp
 from statloom.functions.labels import null_if_token
 from statloom.functions.numbers import to_numeric
-from statloom.runtime import limit, pin, spread
+from statloom.runtime import limit, pin, spread, task_count
 from statloom.sources import xlsx
 from statloom.sources.delimited import write_csv
 from statloom.sources.store import ResultStore
@@ -48,7 +48,9 @@ def sheet_rows(
             yield from decoded
 
     files = workbooks.select("file_name", "content")
-    rows = (files if files.isStreaming else spread(files)).mapInArrow(decode, schema)
+    # Unpacking costs far more than moving the files, and one batch of a stream often has too few to fill the cores.
+    files = files.repartition(task_count(files.sparkSession)) if files.isStreaming else spread(files)
+    rows = files.mapInArrow(decode, schema)
     return rows.withColumns({name: null_if_token(name) for name in names if name not in _ORIGIN})
 
 

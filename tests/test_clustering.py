@@ -67,11 +67,16 @@ def test_kmeans_finds_planted_clusters_whatever_the_partitioning(spark):
 
 
 def test_kmeans_sees_points_that_its_seeding_sample_misses(spark):
-    df = spark.range(200_000).selectExpr("id", "double(greatest(id - 199997, 0)) AS x")
+    df = spark.range(200_000).selectExpr("id", "pow(greatest(id - 199997, 0), 12) AS x")
     models = fit_kmeans(df, ["x"], [3, 4], ["id"])
     assert list(models) == [3] and models[3].sizes == [199_998, 1, 1]
 
 
+def test_one_costly_outlier_gets_its_own_cluster(spark):
+    df = spark.range(0, 200_000, 1, 4).selectExpr("id", "if(id = 7, 5000, randn(1)) AS x")
+    assert fit_kmeans(df, ["x"], [2], ["id"])[2].sizes == [199_999, 1]
+
+
 def test_segment_jobs(spark, medium, store):
     points = standardised(medium)
     found = jobs.customer_kmeans(spark, medium, store.root).toPandas().set_index("id").loc[points.index]
