@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -42,6 +44,11 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def literal_array(values: Iterable) -> Column:
     """A constant array. Texts go to Spark in one piece, which is far quicker than one literal each."""
     values = list(values)

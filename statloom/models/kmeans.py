@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col
 from statloom.functions.hashing import row_hash
-from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete, to_matrix
+from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete
 
 _CORESET_POINTS = 3_000
 _MOST_STEPS = 300

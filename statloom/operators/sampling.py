@@ -1,9 +1,7 @@
 """Random splits and resampling with exact sizes.
 
-Each row draws a ticket, a hash of the seed and the row's key, and a sample of ``m`` rows is the rows with the
-``m`` lowest tickets. The result depends only on the rows and the seed, never on their order or partitioning,
-so a task that is run again makes the same choices. The ticket at which to cut is found from small histograms,
-and applying it is a filter: a table with a key is neither sorted nor shuffled.
+A result depends only on the rows and the seed, never on their order or partitioning, so a task that is run again
+makes the same choices. A table with a key is split without being sorted or shuffled.
 
 ``key`` names columns that identify a row. Leave it out for a table that has none; equal rows are then told
 apart by a copy number, which costs one shuffle.
@@ -12,102 +10,24 @@ apart by a copy number, which costs one shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Iterable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
 from functools import reduce
 from itertools import accumulate
-from operator import add, or_
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most, quoted, small_frame
+from statloom.frames import all_quoted, any_of, col, collect_at_most, quoted, small_frame
 from statloom.functions.hashing import row_hash
 from statloom.functions.labels import recode
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, number_rows, tally, untally
-from statloom.runtime import limit, pin
-
-_TICKET, _TIE_BREAK, _COPY = "_ticket", "_tie_break", "_copy"
-_BITS_PER_PASS = 10
-_NARROW_KEY = 4
-_MOST_CLASSES = 1_000
-
-
-class _Cut(NamedTuple):
-    """The search for one rank: it is number ``rank`` of the ``rows`` tickets of a class in one ``bucket``."""
-
-    stratum: Hashable
-    bucket: object
-    rank: int
-    rows: int
-
-
-class _Lottery:
-    """A table whose rows hold tickets, drawn separately for each ``purpose`` and counted per class."""
-
-    def __init__(self, df: DataFrame, key: Sequence[str] | None, seed: int, purpose: str, label: str | None):
-        identity = key or [*df.columns, _COPY]
-        rows = df if key else untally(tally(df), _COPY)
-        rows = rows.withColumns({name: row_hash(identity, seed, purpose, name) for name in (_TICKET, _TIE_BREAK)})
-        # The tickets of a narrow key are cheaper to hash again than to store.
-        self._rows = rows if key and len(key) <= _NARROW_KEY else pin(rows.drop(_COPY))
-        self._stratum = col(label) if label else F.lit("all")
-        self._top = self._histogram(self._rows, F.shiftright(_TICKET, 64 - _BITS_PER_PASS))
-        self.sizes = {stratum: sum(rows for _, rows in buckets) for stratum, buckets in self._top.items()}
-
-    def table(self, **columns: Column) -> DataFrame:
-        """The original table, with further columns that may depend on the tickets."""
-        return self._rows.withColumns(columns).drop(_TICKET, _TIE_BREAK)
-
-    def among_lowest(self, quotas: Iterable[tuple[Hashable, int]]) -> list[Column]:
-        """For each class and count, whether a row is of that class and holds one of its lowest tickets."""
-        cuts = [_narrow(stratum, count, self._top) for stratum, count in quotas if count > 0]
-        if not cuts:
-            return []
-        shift, most = 64 - _BITS_PER_PASS, limit(self._rows.sparkSession, "collectRows")
-        while sum(cut.rows for cut in cuts) > max(most, len(cuts)) and shift >= _BITS_PER_PASS:
-            cuts = self._refine(cuts, shift, F.shiftright(_TICKET, shift - _BITS_PER_PASS))
-            shift -= _BITS_PER_PASS
-        ticket, tie_break = F.col(_TICKET), F.col(_TIE_BREAK)
-        conditions = []
-        for stratum, (last, last_tie_break), rank, rows in self._refine(cuts, shift, F.struct(ticket, tie_break)):
-            if rank < rows:
-                raise ValueError("The key does not identify the rows. Leave it out for a table with repeats.")
-            drawn = (ticket < last) | ((ticket == last) & (tie_break <= last_tie_break))
-            conditions.append(self._stratum.eqNullSafe(stratum) & drawn)
-        return conditions
-
-    def _refine(self, cuts: list[_Cut], shift: int, finer: Column) -> list[_Cut]:
-        bucket = F.shiftright(_TICKET, shift)
-        undecided = _any(self._stratum.eqNullSafe(cut.stratum) & (bucket == cut.bucket) for cut in cuts)
-        counts = self._histogram(self._rows.where(undecided), F.struct(bucket, finer))
-        refined = []
-        for cut in cuts:
-            inside = [(part, rows) for (whole, part), rows in counts[cut.stratum] if whole == cut.bucket]
-            refined.append(_narrow(cut.stratum, cut.rank, {cut.stratum: inside}))
-        return refined
-
-    def _histogram(self, rows: DataFrame, bucket: Column) -> dict[Hashable, list[tuple]]:
-        counts = tally(rows.select(self._stratum.alias("stratum"), bucket.alias("bucket")))
-        most = max(_MOST_CLASSES << _BITS_PER_PASS, limit(rows.sparkSession, "collectRows"))
-        histogram: dict[Hashable, list[tuple]] = {}
-        for stratum, *entry in collect_at_most(counts, most, "ticket buckets; the label has too many classes"):
-            histogram.setdefault(stratum, []).append(tuple(entry))
-        return histogram
-
-
-def _narrow(stratum: Hashable, rank: int, histogram: Mapping[Hashable, list[tuple]]) -> _Cut:
-    for bucket, rows in sorted(histogram[stratum]):
-        if rank <= rows:
-            return _Cut(stratum, bucket, rank, rows)
-        rank -= rows
-    raise RuntimeError("The table changed while it was being sampled.")
-
-
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+from statloom.operators.lottery import MOST_CLASSES, Lottery
+
+_COPY = "_copy"
 
 
 def _quotas(sizes: Mapping[Hashable, int], share: float) -> dict[Hashable, int]:
@@ -134,16 +54,16 @@ def train_test_split(
     """
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}.")
-    lottery = _Lottery(df, key, seed, "split", stratify)
-    return lottery.table(is_test=_any(lottery.among_lowest(_quotas(lottery.sizes, test_share).items())))
+    lottery = Lottery(df, key, seed, "split", stratify)
+    return lottery.table(is_test=any_of(lottery.draw(_quotas(lottery.sizes, test_share).items())))
 
 
 def random_folds(df: DataFrame, folds: int = 5, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
     """The table with a random ``fold`` from 0, where the sizes of the folds differ by at most one."""
-    lottery = _Lottery(df, key, seed, "folds", None)
-    n = lottery.sizes.get("all", 0)
+    lottery = Lottery(df, key, seed, "folds")
+    n = lottery.sizes.get(None, 0)
     ends = accumulate(n // folds + (fold < n % folds) for fold in range(folds - 1))
-    within = lottery.among_lowest(("all", end) for end in ends)
+    within = lottery.draw((None, end) for end in ends)
     return lottery.table(fold=reduce(add, [(~inside).cast("int") for inside in within], F.lit(0)))
 
 
@@ -166,7 +86,7 @@ def consecutive_folds(df: DataFrame, folds: int = 5) -> DataFrame:
     leads = Groups.of(tally(df, [name])).rank(name).rows()
     begins = leads.where(last_fold > fold_at(f"greatest({BEFORE} - 1, 0)", TOTAL))
     fold, offset, total = F.lit(0), F.lit(None), 0
-    for before, total, value, number in sorted(begins.select(BEFORE, TOTAL, lead, last_fold).collect()):
+    for before, total, value, number in sorted(begins.select(BEFORE, TOTAL, lead, last_fold).head(folds)):
         fold = F.when(lead.isNotNull() if value is None else lead > value, number).otherwise(fold)
         offset = F.when(lead.eqNullSafe(value), before).otherwise(offset)
 
@@ -179,17 +99,17 @@ def consecutive_folds(df: DataFrame, folds: int = 5) -> DataFrame:
 
 def class_sizes(df: DataFrame, label: str) -> dict[Hashable, int]:
     """The number of rows in each class. Rows without a label do not count."""
-    return dict(collect_at_most(tally(drop_missing(df, [label]), [label]), _MOST_CLASSES, f"classes in {label}"))
+    return dict(collect_at_most(tally(drop_missing(df, [label]), [label]), MOST_CLASSES, f"classes in {label}"))
 
 
 def undersample(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
     """Cut every class down to the size of the smallest, drawing without replacement."""
-    return _undersample(_Lottery(drop_missing(df, [label]), key, seed, "undersample", label))
+    return _undersample(Lottery(drop_missing(df, [label]), key, seed, "undersample", label))
 
 
-def _undersample(lottery: _Lottery) -> DataFrame:
+def _undersample(lottery: Lottery) -> DataFrame:
     smallest = min(lottery.sizes.values(), default=0)
-    kept = _any(lottery.among_lowest((stratum, smallest) for stratum in lottery.sizes))
+    kept = any_of(lottery.draw((stratum, smallest) for stratum in lottery.sizes))
     return lottery.table(_kept=kept).where("_kept").drop("_kept")
 
 
@@ -228,7 +148,7 @@ class Rebalanced(NamedTuple):
 
 def rebalance(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> Rebalanced:
     """Make class 0 exactly as large as class 1, which is kept as it is. Other labels are left out."""
-    lottery = _Lottery(with_binary_label(df, label), key, seed, "undersample", label)
+    lottery = Lottery(with_binary_label(df, label), key, seed, "undersample", label)
     before = lottery.sizes
     after = dict.fromkeys(before, before[1]) if len(before) == 2 else before
     if before.get(0, 0) > after.get(0, 0):

@@ -8,6 +8,7 @@ do, since it matches columns by position.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from statloom.frames import col, literal_array, quoted
 from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
-from statloom.runtime import pin, spread
+from statloom.runtime import pin, spread, task_count
 from statloom.sources.schema import require_columns
 from statloom.sources.store import ResultStore
 
@@ -38,6 +39,7 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # A file with line breaks inside fields cannot be split for reading, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
+_LARGE_FILE_BYTES = 4 * 1024 * 1024
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
@@ -159,7 +161,19 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
 
 
 def _records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFrame:
-    """Each record with its ``_fields``, its header's ``_width``, and ``_at`` which field each name is."""
+    """Each record with its ``_fields``. The records of very large files are shared out among all tasks."""
+    split = partial(_split_records, name_groups=name_groups, sep=sep)
+    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
+    if files.where(is_large).isEmpty():
+        records = spread(split(files))
+    else:
+        shared_out = split(files.where(is_large)).repartition(task_count(files.sparkSession))
+        records = spread(split(files.where(~is_large))).union(shared_out)
+    return records.withColumn("_fields", _fields(F.col("record"), sep))
+
+
+def _split_records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFrame:
+    """Each record's text, with its header's ``_width`` and ``_at`` which field each of the names is."""
 
     def positions(names: list[str]) -> Column:
         return F.transform(literal_array(names), lambda name: F.array_position("_header", name).cast("int") - 1)
@@ -167,18 +181,18 @@ def _records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFr
     field = _field_pattern(sep)
     record = rf"(?!\r?\n|\z){field}(?:{_literal(sep)}{field})*+"
     content = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    records = (
+    return (
         files.select("file_name", F.regexp_extract_all(content, F.lit(record), 0).alias("_lines"))
         .withColumn("_header", _fields(F.get("_lines", 0), sep))
         .withColumns({"_width": F.size("_header"), "_at": F.array(*map(positions, name_groups))})
         .select("file_name", "_width", "_at", F.posexplode_outer("_lines").alias("record_no", "record"))
         .where("record_no > 0")
     )
-    return spread(records).withColumn("_fields", _fields(F.col("record"), sep))
 
 
 def _literal(sep: str) -> str:
-    return rf"\x{{{ord(sep):X}}}"
+    """The separator as a pattern, in a form that Java splits on without compiling it for every record."""
+    return sep if sep.isalnum() else "\\" + sep
 
 
 def _field_pattern(sep: str) -> str:

@@ -2,7 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def literal_path(path: str) -> str:
+    """A path that Spark's readers do not take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
+def input_fingerprint(df: DataFrame) -> int | None:
+    """A number that changes whenever one of the files behind a table is added, removed or rewritten."""
+    paths = [literal_path(unquote(address)) for address in df.inputFiles()]
+    if not paths:
+        return None
+    listing = df.sparkSession.read.format("binaryFile").load(paths)
+    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
 
 
 class Files:

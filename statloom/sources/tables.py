@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from statloom.sources.delimited import read_csv
-from statloom.sources.files import Files
+from statloom.sources.files import Files, literal_path
 from statloom.sources.schema import conform
 from statloom.sources.store import ResultStore
 
@@ -70,7 +69,7 @@ class Table:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes folders and patterns but no single file; a one-choice pattern covers both.
-        folder, _, name = re.sub(r"([*?\[\]{}\\])", r"\\\1", path).rpartition("/")
+        folder, _, name = literal_path(path).rpartition("/")
         return conform(reader.parquet(f"{folder or '.'}/{{{name}}}"), self.schema, self.name)
 
     def _require(self, spark: SparkSession, source: str) -> tuple[str, str]:

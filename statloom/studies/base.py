@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 import uuid
 from abc import ABC, abstractmethod
@@ -13,6 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 
 from statloom.operators.profile import count_where
+from statloom.sources.files import input_fingerprint
 from statloom.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -41,54 +41,67 @@ class Study(ABC):
     ) -> list[str]:
         """Run the chosen steps (by default all) in their fixed order, and return those that had work to do.
 
-        A step that has finished before is skipped, unless ``rerun`` is set or the settings, the names of the
-        input files or an earlier step's output have changed since.
+        A step that has finished before is skipped, unless ``rerun`` is set or the settings, the input files or
+        an earlier step's output have changed since. Another selection from the same files goes unnoticed, so
+        give it a store of its own.
         """
-        executed = []
-        for step in self.check(df, store, steps):
-            if not rerun and self.finished(df, store, step):
-                logger.info("Reusing step %s in %s", step, store.root)
-                continue
-            logger.info("Running step %s into %s", step, store.root)
-            if store.current(f"step_{step}"):
-                # If this attempt stops halfway, its mix of old and new tables must not pass as finished.
-                store.write_json(f"step_{step}", {})
-            if step == "prepare":
-                self.prepare(df, store)
-            else:
-                getattr(self, step)(store)
-            store.write_json(f"step_{step}", {"run": uuid.uuid4().hex, "basis": self._basis(df, store, step)})
-            executed.append(step)
-        return executed
-
-    def check(self, df: DataFrame, store: ResultStore, steps: Collection[str] | None = None) -> list[str]:
-        """The chosen steps in running order. Raises ``MissingStepError`` if one of them could not run."""
-        chosen = set(self.STEPS if steps is None else steps)
-        if unknown := chosen - self.STEPS.keys():
-            raise ValueError(f"Unknown steps {sorted(unknown)}; the steps are {list(self.STEPS)}.")
-        ordered = [step for step in self.STEPS if step in chosen]
-        for step in ordered:
-            for earlier in self.STEPS[step]:
-                if earlier not in chosen and not self.finished(df, store, earlier):
+        return StudyRun(self, df, store, steps).execute(rerun)
+
+
+class StudyRun:
+    """Chosen steps of a study on one input. Creating it raises ``MissingStepError`` if one could not run."""
+
+    def __init__(self, study: Study, df: DataFrame, store: ResultStore, steps: Collection[str] | None = None) -> None:
+        chosen = set(study.STEPS if steps is None else steps)
+        if unknown := chosen - study.STEPS.keys():
+            raise ValueError(f"Unknown steps {sorted(unknown)}; the steps are {list(study.STEPS)}.")
+        self.store = store
+        self._study, self._df = study, df
+        self._steps = [step for step in study.STEPS if step in chosen]
+        self._origin = {"settings": repr(study), "input": input_fingerprint(df)}
+        for step in self._steps:
+            for earlier in study.STEPS[step]:
+                if earlier not in chosen and not self._finished(earlier):
                     raise MissingStepError(
                         f"Step '{step}' needs step '{earlier}', which has no up-to-date output in {store.root}."
                     )
-        return ordered
-
-    def finished(self, df: DataFrame, store: ResultStore, step: str) -> bool:
-        """Whether a step's saved output is complete and still rests on the current input and settings."""
-        earlier = all(self.finished(df, store, other) for other in self.STEPS[step])
-        return earlier and _record(store, step).get("basis") == self._basis(df, store, step)
-
-    def _basis(self, df: DataFrame, store: ResultStore, step: str) -> dict:
-        if step != "prepare":
-            return {earlier: _record(store, earlier).get("run") for earlier in self.STEPS[step]}
-        files = hashlib.sha256("\n".join(sorted(df.inputFiles())).encode())
-        return {"settings": repr(self), "input": files.hexdigest()}
 
+    def execute(self, rerun: bool = False) -> list[str]:
+        """See ``Study.run``."""
+        executed = []
+        for step in self._steps:
+            if rerun or not self._finished(step):
+                logger.info("Running step %s into %s", step, self.store.root)
+                self._execute(step)
+                executed.append(step)
+            else:
+                logger.info("Reusing step %s in %s", step, self.store.root)
+        return executed
 
-def _record(store: ResultStore, step: str) -> dict:
-    return store.read_json(f"step_{step}") if store.current(f"step_{step}") else {}
+    def study_finished(self) -> bool:
+        """Whether all steps of the study, chosen or not, have up-to-date output."""
+        return all(map(self._finished, self._study.STEPS))
+
+    def _execute(self, step: str) -> None:
+        if self._record(step):
+            # If this attempt stops halfway, its mix of old and new tables must not pass as finished.
+            self.store.write_json(f"step_{step}", {})
+        if step == "prepare":
+            self._study.prepare(self._df, self.store)
+        else:
+            getattr(self._study, step)(self.store)
+        self.store.write_json(f"step_{step}", {"run": uuid.uuid4().hex, "basis": self._basis(step)})
+
+    def _finished(self, step: str) -> bool:
+        up_to_date = self._record(step).get("basis") == self._basis(step)
+        return up_to_date and all(map(self._finished, self._study.STEPS[step]))
+
+    def _basis(self, step: str) -> dict:
+        """What a step's output rests on: the input and settings, or particular runs of earlier steps."""
+        return {earlier: self._record(earlier).get("run") for earlier in self._study.STEPS[step]} or self._origin
+
+    def _record(self, step: str) -> dict:
+        return self.store.read_json(f"step_{step}") if self.store.current(f"step_{step}") else {}
 
 
 def save_row_counts(store: ResultStore, saved: DataFrame, modelled: Column, rows_read: int | None = None) -> None:

@@ -10,6 +10,7 @@ from datetime import date, datetime
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.frames import small_frame
@@ -56,6 +57,14 @@ def test_a_very_long_field_is_kept_whole(spark):
     assert parse(spark, 's\n"' + text.replace('"', '""') + '"', "s string").first().s == text
 
 
+def test_one_very_large_file_is_parsed_by_many_tasks(spark):
+    contents = [("large.csv", "n,note\n" + f"1,{'x' * 500}\n" * 10_000), ("small.csv", "n\n2")]
+    parsed = parse_files(small_frame(spark, contents, "file_name string, content string"), StructType.fromDDL("n int"))
+    per_task = rows_of(parsed.groupBy("n", F.spark_partition_id()).count().select("n", "count"))
+    assert sum(n * count for n, count in per_task) == 10_002
+    assert len(per_task) == spark.sparkContext.defaultParallelism + 1
+
+
 @given(rows=TABLES, sep=st.sampled_from(",\t|"))
 def test_parsing_inverts_the_csv_module(spark, rows, sep):
     content = io.StringIO()

@@ -65,6 +65,14 @@ def test_steps_run_in_order_and_only_when_out_of_date(spark, store):
     assert store.read_json("total") == 31
 
 
+def test_a_rewritten_input_file_starts_the_study_again(spark, store, tmp_path):
+    path = tmp_path / "new rows.csv"
+    for rows in (1, 2):
+        path.write_text("x\n" * rows)
+        assert Scaling().run(spark.read.csv(str(path)), store, ["prepare"]) == ["prepare"]
+        assert Scaling().run(spark.read.csv(str(path)), store, ["prepare"]) == []
+
+
 def test_a_step_without_its_predecessor_is_refused_before_anything_runs(spark, store):
     with pytest.raises(MissingStepError, match="'total' needs step 'scale'"):
         Scaling().run(spark.range(3), store, ["prepare", "total"])
