@@ -73,6 +73,11 @@ def snap_to_zero(value: str | Column, tolerance: float = 1e-9) -> Column:
     return F.when(F.abs(value) <= tolerance, 0.0).otherwise(value)
 
 
+def exact_if_constant(mean: Column, least: Column, most: Column) -> Column:
+    """The mean of some values, made exact if all are equal. A rounding error would pass for variation."""
+    return F.when(least == most, least).otherwise(mean)
+
+
 def ratio_or_zero(numerator: str | Column, denominator: str | Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(col(numerator), col(denominator)), F.lit(0.0))

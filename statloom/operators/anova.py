@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statloom.frames import all_quoted, col, quoted
 from statloom.functions.distributions import f_tail
 from statloom.functions.labels import significance_label
-from statloom.functions.numbers import snap_to_zero
+from statloom.functions.numbers import exact_if_constant, snap_to_zero
 from statloom.operators.cleaning import drop_missing
 from statloom.operators.groups import Groups
 from statloom.operators.joins import attach
@@ -27,11 +27,6 @@ def observations(
     return stack_numbers(drop_missing(df, [factor]), responses, "response", keep=[*keep, factor])
 
 
-def exact_if_constant(mean: Column, least: Column, most: Column) -> Column:
-    """A computed mean can miss a constant by a rounding error, which would look like variation."""
-    return F.when(least == most, least).otherwise(mean)
-
-
 def level_moments(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """Count, mean and centred sum of squares per response and level, for a table or a stream."""
     n = F.count(VALUE)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.distributions import chi2_tail
 from statloom.functions.labels import SIGNIFICANT, significance_label
-from statloom.operators.anova import anova_of_moments, exact_if_constant, observations
+from statloom.functions.numbers import exact_if_constant
+from statloom.operators.anova import anova_of_moments, observations
 from statloom.operators.cleaning import drop_missing
 from statloom.operators.groups import ROWS, Groups, tally
 from statloom.operators.normality import ks_of_counts, qq_of_counts
@@ -31,23 +33,22 @@ class GroupComparison:
 
     def anova(self) -> DataFrame:
         """The one-way analysis of variance."""
-        return self._anova_of(self._cells)
+        return anova_of_moments(self._levels)
 
     def normality(self) -> DataFrame:
         """The Kolmogorov-Smirnov test of the residuals around the level means."""
-        return ks_of_counts(self._residual_counts())
+        return ks_of_counts(self._residual_counts)
 
     def residual_qq(self, intervals: int = 1000) -> DataFrame:
         """A chart-sized normal quantile plot of the residuals."""
-        return qq_of_counts(self._residual_counts(), "residual", intervals)
+        return qq_of_counts(self._residual_counts, "residual", intervals)
 
     def residual_grid(self, bins: int = 50) -> DataFrame:
         """The plot of residuals against fitted values, as counts per level in equal bins of the residual."""
         residual, low, high = F.col("_residual"), F.col("_low"), F.col("_high")
         bucket = F.coalesce(F.width_bucket(residual, low, high, bins), F.lit(1))
         return (
-            self._with_residuals(self._cells)
-            .annotate(_low=F.min(residual), _high=F.max(residual))
+            self._residuals.annotate(_low=F.min(residual), _high=F.max(residual))
             .derive(residual_bin=(F.least(bucket, F.lit(bins)) - 1).cast("int"))
             .collapse(
                 [self.factor, "residual_bin"],
@@ -63,11 +64,15 @@ class GroupComparison:
 
         ``violated`` follows the F form of the test, which holds its level better than the ``lm`` form.
         """
-        residual = F.col("_residual")
-        squares = self._with_residuals(self._cells).derive(**{VALUE: residual * residual})
+        mean_square, fourths = F.col("level_squares") / F.col("level_n"), F.col("level_fourths")
+        spread = fourths - F.col("level_squares") * mean_square
+        # Where all squares of a level are equal, the subtraction leaves only rounding noise.
+        squares = self._levels.derive(
+            level_mean=mean_square, level_squares=F.when(spread > 1e-14 * fourths, spread).otherwise(0.0)
+        )
         explained = F.try_divide("ss_between", F.col("ss_between") + F.col("ss_within"))
         return (
-            self._anova_of(squares.collapse([self.factor, VALUE], **{ROWS: F.sum(ROWS)}))
+            anova_of_moments(squares)
             .withColumns({"df": F.col("levels") - 1, "lm": F.col("n") * explained})
             .withColumns({"lm_p": chi2_tail("lm", "df"), "f_p": F.col("p_value")})
             .withColumn("violated", F.col("f_p") < SIGNIFICANT)
@@ -109,24 +114,29 @@ class GroupComparison:
     def _pick(self, tests: DataFrame, **columns: str) -> DataFrame:
         return tests.select(*self.keys, *[F.col(column).alias(name) for name, column in columns.items()])
 
-    def _with_residuals(self, cells: Groups) -> Groups:
+    @cached_property
+    def _residuals(self) -> Groups:
+        """The counts with their level's mean as ``_fitted``, and their ``_residual``."""
         value = F.col(VALUE)
-        cells = cells.annotate(
+        cells = self._cells.annotate(
             [self.factor], _n=F.sum(ROWS), _sum=F.sum(F.col(ROWS) * value), _least=F.min(value), _most=F.max(value)
         )
         fitted = exact_if_constant(F.col("_sum") / F.col("_n"), F.col("_least"), F.col("_most"))
         return cells.derive(_fitted=fitted, _residual=value - fitted)
 
+    @cached_property
     def _residual_counts(self) -> Groups:
-        residuals = self._with_residuals(self._cells).derive(**{VALUE: F.col("_residual")})
-        return residuals.collapse([VALUE], **{ROWS: F.sum(ROWS)})
-
-    def _anova_of(self, cells: Groups) -> DataFrame:
-        residual = F.col("_residual")
-        moments = self._with_residuals(cells).collapse(
+        """A tally of the residuals over all levels."""
+        return self._residuals.derive(**{VALUE: F.col("_residual")}).collapse([VALUE], **{ROWS: F.sum(ROWS)})
+
+    @cached_property
+    def _levels(self) -> Groups:
+        """Per level: the count, the mean, and the summed second and fourth powers of the residuals."""
+        rows, square = F.col(ROWS), F.col("_residual") * F.col("_residual")
+        return self._residuals.collapse(
             [self.factor],
-            level_n=F.sum(ROWS),
+            level_n=F.sum(rows),
             level_mean=F.max("_fitted"),
-            level_squares=F.sum(F.col(ROWS) * residual * residual),
+            level_squares=F.sum(rows * square),
+            level_fourths=F.sum(rows * square * square),
         )
-        return anova_of_moments(moments)

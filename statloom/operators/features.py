@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, collect_at_most, distinct_names, literal_array
-from statloom.functions.numbers import finite
-from statloom.operators.anova import exact_if_constant
+from statloom.functions.numbers import exact_if_constant, finite
 from statloom.operators.groups import ROWS
 from statloom.operators.quantiles import column_quantiles
 from statloom.operators.shaping import VALUE, floating_columns, null_non_finite, stack_numbers

@@ -62,6 +62,11 @@ def test_rounding_noise_is_not_variation(spark):
     assert anova_oneway(df.repartition(3), ["y"], "g").first().ss_within == 0
 
 
+def test_pairs_have_no_spread_among_their_squared_residuals(spark):
+    test = GroupComparison(grouped(spark, {"A": [0.1, 0.8], "B": [10.3, 12.9]}), ["y"], "g").equal_variance().first()
+    assert (test.lm, test.f_value, test.violated) == (pytest.approx(4), None, None)
+
+
 def test_plots_rank_ties_consecutively(spark, both_plans):
     df = grouped(spark, {"A": [3, 1, 1, 2, 1]})
     positions = [1 - 0.5**0.2, *((rank - 0.3175) / 5.365 for rank in (2, 3, 4)), 0.5**0.2]
