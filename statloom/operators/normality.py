@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from statloom.frames import all_quoted, col, quoted
 from statloom.functions.distributions import kolmogorov_tail, with_normal_cdf, with_normal_quantile
 from statloom.functions.labels import SIGNIFICANT
-from statloom.functions.numbers import snap_to_zero
-from statloom.operators.cleaning import drop_missing
+from statloom.functions.numbers import is_finite, snap_to_zero
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, tally, untally
 from statloom.operators.quantiles import sketch_quantiles
 from statloom.operators.shaping import VALUE, stack_numbers
@@ -25,8 +24,8 @@ def probability_plot(
     ``labels`` are kept and break ties. The plotting positions are Filliben's (1975). For a chart,
     ``max_points`` returns only that many evenly spaced ranks; the line is still fitted to all values.
     """
-    counts = tally(drop_missing(df, [column]), [column, *labels])
-    ranked = Groups.of(counts).rank(column, *labels).rows()
+    # Missing values go after counting: a filter before it would make Spark compute a derived column three times.
+    ranked = Groups.of(tally(df, [column, *labels])).where(is_finite(column)).rank(column, *labels).rows()
     rank, n = F.col("point_no"), F.col(TOTAL)
     # Working from the nearer end keeps the upper tail as precise as the lower one.
     from_end = F.least(rank, n + 1 - rank)

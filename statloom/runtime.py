@@ -19,7 +19,7 @@ T = TypeVar("T")
 # Each can be changed per session as ``spark.statloom.<name>``.
 DEFAULT_LIMITS = {
     # Rows of one group that a single task may sort. Larger groups are cut into ranges.
-    "windowRows": 500_000,
+    "windowRows": 100_000,
     # Size up to which a lookup table is broadcast. Larger ones are joined by shuffle.
     "broadcastBytes": 32 * 1024 * 1024,
     # Rows of an intermediate summary that may be collected. Larger ones are reduced on the cluster first.
