@@ -29,21 +29,24 @@ from statloom.operators.shaping import union_all
 from statloom.runtime import concurrently, pin
 from statloom.sources.store import ResultStore
 
+# The deepest tree that MLlib grows.
+DEEPEST = 30
+
 # Training rows per partition. The number of partitions follows from the data alone, never from the cluster.
 _SMALLEST_PARTITION = 3_000
 _LARGEST_PARTITION = 250_000
 _FEW_PARTITIONS = 8
 
 
-def decision_tree(seed: int = 42) -> Estimator:
-    """An unpruned Gini tree, as deep as MLlib allows."""
-    return DecisionTreeClassifier(maxDepth=30, cacheNodeIds=True, weightCol="weight", seed=seed)
+def decision_tree(depth: int = DEEPEST, seed: int = 42) -> Estimator:
+    """An unpruned Gini tree."""
+    return DecisionTreeClassifier(maxDepth=depth, cacheNodeIds=True, weightCol="weight", seed=seed)
 
 
-def random_forest(trees: int = 100, seed: int = 42) -> Estimator:
+def random_forest(trees: int = 100, depth: int = DEEPEST, seed: int = 42) -> Estimator:
     """Unpruned Gini trees on bootstrap samples, trying the square root of the feature count per split."""
     return RandomForestClassifier(
-        numTrees=trees, maxDepth=30, featureSubsetStrategy="sqrt", cacheNodeIds=True, weightCol="weight", seed=seed
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, weightCol="weight", seed=seed
     )
 
 

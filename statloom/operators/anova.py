@@ -41,8 +41,11 @@ def level_moments(df: DataFrame, responses: Sequence[str], factor: str) -> DataF
     )
 
 
-def anova_of_moments(moments: Groups) -> DataFrame:
-    """The F test for each group of ``level_moments``. It is null if nothing varies within levels."""
+def anova_of_moments(moments: Groups, **further: Column) -> DataFrame:
+    """The F test, and ``further`` aggregates, for each group of ``level_moments``.
+
+    The test is null if nothing varies within levels.
+    """
     n, mean = F.col("level_n"), F.col("level_mean")
     effect = mean - F.col("_grand_sum") / F.col("_grand_n")
     noise = _NOISE * F.sum(n * mean * mean)
@@ -55,6 +58,7 @@ def anova_of_moments(moments: Groups) -> DataFrame:
             levels=F.count(n),
             ss_between=F.when(between > noise, between).otherwise(0.0),
             ss_within=F.when(within > noise, within).otherwise(0.0),
+            **further,
         )
         .withColumn(
             "f_value", F.try_divide(F.try_divide("ss_between", df_between), F.try_divide("ss_within", df_within))

@@ -81,25 +81,26 @@ class GroupComparison:
 
     def kruskal_wallis(self) -> DataFrame:
         """The Kruskal-Wallis test, corrected for ties. It is null with one level or one distinct value."""
-        rows, rank = F.col(ROWS), F.col("_rank")
-        # Mid-ranks are measured from the middle. H is then n - 1 times the share of their sum of squares that
-        # lies between levels, which includes the tie correction and subtracts no two large numbers.
-        levels = self._cells.mid_rank(VALUE, "_rank").collapse(
-            [self.factor], _n=F.sum(rows), _sum=F.sum(rows * rank), _squares=F.sum(rows * rank * rank)
-        )
-        n, df = F.sum("_n"), F.count("_n") - 1
-        between = F.sum(F.col("_sum") * F.col("_sum") / F.col("_n"))
+        levels = self._cells.mid_rank(VALUE, "_rank").collapse([self.factor], level_n=F.sum(ROWS), **_rank_sums())
         return (
-            levels.summarise(n=n, df=df, h=F.when(df > 0, (n - 1) * F.try_divide(between, F.sum("_squares"))))
+            levels.summarise(n=F.sum("level_n"), df=F.count("level_n") - 1, h=_kruskal_h())
             .withColumn("p_value", chi2_tail("h", "df"))
             .withColumn("significant", F.col("p_value") < SIGNIFICANT)
         )
 
     def both_tests(self) -> DataFrame:
-        """The F test and the rank test side by side."""
-        means = self._pick(self.anova(), n="n", levels="levels", anova_f="f_value", anova_p="p_value")
-        ranks = self._pick(self.kruskal_wallis(), kruskal_h="h", kruskal_p="p_value")
-        return means.withColumn("significance", significance_label("anova_p")).join(ranks, self.keys)
+        """The F test and the rank test side by side, from one pass over the counts."""
+        levels = self._residuals.mid_rank(VALUE, "_rank").collapse([self.factor], **_residual_sums(), **_rank_sums())
+        return anova_of_moments(levels, kruskal_h=_kruskal_h()).select(
+            *self.keys,
+            "n",
+            "levels",
+            F.col("f_value").alias("anova_f"),
+            F.col("p_value").alias("anova_p"),
+            significance_label("p_value").alias("significance"),
+            "kruskal_h",
+            chi2_tail("kruskal_h", F.col("levels") - 1).alias("kruskal_p"),
+        )
 
     def verdict(self) -> DataFrame:
         """Both tests, both assumption checks, and which test is ``recommended`` in their light."""
@@ -131,12 +132,30 @@ class GroupComparison:
 
     @cached_property
     def _levels(self) -> Groups:
-        """Per level: the count, the mean, and the summed second and fourth powers of the residuals."""
-        rows, square = F.col(ROWS), F.col("_residual") * F.col("_residual")
-        return self._residuals.collapse(
-            [self.factor],
-            level_n=F.sum(rows),
-            level_mean=F.max("_fitted"),
-            level_squares=F.sum(rows * square),
-            level_fourths=F.sum(rows * square * square),
-        )
+        """One row of ``_residual_sums`` per level."""
+        return self._residuals.collapse([self.factor], **_residual_sums())
+
+
+def _residual_sums() -> dict[str, Column]:
+    """A level's count and mean, and the summed second and fourth powers of its residuals."""
+    rows, square = F.col(ROWS), F.col("_residual") * F.col("_residual")
+    return {
+        "level_n": F.sum(rows),
+        "level_mean": F.max("_fitted"),
+        "level_squares": F.sum(rows * square),
+        "level_fourths": F.sum(rows * square * square),
+    }
+
+
+def _rank_sums() -> dict[str, Column]:
+    rows, rank = F.col(ROWS), F.col("_rank")
+    return {"rank_sum": F.sum(rows * rank), "rank_squares": F.sum(rows * rank * rank)}
+
+
+def _kruskal_h() -> Column:
+    """With ranks measured from the middle, H is n - 1 times the share of their squares that lies between levels.
+
+    This form includes the tie correction and subtracts no two large numbers.
+    """
+    between = F.sum(F.col("rank_sum") * F.col("rank_sum") / F.col("level_n"))
+    return F.when(F.count("level_n") > 1, (F.sum("level_n") - 1) * F.try_divide(between, F.sum("rank_squares")))

@@ -100,6 +100,16 @@ def test_cross_validated_errors_match_separate_mllib_fits(spark):
     assert search.errors[30] == pytest.approx(np.mean(errors), rel=1e-5)
 
 
+@pytest.mark.parametrize("standardize", [False, True])
+def test_lasso_with_exactly_collinear_terms(spark, standardize):
+    df = spark.range(0, 60, 1, 2).selectExpr("id % 5 AS fold", "randn(1) AS a", "30 * randn(20) AS b")
+    df = df.selectExpr("*", "a + b AS both", "a AS twin", "3 * a + 0.1 * b + randn(300) AS y")
+    terms = ["a", "b", "both", "twin"]
+    search, table = fit_lasso_cv(df, "y", Design.fit(df, terms), standardize=standardize), df.toPandas()
+    unit = table[terms].std(ddof=0).to_numpy() if standardize else np.ones(4)
+    assert_lasso_optimal(table[terms] / unit, table.y, search.model.slopes * unit, search.alpha)
+
+
 def test_plain_model_jobs(spark, disturbed, sales):
     x = sales[list(FEATURES)].to_numpy()
     intercept, slopes = least_squares(x, sales.price)

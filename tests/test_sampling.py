@@ -65,6 +65,12 @@ def test_folds(spark, both_plans):
     assert_same_rows(sampling.consecutive_folds(df, 3), expected)
 
 
+def test_undersampling_cuts_every_class_to_the_smallest(spark):
+    df = small_frame(spark, enumerate([*"a" * 7, *"b" * 30, *"c" * 60, None]), "id int, k string")
+    rows = rows_of(sampling.undersample(df, "k", ["id"]))
+    assert Counter(label for _, label in set(rows)) == {"a": 7, "b": 7, "c": 7} and len(rows) == 21
+
+
 def test_oversampling_draws_uniformly_with_replacement(spark, both_plans):
     df = labelled(spark, 4_200, 200)
     rows = rows_of(sampling.oversample(df, "label", ["id"]))
