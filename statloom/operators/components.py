@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import small_frame
 from statloom.operators.joins import attach
 from statloom.runtime import limit, pin
 
@@ -15,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The graph is contracted on the cluster, each node merging into its neighbour of lowest random priority
     (Bögeholz, Brand and Todor, 2020). That takes a logarithmic number of steps even on a long chain. Once no
-    more than ``spark.statloom.collectRows`` edges are left, they are collected and finished locally.
+    more than ``spark.statloom.collectRows`` edges are left, one task finishes them.
     """
     most = limit(edges.sparkSession, "collectRows")
     edges = pin(_simplified(edges))
@@ -24,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(pin(_merge_targets(edges, len(merges))))
         edges = pin(_simplified(relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])))
 
-    components = _finish_locally(edges)
+    components = edges.coalesce(1).mapInArrow(_finish, "node bigint, component bigint")
     for targets in reversed(merges):
         components = relabel(targets, "component", components)
     return components
@@ -36,6 +39,18 @@ def relabel(df: DataFrame, column: str, components: DataFrame) -> DataFrame:
     return attach(df, lookup, [column], "left").withColumn(column, F.coalesce("_merged", column)).drop("_merged")
 
 
+def lowest_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count`` - 1 of a graph held in memory, the lowest node connected to it."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := root[root], root):
+            root = above
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -46,16 +61,8 @@ def _merge_targets(edges: DataFrame, step: int) -> DataFrame:
     return options.groupBy("node").agg(F.min_by("option", priority).alias("component"))
 
 
-def _finish_locally(edges: DataFrame) -> DataFrame:
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
-
-    for a, b in edges.collect():
-        lower, higher = sorted((root(a), root(b)))
-        parent[higher] = lower
-    rows = [(node, root(node)) for node in list(parent)]
-    return small_frame(edges.sparkSession, rows, "node bigint, component bigint")
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        edges = pa.Table.from_batches(batches)
+        nodes, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest_connected(len(nodes), *np.split(ends, 2))]})

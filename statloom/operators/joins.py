@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType
 
-from statloom.frames import all_quoted, col, quoted
+from statloom.frames import col, quoted
+from statloom.functions.hashing import row_hash
 from statloom.runtime import limit, pin
 
 # With this many keys set apart, no other key holds more than a ten-thousandth of the rows.
@@ -29,12 +30,19 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
     if total_bytes <= budget:
         return _join(rows, F.broadcast(lookup), on, how)
 
-    frequencies = rows.groupBy(all_quoted(on)).agg(F.count(F.lit(1)).alias("_frequency"))
-    by_frequency = _join(frequencies, lookup, on, "inner").orderBy(F.desc("_frequency"), *all_quoted(on))
-    hot_count = max(1, min(_HOT_KEYS, budget // widest_row))
-    hot = F.broadcast(pin(by_frequency.limit(hot_count).drop("_frequency")))
-    others = _join(_join(rows, hot, on, "left_anti"), lookup, on, how)
-    return _join(rows, hot, on, "inner").unionByName(others)
+    # Keys are counted by hash, which bounds their width, and whether or not the lookup has them.
+    key_hash = row_hash(on)
+    by_frequency = rows.groupBy(key_hash.alias("_hot")).count().orderBy(F.desc("count"), "_hot")
+    hot_keys = F.broadcast(pin(by_frequency.limit(max(1, min(_HOT_KEYS, budget // widest_row))).select("_hot")))
+    is_hot = key_hash == F.col("_hot")
+    lookup = lookup.withColumns({name: col(name).cast(rows.schema[name].dataType) for name in on})
+    hot = _join(rows.join(hot_keys, is_hot, "semi"), F.broadcast(lookup.join(hot_keys, is_hot, "semi")), on, how)
+    return hot.unionByName(_join(rows.join(hot_keys, is_hot, "anti"), lookup, on, how))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small enough. For joins whose keys are not skewed."""
+    return F.broadcast(lookup) if _measure(lookup)[0] <= limit(lookup.sparkSession, "broadcastBytes") else lookup
 
 
 def _measure(df: DataFrame) -> tuple[int, int]:

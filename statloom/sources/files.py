@@ -34,6 +34,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute address of ``path``, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if there is no such folder."""
         if not self.exists(folder):
@@ -56,6 +60,13 @@ class Files:
         finally:
             stream.close()
 
+    def make_temporary(self, folder: str) -> None:
+        """Create a new folder that goes when the application ends. It is an error if it exists."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+
     def remove(self, path: str) -> None:
         """Delete a folder that this run created."""
         self._system.delete(self._path(path), True)
