@@ -5,15 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, identified_texts
+from statloom.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, identified_texts
 from statloom.llm.decontamination import benchmark_overlap
 from statloom.llm.exact_dedup import exact_duplicates, squeeze_white_space
+from statloom.llm.jaccard import near_duplicates
 from statloom.llm.line_dedup import drop_boilerplate_lines, visible_text
 from statloom.llm.mixing import mix_sources
+from statloom.llm.passage_dedup import drop_repeated_passages
+from statloom.llm.suffix_dedup import drop_repeated_substrings
+from statloom.llm.toxicity import THRESHOLD, fit_toxicity
 from statloom.llm.warc import read_warc, write_warc
 from statloom.runtime import spread
 from statloom.sources.store import ResultStore
 
+# A third of the documents, whose labels are kept from the toxicity classifier so that they can test it.
+_HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
+
 
 def warc_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Archive all pages as the result ``archive``, read it back, and report each page's record."""
@@ -35,6 +42,16 @@ def benchmark_decontamination(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def jaccard_join(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, its class of near duplicates and its number of links, at a similarity of 0.8."""
+    return near_duplicates(DOCUMENTS.read(spark, source))
+
+
+def passage_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the passages of 50 words that nearly repeat one of an earlier document."""
+    return drop_repeated_passages(DOCUMENTS.read(spark, source))
+
+
 def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     """For every document, the copy of its text that stays, the number of copies and the text's digest."""
     docs = DOCUMENTS.read(spark, source)
@@ -42,11 +59,31 @@ def exact_dedup(spark: SparkSession, source: str) -> DataFrame:
     return exact_duplicates(docs).join(digests, "doc_id")
 
 
+def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, how much lies in 50-byte strings that an earlier one has, and a digest of the rest."""
+    return drop_repeated_substrings(DOCUMENTS.read(spark, source)).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
 def temperature_mixing(spark: SparkSession, source: str) -> DataFrame:
     """The order in which to read the documents so that large sources weigh less and small ones more."""
     return mix_sources(DOCUMENTS.read(spark, source))
 
 
+def training_labels(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity labels that are not held out."""
+    return LABELS.read(spark, source).where(f"NOT ({_HELD_OUT})")
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, the chance that it is toxic, the decision, and whether its label was held out."""
+    docs = DOCUMENTS.read(spark, source)
+    classifier = fit_toxicity(docs, training_labels(spark, source))
+    scored = spread(docs).select("doc_id", F.expr(_HELD_OUT).alias("held_out"), classifier.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def site_line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The visible text of every page without the lines that are boilerplate on its host."""
     pages = spread(PAGES.read(spark, source))

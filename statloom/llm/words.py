@@ -18,6 +18,8 @@ from statloom.llm.arrays import GOLDEN, LOW_BYTES, as_binary, eight_bytes, offse
 
 _SPACE = ord(" ")
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)).lower()
+# Two spaces part the texts, so that no phrase runs from one into the next.
+_GAP = b"  "
 # Room after the last text, so that reading a few machine words from any word's start stays in bounds.
 _PADDING = b" " * 24
 # Batches are worked on in portions of this size, whose arrays stay in the processor's cache.
@@ -58,11 +60,11 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
-        self.data = np.frombuffer(b" ".join([b"", *texts.to_pylist(), _PADDING]).translate(_FOLDED), np.uint8)
+        self.data = np.frombuffer(_GAP.join([b"", *texts.to_pylist(), _PADDING]).translate(_FOLDED), np.uint8)
         inside = self.data != _SPACE
         self._edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         self.starts, self.stops = self._edges[0::2], self._edges[1::2]
-        self.origins = offsets_of(np.asarray(pc.binary_length(texts)) + 1) + 1
+        self.origins = offsets_of(np.asarray(pc.binary_length(texts)) + len(_GAP)) + len(_GAP)
         self.offsets = np.searchsorted(self.starts, self.origins)
         self.counts = np.diff(self.offsets)
 
