@@ -1,14 +1,15 @@
 """K-Means that improves many starts, for many cluster counts, in the same passes over the table.
 
 An elbow curve of nine counts and ten starts would be 90 separate MLlib fits and thousands of scans. Here one
-scan makes a Lloyd step for all of them. Each start is seeded by k-means++ and settled on a small weighted sample
-first, a coreset (Bachem, Lucic and Krause, 2018), so few steps are left. Centres and costs always come from all rows.
+scan makes a Lloyd step for all of them. The seeding, by k-means|| (Bahmani and others, 2012), is shared too: a few
+scans draw candidates in proportion to their cost, one more lets every row weigh in on its nearest candidate, and
+each start picks its centres from those.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,11 +23,12 @@ from statloom.frames import all_quoted, col
 from statloom.functions.hashing import row_hash
 from statloom.operators.batches import CachedMatrix, map_matrix, matrix_frame, require_complete
 
-_CORESET_POINTS = 3_000
-_MOST_STEPS = 300
-# Every start is followed to this tolerance, and further only if so many more equal steps could make it the best.
-_ROUGH_TOLERANCE = 1e-4
-_PATIENCE = 20
+logger = logging.getLogger(__name__)
+
+_SEEDING_ROUNDS = 3
+# Each round draws twice the largest number of clusters, but at least so many candidates. More of them bring the
+# seeds closer to where they end up, which saves scans.
+_LEAST_DRAWS = 256
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class KMeansModel:
     """Clusters in the space of ``columns``, numbered in ascending order of their centres.
 
     A row belongs to the nearest of the ``centres``, and ``cost`` sums the squared distances to those.
-    ``means`` and ``sizes`` describe the clusters that result; on convergence the means equal the centres.
+    ``means`` and ``sizes`` describe the clusters that result. If the run has ``converged``, the means equal the
+    centres within its tolerance.
     """
 
     columns: list[str]
@@ -42,6 +45,7 @@ class KMeansModel:
     means: list[list[float]]
     sizes: list[int]
     cost: float
+    converged: bool = True
 
     def transform(self, df: DataFrame, inputs: Mapping[str, Column] | None = None) -> DataFrame:
         """The table with each row's ``segment`` and its ``distance`` from that segment's mean.
@@ -102,20 +106,50 @@ def _all_totals(block: np.ndarray, runs: Sequence[np.ndarray]) -> np.ndarray:
     return np.vstack([_cluster_totals(points, summands, centres) for centres in runs])
 
 
-def _draw_coreset(block: np.ndarray, whole: _Step) -> Counter:
-    """Points with weights. Far points are drawn more often, so that a few costly outliers are not missed."""
-    tickets, points = block[:, 0], block[:, 1:]
-    scatter = whole.cost - whole.gain
-    remoteness = ((points - whole.means) ** 2).sum(axis=1) / scatter if scatter > 0 else np.zeros(len(points))
-    chance = np.minimum(_CORESET_POINTS * (1 / whole.sizes + remoteness) / 2, 1.0)
-    coreset: Counter = Counter()
-    for index in np.flatnonzero(tickets < chance):
-        coreset[tuple(points[index])] += 1 / chance[index]
-    return coreset
+def _earliest(arrivals: Iterable[tuple[tuple, float]], count: int) -> dict[tuple, float]:
+    """The first so many different points of a race, with their times."""
+    earliest: dict[tuple, float] = {}
+    for point, time in sorted(arrivals, key=lambda arrival: arrival[::-1]):
+        if len(earliest) < count:
+            earliest.setdefault(point, time)
+    return earliest
+
+
+def _race(block: np.ndarray, candidates: np.ndarray, draws: int, multiplier: np.uint64) -> dict[tuple, float]:
+    """Draw points in proportion to their squared distance from the candidates, without knowing the total.
+
+    Each row arrives after an exponential time with that rate, which it takes from its ticket.
+    """
+    points = require_complete(block[:, 1:])
+    rates = ((points - candidates[_nearest(points, candidates)]) ** 2).sum(axis=1) if len(candidates) else 1.0
+    tickets = block[:, 0].astype(np.int64).view(np.uint64) * multiplier
+    with np.errstate(divide="ignore"):
+        times = -np.log(((tickets >> 12) + 0.5) / 2.0**52) / rates
+    earliest: dict[tuple, float] = {}
+    for row in np.argsort(times)[: np.isfinite(times).sum()]:
+        earliest.setdefault(tuple(points[row].tolist()), times[row])
+        if len(earliest) == draws:
+            break
+    return earliest
+
+
+def _weighted_candidates(blocks: CachedMatrix, draws: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each candidate of k-means||, the mean and the number of the rows that are nearest to it."""
+    multipliers = np.random.default_rng(seed).integers(1 << 64, size=_SEEDING_ROUNDS + 1, dtype=np.uint64) | 1
+    candidates: list[tuple] = []
+    for multiplier in multipliers:
+        count = draws if candidates else 1
+        race = partial(_race, candidates=np.array(candidates), draws=count, multiplier=multiplier)
+        candidates += blocks.sum(race, lambda a, b, count=count: _earliest([*a.items(), *b.items()], count)) or []
+    if not candidates:
+        return np.zeros((0, 0)), np.zeros(0)
+    points = np.array(sorted(set(candidates)))
+    cells = _Step.of(points, blocks.sum(partial(_all_totals, runs=[points])))
+    return cells.means[cells.sizes > 0], cells.sizes[cells.sizes > 0]
 
 
 def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps, all on the coreset."""
+    """Cluster the weighted candidates: greedy k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd steps."""
     chosen = [rng.choice(len(points), p=weights / weights.sum())]
     gaps = ((points - points[chosen[0]]) ** 2).sum(axis=1)
     while len(chosen) < k:
@@ -126,14 +160,9 @@ def _seed(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Genera
         gaps = trials[best]
 
     summands = _summands(points) * weights[:, None]
-    centres = moved = points[chosen]
-    for _ in range(_MOST_STEPS):
-        step = _Step.of(moved, _cluster_totals(points, summands, moved))
-        if not step.sizes.all():
-            break
-        centres, moved = step.centres, step.means
-        if step.settled(_ROUGH_TOLERANCE / 10):
-            break
+    centres, moved, cost = points[chosen], points[chosen], math.inf
+    while (step := _Step.of(moved, _cluster_totals(points, summands, moved))).cost < cost and step.sizes.all():
+        centres, moved, cost = step.centres, step.means, step.cost
     return centres
 
 
@@ -143,56 +172,47 @@ def fit_kmeans(
     cluster_counts: Iterable[int],
     key: Sequence[str] | None = None,
     starts: int = 10,
-    tolerance: float = _ROUGH_TOLERANCE,
+    tolerance: float = 1e-4,
     seed: int = 42,
+    max_steps: int = 300,
 ) -> dict[int, KMeansModel]:
     """The cheapest of ``starts`` runs for each count that does not exceed the number of distinct points.
 
-    ``columns`` must be complete and should be standardised. A run ends when moving its centres would save
-    at most ``tolerance`` of its cost. With ``key``, columns that identify a row, repeated points are seeded
+    ``columns`` must be complete and should be standardised. Every run goes on until moving its centres would
+    save at most ``tolerance`` of its cost. Runs that ``max_steps`` ends before that are logged, and a model from
+    one is not ``converged``. With ``key``, columns that identify a row, repeated points are drawn as candidates
     in proportion to their number.
     """
     cluster_counts = sorted(cluster_counts)
-    ticket = row_hash(key or columns, seed, "kmeans") / 2.0**64 + 0.5
+    ticket = F.shiftright(row_hash(key or columns, seed, "kmeans"), 11)
     with CachedMatrix(matrix_frame(df, [ticket, *map(col, columns)])) as blocks:
-        origin = np.zeros((1, len(columns)))
-        totals = blocks.sum(partial(_all_totals, runs=[origin]))
-        if totals is None:
-            return {}
-        coreset = blocks.sum(partial(_draw_coreset, whole=_Step.of(origin, totals)))
-        if len(coreset) < cluster_counts[-1]:
-            names = all_quoted(columns)
-            coreset.update(map(tuple, df.select(names).distinct().orderBy(names).head(cluster_counts[-1])))
-        points, weights = (np.array(values, dtype=float) for values in zip(*sorted(coreset.items())))
+        points, weights = _weighted_candidates(blocks, max(2 * cluster_counts[-1], _LEAST_DRAWS), seed)
         runs = [
             _seed(points, weights, k, np.random.default_rng([seed, k, start]))
             for k in cluster_counts
             for start in range(starts)
             if k <= len(points)
         ]
-        finished = _converge(blocks, runs, tolerance)
+        finished = _converge(blocks, runs, tolerance, max_steps)
+    if unsettled := [len(step.centres) for step in finished if not step.settled(tolerance)]:
+        logger.warning("K-Means runs with k = %s did not converge in %d steps", sorted(set(unsettled)), max_steps)
 
     best: dict[int, KMeansModel] = {}
     for step in sorted(finished, key=lambda step: (len(step.centres), not step.sizes.all(), step.cost)):
         fitted = step.centres.tolist(), step.means.tolist(), step.sizes.astype(np.int64).tolist()
-        best.setdefault(len(step.centres), KMeansModel(list(columns), *fitted, step.cost))
+        best.setdefault(len(step.centres), KMeansModel(list(columns), *fitted, step.cost, step.settled(tolerance)))
     return best
 
 
-def _converge(blocks: CachedMatrix, runs: list[np.ndarray], tolerance: float) -> list[_Step]:
+def _converge(blocks: CachedMatrix, runs: list[np.ndarray], tolerance: float, max_steps: int) -> list[_Step]:
     finished, passes = [], 0
     while runs:
         # Sorting the centres numbers them and shows which runs have met, so that each is followed once.
         ordered = (centres[np.lexsort(centres.T[::-1])] for centres in runs)
         active, runs = list({centres.tobytes(): centres for centres in ordered}.values()), []
         totals, passes = blocks.sum(partial(_all_totals, runs=active)), passes + 1
-        steps = list(map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))))
-        for step in steps:
-            best = min(other.cost for other in finished + steps if len(other.centres) == len(step.centres))
-            can_win = step.cost - _PATIENCE * step.gain <= best
-            settled = step.settled(tolerance if can_win else max(tolerance, _ROUGH_TOLERANCE))
-            # A single cluster has no assignments to change, so it always takes the one step to its exact mean.
-            if passes == _MOST_STEPS or (settled if len(step.centres) > 1 else passes > 1):
+        for step in map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))):
+            if step.settled(tolerance) or passes >= max_steps:
                 finished.append(step)
             else:
                 runs.append(step.means)

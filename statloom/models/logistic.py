@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from statloom.frames import all_quoted, col, small_frame
 from statloom.functions.labels import recode
 from statloom.functions.numbers import sigmoid, weighted_sum
-from statloom.operators.batches import CachedMatrix, matrix_frame
+from statloom.operators.batches import CachedMatrix, matrix_frame, reduce_batches
 from statloom.operators.cleaning import with_binary_label
 from statloom.operators.features import FeatureEncoder
 from statloom.operators.sampling import class_sizes
@@ -27,6 +27,7 @@ from statloom.sources.store import ResultStore
 # square of the number of features.
 _NEWTON_FEATURES = 512
 _MOST_PASSES = 100
+_MOST_LBFGS_STEPS = 1000
 _STEP_TOLERANCE = 1e-4
 
 
@@ -60,7 +61,8 @@ def fit_logistic(
 ) -> LogisticModel | None:
     """Minimise ``c`` times the summed log-loss plus half the summed squared weights; the intercept is free.
 
-    Rows whose label is not 0 or 1 are ignored. The result is None if a class is absent.
+    Rows whose label is not 0 or 1 are ignored. The result is None if a class is absent. A fit that does
+    not converge raises ``ArithmeticError``, however many features it has.
     """
     rows = with_binary_label(df, label).select(all_quoted([label, *numeric, *categorical]))
     sizes = class_sizes(rows, label)
@@ -76,6 +78,7 @@ def fit_logistic(
     table = matrix_frame(encoder.prepare(rows), columns)
     if len(numeric) + sum(widths) > _NEWTON_FEATURES:
         intercept, *weights = _by_lbfgs(table, len(numeric), sizes, c)
+        _require_optimum(table, np.array([intercept, *weights]), len(numeric), widths, c)
     else:
         with CachedMatrix(table) as matrix:
             intercept, *weights = _by_newton(matrix, len(numeric), widths, sizes, c)
@@ -88,7 +91,8 @@ def _by_newton(matrix: CachedMatrix, numbers: int, widths: list[int], sizes: Map
     best_loss, step = math.inf, np.zeros(len(best))
     for _ in range(_MOST_PASSES):
         trial = best + step
-        totals = matrix.sum(partial(_derivatives, parameters=trial, numbers=numbers, widths=widths))
+        derivatives = partial(_derivatives, parameters=trial, numbers=numbers, widths=widths)
+        totals = matrix.sum(derivatives, summary_bytes=8 * len(trial) ** 2)
         loss = totals[0] + penalty @ trial**2 / 2
         if loss > best_loss * (1 + 1e-12):
             step /= 2
@@ -127,12 +131,33 @@ def _by_lbfgs(matrix: DataFrame, numbers: int, sizes: Mapping, c: float) -> list
         one_hot = OneHotEncoder(inputCols=codes, outputCols=vectors, handleInvalid="keep", dropLast=True)
         matrix = one_hot.fit(matrix).transform(matrix)
     assembled = VectorAssembler(inputCols=inputs[:numbers] + vectors, outputCol="features").transform(matrix)
+    penalty = 1 / (c * sum(sizes.values()))
     model = LogisticRegression(
-        labelCol=label, regParam=1 / (c * sum(sizes.values())), standardization=False, maxIter=1000, tol=1e-13
+        labelCol=label, regParam=penalty, standardization=False, maxIter=_MOST_LBFGS_STEPS, tol=1e-13
     ).fit(assembled)
     return [model.intercept, *model.coefficients.toArray().tolist()]
 
 
+def _require_optimum(table: DataFrame, parameters: np.ndarray, numbers: int, widths: list[int], c: float) -> None:
+    """Hold a fit to the tolerance of Newton's method, taking the step along each parameter on its own."""
+
+    def slopes_and_curvatures(batch: np.ndarray) -> np.ndarray:
+        dense = np.column_stack([np.ones(len(batch)), batch[:, 1 : numbers + 1]])
+        levels = batch[:, numbers + 1 :].astype(np.intp) + np.cumsum([0, *widths])[:-1]
+        margins = dense @ parameters[: numbers + 1] + parameters[numbers + 1 :][levels].sum(axis=1)
+        chance = np.exp(-np.logaddexp(0.0, -margins))
+
+        def totals(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.r_[per_row @ values, np.bincount(levels.ravel(), per_row.repeat(len(widths)), sum(widths))]
+
+        return np.stack([totals(chance - batch[:, 0], dense), totals(chance * (1 - chance), dense**2)])
+
+    penalty = np.r_[0.0, np.full(len(parameters) - 1, 1 / c)]
+    slopes, curvatures = reduce_batches(table, slopes_and_curvatures)
+    if not np.abs((slopes + penalty * parameters) / (curvatures + penalty)).max() < _STEP_TOLERANCE:
+        raise ArithmeticError("The logistic regression did not converge.")
+
+
 def load_logistic(store: ResultStore, name: str) -> LogisticModel | None:
     """A model saved as JSON; None if the training rows had allowed none."""
     saved = store.read_json(name)

@@ -19,10 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.runtime import limit
+
 T = TypeVar("T")
 
-# Beyond this many tasks, partial results are merged on the cluster before they are collected.
+# No more partial results than this are merged in one place, be it a task or the collecting process.
 _MOST_PARTIALS = 128
+_MATRICES_PER_SUMMARY = 8
 _PACKED = "packed binary"
 
 
@@ -49,9 +52,10 @@ def reduce_batches(
 ) -> T | None:
     """Summarise every batch of an all-numeric table and merge the summaries; None if it has no rows.
 
-    A summary's size must not depend on the number of rows.
+    A summary may be as large as a few matrices with a row and a column for each column of the table.
     """
-    return _reduce(df, lambda batches: map(summarise, _matrices(batches)), merge)
+    summary_bytes = _MATRICES_PER_SUMMARY * 8 * len(df.columns) ** 2
+    return _reduce(df, lambda batches: map(summarise, _matrices(batches)), merge, summary_bytes)
 
 
 class CachedMatrix:
@@ -70,9 +74,11 @@ class CachedMatrix:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def sum(self, summarise: Callable[[np.ndarray], T]) -> T | None:
-        """One pass: the sum of ``summarise`` over all blocks."""
-        return _reduce(self._blocks, lambda batches: map(summarise, _unpack(batches)), operator.add)
+    def sum(
+        self, summarise: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = operator.add, summary_bytes: int = 1
+    ) -> T | None:
+        """One pass: the sum of ``summarise`` over all blocks. Give ``summary_bytes`` if a summary can be large."""
+        return _reduce(self._blocks, lambda batches: map(summarise, _unpack(batches)), merge, summary_bytes)
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -87,13 +93,20 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch.column(0))
 
 
-def _reduce(df: DataFrame, summaries: Callable[[Iterator], Iterator[T]], merge: Callable[[T, T], T]) -> T | None:
+def _reduce(
+    df: DataFrame, summaries: Callable[[Iterator], Iterator[T]], merge: Callable[[T, T], T], summary_bytes: int
+) -> T | None:
+    """Merge in a tree on the cluster, until what is left fits ``spark.statloom.collectBytes`` or is one summary."""
+
     def per_task(table: DataFrame, values: Callable[[Iterator], Iterator[T]]) -> DataFrame:
         return table.mapInArrow(lambda batches: _pack(deque(accumulate(values(batches), merge), 1)), _PACKED)
 
     partials = per_task(df, summaries)
-    if partials.rdd.getNumPartitions() > _MOST_PARTIALS:
-        partials = per_task(partials.repartition(_MOST_PARTIALS), _unpack)
+    count = partials.rdd.getNumPartitions()
+    collectable = min(max(limit(df.sparkSession, "collectBytes") // summary_bytes, 1), _MOST_PARTIALS)
+    while count > collectable:
+        count = max(count // _MOST_PARTIALS, collectable)
+        partials = per_task(partials.repartition(count), _unpack)
     collected = [pickle.loads(row.packed) for row in partials.collect()]
     return reduce(merge, collected) if collected else None
 

@@ -24,10 +24,14 @@ DEFAULT_LIMITS = {
     "broadcastBytes": 32 * 1024 * 1024,
     # Rows of an intermediate summary that may be collected. Larger ones are reduced on the cluster first.
     "collectRows": 200_000,
+    # Size of the partial results that may be collected at once. Larger ones are merged on the cluster first.
+    "collectBytes": 256 * 1024 * 1024,
     # Levels of categorical columns that may become features or matrix axes. More are refused.
     "levels": 20_000,
     # Nodes of a tree model that may be sent to every task. Larger models are refused.
     "modelNodes": 1_000_000,
+    # The same for a classifier that MLlib scores, whose nodes take far less room.
+    "classifierNodes": 10_000_000,
 }
 
 _FOLDER_LOCK = threading.Lock()

@@ -66,7 +66,7 @@ def test_kmeans_finds_planted_clusters_whatever_the_partitioning(spark):
     np.testing.assert_allclose(fit_kmeans(df.repartition(7), ["x", "y"], [3], ["id"])[3].centres, models[3].centres)
 
 
-def test_kmeans_sees_points_that_its_seeding_sample_misses(spark):
+def test_kmeans_sees_every_distinct_point(spark):
     df = spark.range(200_000).selectExpr("id", "pow(greatest(id - 199997, 0), 12) AS x")
     models = fit_kmeans(df, ["x"], [3, 4], ["id"])
     assert list(models) == [3] and models[3].sizes == [199_998, 1, 1]
@@ -77,6 +77,19 @@ def test_one_costly_outlier_gets_its_own_cluster(spark):
     assert fit_kmeans(df, ["x"], [2], ["id"])[2].sizes == [199_999, 1]
 
 
+def test_small_far_clusters_are_seeded_although_an_outlier_dwarfs_them(spark):
+    x = "CASE WHEN id = 0 THEN 1e7 WHEN id < 4 THEN 3000 WHEN id < 7 THEN -3000 ELSE randn(1) END AS x"
+    df = spark.range(0, 300_000, 1, 4).selectExpr("id", x)
+    assert fit_kmeans(df, ["x"], [4], ["id"])[4].sizes == [3, 299_993, 3, 1]
+
+
+def test_a_run_that_is_stopped_early_says_so(spark, caplog):
+    df = spark.range(0, 20_000, 1, 4).selectExpr("id", "randn(1) AS x", "randn(100) AS y")
+    assert not fit_kmeans(df, ["x", "y"], [5], ["id"], tolerance=1e-12, max_steps=1)[5].converged
+    assert "did not converge" in caplog.text
+    assert fit_kmeans(df, ["x", "y"], [5], ["id"]).get(5).converged
+
+
 def test_segment_jobs(spark, medium, store):
     points = standardised(medium)
     found = jobs.customer_kmeans(spark, medium, store.root).toPandas().set_index("id").loc[points.index]
@@ -117,7 +130,7 @@ def awkward_points() -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("tile_points", "most_cells"), [(300, 1000), (25, 1000), (100, 6)], ids=["few tiles", "many tiles", "shared cells"]
+    ("tile_points", "most_cells"), [(300, 1000), (25, 1000), (100, 6)], ids=["few tiles", "many tiles", "divided cells"]
 )
 def test_dbscan_matches_all_pairs_however_it_is_tiled(spark, monkeypatch, tile_points, most_cells):
     monkeypatch.setattr(tiles, "_MOST_CELLS", most_cells)
@@ -126,6 +139,23 @@ def test_dbscan_matches_all_pairs_however_it_is_tiled(spark, monkeypatch, tile_p
     assert_same_rows(found, all_pairs_dbscan(table, 1.0, 5))
 
 
+def test_visits_grow_in_proportion_once_cells_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "_MOST_CELLS", 4)
+    send, copies = tiles.Tiling.send, []
+
+    def counting(self, *arguments):
+        visitors = send(self, *arguments)
+        copies[-1] += visitors.count()
+        return visitors
+
+    monkeypatch.setattr(tiles.Tiling, "send", counting)
+    for points in (5_000, 20_000):
+        copies.append(0)
+        df = spark.range(0, points, 1, 4).selectExpr("id", "randn(1) AS x", "randn(10) AS y", "randn(20) AS z")
+        dbscan(df, "id", ["x", "y", "z"], 0.2, 5, tile_points=100)
+    assert copies[1] <= 2.5**2 * copies[0]
+
+
 def test_reach_is_exact_at_the_boundary():
     rng = np.random.default_rng(2)
     residents = rng.normal(0, 30, (300, 14))

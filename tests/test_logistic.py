@@ -86,6 +86,15 @@ def test_both_solvers_find_the_same_optimum(spark, monkeypatch):
     assert [by_lbfgs.intercept, *by_lbfgs.weights] == pytest.approx([by_newton.intercept, *by_newton.weights], abs=1e-4)
 
 
+@pytest.mark.parametrize("newton_features", [512, 0], ids=["narrow", "wide"])
+def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch, newton_features):
+    df = spark.range(0, 300, 1, 2).selectExpr("id % 4 AS kind", "id AS x", "int(id + 50 * (id % 7) > 300) AS y")
+    for name, value in {"_NEWTON_FEATURES": newton_features, "_MOST_PASSES": 2, "_MOST_LBFGS_STEPS": 2}.items():
+        monkeypatch.setattr(logistic, name, value)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        logistic.fit_logistic(df, "y", ["x"], ["kind"])
+
+
 def test_separable_classes_converge_and_one_class_gives_no_model(spark):
     df = spark.range(2_000).selectExpr("id AS x", "int(id >= 1990) AS y")
     assert logistic.fit_logistic(df, "y", ["x"]).weights[0] > 1
