@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, collect_at_most, literal_array
+from statloom.frames import all_quoted, any_of, col, collect_at_most, literal_array, small_frame
 from statloom.functions.numbers import ratio_or_zero
+from statloom.operators.batches import to_matrix
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.groups import BEFORE, ROWS, Groups, tally
 from statloom.operators.shaping import VALUE, stack_numbers, with_all_names
 from statloom.runtime import limit, pin
+from statloom.sources.scratch import Scratch
 
 # Score buckets per unit of log(1 + |score|). All doubles together fall into fewer than 400,000 buckets.
 _BUCKETS_PER_UNIT = 256
+# A pass cuts so many crowded buckets into so many parts each.
+_SUBDIVIDED_AT_ONCE, _PARTS = 32, 1024
 
 
 def residuals(df: DataFrame, actual: str, predicted: str) -> DataFrame:
@@ -133,17 +138,35 @@ def feature_auc(df: DataFrame, label: str, features: Sequence[str]) -> DataFrame
 def approx_roc_auc(df: DataFrame, label: str, score: str, tolerance: float = 0.005) -> DataFrame:
     """``roc_auc`` from a histogram of the scores, guaranteed to be within ``tolerance``.
 
-    Only pairs inside one bucket can be misordered, each by at most one half, which bounds the error. Should
-    the scores be so crowded that the bound exceeds the tolerance, the exact area is returned instead.
+    Only pairs inside a bucket of different scores can be misordered, each by at most one half, which bounds the
+    error. While the bound exceeds the tolerance, the buckets that add most to it are subdivided. The scores are
+    computed once and never sorted.
     """
-    value = col(score)
-    bucket = F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_UNIT)
-    unresolved = F.sum(F.col("_positives") * 0.5 * F.col("_negatives"))
-    estimate = pin(_outcomes(df, label, bucket, ()).summarise(**_area(), unresolved=unresolved))
-    found = estimate.first()
-    if (found.unresolved or 0) > tolerance * found.positives * found.negatives:
-        return roc_auc(df, label, score)
-    return estimate.drop("unresolved")
+    value, positive = F.col("score"), F.col("positive")
+
+    def histogram(rows: DataFrame, bucket: Column) -> np.ndarray:
+        counts = rows.groupBy(bucket).agg(F.min(value), F.max(value), F.count_if(positive), F.count_if(~positive))
+        return to_matrix(counts.toArrow().columns[1:])
+
+    rows = with_binary_label(df, label).select(col(score).cast("double"), col(label) == 1).toDF("score", "positive")
+    with Scratch(df.sparkSession) as scratch:
+        rows = scratch.stash(rows).where(value.isNotNull() & ~F.isnan(value))
+        buckets = histogram(rows, F.rint(F.signum(value) * F.log1p(F.abs(value)) * _BUCKETS_PER_UNIT))
+        while True:
+            buckets = buckets[buckets[:, 0].argsort()]
+            low, high, positives, negatives = buckets.T
+            doubt, pairs = (low < high) * positives * negatives / 2, positives.sum() * negatives.sum()
+            if doubt.sum() <= tolerance * pairs:
+                break
+            crowded = np.argsort(-doubt, kind="stable")[: min(np.count_nonzero(doubt), _SUBDIVIDED_AT_ONCE)]
+            spans = buckets[crowded, :2].tolist()
+            parts = [F.when(value.between(*span), F.width_bucket(value, *map(F.lit, span), _PARTS)) for span in spans]
+            finer = histogram(rows.where(any_of(part.isNotNull() for part in parts)), F.array(parts))
+            buckets = np.vstack([np.delete(buckets, crowded, axis=0), finer])
+
+    area = positives @ (negatives.cumsum() - negatives / 2) / pairs if pairs else None
+    summary = int(positives.sum()), int(negatives.sum()), area
+    return small_frame(df.sparkSession, [summary], "positives bigint, negatives bigint, auc double")
 
 
 def binary_metrics(

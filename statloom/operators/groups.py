@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, named
@@ -27,7 +27,8 @@ TOTAL = "_total"
 _WHOLE_TABLE = "_whole_table"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 _ROWS_WORTH_A_TASK = 10_000
-_MOST_RANGES = 20_000
+# More tasks than this would overwhelm the scheduler. Beyond it, each task takes more rows and spills its sort.
+_MOST_TASKS = 100_000
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -37,22 +38,30 @@ def tally(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return df.groupBy(all_quoted(keys)).agg(F.count(F.lit(1)).alias(ROWS))
 
 
-def untally(counts: DataFrame, copy_no: str) -> DataFrame:
+def untally(counts: DataFrame, copy_no: str, total: int | None = None) -> DataFrame:
     """Repeat each row ``ROWS`` times, numbering its copies from 0 in the column ``copy_no``.
 
     Repeated rows are dealt out in chunks first, so a value that fills a third of a table is expanded by the
-    whole cluster. Rows that occur once stay where they are.
+    whole cluster. Rows that occur once stay where they are. The number of tasks follows from ``total``, a bound
+    on the number of copies; without it, they are counted first.
     """
-    rows, start = F.col(ROWS), F.col("_start")
+    rows, start, spark = F.col(ROWS), F.col("_start"), counts.sparkSession
+    if total is None:
+        total = counts.where(rows > 1).agg(F.zeroifnull(F.sum(rows))).first()[0]
     zero = F.lit(0).cast("bigint")
+    single = counts.where(rows == 1).withColumn(copy_no, zero)
     repeated = (
         counts.where(rows > 1)
         .withColumn("_start", F.explode(F.sequence(zero, rows - 1, zero + _COPIES_PER_CHUNK)))
-        .repartition(task_count(counts.sparkSession))
+        .repartition(_tasks_for(spark, total, max(limit(spark, "windowRows"), _COPIES_PER_CHUNK)))
         .withColumn(copy_no, F.explode(F.sequence(start, F.least(start + _COPIES_PER_CHUNK, rows) - 1)))
         .drop("_start")
     )
-    return counts.where(rows == 1).withColumn(copy_no, zero).unionByName(repeated).drop(ROWS)
+    return (single.unionByName(repeated) if total else single).drop(ROWS)
+
+
+def _tasks_for(spark: SparkSession, rows: int, per_task: int) -> int:
+    return min(max(math.ceil(rows / per_task), task_count(spark)), _MOST_TASKS)
 
 
 @dataclass(frozen=True)
@@ -83,6 +92,11 @@ class Groups:
             return cls(frame.repartition(*all_quoted(keys)), keys, row_count, compact=True)
         return cls(frame, keys, row_count, compact=False)
 
+    @classmethod
+    def small(cls, df: DataFrame, by: Sequence[str]) -> Groups:
+        """Groups that are known to be small, which need neither a checkpoint nor measuring."""
+        return cls(df, tuple(by), 0, compact=True)
+
     @property
     def by(self) -> list[str]:
         """The columns that the caller grouped by."""
@@ -133,8 +147,7 @@ class Groups:
             return self.derive(**_running_sums(keys, order_by, BEFORE, weight, summed))
 
         spark = self.frame.sparkSession
-        needed = math.ceil(self.row_count / limit(spark, "windowRows"))
-        ranges = min(max(needed, task_count(spark)), 8 * task_count(spark), _MOST_RANGES)
+        ranges = _tasks_for(spark, self.row_count, limit(spark, "windowRows"))
         # The checkpoint fixes the range bounds, which Spark would sample anew for every use of the plan.
         local = pin(
             self.frame.repartitionByRange(ranges, *keys, *order_by)

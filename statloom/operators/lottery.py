@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from statloom.frames import any_of, col, collect_at_most
 from statloom.functions.hashing import row_hash
 from statloom.operators.groups import tally, untally
-from statloom.runtime import limit, pin
+from statloom.runtime import limit
+from statloom.sources.scratch import stash
 
 MOST_CLASSES = 1_000
 
@@ -57,11 +58,15 @@ class Lottery:
     def __init__(
         self, df: DataFrame, key: Sequence[str] | None, seed: int, purpose: str, label: str | None = None
     ) -> None:
-        identity = key or [*df.columns, _COPY]
-        rows = df if key else untally(tally(df), _COPY)
-        rows = rows.withColumns({name: row_hash(identity, seed, purpose, name) for name in (_TICKET, _TIE_BREAK)})
-        # The tickets of a narrow key are cheaper to hash again than to store.
-        self._rows = rows if key and len(key) <= _NARROW_KEY else pin(rows.drop(_COPY))
+        tickets = {name: row_hash(key or df.columns, seed, purpose, name) for name in (_TICKET, _TIE_BREAK)}
+        # The tickets of a narrow key are cheaper to hash again than to store. Stored ones can be read on their own.
+        if not key:
+            copies = untally(stash(tally(df).withColumns(tickets)), _COPY)
+            self._rows = copies.withColumns({name: F.xxhash64(name, _COPY) for name in tickets}).drop(_COPY)
+        elif len(key) > _NARROW_KEY:
+            self._rows = stash(df.withColumns(tickets))
+        else:
+            self._rows = df.withColumns(tickets)
         self._stratum = col(label) if label else F.lit(None).cast("int")
         self._coarse = self._histograms(self._rows, F.shiftright(_TICKET, 64 - _BITS_PER_PASS))
         self.sizes = {stratum: sum(rows for _, rows in buckets) for stratum, buckets in self._coarse.items()}

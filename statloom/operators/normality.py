@@ -14,6 +14,7 @@ from statloom.functions.numbers import is_finite, snap_to_zero
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, tally, untally
 from statloom.operators.quantiles import sketch_quantiles
 from statloom.operators.shaping import VALUE, stack_numbers
+from statloom.runtime import pin
 
 
 def probability_plot(
@@ -25,7 +26,7 @@ def probability_plot(
     ``max_points`` returns only that many evenly spaced ranks; the line is still fitted to all values.
     """
     # Missing values go after counting: a filter before it would make Spark compute a derived column three times.
-    ranked = Groups.of(tally(df, [column, *labels])).where(is_finite(column)).rank(column, *labels).rows()
+    ranked = pin(Groups.of(tally(df, [column, *labels])).where(is_finite(column)).rank(column, *labels).rows())
     rank, n = F.col("point_no"), F.col(TOTAL)
     # Working from the nearer end keeps the upper tail as precise as the lower one.
     from_end = F.least(rank, n + 1 - rank)

@@ -108,9 +108,19 @@ def undersample(df: DataFrame, label: str, key: Sequence[str] | None = None, see
 
 
 def _undersample(lottery: Lottery) -> DataFrame:
-    smallest = min(lottery.sizes.values(), default=0)
-    kept = any_of(lottery.draw((stratum, smallest) for stratum in lottery.sizes))
-    return lottery.table(_kept=kept).where("_kept").drop("_kept")
+    return _drawn(lottery, dict.fromkeys(lottery.sizes, min(lottery.sizes.values(), default=0)))
+
+
+def _drawn(lottery: Lottery, quotas: Mapping[Hashable, int]) -> DataFrame:
+    return lottery.table(_kept=any_of(lottery.draw(quotas.items()))).where("_kept").drop("_kept")
+
+
+def even_sample(df: DataFrame, label: str, rows: int, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
+    """So many random rows, or all if there are fewer, divided as evenly among the classes as their sizes allow."""
+    lottery, quotas = Lottery(drop_missing(df, [label]), key, seed, "even sample", label), {}
+    for stratum, size in sorted(lottery.sizes.items(), key=lambda item: (item[1], repr(item[0]))):
+        quotas[stratum] = min(size, (rows - sum(quotas.values())) // (len(lottery.sizes) - len(quotas)))
+    return _drawn(lottery, quotas)
 
 
 def oversample(df: DataFrame, label: str, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
@@ -132,11 +142,11 @@ def _oversample(
 def _draw_with_replacement(
     df: DataFrame, size: int, draws: int, key: Sequence[str] | None, salt: tuple
 ) -> DataFrame:
-    rows = df if key else untally(tally(df), _COPY)
+    rows = df if key else untally(tally(df), _COPY, size)
     numbered = number_rows(rows, key or rows.columns, "_number", data_type="bigint").drop(_COPY)
     picks = df.sparkSession.range(draws).select((F.pmod(row_hash(["id"], *salt), size) + 1).alias("_number"))
     # Counting the draws first makes the join one-to-one, however often a row of a tiny class is drawn.
-    return untally(numbered.join(tally(picks), "_number"), _COPY).select(all_quoted(df.columns))
+    return untally(numbered.join(tally(picks), "_number"), _COPY, draws).select(all_quoted(df.columns))
 
 
 class Rebalanced(NamedTuple):

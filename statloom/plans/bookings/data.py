@@ -15,9 +15,9 @@ from statloom.functions.numbers import snap_to_zero
 from statloom.operators.cleaning import drop_duplicates, with_binary_label
 from statloom.operators.features import FeatureEncoder, GapFiller
 from statloom.operators.sampling import rebalance
-from statloom.runtime import pin
 from statloom.sources.delimited import load_files
 from statloom.sources.deliveries import Deliveries
+from statloom.sources.scratch import stash
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import Table
 
@@ -96,7 +96,7 @@ def booking_arrival_dates(spark: SparkSession, source: str) -> DataFrame:
 
 def booking_gap_filling(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The features with numbers mean-filled and categories mode-filled. The fill values are saved."""
-    features = pin(booking_dedup(spark, source).select(*NUMERIC, *CATEGORICAL))
+    features = stash(booking_dedup(spark, source).select(*NUMERIC, *CATEGORICAL))
     filler = GapFiller.fit(features, mean=NUMERIC, mode=CATEGORICAL)
     ResultStore(spark, output).write_json("fill_values", asdict(filler))
     return filler.transform(features).selectExpr(*[f"double({name}) AS {name}" for name in NUMERIC], *CATEGORICAL)
@@ -106,7 +106,7 @@ def booking_feature_matrix(spark: SparkSession, source: str, output: str | None
     """All bookings as model inputs, encoded as learned from those before the last year. The encoder is saved."""
     last_year = HOTEL_BOOKINGS.read(spark, source).agg(F.max("arrival_date_year")).first()[0]
     is_train = F.coalesce(F.col("arrival_date_year") < last_year, F.lit(False)).alias("is_train")
-    bookings = pin(booking_dedup(spark, source).select(is_train, *NUMERIC, *CATEGORICAL))
+    bookings = stash(booking_dedup(spark, source).select(is_train, *NUMERIC, *CATEGORICAL))
     encoder = FeatureEncoder.fit(bookings.where("is_train"), NUMERIC, CATEGORICAL)
     ResultStore(spark, output).write_json("encoder", {**asdict(encoder), "features": encoder.names()})
     return encoder.transform(bookings).withColumns({name: snap_to_zero(name) for name in NUMERIC})

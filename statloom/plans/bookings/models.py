@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.models.logistic import LogisticModel, fit_logistic, odds_ratios
 from statloom.plans.bookings.data import CATEGORICAL, HOTEL_BOOKINGS, LABEL, NUMERIC, labelled_bookings
 from statloom.plans.bookings.profile import count_by_month
-from statloom.runtime import pin
+from statloom.sources.scratch import stash
 from statloom.sources.store import Reports, ResultStore
 from statloom.studies import LogisticStudy
 
@@ -30,7 +30,7 @@ CANCELLATION_STUDY = CancellationStudy(LABEL, NUMERIC, CATEGORICAL, boxes=("lead
 
 def train_cancellation_model(spark: SparkSession, source: str, store: ResultStore) -> LogisticModel | None:
     """Fit the model to all labelled bookings as they are, without balancing, and save it."""
-    bookings = pin(labelled_bookings(spark, source).select(LABEL, *NUMERIC, *CATEGORICAL))
+    bookings = stash(labelled_bookings(spark, source).select(LABEL, *NUMERIC, *CATEGORICAL))
     model = fit_logistic(bookings, LABEL, NUMERIC, CATEGORICAL)
     store.write_json(MODEL, model and asdict(model))
     return model

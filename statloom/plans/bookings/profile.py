@@ -12,7 +12,7 @@ from statloom.operators.profile import counts_by_level, cross_counts, value_coun
 from statloom.operators.quantiles import box_tukey, describe
 from statloom.operators.shaping import rename_columns
 from statloom.plans.bookings.data import CATEGORICAL, LABEL, NUMERIC, booking_dedup, labelled_bookings
-from statloom.runtime import pin
+from statloom.sources.scratch import stash
 
 _STATUS = {0: "not cancelled", 1: "cancelled"}
 
@@ -62,7 +62,7 @@ def booking_feature_auc(spark: SparkSession, source: str) -> DataFrame:
 
 def booking_variance_inflation(spark: SparkSession, source: str) -> DataFrame:
     """How far each numeric feature is explained by the others, flagging the collinear ones."""
-    return variance_inflation(pin(booking_dedup(spark, source).select(*NUMERIC)), NUMERIC)
+    return variance_inflation(stash(booking_dedup(spark, source).select(*NUMERIC)), NUMERIC)
 
 
 JOBS = (

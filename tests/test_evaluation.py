@@ -40,6 +40,16 @@ def test_estimated_area_keeps_its_bound(spark, scale):
     assert estimate == (10_000, 10_000, pytest.approx(exact.auc, abs=0.005))
 
 
+def test_crowded_scores_are_subdivided_and_never_ranked(spark, monkeypatch):
+    # Clusters within clusters, a tie that cannot be subdivided, and both infinities.
+    score = "CASE id % 5 WHEN 0 THEN 7 WHEN 1 THEN double('inf') * (id % 3 - 0.5) ELSE 1 + id % 7 * 1e-4 + noise END"
+    df = spark.range(0, 20_000, 1, 4).selectExpr("id", "id % 2 AS y", "(randn(3) + id % 2) * 1e-12 AS noise")
+    df = df.selectExpr("y", f"{score} AS score")
+    exact = evaluation.roc_auc(df, "y", "score").first().auc
+    monkeypatch.delattr(evaluation.Groups, "rank")
+    assert evaluation.approx_roc_auc(df, "y", "score", 1e-4).first().auc == pytest.approx(exact, abs=1e-4)
+
+
 def test_a_class_on_one_side_only_is_reported(spark):
     df = small_frame(spark, [("a", "a"), ("a", "c"), ("a", "a"), ("b", "a"), ("b", None)], "y string, guess string")
     counts = {("a", "a"): 2, ("a", "c"): 1, ("b", "a"): 1}

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
 from statloom.frames import small_frame
+from statloom.operators.batches import reduce_batches
 from statloom.operators.components import connected_components
 from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, number_rows, tally, untally
 from statloom.operators.joins import attach
@@ -72,3 +75,35 @@ def test_connected_components(spark, both_plans):
     members = pd.DataFrame(rows_of(connected_components(edges))).groupby(1)[0].apply(sorted)
     assert sorted(members) == [[-6, -5], list(range(26)), list(range(100, 130))]
     assert all(component in nodes for component, nodes in members.items())
+
+
+def largest_task(df) -> int:
+    return max(count for _, count in rows_of(df.groupBy(F.spark_partition_id()).count()))
+
+
+def test_a_hot_key_that_the_lookup_lacks_is_not_shuffled(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("if(id % 10 = 0, id, -1) AS k")
+    lookup = spark.range(40_000).selectExpr("int(id) AS k", "id AS found")
+    plain_joins = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, {"spark.statloom.broadcastBytes": 1_000, **plain_joins}):
+        joined = attach(rows, lookup, ["k"], "left")
+        assert largest_task(joined) <= 5_000
+        assert joined.selectExpr("count(*)", "count_if(found = k)").first() == (40_000, 4_000)
+
+
+def test_tasks_stay_small_however_many_rows_there_are(spark):
+    rows = 20 * spark.sparkContext.defaultParallelism * 200
+    with session_settings(spark, {"spark.statloom.windowRows": 200}):
+        assert largest_task(Groups.of(tally(spark.range(rows))).rank("id").rows()) <= 400
+        copies = untally(small_frame(spark, [("hot", 2_000_000)], f"v string, {ROWS} bigint"), "copy")
+        assert largest_task(copies) <= 10_000
+
+
+def test_large_summaries_are_merged_on_the_cluster(spark):
+    def merging_processes(df) -> set[int]:
+        return reduce_batches(df, lambda batch: set(), lambda left, right: left | right | {os.getpid()})
+
+    assert os.getpid() in merging_processes(spark.range(0, 60, 1, 6))
+    with session_settings(spark, {"spark.statloom.collectBytes": 10}):
+        assert os.getpid() not in merging_processes(spark.range(0, 60, 1, 6))
+        assert reduce_batches(spark.range(0, 60, 1, 6), np.sum) == 1_770
