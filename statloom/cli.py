@@ -18,6 +18,12 @@ from statloom.sources.store import ResultStore
 from statloom.streaming.sinks import Pace
 from statloom.studies import MissingStepError
 
+# Job settings for which None means no limit.
+_LIMITS = {
+    "max_rows_per_sheet": "for workbooks: the rows to take from each sheet",
+    "max_training_rows": "for a classifier: the rows to train on",
+}
+
 
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
@@ -26,6 +32,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _limit(text: str) -> int | None:
+    if text != "all" and not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"'{text}' is neither a number nor 'all'")
+    return None if text == "all" else int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", required=True, help="folder that holds the input tables")
@@ -43,6 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--output", help="folder for the whole result and anything else that the job saves")
     job.add_argument("--columns", nargs="+", help="for the house jobs: the features or measures to use")
     job.add_argument("--seed", type=int, help="for splits and resampling: another draw")
+    for name, meaning in _LIMITS.items():
+        flag = f"--{name.replace('_', '-')}"
+        job.add_argument(flag, type=_limit, default=argparse.SUPPRESS, metavar="N", help=f"{meaning}, or 'all'")
     job.add_argument("--files-per-batch", type=int, help="for a stream: the most input files in one batch")
     job.add_argument("--every", help="for a stream: keep running, and look for input at this interval")
 
@@ -61,6 +76,7 @@ def _job_options(arguments: argparse.Namespace) -> dict:
     pace = Pace(arguments.files_per_batch, arguments.every)
     given = {"columns": arguments.columns, "seed": arguments.seed, "pace": None if pace == Pace() else pace}
     options = {name: value for name, value in given.items() if value is not None}
+    options |= {name: value for name, value in vars(arguments).items() if name in _LIMITS}
     if unusable := sorted(options.keys() - accepted.keys()):
         _parser().error(f"{arguments.name} has no setting for: {', '.join(unusable)}")
     return {**options, "output": arguments.output} if "output" in accepted else options

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
@@ -20,18 +20,23 @@ from statloom.functions.labels import recode
 from statloom.models.ensemble import TreeEnsemble
 from statloom.models.linear import Design
 from statloom.operators.batches import matrix_frame
-from statloom.operators.cleaning import drop_missing, with_binary_label
+from statloom.operators.cleaning import all_present, drop_missing, with_binary_label
 from statloom.operators.evaluation import binary_metrics
-from statloom.operators.features import Scaler
+from statloom.operators.features import GapFiller, Scaler
 from statloom.operators.groups import number_rows
-from statloom.operators.sampling import class_sizes, train_test_split
+from statloom.operators.sampling import class_sizes, even_sample, train_test_split
 from statloom.operators.shaping import union_all
-from statloom.runtime import concurrently, pin
+from statloom.runtime import concurrently, limit, pin, spread
+from statloom.sources.scratch import stash
 from statloom.sources.store import ResultStore
 
 # The deepest tree that MLlib grows.
 DEEPEST = 30
 
+# Trees are grown from this many rows at most unless told otherwise, since an unpruned one grows with its rows
+# and boosting takes hundreds of passes over them. All rows are scored.
+MAX_TRAINING_ROWS = 500_000
+
 # Training rows per partition. The number of partitions follows from the data alone, never from the cluster.
 _SMALLEST_PARTITION = 3_000
 _LARGEST_PARTITION = 250_000
@@ -50,18 +55,26 @@ def random_forest(trees: int = 100, depth: int = DEEPEST, seed: int = 42) -> Est
     )
 
 
-def boosted_trees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 42) -> Estimator:
+def boosted_trees(
+    trees: int = 100,
+    depth: int = 6,
+    rate: float = 0.3,
+    features_per_split: str = "sqrt",
+    min_leaf_rows: int = 20,
+    seed: int = 42,
+) -> Estimator:
     """Gradient boosting for log-loss.
 
     MLlib does not shrink leaf values, so with a rare, heavily weighted class its trees would memorise single
-    rows. A minimum leaf size and a random choice of features per split stand in for that penalty.
+    rows. A minimum leaf size and a random choice of features per split stand in for that penalty;
+    ``features_per_split="all"`` and ``min_leaf_rows=1`` turn them off.
     """
     return GBTClassifier(
         maxIter=trees,
         maxDepth=depth,
         stepSize=rate,
-        featureSubsetStrategy="sqrt",
-        minInstancesPerNode=20,
+        featureSubsetStrategy=features_per_split,
+        minInstancesPerNode=min_leaf_rows,
         weightCol="weight",
         seed=seed,
     )
@@ -69,10 +82,11 @@ def boosted_trees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int
 
 @dataclass(frozen=True)
 class Inputs:
-    """How raw rows become a classifier's features: the terms of a design, each standardised."""
+    """How raw rows become a classifier's features: gaps are filled, and the terms of a design standardised."""
 
     design: Design
     scaler: Scaler
+    filler: GapFiller = field(default_factory=lambda: GapFiller({}))
 
     @classmethod
     def fit(cls, training: DataFrame, design: Design) -> Inputs:
@@ -83,7 +97,7 @@ class Inputs:
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Inputs:
         """The inverse of ``dataclasses.asdict``."""
-        return cls(Design.from_dict(saved["design"]), Scaler(**saved["scaler"]))
+        return cls(Design.from_dict(saved["design"]), Scaler(**saved["scaler"]), GapFiller(**saved["filler"]))
 
     @cached_property
     def features(self) -> dict[str, Column]:
@@ -92,8 +106,8 @@ class Inputs:
         return dict(zip(self.design.names(), scores.values()))
 
     def vector(self) -> Column:
-        """All features as an MLlib vector."""
-        return array_to_vector(F.array(*self.features.values()))
+        """All features as an MLlib vector, which has no room for gaps: they are 0."""
+        return array_to_vector(F.array([F.coalesce(feature, F.lit(0.0)) for feature in self.features.values()]))
 
 
 @dataclass(frozen=True)
@@ -113,9 +127,17 @@ class Classifier:
         return cls(Inputs.from_dict(saved), model)
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Raw rows with complete features, unchanged, with the ``probability`` of class 1 and ``predicted``."""
-        classified = self.model.transform(df.withColumn("features", self.inputs.vector()))
-        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        """Raw rows, with gaps filled as in training, and with the ``probability`` of class 1 and ``predicted``.
+
+        Both are null where a numeric feature is still missing. The model goes to every task, so one with more
+        than ``spark.statloom.classifierNodes`` nodes is refused.
+        """
+        nodes = getattr(self.model, "totalNumNodes", None) or getattr(self.model, "numNodes", 0)
+        if nodes > (most := limit(df.sparkSession, "classifierNodes")):
+            raise ValueError(f"The model has {nodes} nodes, more than {most}. Lower its depth or its training rows.")
+        classified = self.model.transform(self.inputs.filler.transform(df).withColumn("features", self.inputs.vector()))
+        complete = all_present(self.inputs.design.numeric)
+        probability = F.when(complete, vector_to_array(F.col("probability"))[1]).alias("probability")
         scored = classified.select(*all_quoted(df.columns), probability)
         return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
@@ -167,30 +189,42 @@ class Experiment:
         cls, split: DataFrame, key: str, label: str, numeric: Sequence[str], categorical: Sequence[str] = ()
     ) -> Experiment:
         """An experiment on complete rows that already have ``is_test``."""
-        sizes = class_sizes(split.where("NOT is_test"), label)
+        rows = stash(spread(split.select(all_quoted([key, label, "is_test", *numeric, *categorical]))))
+        inputs = Inputs.fit(rows.where("NOT is_test"), Design.fit(rows, numeric, categorical))
+        return cls(rows, key, label, inputs, class_sizes(rows.where("NOT is_test"), label))
+
+    def filled_by(self, filler: GapFiller) -> Experiment:
+        """Record how the rows' gaps were filled, so that classifiers do the same to new rows."""
+        return replace(self, inputs=replace(self.inputs, filler=filler))
+
+    def training_rows(self, most: int | None = MAX_TRAINING_ROWS, seed: int = 42) -> DataFrame:
+        """The rows that are not held out, each with a ``weight`` that gives both classes the same total.
+
+        Of more than ``most`` rows, so many are drawn at random: half from each class, or all of a smaller one.
+        """
+        if most is not None and most < 2:
+            raise ValueError("Training needs at least one row of each class.")
+        rows, sizes = self.rows.where("NOT is_test"), self.training_sizes
+        if most is not None and sum(sizes.values()) > most:
+            rows = stash(even_sample(rows, self.label, most, [self.key], seed))
+            sizes = class_sizes(rows, self.label)
         count = sum(sizes.values())
         partitions = max(count // _LARGEST_PARTITION, min(count // _SMALLEST_PARTITION, _FEW_PARTITIONS), 1)
         # MLlib draws its samples by partition and position. Fixing both makes a seed give the same model
         # however the input was stored, and lets a lost partition come back exactly as it was.
-        rows = pin(
-            split.select(all_quoted([key, label, "is_test", *numeric, *categorical]))
-            .repartition(partitions, col(key))
-            .sortWithinPartitions(col(key))
-        )
-        inputs = Inputs.fit(rows.where("NOT is_test"), Design.fit(rows, numeric, categorical))
-        return cls(rows, key, label, inputs, sizes)
-
-    def fit(self, estimators: Mapping[str, Estimator]) -> dict[str, Classifier | None]:
-        """Train MLlib classifiers side by side, with both classes weighted to the same total.
+        rows = rows.repartition(partitions, col(self.key)).sortWithinPartitions(col(self.key))
+        # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
+        weight = recode(self.label, {0: sizes[1], 1: sizes[0]})
+        columns = {"features": self.inputs.vector(), "label": col(self.label).cast("double"), "weight": weight}
+        return rows.select(col(self.key).alias("key"), *named(columns))
 
-        Each result is None if the training rows lack a class.
-        """
+    def fit(
+        self, estimators: Mapping[str, Estimator], max_training_rows: int | None = MAX_TRAINING_ROWS, seed: int = 42
+    ) -> dict[str, Classifier | None]:
+        """Train MLlib classifiers side by side on the ``training_rows``. Each is None if those lack a class."""
         if len(self.training_sizes) < 2:
             return dict.fromkeys(estimators)
-        # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
-        weight = recode(self.label, {0: self.training_sizes[1], 1: self.training_sizes[0]})
-        columns = {"features": self.inputs.vector(), "label": col(self.label).cast("double"), "weight": weight}
-        training = pin(self.rows.where("NOT is_test").select(named(columns)))
+        training = pin(self.training_rows(max_training_rows, seed))
         fits = {name: partial(estimator.fit, training) for name, estimator in estimators.items()}
         models = concurrently(self.rows.sparkSession, fits)
         return {name: Classifier(self.inputs, model) for name, model in models.items()}

@@ -18,6 +18,7 @@ from statloom.operators.shaping import VALUE, stack_numbers
 
 # Relative to the plain sum of squares, a centred one below this is rounding noise.
 _NOISE = 1e-26
+_BATCHES = 50_000
 
 
 def observations(
@@ -46,30 +47,54 @@ def anova_of_moments(moments: Groups, **further: Column) -> DataFrame:
 
     The test is null if nothing varies within levels.
     """
+    return _with_f_test(_sums_of_squares(moments, **further))
+
+
+def anova_by_response(moments: DataFrame) -> DataFrame:
+    """``anova_of_moments`` per response, in one plan without a checkpoint.
+
+    Sums of squares nest, so the levels are pooled in many random batches first and no task sees all of them.
+    """
+    batched = moments.withColumn("_batch", F.pmod(F.xxhash64(*all_quoted(moments.columns)), F.lit(_BATCHES)))
+    batches = _sums_of_squares(
+        Groups.small(batched, ["response", "_batch"]),
+        level_mean=F.sum(F.col("level_n") * F.col("level_mean")) / F.sum("level_n"),
+    ).withColumnsRenamed({"n": "level_n", "ss_within": "level_squares"})
+    pooled = _sums_of_squares(
+        Groups.small(batches, ["response"]), levels=F.sum("levels"), _plain=F.sum("_plain"), _inner=F.sum("ss_between")
+    )
+    return _with_f_test(pooled.withColumn("ss_between", F.col("ss_between") + F.col("_inner")).drop("_inner"))
+
+
+def _sums_of_squares(moments: Groups, **further: Column) -> DataFrame:
     n, mean = F.col("level_n"), F.col("level_mean")
     effect = mean - F.col("_grand_sum") / F.col("_grand_n")
-    noise = _NOISE * F.sum(n * mean * mean)
-    between, within = F.sum(n * effect * effect), F.sum("level_squares")
+    sums = {
+        "n": F.sum(n),
+        "levels": F.count(n),
+        "ss_between": F.sum(n * effect * effect),
+        "ss_within": F.sum("level_squares"),
+        "_plain": F.sum(n * mean * mean),
+    }
+    return moments.annotate(_grand_n=F.sum(n), _grand_sum=F.sum(n * mean)).summarise(**(sums | further))
+
+
+def _with_f_test(sums: DataFrame) -> DataFrame:
+    noise = _NOISE * F.col("_plain")
     df_between, df_within = F.col("levels") - 1, F.col("n") - F.col("levels")
     return (
-        moments.annotate(_grand_n=F.sum(n), _grand_sum=F.sum(n * mean))
-        .summarise(
-            n=F.sum(n),
-            levels=F.count(n),
-            ss_between=F.when(between > noise, between).otherwise(0.0),
-            ss_within=F.when(within > noise, within).otherwise(0.0),
-            **further,
-        )
+        sums.withColumns({ss: F.when(col(ss) > noise, col(ss)).otherwise(0.0) for ss in ("ss_between", "ss_within")})
         .withColumn(
             "f_value", F.try_divide(F.try_divide("ss_between", df_between), F.try_divide("ss_within", df_within))
         )
         .withColumn("p_value", f_tail("f_value", df_between, df_within))
+        .drop("_plain")
     )
 
 
 def anova_oneway(df: DataFrame, responses: Sequence[str], factor: str) -> DataFrame:
     """Whether the mean of each response differs between the levels of ``factor``, from one scan."""
-    return anova_of_moments(Groups.of(level_moments(df, responses, factor), ["response"]))
+    return anova_by_response(level_moments(df, responses, factor))
 
 
 def anova_table(tests: DataFrame, factor: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.distributions import chi2_tail
@@ -15,7 +15,7 @@ from statloom.operators.anova import anova_of_moments, observations
 from statloom.operators.cleaning import drop_missing
 from statloom.operators.groups import ROWS, Groups, tally
 from statloom.operators.normality import ks_of_counts, qq_of_counts
-from statloom.operators.shaping import VALUE
+from statloom.operators.shaping import VALUE, with_all_names
 
 
 class GroupComparison:
@@ -23,12 +23,15 @@ class GroupComparison:
 
     The table is scanned once, into a count per response, level and value. Every test is exact and works on
     those counts alone. Each returns one row per response, or per response and value of ``by`` when many
-    comparisons are run at once. Rows that lack a response are skipped for that response only.
+    comparisons are run at once. Rows that lack a response are skipped for that response only. Without
+    ``by``, a response that has no rows at all keeps its row, with ``n`` 0 and null statistics, in all tests but
+    the plain analysis of variance.
     """
 
     def __init__(self, df: DataFrame, responses: Sequence[str], factor: str, by: Sequence[str] = ()) -> None:
         self.factor = factor
         self.keys = [*by, "response"]
+        self._responses = list(responses)
         self._cells = Groups.of(tally(observations(drop_missing(df, by), responses, factor, by)), self.keys)
 
     def anova(self) -> DataFrame:
@@ -37,7 +40,7 @@ class GroupComparison:
 
     def normality(self) -> DataFrame:
         """The Kolmogorov-Smirnov test of the residuals around the level means."""
-        return ks_of_counts(self._residual_counts)
+        return self._completed(ks_of_counts(self._residual_counts))
 
     def residual_qq(self, intervals: int = 1000) -> DataFrame:
         """A chart-sized normal quantile plot of the residuals."""
@@ -71,7 +74,7 @@ class GroupComparison:
             level_mean=mean_square, level_squares=F.when(spread > 1e-14 * fourths, spread).otherwise(0.0)
         )
         explained = F.try_divide("ss_between", F.col("ss_between") + F.col("ss_within"))
-        return (
+        return self._completed(
             anova_of_moments(squares)
             .withColumns({"df": F.col("levels") - 1, "lm": F.col("n") * explained})
             .withColumns({"lm_p": chi2_tail("lm", "df"), "f_p": F.col("p_value")})
@@ -82,7 +85,7 @@ class GroupComparison:
     def kruskal_wallis(self) -> DataFrame:
         """The Kruskal-Wallis test, corrected for ties. It is null with one level or one distinct value."""
         levels = self._cells.mid_rank(VALUE, "_rank").collapse([self.factor], level_n=F.sum(ROWS), **_rank_sums())
-        return (
+        return self._completed(
             levels.summarise(n=F.sum("level_n"), df=F.count("level_n") - 1, h=_kruskal_h())
             .withColumn("p_value", chi2_tail("h", "df"))
             .withColumn("significant", F.col("p_value") < SIGNIFICANT)
@@ -91,7 +94,7 @@ class GroupComparison:
     def both_tests(self) -> DataFrame:
         """The F test and the rank test side by side, from one pass over the counts."""
         levels = self._residuals.mid_rank(VALUE, "_rank").collapse([self.factor], **_residual_sums(), **_rank_sums())
-        return anova_of_moments(levels, kruskal_h=_kruskal_h()).select(
+        tests = anova_of_moments(levels, kruskal_h=_kruskal_h()).select(
             *self.keys,
             "n",
             "levels",
@@ -101,6 +104,7 @@ class GroupComparison:
             "kruskal_h",
             chi2_tail("kruskal_h", F.col("levels") - 1).alias("kruskal_p"),
         )
+        return self._completed(tests).fillna(0, "levels")
 
     def verdict(self) -> DataFrame:
         """Both tests, both assumption checks, and which test is ``recommended`` in their light."""
@@ -112,6 +116,9 @@ class GroupComparison:
             .withColumn("recommended", F.when(doubtful, "kruskal_wallis").when(~doubtful, "anova"))
         )
 
+    def _completed(self, tests: DataFrame) -> DataFrame:
+        return tests if len(self.keys) > 1 else with_all_names(tests, "response", self._responses).fillna(0, "n")
+
     def _pick(self, tests: DataFrame, **columns: str) -> DataFrame:
         return tests.select(*self.keys, *[F.col(column).alias(name) for name, column in columns.items()])
 

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statloom.functions.dates import age_from_year, parse_date
 from statloom.functions.numbers import row_sum, snap_to_zero
 from statloom.operators.cleaning import drop_missing, with_binary_label
 from statloom.operators.features import GapFiller, Indicators, Scaler
+from statloom.operators.joins import attach
 from statloom.operators.sampling import balanced_weight, class_sizes, oversample, positive_weight, train_test_split
 from statloom.operators.shaping import drop_columns
 from statloom.plans.splits import save_split
@@ -27,6 +30,7 @@ CAMPAIGN_CUSTOMERS = Table(
     num_store_purchases int, num_web_visits_month int, z_cost_contact int, z_revenue int
     """,
     sep="\t",
+    date_format="dd-MM-yyyy",
 )
 CAMPAIGN_FILES = Deliveries("campaign_files")
 
@@ -43,9 +47,10 @@ NUMERIC = (*BEHAVIOUR, "recency", *CAMPAIGNS, "age", "total_children", "total_sp
 
 def with_derived_columns(customers: DataFrame) -> DataFrame:
     """The customers with a real enrolment date, age, children and total spending, and no bookkeeping columns."""
+    is_parsed = ("dt_customer", "date") in customers.dtypes
     return drop_columns(customers, ["z_cost_contact", "z_revenue"]).withColumns(
         {
-            "dt_customer": parse_date("dt_customer", day_first=True),
+            "dt_customer": F.col("dt_customer") if is_parsed else parse_date("dt_customer", day_first=True),
             "age": age_from_year("year_birth"),
             "total_children": row_sum(["kidhome", "teenhome"]),
             "total_spent": row_sum(SPENDING, skip_missing=True),
@@ -53,14 +58,15 @@ def with_derived_columns(customers: DataFrame) -> DataFrame:
     )
 
 
-def prepare_customers(customers: DataFrame) -> DataFrame:
-    """``with_derived_columns``, and the median income where the income is missing."""
-    return with_derived_columns(GapFiller.fit(customers, median=["income"]).transform(customers))
+def income_filler(customers: DataFrame) -> GapFiller:
+    """Puts the median income of these customers where an income is missing."""
+    return GapFiller.fit(customers, median=["income"])
 
 
 def prepared_customers(spark: SparkSession, source: str) -> DataFrame:
-    """The customer table after ``prepare_customers``."""
-    return prepare_customers(CAMPAIGN_CUSTOMERS.read(spark, source))
+    """The customer table with incomes filled and ``with_derived_columns``."""
+    customers = CAMPAIGN_CUSTOMERS.read(spark, source)
+    return with_derived_columns(income_filler(customers).transform(customers))
 
 
 def labelled_customers(spark: SparkSession, source: str) -> DataFrame:
@@ -68,11 +74,32 @@ def labelled_customers(spark: SparkSession, source: str) -> DataFrame:
     return with_binary_label(CAMPAIGN_CUSTOMERS.read(spark, source), LABEL)
 
 
+def load_customer_files(spark: SparkSession, source: str, store: ResultStore) -> DataFrame:
+    """Save every well-formed delivered record as ``loaded_customers``, with when and where it was delivered."""
+    files = CAMPAIGN_FILES.read(spark, source, dated=True)
+    schema = StructType.fromDDL(CAMPAIGN_CUSTOMERS.columns.replace("dt_customer string", "dt_customer date"))
+    return load_files(files, schema, store, "loaded_customers", sep=CAMPAIGN_CUSTOMERS.sep, day_first=True)
+
+
 def campaign_tsv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the delivered tab-separated files into a typed table, and set malformed records aside."""
-    loaded = Table("loaded_customers", CAMPAIGN_CUSTOMERS.columns.replace("dt_customer string", "dt_customer date"))
-    files, store = CAMPAIGN_FILES.read(spark, source), ResultStore(spark, output)
-    return load_files(files, loaded.schema, store, loaded.name, sep=CAMPAIGN_CUSTOMERS.sep, day_first=True)
+    """Load the delivered tab-separated files into a typed table, and set malformed records aside.
+
+    The result has every accepted record. So that ``output`` can be the source of the other customer jobs, it
+    also gets a customer table with one record per id: the one delivered last, then that of the greatest file name,
+    then the file's last. Records without an id and superseded ones are listed in ``customers_set_aside``.
+    """
+    store, origin = ResultStore(spark, output), ["delivered_at", "file_name", "record_no"]
+    records = load_customer_files(spark, source, store)
+    latest = records.groupBy("id").agg(F.max(F.struct(origin)).alias("latest"))
+    reason = F.when(F.isnull("id"), "no id").when(F.struct(origin) != F.col("latest"), "superseded")
+    judged = attach(records, latest, ["id"]).withColumn("reason", reason)
+    store.write_all(
+        {
+            CAMPAIGN_CUSTOMERS.name: lambda: judged.where("reason IS NULL").select(records.columns),
+            "customers_set_aside": lambda: judged.where("reason IS NOT NULL").select(*origin, "id", "reason"),
+        }
+    )
+    return records.drop("delivered_at", "record_no")
 
 
 def customer_dummy_encoding(spark: SparkSession, source: str) -> DataFrame:

@@ -10,10 +10,17 @@ from pyspark.sql import functions as F
 from statloom.models.density import NOISE, outlier_summary
 from statloom.models.segments import elbow_curve
 from statloom.models.shapley import shap_importance, shap_values
-from statloom.models.trees import load_boosted_ensemble, save_classifier
+from statloom.models.trees import load_boosted_ensemble
 from statloom.operators.profile import group_means
 from statloom.operators.shaping import rename_columns
-from statloom.plans.customers.data import BEHAVIOUR, CAMPAIGN_CUSTOMERS, LABEL, prepared_customers
+from statloom.plans.customers.data import (
+    BEHAVIOUR,
+    CAMPAIGN_CUSTOMERS,
+    LABEL,
+    income_filler,
+    prepared_customers,
+    with_derived_columns,
+)
 from statloom.plans.customers.study import CAMPAIGN_STUDY
 from statloom.runtime import concurrently, pin
 from statloom.sources.store import ResultStore
@@ -60,38 +67,43 @@ def segment_risk_drivers(spark: SparkSession, source: str, output: str | None =
     observed ``complaint_rate``, its ``complaint_share`` of all complaints, and ``held_out_score``, the mean
     score that a freshly trained boosted model gives to members it has not seen. The features are numbered
     by ``importance``, their mean absolute Shapley value in the group; ``mean_shap`` shows which way they push.
+
+    Every customer counts. Those with gaps in their behaviour form a group whose segment is null, and a group
+    of which the model can score nobody has one row without a feature.
     """
-    store, customers = ResultStore(spark, output), prepared_customers(spark, source)
-    experiment = CAMPAIGN_STUDY.experiment(customers)
-    estimator = {EXPLAINED_MODEL: CAMPAIGN_STUDY.estimators()[EXPLAINED_MODEL]}
+    store, stored = ResultStore(spark, output), CAMPAIGN_CUSTOMERS.read(spark, source)
+    filler = income_filler(stored)
+    customers = with_derived_columns(filler.transform(stored))
+    experiment = CAMPAIGN_STUDY.experiment(customers).filled_by(filler)
     found = concurrently(
         spark,
         {
-            "model": lambda: experiment.fit(estimator)[EXPLAINED_MODEL],
+            "model": lambda: CAMPAIGN_STUDY.train(experiment, store, EXPLAINED_MODEL)[EXPLAINED_MODEL],
             "segments": lambda: CAMPAIGN_STUDY.segmentation(customers).transform(customers),
             "clusters": lambda: CAMPAIGN_STUDY.density_clusters(customers),
         },
     )
-    save_classifier(found["model"], store, EXPLAINED_MODEL)
     outliers = found["clusters"].select("id", (F.col("density_cluster") == NOISE).alias("is_outlier"))
     membership = store.write("groups", found["segments"].select("id", "segment").join(outliers, "id"))
 
     group = ["segment", "is_outlier"]
+    held_out = experiment.score(found["model"]).where("is_test").select("id", "probability")
     risk = pin(
-        experiment.score(found["model"])
-        .join(membership, "id")
+        stored.select("id", LABEL)
+        .join(membership, "id", "left")
+        .join(held_out, "id", "left")
         .groupBy(group)
         .agg(
             F.count("id").alias("customers"),
-            F.sum(LABEL).alias("complaints"),
-            F.avg(LABEL).alias("complaint_rate"),
-            F.avg(F.when(F.col("is_test"), F.col("probability"))).alias("held_out_score"),
+            F.count_if(F.col(LABEL) == 1).alias("complaints"),
+            F.avg(F.when(F.col(LABEL).isin(0, 1), F.col(LABEL))).alias("complaint_rate"),
+            F.avg("probability").alias("held_out_score"),
         )
     )
     risk = risk.withColumn("complaint_share", F.try_divide("complaints", risk.agg(F.sum("complaints")).scalar()))
     ensemble, inputs = load_boosted_ensemble(store, EXPLAINED_MODEL)
     attributions = shap_values(ensemble, experiment.rows.join(membership, "id"), group, inputs)
-    return store.write("risk_by_group", risk.join(shap_importance(attributions, top, group), group))
+    return store.write("risk_by_group", risk.join(shap_importance(attributions, top, group), group, "left"))
 
 
 JOBS = (

@@ -20,7 +20,7 @@ from statloom.plans.customers.data import (
     CHANNELS,
     LABEL,
     NUMERIC,
-    prepare_customers,
+    with_derived_columns,
 )
 from statloom.plans.customers.profile import (
     PRODUCTS,
@@ -43,7 +43,7 @@ class CampaignStudy(CustomerStudy):
         unreadable = F.col("dt_customer").isNotNull() & parse_date("dt_customer", day_first=True).isNull()
         if count := store.write("unreadable_dates", df.where(unreadable).select("id", "dt_customer")).count():
             logger.warning("%d enrolment dates are unreadable; see %s", count, store.path("unreadable_dates"))
-        super().prepare(prepare_customers(df), store)
+        super().prepare(with_derived_columns(df), store)
 
     def profile_reports(self, df: DataFrame) -> Reports:
         """Reports on people, products, promotions and channels, and on how each relates to complaining."""
@@ -61,7 +61,9 @@ class CampaignStudy(CustomerStudy):
         }
 
 
-CAMPAIGN_STUDY = CampaignStudy("id", LABEL, NUMERIC, CATEGORICAL, BEHAVIOUR, segment_plot=("income", "mnt_wines"))
+CAMPAIGN_STUDY = CampaignStudy(
+    "id", LABEL, NUMERIC, CATEGORICAL, BEHAVIOUR, segment_plot=("income", "mnt_wines"), median_filled=("income",)
+)
 
 
 def _run(spark: SparkSession, source: str, output: str | None, *steps: str) -> ResultStore:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from statloom.frames import col
 from statloom.operators.cleaning import log_transform, remove_outliers_iqr
 from statloom.operators.sampling import train_test_split
-from statloom.operators.shaping import select_features, union_all
+from statloom.operators.shaping import null_non_finite, select_features, union_all
 from statloom.plans.splits import save_split
-from statloom.sources.delimited import load_files
+from statloom.runtime import spread
+from statloom.sources.delimited import load_files, reread_csv, write_csv
 from statloom.sources.deliveries import Deliveries
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import Table
@@ -50,7 +53,18 @@ def logged_sales(spark: SparkSession, source: str, study: RegressionStudy = PRIC
 def house_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files of sales into a typed table, and set malformed records aside."""
     files = HOUSE_FILES.read(spark, source)
-    return load_files(files, HOUSE_SALES.schema, ResultStore(spark, output), HOUSE_SALES.name)
+    return load_files(files, HOUSE_SALES.schema, ResultStore(spark, output), HOUSE_SALES.name).drop("record_no")
+
+
+def house_csv_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save the sales as CSV, and return them as another tool would read them, with types inferred from the text.
+
+    Whole numbers come back as 64-bit integers. A column that was inferred otherwise is converted to its own kind.
+    """
+    with ResultStore(spark, output).publishing(HOUSE_SALES.csv_name) as folder:
+        write_csv(null_non_finite(spread(HOUSE_SALES.read(spark, source))), folder)
+    widened = StructType.fromDDL(HOUSE_SALES.columns.replace(" int", " bigint"))
+    return reread_csv(spark, folder).select([col(field.name).cast(field.dataType) for field in widened])
 
 
 def house_sales_with_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -78,6 +92,7 @@ def house_train_test_split(
 
 JOBS = (
     house_csv_load,
+    house_csv_export,
     house_sales_with_deliveries,
     house_outlier_removal,
     house_log_design,

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import to_whole_number
-from statloom.operators.anova import anova_of_moments, level_moments
-from statloom.operators.groups import Groups
+from statloom.operators.anova import anova_by_response, level_moments
 from statloom.operators.profile import monthly_totals
 from statloom.plans.retail.data import COUNTRY_STUDY, INVOICE_LINES, RESPONSES
 from statloom.plans.retail.workbooks import MAX_ROWS_PER_SHEET, RETAIL_WORKBOOKS
 from statloom.sources.store import ResultStore
-from statloom.sources.workbooks import cell_timestamp, sheet_rows
+from statloom.sources.workbooks import cell_timestamp, report_truncated_sheets, row_status, sheet_rows
 from statloom.streaming.sinks import Pace, append_to, keep_current
 
 
@@ -30,7 +29,7 @@ def stream_country_anova(
     """Keep the analysis of variance by country current. The state is a few numbers per response and country."""
 
     def f_tests(moments: DataFrame) -> DataFrame:
-        return anova_of_moments(Groups.of(moments, ["response"])).withColumnRenamed("levels", "countries")
+        return anova_by_response(moments).withColumnRenamed("levels", "countries")
 
     lines = COUNTRY_STUDY.typed(INVOICE_LINES.read_stream(spark, source, pace.files_per_batch))
     moments = level_moments(lines, RESPONSES, "country")
@@ -38,22 +37,29 @@ def stream_country_anova(
 
 
 def stream_workbook_merge(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = Pace(),
+    max_rows_per_sheet: int | None = MAX_ROWS_PER_SHEET,
 ) -> DataFrame:
     """Append each arriving workbook once to the merged table, and return a summary of it per file and sheet.
 
-    Unreadable workbooks go to the table's partition ``status=unreadable``, in the same commit as the lines.
+    Unreadable workbooks and sheets that were cut go to the table's partitions ``status=unreadable`` and
+    ``status=truncated``, in the same commit as the lines. The latter are also listed in ``truncated_sheets``.
     """
     workbooks = RETAIL_WORKBOOKS.read_stream(spark, source, pace.files_per_batch)
-    rows = sheet_rows(workbooks, INVOICE_LINES.schema.names, MAX_ROWS_PER_SHEET).withColumns(
+    rows = sheet_rows(workbooks, INVOICE_LINES.schema.names, max_rows_per_sheet).withColumns(
         {
             "quantity": to_whole_number("quantity"),
             "invoice_date": cell_timestamp("invoice_date"),
             "customer_id": to_whole_number("customer_id"),
-            "status": F.nvl2("error", F.lit("unreadable"), F.lit("merged")),
+            "status": row_status(),
         }
     )
-    merged = append_to(rows, ResultStore(spark, output), "merged_lines", partition_by=["status"], every=pace.every)
+    store = ResultStore(spark, output)
+    merged = append_to(rows, store, "merged_lines", partition_by=["status"], every=pace.every)
+    report_truncated_sheets(merged.where("status = 'truncated'"), store)
     return (
         merged.where("status = 'merged'")
         .groupBy("file_name", "sheet_name")

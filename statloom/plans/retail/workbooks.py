@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from statloom.functions.numbers import to_numeric, to_whole_number
 from statloom.operators.comparison import GroupComparison
 from statloom.plans.retail.data import INVOICE_LINES, RESPONSES
-from statloom.sources.delimited import read_csv
+from statloom.sources.delimited import reread_csv
 from statloom.sources.deliveries import Deliveries
 from statloom.sources.store import ResultStore
 from statloom.sources.workbooks import data_rows, merge_to_csv, sheet_rows
@@ -18,19 +19,21 @@ from statloom.studies import Study
 
 RETAIL_WORKBOOKS = Deliveries("retail_workbooks", content_type="binary")
 
-# The number of data rows that the merge takes from each sheet.
+# The number of data rows that the merge takes from each sheet unless it is told otherwise. None takes all.
 MAX_ROWS_PER_SHEET = 538_171
 
 
-def _merge(workbooks: DataFrame, store: ResultStore) -> str:
+def _merge(workbooks: DataFrame, store: ResultStore, max_rows_per_sheet: int | None) -> str:
     columns = INVOICE_LINES.schema.names
-    return merge_to_csv(workbooks, columns, store, INVOICE_LINES.csv_name, ["invoice_date"], MAX_ROWS_PER_SHEET)
+    return merge_to_csv(workbooks, columns, store, INVOICE_LINES.csv_name, ["invoice_date"], max_rows_per_sheet)
 
 
-def retail_workbook_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def retail_workbook_merge(
+    spark: SparkSession, source: str, output: str | None = None, max_rows_per_sheet: int | None = MAX_ROWS_PER_SHEET
+) -> DataFrame:
     """Merge all sheets of all workbooks into CSV and read it back. ``output`` can feed the country study."""
-    folder = _merge(RETAIL_WORKBOOKS.read(spark, source), ResultStore(spark, output))
-    return read_csv(spark, folder, INVOICE_LINES.schema, multi_line=True).withColumn("price", to_numeric("price"))
+    folder = _merge(RETAIL_WORKBOOKS.read(spark, source), ResultStore(spark, output), max_rows_per_sheet)
+    return reread_csv(spark, folder, INVOICE_LINES.schema).withColumn("price", to_numeric("price"))
 
 
 def workbook_sheet_preview(spark: SparkSession, source: str, rows: int = 5) -> DataFrame:
@@ -43,23 +46,28 @@ def workbook_sheet_preview(spark: SparkSession, source: str, rows: int = 5) -> D
     )
 
 
+@dataclass(frozen=True)
 class _MergeAndTest(Study):
+    max_rows_per_sheet: int | None
+
     STEPS: ClassVar = {"prepare": (), "compare": ("prepare",)}
 
     def prepare(self, df: DataFrame, store: ResultStore) -> None:
-        _merge(df, store)
+        _merge(df, store, self.max_rows_per_sheet)
 
     def compare(self, store: ResultStore) -> None:
         schema = StructType.fromDDL("quantity double, price double, country string")
-        lines = read_csv(store.spark, store.path(INVOICE_LINES.csv_name), schema, multi_line=True)
+        lines = reread_csv(store.spark, store.path(INVOICE_LINES.csv_name), schema)
         tests = GroupComparison(lines, RESPONSES, "country").both_tests()
         store.write("country_tests", tests.withColumnRenamed("levels", "countries").drop("significance"))
 
 
-def workbooks_to_country_tests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def workbooks_to_country_tests(
+    spark: SparkSession, source: str, output: str | None = None, max_rows_per_sheet: int | None = MAX_ROWS_PER_SHEET
+) -> DataFrame:
     """Merge the workbooks, then test from the CSV alone whether countries differ. A finished merge is reused."""
     store = ResultStore(spark, output)
-    _MergeAndTest().run(RETAIL_WORKBOOKS.read(spark, source), store)
+    _MergeAndTest(max_rows_per_sheet).run(RETAIL_WORKBOOKS.read(spark, source), store)
     return store.read("country_tests")
 
 

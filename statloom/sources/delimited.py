@@ -7,8 +7,10 @@ do, since it matches columns by position.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,21 +20,28 @@ from pyspark.sql.types import (
     DoubleType,
     FractionalType,
     IntegralType,
-    LongType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
 )
 
-from statloom.frames import col, literal_array, quoted
+from statloom.frames import all_quoted, col, literal_array, quoted
 from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
-from statloom.runtime import pin, spread, task_count
+from statloom.runtime import spread, task_count
+from statloom.sources.files import Files, literal_path
 from statloom.sources.schema import require_columns
+from statloom.sources.scratch import Scratch
 from statloom.sources.store import ResultStore
 
+logger = logging.getLogger(__name__)
+
+# The types that text can be inferred to have, from the narrowest.
+INFERRED_TYPES = ("bigint", "double", "string")
+TOO_MANY_FIELDS = "more fields than the header"
+
 # Quotes are escaped by doubling them, and spaces belong to their field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -40,6 +49,8 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _RECORDS_PER_FILE = 1_000_000
 
 _LARGE_FILE_BYTES = 4 * 1024 * 1024
+_BYTES_PER_TASK = 32 * 1024 * 1024
+_AS_WRITTEN, _OUTCOME = "_as_written", "load_outcome"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
@@ -54,25 +65,49 @@ def read_csv(
     schema: StructType | None = None,
     sep: str = ",",
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multi_line: bool | None = None,
+    store: ResultStore | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header.
 
     With ``schema``, its columns are picked by name, and a value that does not fit its type is null. Without
     one, an extra pass finds the columns that hold only integers or only numbers.
 
-    ``multi_line`` says whether a quoted field may hold a line break. Spark can split a large file only if none
-    does, so by default the text is searched for a line that leaves a quote open.
+    Missing trailing fields are null. A record with more fields than the header is left out, saved in the table
+    ``rejected_records`` of ``store`` (by default a new one in the shared folder), and logged as a warning.
+
+    One look at the plain text shows which files may have such records, and which have line breaks inside
+    quotes. Only the latter cannot be split among tasks.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-    raw = spark.read.options(sep=sep, multiLine=multi_line, enforceSchema=False, **_DIALECT).csv(path)
-    if schema is not None:
-        require_columns(raw, schema.names, f"the schema of {path}")
-    names = raw.columns if schema is None else schema.names
-    text = raw.select([null_if_token(name, null_tokens) for name in names]).toDF(*names)
-    schema = schema or _infer_schema(text)
-    return text.select([_coerce(col(field.name), field.dataType) for field in schema]).toDF(*names)
+    line = F.col("value")
+    open_quote, separators = _occurrences(line, '"') % 2 == 1, _occurrences(line, sep)
+    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(open_quote), F.max(separators)).collect()
+    any_tangled = any(tangled for _, tangled, _ in files)
+    unchecked = spark.read.options(sep=sep, multiLine=any_tangled, **_DIALECT).csv(path)
+    if not (names := unchecked.columns):
+        return _typed(unchecked, path, schema, null_tokens)
+
+    def records(multi_line: bool, least_separators: int = 0) -> DataFrame:
+        paths = [name for name, tangled, most in files if tangled == multi_line and most >= least_separators]
+        fields = StructType([StructField(name, StringType()) for name in [*names, _AS_WRITTEN]])
+        # Spark keeps the text of a record with too many or too few fields, unless it skips unused columns.
+        options = {"columnNameOfCorruptRecord": _AS_WRITTEN, "columnPruning": False, "enforceSchema": False}
+        reader = spark.read.options(sep=sep, multiLine=multi_line, **options, **_DIALECT).schema(fields)
+        raw = reader.csv([literal_path(unquote(name)) for name in paths]).withColumn("_file", F.input_file_name())
+        record = F.btrim(F.col(_AS_WRITTEN), F.lit("\r\n"))
+        # It also refuses to read nothing but that text, so a sound record is measured by its first field.
+        found = F.coalesce(_fields(record, sep), F.array(col(names[0])))
+        return raw.withColumns({_AS_WRITTEN: record, "_fits": F.size(found) <= len(names)})
+
+    if any_tangled or any(most >= len(names) for *_, most in files):
+        _report_long_records(records(True).union(records(False, len(names))), store or ResultStore(spark))
+    sound = records(True).union(records(False)).where("_fits")
+    return _typed(sound.select(all_quoted(names)), path, schema, null_tokens)
+
+
+def reread_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
+    """``read_csv`` without its checks, for what ``write_csv`` wrote."""
+    raw = spark.read.options(sep=sep, multiLine=True, enforceSchema=False, **_DIALECT).csv(path)
+    return _typed(raw, path, schema, NULL_TOKENS)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -80,21 +115,36 @@ def read_tsv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return read_csv(spark, path, schema, sep="\t")
 
 
-def _infer_schema(text: DataFrame) -> StructType:
-    types = (LongType(), DoubleType(), StringType())
+def _occurrences(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
-    def narrowest_type(name: str) -> Column:
-        value = col(name)
-        return (
-            F.when(to_integer(F.trim(value)).isNotNull(), 0)
-            .when(to_numeric(value).isNotNull(), 1)
-            .when(value.isNotNull(), 2)
-        )
 
-    needed = text.agg(*[F.max(narrowest_type(name)) for name in text.columns]).first()
-    return StructType(
-        [StructField(name, types[1 if index is None else index]) for name, index in zip(text.columns, needed)]
+def _report_long_records(records: DataFrame, store: ResultStore) -> None:
+    rejected = records.where("NOT _fits").select(
+        F.col("_file").alias("file_name"),
+        F.lit(TOO_MANY_FIELDS).alias("reject_reason"),
+        F.col(_AS_WRITTEN).alias("record"),
     )
+    if count := store.write("rejected_records", rejected).count():
+        logger.warning("%d records have %s; see %s", count, TOO_MANY_FIELDS, store.path("rejected_records"))
+
+
+def _typed(raw: DataFrame, path: str, schema: StructType | None, null_tokens: Sequence[str]) -> DataFrame:
+    if schema is not None:
+        require_columns(raw, schema.names, f"the schema of {path}")
+    names = raw.columns if schema is None else schema.names
+    text = raw.select([null_if_token(name, null_tokens) for name in names]).toDF(*names)
+    if schema is None and names:
+        needed = text.agg(*[F.max(type_rank(col(name))) for name in names]).first()
+        kinds = [INFERRED_TYPES[1 if rank is None else rank] for rank in needed]
+        schema = StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in zip(names, kinds)])
+    return text.select([_coerce(col(field.name), field.dataType) for field in schema or ()]).toDF(*names)
+
+
+def type_rank(text: Column) -> Column:
+    """The index of the first of ``INFERRED_TYPES`` that holds a text as it is written; null for null."""
+    is_integer, is_number = to_integer(text).isNotNull(), to_numeric(text, padded=False).isNotNull()
+    return F.when(is_integer, 0).when(is_number, 1).when(text.isNotNull(), 2)
 
 
 def _coerce(text: Column, data_type: DataType) -> Column:
@@ -123,8 +173,13 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
     Columns are matched by exact name against the file's own header. Unknown columns are ignored, and absent
     columns, missing trailing fields and ``NULL_TOKENS`` are null. A record with more fields than the header,
     or with a value that does not fit its type, has a ``reject_reason`` and keeps its text in ``record``.
-    ``record_no`` counts the records of a file from 1, and ``day_first`` says how dates are written.
+    ``record_no`` counts the records of a file from 1, and ``day_first`` says how dates are written. Further
+    columns of ``files`` are kept.
     """
+    return _parse(files, schema, day_first, partial(split_files, sep=sep))
+
+
+def _parse(files: DataFrame, schema: StructType, day_first: bool, split: Callable[..., DataFrame]) -> DataFrame:
     names_by_type: dict[DataType, list[str]] = {}
     for field in schema:
         names_by_type.setdefault(field.dataType, []).append(field.name)
@@ -142,16 +197,21 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
         picks.update({name: f"{value}[{index}] AS {quoted(name)}" for index, name in enumerate(names)})
 
     flagged = F.zip_with(F.concat(*misfits), literal_array(picks), lambda bad, name: F.when(bad, name))
-    reason = F.when(F.size("_fields") > F.col("_width"), "more fields than the header").when(
+    reason = F.when(F.size("_fields") > F.col("_width"), TOO_MANY_FIELDS).when(
         F.array_contains(F.concat(*misfits), True), F.concat(F.lit("bad value in "), F.array_join(flagged, ", "))
     )
+
+    def positions(names: list[str]) -> Column:
+        return F.transform(literal_array(names), lambda name: F.array_position("_header", name).cast("int") - 1)
+
     return (
-        _records(files, list(names_by_type.values()), sep)
+        split(files, _at=F.array(*map(positions, names_by_type.values())))
+        .where("record_no > 0")
         .withColumns(texts)
         .withColumns(values)
         .withColumn("reject_reason", reason)
         .selectExpr(
-            "file_name",
+            *all_quoted(files.drop("content").columns),
             "record_no",
             *[picks[name] for name in schema.names],
             "reject_reason",
@@ -160,34 +220,33 @@ def parse_files(files: DataFrame, schema: StructType, sep: str = ",", day_first:
     )
 
 
-def _records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFrame:
-    """Each record with its ``_fields``. The records of very large files are shared out among all tasks."""
-    split = partial(_split_records, name_groups=name_groups, sep=sep)
-    is_large = F.octet_length("content") > _LARGE_FILE_BYTES
-    if files.where(is_large).isEmpty():
-        records = spread(split(files))
-    else:
-        shared_out = split(files.where(is_large)).repartition(task_count(files.sparkSession))
-        records = spread(split(files.where(~is_large))).union(shared_out)
-    return records.withColumn("_fields", _fields(F.col("record"), sep))
+def split_files(files: DataFrame, sep: str, **of_header: Column) -> DataFrame:
+    """Each ``record`` of each file's ``content``, with its ``_fields`` and a ``record_no`` that is 0 for the header.
 
+    A record also has its file's other columns, the header's ``_width``, and the expressions ``of_header``, which
+    see its fields as ``_header``. The records of very large files are shared out among many tasks.
+    """
+    size = F.octet_length("content")
+    large, small = files.where(size > _LARGE_FILE_BYTES), files.where(size <= _LARGE_FILE_BYTES)
+    if large_bytes := large.agg(F.sum(size)).first()[0]:
+        tasks = max(task_count(files.sparkSession), large_bytes // _BYTES_PER_TASK)
+        return _split(small, sep, **of_header).union(_split(large, sep, tasks, **of_header))
+    return _split(files, sep, **of_header)
 
-def _split_records(files: DataFrame, name_groups: list[list[str]], sep: str) -> DataFrame:
-    """Each record's text, with its header's ``_width`` and ``_at`` which field each of the names is."""
 
-    def positions(names: list[str]) -> Column:
-        return F.transform(literal_array(names), lambda name: F.array_position("_header", name).cast("int") - 1)
-
-    field = _field_pattern(sep)
+def _split(files: DataFrame, sep: str, tasks: int | None = None, **of_header: Column) -> DataFrame:
+    field, others = _field_pattern(sep), all_quoted(files.drop("content").columns)
     record = rf"(?!\r?\n|\z){field}(?:{_literal(sep)}{field})*+"
     content = F.regexp_replace("content", r"\A\x{FEFF}", "")
-    return (
-        files.select("file_name", F.regexp_extract_all(content, F.lit(record), 0).alias("_lines"))
+    records = (
+        files.select(*others, F.regexp_extract_all(content, F.lit(record), 0).alias("_lines"))
         .withColumn("_header", _fields(F.get("_lines", 0), sep))
-        .withColumns({"_width": F.size("_header"), "_at": F.array(*map(positions, name_groups))})
-        .select("file_name", "_width", "_at", F.posexplode_outer("_lines").alias("record_no", "record"))
-        .where("record_no > 0")
+        .withColumns({"_width": F.size("_header"), **of_header})
+        .select(*others, "_width", *of_header, F.posexplode_outer("_lines").alias("record_no", "record"))
+        .where("record_no IS NOT NULL")
     )
+    dealt = records.repartition(tasks) if tasks else spread(records)
+    return dealt.withColumn("_fields", _fields(F.col("record"), sep))
 
 
 def _literal(sep: str) -> str:
@@ -207,12 +266,12 @@ def _fields(record: Column, sep: str) -> Column:
     terminated = F.lit(f"({_field_pattern(sep)}){_literal(sep)}")
     as_written = F.regexp_extract_all(F.concat(record, F.lit(sep)), terminated, 1)
 
-    def unquote(field: Column) -> Column:
+    def without_quotes(field: Column) -> Column:
         inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     plain = F.split(record, _literal(sep), -1)
-    return F.when(record.contains('"'), F.transform(as_written, unquote)).otherwise(plain)
+    return F.when(record.contains('"'), F.transform(as_written, without_quotes)).otherwise(plain)
 
 
 def load_files(
@@ -226,15 +285,29 @@ def load_files(
 ) -> DataFrame:
     """Save the accepted records of ``files`` as ``name`` and the others as ``<name>_rejected``.
 
-    Returns the saved table. Its rows carry their ``file_name``, unless ``distinct`` removes the duplicates
-    across all files.
+    Returns the saved table. Its rows carry their ``record_no`` and their file's columns, unless ``distinct``
+    removes the duplicates across all files. Files are read, parsed and written once; only very large ones are
+    put off to a second pass, which shares out their records.
     """
-    parsed = pin(parse_files(files, schema, sep, day_first))
-    accepted = parsed.where("reject_reason IS NULL").drop("record_no", "reject_reason", "record")
-    rejected = parsed.where("reject_reason IS NOT NULL")
-    return store.write_all(
-        {
-            name: lambda: accepted.drop("file_name").distinct() if distinct else accepted,
-            f"{name}_rejected": lambda: rejected.select("file_name", "record_no", "reject_reason", "record"),
-        }
-    )[name]
+    is_large, origin = F.octet_length("content") > _LARGE_FILE_BYTES, [*files.drop("content").columns, "record_no"]
+    outcome = F.nvl2("reject_reason", F.lit("rejected"), F.lit("accepted"))
+    # In the first pass a large file is stood in for by one with a single record, which shows that there is one.
+    first = files.withColumns({"_large": is_large, "content": F.when(is_large, "-\n-").otherwise(F.col("content"))})
+    parsed = _parse(first, schema, day_first, partial(_split, sep=sep))
+    parsed = parsed.withColumn(_OUTCOME, F.when(F.col("_large"), "put_off").otherwise(outcome)).drop("_large")
+
+    with Scratch(store.spark, store.root) as scratch:
+        folder = scratch.new_path()
+        parsed.write.parquet(folder, partitionBy=_OUTCOME)
+        if Files(store.spark, folder).exists(f"{folder}/{_OUTCOME}=put_off"):
+            later = parse_files(files.where(is_large), schema, sep, day_first)
+            later.withColumn(_OUTCOME, outcome).write.parquet(folder, "append", _OUTCOME)
+
+        def publish(target: ResultStore, table: str, side: str, columns: list[str]) -> DataFrame:
+            return target.adopt(table, f"{folder}/{_OUTCOME}={side}", parsed.select(all_quoted(columns)).schema)
+
+        publish(store, f"{name}_rejected", "rejected", [*origin, "reject_reason", "record"])
+        if not distinct:
+            return publish(store, name, "accepted", [*origin, *schema.names])
+        with_repeats = publish(ResultStore(store.spark, scratch.folder), name, "accepted", schema.names)
+        return store.write(name, with_repeats.distinct())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.sources.files import Files
@@ -24,11 +24,13 @@ class Deliveries:
     def _table(self) -> Table:
         return Table(self.name, f"file_name string, content {self.content_type}")
 
-    def read(self, spark: SparkSession, source: str) -> DataFrame:
-        """One row per delivered file."""
+    def read(self, spark: SparkSession, source: str, dated: bool = False) -> DataFrame:
+        """One row per delivered file. ``dated`` adds ``delivered_at``, for a loose file the time it was written."""
         if self._is_loose(spark, source):
-            return self._as_table(spark.read.format("binaryFile").load(f"{source}/{self.name}"))
-        return self._table.read(spark, source)
+            dates = [F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")] if dated else []
+            return self._as_table(spark.read.format("binaryFile").load(f"{source}/{self.name}"), *dates)
+        table = Table(self.name, f"{self._table.columns}, delivered_at timestamp_ntz") if dated else self._table
+        return table.read(spark, source)
 
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that also takes in later deliveries."""
@@ -42,8 +44,9 @@ class Deliveries:
     def _is_loose(self, spark: SparkSession, source: str) -> bool:
         return Files(spark, source).exists(f"{source}/{self.name}")
 
-    def _as_table(self, files: DataFrame) -> DataFrame:
+    def _as_table(self, files: DataFrame, *further: Column) -> DataFrame:
         return files.select(
             F.substring_index("path", "/", -1).alias("file_name"),
             F.col("content").cast(self.content_type).alias("content"),
+            *further,
         )

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def literal_path(path: str) -> str:
@@ -13,15 +12,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def input_fingerprint(df: DataFrame) -> int | None:
-    """A number that changes whenever one of the files behind a table is added, removed or rewritten."""
-    paths = [literal_path(unquote(address)) for address in df.inputFiles()]
-    if not paths:
-        return None
-    listing = df.sparkSession.read.format("binaryFile").load(paths)
-    return listing.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
-
-
 class Files:
     """The Hadoop file system that holds ``location``."""
 
@@ -67,6 +57,12 @@ class Files:
         self._system.mkdirs(self._path(folder))
         self._system.deleteOnExit(self._path(folder))
 
+    def move(self, path: str, target: str) -> None:
+        """Give a folder that this run created a new, unused path."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(path), self._path(target)):
+            raise OSError(f"Cannot move {path} to {target}.")
+
     def remove(self, path: str) -> None:
         """Delete a folder that this run created."""
         self._system.delete(self._path(path), True)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -12,6 +13,7 @@ from pyspark.sql.types import (
     NullType,
     NumericType,
     StringType,
+    StructField,
     StructType,
     TimestampNTZType,
     TimestampType,
@@ -34,8 +36,13 @@ def require_columns(df: DataFrame, names: Iterable[str], needed_by: str) -> None
         raise SchemaError(f"The table lacks columns needed by {needed_by}: {', '.join(absent)}.")
 
 
-def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
-    """Exactly the declared columns, in their order and types."""
+def conform(df: DataFrame, schema: StructType, table: str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Exactly the declared columns, in their order and types. A date declared as text gets ``date_format``."""
+
+    def converted(field: StructField) -> Column:
+        is_spelled_out = (found[field.name], field.dataType) == (DateType(), StringType())
+        return F.date_format(col(field.name), date_format) if is_spelled_out else col(field.name).cast(field.dataType)
+
     require_columns(df, schema.names, f"the schema of {table}")
     found = {field.name: field.dataType for field in df.schema}
     differing = [field for field in schema if found[field.name].simpleString() != field.dataType.simpleString()]
@@ -46,7 +53,7 @@ def conform(df: DataFrame, schema: StructType, table: str) -> DataFrame:
                 f"not {field.dataType.simpleString()}."
             )
     if differing:
-        df = df.withColumns({field.name: col(field.name).cast(field.dataType) for field in differing})
+        df = df.withColumns({field.name: converted(field) for field in differing})
     return df if df.columns == schema.names else df.selectExpr(*all_quoted(schema.names))
 
 

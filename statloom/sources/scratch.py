@@ -15,11 +15,11 @@ from statloom.sources.files import Files
 
 
 class Scratch:
-    """A new folder under ``spark.checkpoint.dir``, removed after a ``with`` block or else when Spark ends."""
+    """A new folder, removed after a ``with`` block or else when Spark ends. By default it is in the shared one."""
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self.folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+        self.folder = f"{parent or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
         self._files = Files(spark, self.folder)
         self._files.make_temporary(self.folder)
 

@@ -13,11 +13,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from statloom.frames import small_frame
 from statloom.runtime import concurrently, new_folder
 from statloom.sources.files import Files
 
 _VERSION = re.compile(r"v\d{8}")
 _PUBLISHED = "_PUBLISHED"
+_COLUMNS = "_COLUMNS"
 _DOCUMENT = "document.json"
 
 # Named tables, each given as a function that builds it, so that several can be built at the same time.
@@ -30,7 +32,7 @@ class ResultStore:
     Each write goes to a new ``<root>/<name>/v<number>`` and is published by a marker file once it is
     complete. Reading a name gives its newest published version. A write therefore replaces the earlier
     output, yet nobody sees a half-written result, a failed run leaves the previous one in place, and a job
-    can replace a table that it is reading. Versions of earlier runs are never deleted.
+    can replace a table that it is reading. Versions of earlier runs are never deleted; see ``superseded``.
 
     Without ``root``, results go to a new folder under ``spark.checkpoint.dir``.
     """
@@ -74,6 +76,15 @@ class ResultStore:
         self._schemas[folder] = df.schema
         return self._table(folder)
 
+    def adopt(self, name: str, files: str, schema: StructType) -> DataFrame:
+        """Publish some columns of Parquet files that this run has written in the store, without copying them."""
+        if not self._files.exists(files):
+            return self.write(name, small_frame(self.spark, [], schema))
+        with self.publishing(name) as folder:
+            self._files.move(files, folder)
+            self._files.write_text(f"{folder}/{_COLUMNS}", schema.json())
+        return self._table(folder)
+
     def write_all(self, reports: Reports) -> dict[str, DataFrame]:
         """Build and save independent tables side by side."""
 
@@ -105,9 +116,17 @@ class ResultStore:
         while len(own) > max(keep, 1):
             self._files.remove(own.pop(0))
 
+    def superseded(self) -> list[str]:
+        """The folders of all versions that a newer one has replaced, for whatever enforces retention."""
+        current = {name: self.path(name) for name in self.names()}
+        folders = ((name, f"{self.root}/{name}/{version}") for name in current for version in self._versions(name))
+        return [folder for name, folder in folders if folder < current[name]]
+
     def _versions(self, name: str) -> list[str]:
         return sorted(filter(_VERSION.fullmatch, self._files.names(f"{self.root}/{name}")))
 
     def _table(self, folder: str) -> DataFrame:
         schema = self._schemas.get(folder)
+        if schema is None and self._files.exists(f"{folder}/{_COLUMNS}"):
+            schema = StructType.fromJson(json.loads(self._files.read_text(f"{folder}/{_COLUMNS}")))
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)

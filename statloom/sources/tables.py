@@ -17,11 +17,12 @@ _FORMAT_BY_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".tsv": "csv"}
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name, its columns in DDL, and the separator it has when it comes as text."""
+    """An input table: its name, its columns in DDL, its separator as text, and how its text columns write dates."""
 
     name: str
     columns: str
     sep: str = ","
+    date_format: str = "yyyy-MM-dd"
 
     @property
     def schema(self) -> StructType:
@@ -57,7 +58,11 @@ class Table:
         path, file_format = self._require(spark, source)
         if file_format == "csv":
             return read_csv(spark, path, self.schema, sep=self.sep)
-        return conform(spark.read.parquet(path), self.schema, self.name)
+        return self.conformed(spark.read.parquet(path))
+
+    def conformed(self, df: DataFrame) -> DataFrame:
+        """A table or stream with exactly the declared columns, in their order and types."""
+        return conform(df, self.schema, self.name, self.date_format)
 
     def read_stream(self, spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
         """The Parquet table as a stream of its files, present and future."""
@@ -70,7 +75,7 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes folders and patterns but no single file; a one-choice pattern covers both.
         folder, _, name = literal_path(path).rpartition("/")
-        return conform(reader.parquet(f"{folder or '.'}/{{{name}}}"), self.schema, self.name)
+        return self.conformed(reader.parquet(f"{folder or '.'}/{{{name}}}"))
 
     def _require(self, spark: SparkSession, source: str) -> tuple[str, str]:
         found = self.locate(spark, source)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from itertools import islice
 
@@ -15,11 +16,14 @@ from statloom.frames import all_quoted, collect_at_most, distinct_names, quoted
 from statloom.functions.dates import from_serial_days, parse_timestamp
 from statloom.functions.labels import null_if_token
 from statloom.functions.numbers import to_numeric
-from statloom.runtime import limit, pin, spread, task_count
+from statloom.runtime import concurrently, limit, spread, task_count
 from statloom.sources import xlsx
 from statloom.sources.delimited import write_csv
+from statloom.sources.scratch import Scratch
 from statloom.sources.store import ResultStore
 
+logger = logging.getLogger(__name__)
+
 _ORIGIN = {"file_name": "string", "sheet_no": "int", "sheet_name": "string", "row_no": "int", "error": "string"}
 _ROWS_PER_BATCH = 10_000
 
@@ -31,7 +35,8 @@ def sheet_rows(
 
     Each row has its origin (``file_name``, ``sheet_no``, ``sheet_name``, ``row_no``) and, as text, the
     ``columns`` that its sheet's first row names. A damaged workbook contributes no data, not even from its
-    sound sheets, but one row with an ``error``.
+    sound sheets, but one row with an ``error``. A sheet that has more than ``max_rows_per_sheet`` rows ends in
+    such a row too; ``row_status`` tells the kinds of rows apart.
     """
     columns = list(columns)
     names = distinct_names([*_ORIGIN, *columns])
@@ -42,8 +47,8 @@ def sheet_rows(
         for file_name, content in _files(batches):
             try:
                 decoded = _batches(_aligned_rows(file_name, content, columns, max_rows_per_sheet), arrow_schema)
-            except xlsx.DAMAGE as damage:
-                report = (file_name, None, None, None, f"{type(damage).__name__}: {damage}")
+            except xlsx.DamagedWorkbookError as damage:
+                report = (file_name, None, None, None, str(damage))
                 decoded = _batches(iter([report + (None,) * len(columns)]), arrow_schema)
             yield from decoded
 
@@ -61,13 +66,16 @@ def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def _aligned_rows(file_name: str, content: bytes, columns: list[str], most: int | None) -> Iterator[tuple]:
-    with_header = None if most is None else most + 1
-    for sheet_no, (sheet_name, rows) in enumerate(xlsx.sheets(content, with_header), 1):
+    with_header_and_next = None if most is None else most + 2
+    for sheet_no, (sheet_name, rows) in enumerate(xlsx.sheets(content, with_header_and_next), 1):
         # Of two columns with the same heading, the left one counts.
         number_of = {heading: number for number, heading in sorted(next(rows, {}).items(), reverse=True)}
         numbers = [number_of.get(name) for name in columns]
         for row_no, cells in enumerate(rows, 1):
-            yield (file_name, sheet_no, sheet_name, row_no, None, *map(cells.get, numbers))
+            if most is None or row_no <= most:
+                yield (file_name, sheet_no, sheet_name, row_no, None, *map(cells.get, numbers))
+            else:
+                yield (file_name, sheet_no, sheet_name, most, "Later rows were left out.", *[None] * len(columns))
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
@@ -77,6 +85,11 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
     return batches
 
 
+def row_status() -> Column:
+    """What a row of ``sheet_rows`` is: ``merged`` data, or a report of something ``unreadable`` or ``truncated``."""
+    return F.when(F.isnull("error"), "merged").when(F.isnull("sheet_no"), "unreadable").otherwise("truncated")
+
+
 def data_rows(rows: DataFrame) -> DataFrame:
     """The part of ``sheet_rows`` that is data."""
     return rows.where("error IS NULL").drop("error")
@@ -84,7 +97,19 @@ def data_rows(rows: DataFrame) -> DataFrame:
 
 def unreadable_workbooks(rows: DataFrame) -> DataFrame:
     """The part of ``sheet_rows`` that reports damaged workbooks."""
-    return rows.where("error IS NOT NULL").select("file_name", "error")
+    return rows.where(row_status() == "unreadable").select("file_name", "error")
+
+
+def truncated_sheets(rows: DataFrame) -> DataFrame:
+    """The part of ``sheet_rows`` that reports sheets with more rows than the ``rows_taken``."""
+    cut = rows.where(row_status() == "truncated")
+    return cut.selectExpr("file_name", "sheet_no", "sheet_name", "row_no AS rows_taken")
+
+
+def report_truncated_sheets(rows: DataFrame, store: ResultStore) -> None:
+    """Save the table ``truncated_sheets``, and log a warning if there are any."""
+    if count := store.write("truncated_sheets", truncated_sheets(rows)).count():
+        logger.warning("%d sheets were cut at the row limit; see %s", count, store.path("truncated_sheets"))
 
 
 def cell_timestamp(text: str | Column) -> Column:
@@ -101,7 +126,7 @@ def sheet_headings(workbooks: DataFrame) -> DataFrame:
             cells = (cell for _, rows in xlsx.sheets(content) for cell in next(rows, {}).items())
             try:
                 decoded = _batches(cells, schema)
-            except xlsx.DAMAGE:
+            except xlsx.DamagedWorkbookError:
                 continue
             yield from decoded
 
@@ -131,11 +156,15 @@ def merge_to_csv(
     """Save all sheets of all workbooks as one CSV data set called ``name``, and return its folder.
 
     Cells keep their text, except that the columns in ``timestamps`` are written in ISO form. Damaged
-    workbooks are listed in the table ``unreadable_workbooks``.
+    workbooks are listed in the table ``unreadable_workbooks``, and sheets that were cut in ``truncated_sheets``.
     """
-    rows = pin(sheet_rows(workbooks, columns, max_rows_per_sheet))
-    store.write("unreadable_workbooks", unreadable_workbooks(rows))
-    merged = data_rows(rows).withColumns({column: cell_timestamp(column).cast("string") for column in timestamps})
-    with store.publishing(name) as folder:
-        write_csv(merged.select(all_quoted(columns)), folder)
+    with Scratch(store.spark) as scratch, store.publishing(name) as folder:
+        rows = scratch.stash(sheet_rows(workbooks, columns, max_rows_per_sheet))
+        merged = data_rows(rows).withColumns({column: cell_timestamp(column).cast("string") for column in timestamps})
+        outputs = {
+            "merged": lambda: write_csv(merged.select(all_quoted(columns)), folder),
+            "unreadable": lambda: store.write("unreadable_workbooks", unreadable_workbooks(rows)),
+            "truncated": lambda: report_truncated_sheets(rows, store),
+        }
+        concurrently(store.spark, outputs)
     return folder

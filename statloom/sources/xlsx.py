@@ -8,12 +8,13 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
 from xml.parsers import expat
 
-# What a cut-off, encrypted or otherwise damaged file can raise.
-DAMAGE = (
+# What the zip and XML libraries raise for a cut-off, encrypted or otherwise damaged file.
+_LIBRARY_ERRORS = (
     zipfile.BadZipFile,
     zlib.error,
     ParseError,
@@ -32,18 +33,40 @@ _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 Cells = dict[int, str]
 
 
+class DamagedWorkbookError(Exception):
+    """The file is no complete xlsx workbook."""
+
+
+@contextmanager
+def _unpacking() -> Iterator[None]:
+    """Blame the file for what goes wrong in a block. Cells are decoded outside, where an error is ours."""
+    try:
+        yield
+    except _LIBRARY_ERRORS as error:
+        raise DamagedWorkbookError(f"{type(error).__name__}: {error}") from error
+
+
 def sheets(content: bytes, max_rows: int | None = None) -> Iterator[tuple[str, Iterator[Cells]]]:
     """Each sheet in tab order, as its name and a lazy sequence of its (first) rows that have values."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = _part_of_kind(_related_parts(archive, ""), "officeDocument")
-        if workbook is None:
-            raise ValueError("The archive holds no workbook.")
-        parts = _related_parts(archive, workbook)
-        strings = _part_of_kind(parts, "sharedStrings")
+    with _unpacking():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        strings, tabs = _contents(archive)
+    with archive:
         shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
-        for sheet in fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-            (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
-            yield sheet.attrib["name"], _rows(archive, parts[link][1], shared, max_rows)
+        for name, part in tabs:
+            yield name, _rows(archive, part, shared, max_rows)
+
+
+def _contents(archive: zipfile.ZipFile) -> tuple[str | None, list[tuple[str, str]]]:
+    """The part with the shared strings, if any, and the name and part of each sheet."""
+    workbook = _part_of_kind(_related_parts(archive, ""), "officeDocument")
+    if workbook is None:
+        raise DamagedWorkbookError("The archive holds no workbook.")
+    parts, tabs = _related_parts(archive, workbook), []
+    for sheet in fromstring(archive.read(workbook)).iterfind("{*}sheets/{*}sheet"):
+        (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
+        tabs.append((sheet.attrib["name"], parts[link][1]))
+    return _part_of_kind(parts, "sharedStrings"), tabs
 
 
 def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], most: int | None) -> Iterator[Cells]:
@@ -51,7 +74,7 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], most: int | No
     yield from islice(rows, most)
     if next(rows, None):
         # The rest is not wanted, but damage there must still be noticed. A parser without handlers is quick.
-        with archive.open(part) as stream:
+        with _unpacking(), archive.open(part) as stream:
             expat.ParserCreate().ParseFile(stream)
 
 
@@ -75,7 +98,7 @@ def _part_of_kind(parts: dict[str, tuple[str, str]], wanted: str) -> str | None:
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
     """Stream the elements called ``name``, freeing each once it has been used."""
     suffix = "}" + name
-    with archive.open(part) as stream:
+    with _unpacking(), archive.open(part) as stream:
         for _, element in iterparse(stream):
             if element.tag.endswith(suffix):
                 yield element
@@ -94,7 +117,7 @@ def _cells(row: Element, shared: list[str]) -> Cells:
         elif not stored or kind == "e":
             continue
         elif kind == "s":
-            value = shared[int(stored)]
+            value = _shared_string(shared, stored)
         elif kind == "n":
             value = _number_text(stored)
         elif kind == "b":
@@ -106,6 +129,13 @@ def _cells(row: Element, shared: list[str]) -> Cells:
     return cells
 
 
+def _shared_string(shared: list[str], index: str) -> str:
+    try:
+        return shared[int(index)]
+    except (IndexError, ValueError) as error:
+        raise DamagedWorkbookError(f"There is no shared string {index}.") from error
+
+
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
@@ -114,10 +144,13 @@ def _column_number(address: str) -> int:
 
 
 def _number_text(stored: str) -> str:
-    """A number as a person would see it, so that the code 85123 does not turn into 85123.0."""
+    """A number as a person would see it, so that the code 85123 does not turn into 85123.0. Other text stays."""
     if stored.removeprefix("-").isdigit():
         return stored
-    number = float(stored)
+    try:
+        number = float(stored)
+    except ValueError:
+        return stored
     return str(int(number)) if number.is_integer() else repr(number)
 
 

@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 
 from statloom.operators.profile import count_where
-from statloom.sources.files import input_fingerprint
+from statloom.sources.fingerprint import input_fingerprint
 from statloom.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -41,9 +41,9 @@ class Study(ABC):
     ) -> list[str]:
         """Run the chosen steps (by default all) in their fixed order, and return those that had work to do.
 
-        A step that has finished before is skipped, unless ``rerun`` is set or the settings, the input files or
-        an earlier step's output have changed since. Another selection from the same files goes unnoticed, so
-        give it a store of its own.
+        A step that has finished before is skipped, unless ``rerun`` is set or the settings, the input's plan
+        or files, or an earlier step's output have changed since. An input without an ``input_fingerprint``, such
+        as a table in memory, always counts as changed.
         """
         return StudyRun(self, df, store, steps).execute(rerun)
 
@@ -58,7 +58,7 @@ class StudyRun:
         self.store = store
         self._study, self._df = study, df
         self._steps = [step for step in study.STEPS if step in chosen]
-        self._origin = {"settings": repr(study), "input": input_fingerprint(df)}
+        self._origin = {"settings": repr(study), "input": input_fingerprint(df) or uuid.uuid4().hex}
         for step in self._steps:
             for earlier in study.STEPS[step]:
                 if earlier not in chosen and not self._finished(earlier):

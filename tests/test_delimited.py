@@ -19,7 +19,7 @@ from statloom.plans.bookings.data import BOOKING_FILES, booking_csv_load
 from statloom.plans.customers.data import CAMPAIGN_FILES, campaign_tsv_load
 from statloom.plans.houses.data import HOUSE_FILES, HOUSE_SALES, house_csv_load, house_sales_with_deliveries
 from statloom.session import session_settings
-from statloom.sources.delimited import parse_files, read_csv, read_tsv, write_csv
+from statloom.sources.delimited import load_files, parse_files, read_csv, read_tsv, write_csv
 from statloom.sources.schema import SchemaError
 from tests.support import assert_same_rows, rows_of
 
@@ -101,6 +101,34 @@ def test_types_are_inferred(spark, tmp_path):
         read_tsv(spark, str(path), StructType.fromDDL("n int, income double"))
 
 
+@pytest.mark.parametrize("text", ["x", "x\ny"], ids=["one_line", "several_lines"])
+def test_a_record_with_too_many_fields_is_set_aside(spark, tmp_path, store, caplog, text):
+    (tmp_path / "t.csv").write_text(f'a,b,c\r\n1,"{text},,",5\r\n2,short\r\n3,"{text}",z,4\r\n4,y,6,\r\n')
+    df = read_csv(spark, str(tmp_path / "t.csv"), StructType.fromDDL("a int, b string, c int"), store=store)
+    assert_same_rows(df, [(1, f"{text},,", 5), (2, "short", None)])
+    assert df.count() == 2 and rows_of(df.where("a > 1").select("a")) == [(2,)]
+    assert_same_rows(store.read("rejected_records").select("record"), [(f'3,"{text}",z,4',), ("4,y,6,",)])
+    assert "2 records have more fields" in caplog.text
+
+
+def test_a_line_break_in_one_file_leaves_the_others_splittable(spark, tmp_path):
+    (tmp_path / "plain one.csv").write_text("n,s\n" + "1,a\n" * 2_000)
+    (tmp_path / "tangled.csv").write_text('n,s\n2,"a\nb"\n')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        df = read_csv(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 4
+        assert_same_rows(df, [(1, "a")] * 2_000 + [(2, "a\nb")])
+
+
+def test_a_load_takes_large_and_small_files_alike(spark, store):
+    contents = [("large.csv", "n,note\nbad\n" + f"1,{'x' * 500}\n" * 10_000), ("small.csv", "n\n2\nworse")]
+    files = small_frame(spark, contents, "file_name string, content string")
+    load_files(files, StructType.fromDDL("n int"), store, "t")
+    assert store.read("t").columns == ["file_name", "record_no", "n"]
+    assert_same_rows(store.read("t").groupBy("n").count(), [(1, 10_000), (2, 1)])
+    assert_same_rows(store.read("t_rejected").select("record"), [("bad",), ("worse",)])
+
+
 def convert(text: str | None, kind: str, date_format: str):
     patterns = {"int": r"[+-]?\d+", "bigint": r"[+-]?\d+", "double": r"[+-]?[\d.]+([eE][+-]?\d+)?"}
     if text is None or text in NULL_TOKENS:

@@ -10,9 +10,10 @@ import pytest
 from statloom.frames import small_frame
 from statloom.runtime import shared_folder
 from statloom.sources.schema import SchemaError
+from statloom.sources.scratch import Scratch
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import Table
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 ITEMS = Table("items", "id bigint, name string")
 
@@ -36,6 +37,15 @@ def test_only_versions_of_the_same_run_are_retired(spark, store):
     later.retire("model", keep=1)
     assert sorted(path.name for path in Path(store.root, "model").iterdir()) == ["v00000001", "v00000004"]
     assert later.read_json("model") == {"é": 2}
+    assert later.superseded() == [f"{store.root}/model/v00000001"]
+
+
+def test_a_scratch_table_is_read_by_column_and_goes_with_its_block(spark, tmp_path, capsys):
+    with Scratch(spark, str(tmp_path)) as scratch:
+        stored = scratch.stash(small_frame(spark, [(1, "x")], "`a.b c` int, other string"))
+        assert rows_of(stored) == [(1, "x")] and stored.columns == ["a.b c", "other"]
+        assert "ReadSchema: struct<c1:string>" in physical_plan(stored.select("other"), capsys)
+    assert not list(tmp_path.iterdir())
 
 
 def test_a_table_is_found_as_text_or_parquet(spark, tmp_path):

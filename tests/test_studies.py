@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import pytest
+from pyspark.sql import functions as F
 
 from statloom.cli import main
+from statloom.frames import small_frame
 from statloom.plans import all_studies
 from statloom.plans.catalog import jobs
 from statloom.plans.customers import segments, training
@@ -15,7 +17,7 @@ from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS
 from statloom.plans.customers.study import CAMPAIGN_STUDY
 from statloom.sources.store import ResultStore
 from statloom.studies import MissingStepError, Study
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
 
 # These tests are about how the steps fit together, which does not depend on the size of the ensembles.
 SMALL_ENSEMBLES = replace(CAMPAIGN_STUDY, trees=3)
@@ -73,6 +75,18 @@ def test_a_rewritten_input_file_starts_the_study_again(spark, store, tmp_path):
         assert Scaling().run(spark.read.csv(str(path)), store, ["prepare"]) == []
 
 
+def test_another_selection_or_a_table_in_memory_starts_the_study_again(spark, small, store):
+    def prepared(df) -> bool:
+        return Scaling().run(df, store, ["prepare"]) == ["prepare"] and store.read_json("count") == df.count()
+
+    for condition in ("true", "recency > 50", "recency > 60", "kidhome > 60"):
+        assert prepared(CAMPAIGN_CUSTOMERS.read(spark, small).where(condition))
+        assert not prepared(CAMPAIGN_CUSTOMERS.read(spark.newSession(), small).where(condition))
+    for rows in (1, 2):
+        assert prepared(small_frame(spark, [(0,)] * rows, "x int"))
+        assert prepared(spark.range(5).where(F.udf(lambda key, rows=rows: key < rows, "boolean")("id")))
+
+
 def test_a_step_without_its_predecessor_is_refused_before_anything_runs(spark, store):
     with pytest.raises(MissingStepError, match="'total' needs step 'scale'"):
         Scaling().run(spark.range(3), store, ["prepare", "total"])
@@ -106,12 +120,30 @@ def test_single_tree_job_fits_both_training_classes(spark, disturbed):
     assert (scored.predicted == scored.complain).groupby(scored.complain).mean().min() >= 0.9
 
 
-def test_risk_by_group(spark, disturbed, monkeypatch):
-    monkeypatch.setattr(segments, "CAMPAIGN_STUDY", SMALL_ENSEMBLES)
-    groups = segments.segment_risk_drivers(spark, disturbed).toPandas().groupby(["segment", "is_outlier"])
-    assert groups.complaint_share.first().sum() == pytest.approx(1)
-    for _, rows in groups:
-        assert rows.sort_values("importance", ascending=False).sort_order.tolist() == [1, 2, 3, 4, 5]
+def test_risk_by_group_counts_everybody_and_finds_a_planted_cause(spark, disturbed, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "CAMPAIGN_STUDY", replace(SMALL_ENSEMBLES, features_per_split="all"))
+    customers = CAMPAIGN_CUSTOMERS.read(spark, disturbed).withColumn("complain", F.expr("int(recency > 70)"))
+    customers.write.parquet(str(tmp_path / "campaign_customers.parquet"))
+
+    found = segments.segment_risk_drivers(spark, str(tmp_path)).toPandas()
+
+    groups = found.groupby(["segment", "is_outlier"], dropna=False).first()
+    assert groups.customers.sum() == customers.count()
+    assert groups.complaints.sum() == customers.where("complain = 1").count()
+    assert groups.complaint_share.sum() == pytest.approx(1)
+    for _, rows in found.groupby(["segment", "is_outlier"]):
+        ranked = rows.sort_values("sort_order")
+        assert ranked.sort_order.tolist() == list(range(1, len(rows) + 1)) and ranked.importance.is_monotonic_decreasing
+        assert ranked.feature.iloc[0] == "recency"
+
+
+@pytest.mark.parametrize(("incomes", "modelled"), [([None, NAN, 1.0], 2), ([None, NAN, None], 0)])
+def test_customers_are_modelled_if_any_income_is_known(spark, tmp_path, store, incomes, modelled):
+    whole = {field.name: 1 for field in CAMPAIGN_CUSTOMERS.schema if field.dataType.typeName() == "integer"}
+    rows = [{**whole, "id": key, "complain": key, "income": income} for key, income in enumerate(incomes)]
+    write_table(tmp_path, CAMPAIGN_CUSTOMERS, rows)
+    CAMPAIGN_STUDY.run(CAMPAIGN_CUSTOMERS.read(spark, str(tmp_path)), store, ["prepare"])
+    assert store.read_json("row_counts") == {"rows_read": 3, "rows_modelled": modelled}
 
 
 def test_command_line(spark, small, store, capsys):

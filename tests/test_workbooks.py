@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from statloom.cli import main
 from statloom.plans.retail import workbooks as jobs
 from statloom.plans.retail.data import INVOICE_LINES
 from statloom.plans.retail.inference import country_anova
@@ -59,15 +60,16 @@ def test_cell_kinds():
         't="e"><v>#DIV/0!</v>',
         "><v>1.2E+3</v>",
         's="1">',
+        "><v>3,75</v>",
     ]
     ((row,),) = (list(rows) for _, rows in xlsx.sheets(workbook({"s": [list(map(RawCell, cells))]})))
-    assert row == {1: "rich", 2: "a\rb_x0041_", 3: "formula", 4: "True", 6: "1200"}
+    assert row == {1: "rich", 2: "a\rb_x0041_", 3: "formula", 4: "True", 6: "1200", 8: "3,75"}
 
 
 def test_damage_beyond_the_wanted_rows_is_noticed():
     unfinished = '<worksheet xmlns="main"><sheetData>' + "<row><c><v>1</v></c></row>" * 5_000
     content = workbook({"s": []}, replace={"xl/worksheets/sheet1.xml": unfinished})
-    with pytest.raises(xlsx.DAMAGE):
+    with pytest.raises(xlsx.DamagedWorkbookError):
         [list(rows) for _, rows in xlsx.sheets(content, max_rows=5)]
 
 
@@ -77,7 +79,7 @@ def test_no_flipped_byte_escapes_as_another_error():
         for mask in (0x01, 0xFF):
             damaged = bytearray(sound)
             damaged[position] ^= mask
-            with suppress(*xlsx.DAMAGE):
+            with suppress(xlsx.DamagedWorkbookError):
                 [list(rows) for _, rows in xlsx.sheets(bytes(damaged))]
 
 
@@ -125,3 +127,27 @@ def test_tests_from_the_merge_reuse_only_a_finished_one(spark, medium, store):
 
     assert_same_rows(jobs.workbooks_to_country_tests(spark, medium, store.root), tests)
     assert store.path(INVOICE_LINES.csv_name) == merge != str(half_written)
+
+
+def test_a_fault_of_the_decoder_does_not_pass_for_damage(monkeypatch):
+    monkeypatch.setattr(xlsx, "_number_text", lambda stored: {}[stored])
+    with pytest.raises(KeyError):
+        [list(rows) for _, rows in xlsx.sheets(workbook(FIRST))]
+
+
+@pytest.mark.parametrize("job", [jobs.retail_workbook_merge, jobs.workbooks_to_country_tests, stream_workbook_merge])
+def test_cut_sheets_are_reported(spark, inbox, store, caplog, job):
+    job(spark, str(inbox.parent), store.root, max_rows_per_sheet=3)
+    assert_same_rows(store.read("truncated_sheets"), [(name, 4, "2024", 3) for name in ("first.xlsx", "again.xlsx")])
+    assert "2 sheets were cut" in caplog.text
+
+
+def test_the_row_limit_can_be_lifted(spark, tmp_path, store):
+    rows = "<row><c><v>1</v></c></row>" * (jobs.MAX_ROWS_PER_SHEET + 3)
+    sheet = {"xl/worksheets/sheet1.xml": f'<worksheet xmlns="main"><sheetData>{rows}</sheetData></worksheet>'}
+    (tmp_path / "retail_workbooks").mkdir()
+    (tmp_path / "retail_workbooks" / "long.xlsx").write_bytes(workbook({"s": []}, replace=sheet))
+    places = ["--source", str(tmp_path), "--output", store.root]
+    assert main(["job", "retail_workbook_merge", *places, "--max-rows-per-sheet", "all"]) == 0
+    assert store.read("retail_workbook_merge").count() == jobs.MAX_ROWS_PER_SHEET + 2
+    assert store.read("truncated_sheets").isEmpty()
