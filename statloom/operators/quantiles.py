@@ -17,10 +17,10 @@ from statloom.operators.shaping import VALUE, numeric_columns, stack_numbers, wi
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _ranked(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **summed: Column) -> Groups:
+def _ranked(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Groups:
     """The distinct finite values of each ``column_name`` and group, counted and ranked."""
     counts = tally(stack_numbers(df, columns, "column_name", keep=by))
-    return Groups.of(counts, ["column_name", *by]).rank(VALUE, **summed)
+    return Groups.of(counts, ["column_name", *by]).rank(VALUE)
 
 
 def _neighbours(probability: float) -> tuple[Column, Column]:
@@ -54,13 +54,17 @@ def column_quantiles(
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each (numeric) column."""
     columns = numeric_columns(df) if columns is None else columns
+    summary = describe_counts(tally(stack_numbers(df, columns, "column_name")), ["column_name"])
+    return with_all_names(summary, "column_name", columns).fillna(0, "n")
+
+
+def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The statistics of ``describe`` for each group of a tally of finite ``VALUE``."""
     value, rows, n = F.col(VALUE), F.col(ROWS), F.col(TOTAL)
     mean = F.when(rows == n, value).otherwise(F.col("_sum") / n)
     variance = F.try_divide(F.sum(rows * (value - mean) * (value - mean)), F.max(n) - 1)
-    summary = _ranked(df, columns, _sum=rows * value).summarise(
-        n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers()
-    )
-    return with_all_names(summary, "column_name", columns).fillna(0, "n")
+    ranked = Groups.of(counts, by).rank(VALUE, _sum=rows * value)
+    return ranked.summarise(n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers())
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 1e-3) -> DataFrame:
