@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +18,8 @@ from statloom.sources.store import ResultStore
 from statloom.streaming.sinks import Pace
 from statloom.studies import MissingStepError
 
+_Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # Job settings for which None means no limit.
 _LIMITS = {
     "max_rows_per_sheet": "for workbooks: the rows to take from each sheet",
@@ -38,7 +40,7 @@ def _limit(text: str) -> int | None:
     return None if text == "all" else int(text)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: _Jobs) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", required=True, help="folder that holds the input tables")
     shared.add_argument("--master", help="Spark master; by default the one given to spark-submit")
@@ -51,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe the jobs")
 
     job = commands.add_parser("job", parents=[shared], help="run one job and show its first rows")
-    job.add_argument("name", choices=list(jobs()), metavar="NAME", help="a job shown by 'statloom list'")
+    job.add_argument("name", choices=list(available), metavar="NAME", help="a job shown by 'statloom list'")
     job.add_argument("--output", help="folder for the whole result and anything else that the job saves")
     job.add_argument("--columns", nargs="+", help="for the house jobs: the features or measures to use")
     job.add_argument("--seed", type=int, help="for splits and resampling: another draw")
@@ -70,39 +72,40 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _job_options(arguments: argparse.Namespace) -> dict:
+def _job_options(arguments: argparse.Namespace, available: _Jobs) -> dict:
     """The options given for a job, as its keyword arguments. One that it cannot use is a usage error."""
-    accepted = inspect.signature(jobs()[arguments.name]).parameters
+    accepted = inspect.signature(available[arguments.name]).parameters
     pace = Pace(arguments.files_per_batch, arguments.every)
     given = {"columns": arguments.columns, "seed": arguments.seed, "pace": None if pace == Pace() else pace}
     options = {name: value for name, value in given.items() if value is not None}
     options |= {name: value for name, value in vars(arguments).items() if name in _LIMITS}
     if unusable := sorted(options.keys() - accepted.keys()):
-        _parser().error(f"{arguments.name} has no setting for: {', '.join(unusable)}")
+        _parser(available).error(f"{arguments.name} has no setting for: {', '.join(unusable)}")
     return {**options, "output": arguments.output} if "output" in accepted else options
 
 
-def _run(arguments: argparse.Namespace) -> DataFrame:
-    options = _job_options(arguments) if arguments.command == "job" else {}
+def _run(arguments: argparse.Namespace, available: _Jobs) -> DataFrame:
+    options = _job_options(arguments, available) if arguments.command == "job" else {}
     spark = get_session(arguments.master, dict(arguments.conf))
     if arguments.command == "studies":
         return run_all_studies(spark, arguments.source, arguments.output, arguments.steps, arguments.rerun)
-    result = jobs()[arguments.name](spark, arguments.source, **options)
+    result = available[arguments.name](spark, arguments.source, **options)
     return ResultStore(spark, arguments.output).write(arguments.name, result) if arguments.output else result
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return the exit status."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, available: _Jobs | None = None) -> int:
+    """Run a command and return the exit status. The ``available`` jobs are by default those of the catalog."""
+    available = available or jobs()
+    arguments = _parser(available).parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
+        for name, job in available.items():
             print(f"{name}\n    {summary(job)}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("statloom").setLevel(logging.INFO)
     try:
-        _run(arguments).show()
+        _run(arguments, available).show()
     except (FileNotFoundError, MissingStepError, SchemaError) as problem:
         print(f"statloom: {problem}", file=sys.stderr)
         return 1
