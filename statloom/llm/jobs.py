@@ -88,3 +88,16 @@ def site_line_dedup(spark: SparkSession, source: str) -> DataFrame:
     """The visible text of every page without the lines that are boilerplate on its host."""
     pages = spread(PAGES.read(spark, source))
     return drop_boilerplate_lines(pages.select("page_id", "url", visible_text("html").alias("text")))
+
+
+JOBS = (
+    warc_round_trip,
+    site_line_dedup,
+    toxicity_scores,
+    exact_dedup,
+    jaccard_join,
+    passage_dedup,
+    suffix_array_dedup,
+    benchmark_decontamination,
+    temperature_mixing,
+)

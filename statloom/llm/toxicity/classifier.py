@@ -25,6 +25,7 @@ from statloom.llm.words import per_text, utf8
 from statloom.operators.joins import broadcast_if_small
 from statloom.runtime import spread, task_count
 from statloom.sources.scratch import Scratch
+from statloom.sources.store import ResultStore
 
 # The score from which a text counts as toxic.
 THRESHOLD = 0.7
@@ -39,13 +40,27 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A linear model with one of ``weights`` for each of its ``features``, and how it came about."""
+    """A linear model with one of ``weights`` for each of its ``features``.
+
+    One that was just fitted also has the ``voters`` and the ``label_model`` that taught it, for inspection.
+    """
 
     features: Voters
     weights: np.ndarray
     intercept: float
-    voters: Voters
-    label_model: LabelModel
+    voters: Voters | None = None
+    label_model: LabelModel | None = None
+
+    @classmethod
+    def load(cls, store: ResultStore, name: str) -> ToxicityClassifier:
+        """What ``save`` saved."""
+        saved = store.read_json(name)
+        return cls(Voters(saved["lexicons"], saved["patterns"]), np.array(saved["weights"]), saved["intercept"])
+
+    def save(self, store: ResultStore, name: str) -> None:
+        """Save all that scoring needs as readable JSON."""
+        features = {"lexicons": self.features.lexicons, "patterns": self.features.patterns}
+        store.write_json(name, {**features, "weights": self.weights.tolist(), "intercept": self.intercept})
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text is toxic, from the whole text alone. Null scores as an empty text does."""

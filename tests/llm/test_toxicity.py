@@ -11,7 +11,7 @@ import pytest
 from statloom.frames import small_frame
 from statloom.llm.corpus import LABELS
 from statloom.llm.jobs import toxicity_scores, training_labels
-from statloom.llm.toxicity import GENERAL_VOTERS, THRESHOLD, fit_toxicity
+from statloom.llm.toxicity import GENERAL_VOTERS, THRESHOLD, ToxicityClassifier, fit_toxicity
 from statloom.llm.toxicity.label_model import UNLABELLED, LabelModel
 from tests.llm.support import documents, edited, prose, with_clashes
 
@@ -60,14 +60,18 @@ def test_label_model_recovers_accuracies_and_a_copycat_without_labels():
     assert model.posterior(copycat_alone) == pytest.approx(toxic[(votes == copycat_alone).all(axis=1)].mean(), abs=0.01)
 
 
-def test_without_labels_it_learns_words_that_no_voter_knows(spark):
+def test_without_labels_it_learns_words_that_no_voter_knows(spark, store):
     rng = random.Random(11)
     insults = ["idiot", "loser", "scum", "moron", "glorbak"]
     toxic = [f"{prose(rng, 40)} {' '.join(rng.sample(insults, 3))}" for _ in range(80)]
     classifier = fit_toxicity(documents(spark, enumerate(toxic + [prose(rng, 40) for _ in range(700)])))
-    unknown, known, clean = scores(spark, classifier, ["glorbak glorbak", "you idiot loser", prose(rng, 40)])
+    texts = ["glorbak glorbak", "you idiot loser", prose(rng, 40)]
+    unknown, known, clean = scores(spark, classifier, texts)
     assert known > THRESHOLD and unknown > 20 * clean and clean < 0.01
 
+    classifier.save(store, "toxicity")
+    assert scores(spark, ToxicityClassifier.load(store, "toxicity"), texts) == [unknown, known, clean]
+
 
 def test_a_few_labels_teach_stems_but_not_the_words_of_a_copied_text(spark):
     rng = random.Random(12)
