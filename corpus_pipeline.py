@@ -6,6 +6,8 @@ first four return rows of their input unchanged, whatever further columns those
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.llm.corpus import BENCHMARK, DOCUMENTS, one_per_id
@@ -17,6 +19,7 @@ from statloom.llm.mixing import mix_sources
 from statloom.llm.toxicity import THRESHOLD, fit_toxicity
 from statloom.operators.joins import broadcast_if_small
 from statloom.runtime import spread
+from statloom.session import get_session
 from statloom.sources.store import ResultStore
 
 
@@ -74,3 +77,11 @@ def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     docs = one_per_id(docs, "doc_id", "text")
     dropped = broadcast_if_small(verdicts.where("NOT kept").select("doc_id"))
     return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "anti")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to a training mixture.")
+    parser.add_argument("--source", required=True, help="folder that holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(get_session(), arguments.source, arguments.output).show()
