@@ -2,7 +2,7 @@
 
 Operators that look for shared passages have a key for every few words and revisit the texts several times. The
 texts are therefore shuffled once, into a bucketed table that later steps read without a shuffle, and the keys
-go through Spark's shuffle packed, one row for all that a block sends to one task.
+go through Spark's shuffle packed, one row for all that a block sends to one lane.
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from statloom.sources.scratch import Scratch
 # Blocks grow with the corpus between these sizes, since a key that is everywhere is sent once per block.
 _BLOCK_BYTES = 2 << 20, 16 << 20
 _BLOCKS_PER_BUCKET = 12
-# Spark's limit on the buckets of a table.
-_MOST_BUCKETS = 100_000
+# Spark's limit on the buckets of a table, and about as many tasks as a stage should have.
+MOST_TASKS = 100_000
 _KEYS_PER_LANE = 1 << 20
 
 
 class Parcels:
-    """The layout of rows that carry parallel arrays from a ``sender`` to an ``address``, both task numbers."""
+    """The layout of rows that carry parallel arrays from a ``sender`` to an ``address``: blocks or lanes."""
 
     def __init__(self, **fields: DTypeLike) -> None:
         self._fields = {name: np.dtype(kind) for name, kind in fields.items()}
@@ -61,7 +61,7 @@ class Parcels:
 
 @dataclass(frozen=True)
 class Lanes:
-    """Tasks that each own an equal range of 64-bit hashes."""
+    """Equal ranges of 64-bit hashes, each small enough for a task to hold what is sent to it."""
 
     count: int
 
@@ -76,7 +76,7 @@ class Lanes:
 
     def gather(self, parcels: DataFrame, work: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each lane's number and the parcels addressed to it."""
-        lanes = parcels.repartitionById(self.count, F.col("address")).groupBy("address")
+        lanes = parcels.repartitionById(min(self.count, MOST_TASKS), F.col("address")).groupBy("address")
         return lanes.applyInArrow(lambda key, rows: work(key[0].as_py(), rows), schema)
 
 
@@ -99,8 +99,8 @@ class Blocks:
         """Store rows that ``keys`` tell apart. An estimate of ``n_bytes`` saves measuring the texts."""
         spark, cores = texts.sparkSession, task_count(texts.sparkSession)
         n_bytes = text_bytes(texts) if n_bytes is None else n_bytes
-        blocks = max(math.ceil(n_bytes / np.clip(n_bytes / _MOST_BUCKETS, *_BLOCK_BYTES)), 4 * cores)
-        buckets = min(max(blocks // _BLOCKS_PER_BUCKET, cores), _MOST_BUCKETS)
+        blocks = max(math.ceil(n_bytes / np.clip(n_bytes / MOST_TASKS, *_BLOCK_BYTES)), 4 * cores)
+        buckets = min(max(blocks // _BLOCKS_PER_BUCKET, cores), MOST_TASKS)
         dealt = texts.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int"))
         # Spark knows of buckets only through its catalog. The DataFrame keeps them after the entry is dropped.
         name = f"statloom_blocks_{uuid.uuid4().hex}"

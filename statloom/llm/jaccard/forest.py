@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm import arrays
+from statloom.llm.blocks import MOST_TASKS
 from statloom.runtime import task_count
 from statloom.sources.scratch import Scratch
 
@@ -66,7 +67,7 @@ class Forest:
         """
         size = self._path_bytes
         path = F.explode(F.array([F.substring("paths", 1 + tree * size, size) for tree in range(self.trees)]))
-        tasks = max(math.ceil(count * self.trees / _LEAVES_PER_TASK), task_count(signed.sparkSession))
+        tasks = min(max(math.ceil(count * self.trees / _LEAVES_PER_TASK), task_count(signed.sparkSession)), MOST_TASKS)
 
         def walk(leaves: DataFrame) -> DataFrame:
             return leaves.sortWithinPartitions("path", "a").mapInArrow(partial(_adjacent, shortest), _NEIGHBOURS)
