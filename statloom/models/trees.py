@@ -25,7 +25,7 @@ from statloom.operators.evaluation import binary_metrics
 from statloom.operators.features import GapFiller, Scaler
 from statloom.operators.groups import number_rows
 from statloom.operators.sampling import class_sizes, even_sample, train_test_split
-from statloom.operators.shaping import union_all
+from statloom.operators.shaping import null_non_finite, union_all
 from statloom.runtime import concurrently, limit, pin, spread
 from statloom.sources.scratch import stash
 from statloom.sources.store import ResultStore
@@ -135,7 +135,8 @@ class Classifier:
         nodes = getattr(self.model, "totalNumNodes", None) or getattr(self.model, "numNodes", 0)
         if nodes > (most := limit(df.sparkSession, "classifierNodes")):
             raise ValueError(f"The model has {nodes} nodes, more than {most}. Lower its depth or its training rows.")
-        classified = self.model.transform(self.inputs.filler.transform(df).withColumn("features", self.inputs.vector()))
+        filled = null_non_finite(self.inputs.filler.transform(df))
+        classified = self.model.transform(filled.withColumn("features", self.inputs.vector()))
         complete = all_present(self.inputs.design.numeric)
         probability = F.when(complete, vector_to_array(F.col("probability"))[1]).alias("probability")
         scored = classified.select(*all_quoted(df.columns), probability)

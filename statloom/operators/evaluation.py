@@ -60,6 +60,8 @@ def confusion_matrix(
     found = collect_at_most(classes.select("actual").distinct(), limit(df.sparkSession, "levels"), "classes")
     class_type = classes.schema["actual"].dataType.simpleString()
     every_class = literal_array(row.actual for row in found).cast(f"array<{class_type}>")
+    if tasks := len(found) ** 2 // limit(df.sparkSession, "windowRows"):
+        classes = classes.repartition(tasks)
     grid = classes.withColumn("predicted", F.explode(every_class)).withColumn(ROWS, F.lit(0))
     return grid.unionByName(counts).groupBy(*all_quoted(by), "actual", "predicted").agg(F.sum(ROWS).alias(count_name))
 

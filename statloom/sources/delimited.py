@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -79,29 +79,15 @@ def read_csv(
     quotes. Only the latter cannot be split among tasks.
     """
     line = F.col("value")
-    open_quote, separators = _occurrences(line, '"') % 2 == 1, _occurrences(line, sep)
-    files = spark.read.text(path).groupBy("_metadata.file_path").agg(F.bool_or(open_quote), F.max(separators)).collect()
-    any_tangled = any(tangled for _, tangled, _ in files)
-    unchecked = spark.read.options(sep=sep, multiLine=any_tangled, **_DIALECT).csv(path)
-    if not (names := unchecked.columns):
-        return _typed(unchecked, path, schema, null_tokens)
-
-    def records(multi_line: bool, least_separators: int = 0) -> DataFrame:
-        paths = [name for name, tangled, most in files if tangled == multi_line and most >= least_separators]
-        fields = StructType([StructField(name, StringType()) for name in [*names, _AS_WRITTEN]])
-        # Spark keeps the text of a record with too many or too few fields, unless it skips unused columns.
-        options = {"columnNameOfCorruptRecord": _AS_WRITTEN, "columnPruning": False, "enforceSchema": False}
-        reader = spark.read.options(sep=sep, multiLine=multi_line, **options, **_DIALECT).schema(fields)
-        raw = reader.csv([literal_path(unquote(name)) for name in paths]).withColumn("_file", F.input_file_name())
-        record = F.btrim(F.col(_AS_WRITTEN), F.lit("\r\n"))
-        # It also refuses to read nothing but that text, so a sound record is measured by its first field.
-        found = F.coalesce(_fields(record, sep), F.array(col(names[0])))
-        return raw.withColumns({_AS_WRITTEN: record, "_fits": F.size(found) <= len(names)})
-
-    if any_tangled or any(most >= len(names) for *_, most in files):
-        _report_long_records(records(True).union(records(False, len(names))), store or ResultStore(spark))
-    sound = records(True).union(records(False)).where("_fits")
-    return _typed(sound.select(all_quoted(names)), path, schema, null_tokens)
+    tangled, separators = F.bool_or(_occurrences(line, '"') % 2 == 1), F.max(_occurrences(line, sep))
+    by_file = spark.read.text(path).groupBy("_metadata.file_path")
+    files = sorted(by_file.agg(tangled.alias("tangled"), separators.alias("separators")).collect())
+    raw = spark.read.options(sep=sep, multiLine=any(file.tangled for file in files), **_DIALECT).csv(path)
+    if names := raw.columns:
+        if suspects := [file for file in files if file.tangled or file.separators >= len(names)]:
+            _report_long_records(_checked_records(spark, suspects, names, sep), store or ResultStore(spark))
+        raw = _checked_records(spark, files, names, sep).where("_fits").select(all_quoted(names))
+    return _typed(raw, path, schema, null_tokens)
 
 
 def reread_csv(spark: SparkSession, path: str, schema: StructType | None = None, sep: str = ",") -> DataFrame:
@@ -119,6 +105,21 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 
+def _checked_records(spark: SparkSession, files: list[Row], names: list[str], sep: str) -> DataFrame:
+    """The fields of each record as text, with its ``_file`` and whether it ``_fits`` the header."""
+    # Spark keeps the text of a record with too many or too few fields, unless it skips unused columns.
+    options = {"columnNameOfCorruptRecord": _AS_WRITTEN, "columnPruning": False, "enforceSchema": False, **_DIALECT}
+    fields, parts = StructType([StructField(name, StringType()) for name in [*names, _AS_WRITTEN]]), []
+    for tangled in sorted({file.tangled for file in files}):
+        paths = [literal_path(unquote(file.file_path)) for file in files if file.tangled == tangled]
+        raw = spark.read.options(sep=sep, multiLine=tangled, **options).csv(paths, fields)
+        parts.append(raw.withColumn("_file", F.col("_metadata.file_path")))
+    record = F.btrim(F.col(_AS_WRITTEN), F.lit("\r\n"))
+    # It also refuses to read nothing but that text, so a sound record is measured by its first field.
+    found = F.coalesce(_fields(record, sep), F.array(col(names[0])))
+    return reduce(DataFrame.union, parts).withColumns({_AS_WRITTEN: record, "_fits": F.size(found) <= len(names)})
+
+
 def _report_long_records(records: DataFrame, store: ResultStore) -> None:
     rejected = records.where("NOT _fits").select(
         F.col("_file").alias("file_name"),

@@ -16,6 +16,7 @@ from statloom.plans.customers import segments, training
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS
 from statloom.plans.customers.study import CAMPAIGN_STUDY
 from statloom.sources.store import ResultStore
+from statloom.sources.tables import Table
 from statloom.studies import MissingStepError, Study
 from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
 
@@ -75,6 +76,15 @@ def test_a_rewritten_input_file_starts_the_study_again(spark, store, tmp_path):
         assert Scaling().run(spark.read.csv(str(path)), store, ["prepare"]) == []
 
 
+def test_a_study_of_a_csv_table_resumes(spark, store, tmp_path):
+    (tmp_path / "items.csv").mkdir()
+    for name, text in {"plain.csv": "id,note\n1,a\n2,b,c\n", "tangled.csv": 'id,note\n3,"a\nb"\n'}.items():
+        (tmp_path / "items.csv" / name).write_text(text)
+        for executed in (["prepare"], []):
+            assert Scaling().run(Table("items", "id int").read(spark, str(tmp_path)), store, ["prepare"]) == executed
+    assert store.read_json("count") == 2
+
+
 def test_another_selection_or_a_table_in_memory_starts_the_study_again(spark, small, store):
     def prepared(df) -> bool:
         return Scaling().run(df, store, ["prepare"]) == ["prepare"] and store.read_json("count") == df.count()
