@@ -56,7 +56,8 @@ def sorted_suffixes(
     with _IndexFiles(folder, np.uint16 if len(columns) < 255 else np.uint32, chunk_cells) as index:
         for column in range(lengths.max(initial=0), -1, -1):
             # Strings join when their last column comes up. Their empty suffixes sort before all others.
-            joining = np.arange(begun, begun := np.count_nonzero(lengths >= column))
+            joining = np.arange(begun, np.count_nonzero(lengths >= column))
+            begun += len(joining)
             edits = _Edits(
                 np.concatenate([joining, begun + edits.row]),
                 np.concatenate([np.zeros_like(joining), edits.common]),
@@ -133,7 +134,8 @@ def _extend_left(chunks: Iterator[tuple[np.ndarray, ...]], new_strings: np.ndarr
         bounds = np.append(np.searchsorted(symbols, _SYMBOLS, sorter=by_symbol), len(cells))
         present = np.flatnonzero(np.diff(bounds))
         string_at = np.full(len(cells), _NO_STRING, np.int32)
-        string_at[new] = new_strings[done : (done := done + len(new))]
+        string_at[new] = new_strings[done : done + len(new)]
+        done += len(new)
 
         # A symbol's first cell in the chunk may follow a new cell in an earlier chunk, so it is always redone.
         affected = (string_at != _NO_STRING).take(by_symbol)

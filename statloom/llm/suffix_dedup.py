@@ -39,7 +39,8 @@ def drop_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Windows are judged on the input, never cross documents, and are not removed for repeating within one. Returns
     per document ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed runs, stop excluded) and
-    ``kept``, the remaining bytes. Those are binary, because a cut may fall inside a character.
+    ``kept``, the remaining bytes. Those are binary, because a cut may fall inside a character. The result reads
+    a compressed copy of the texts in the shared folder, which stays until the application ends.
 
     Null, empty and shorter texts lose nothing. Rows without an id are left out, rows that share one count once
     with the greatest of their texts, and an empty table gives no rows.
