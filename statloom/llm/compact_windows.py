@@ -30,17 +30,39 @@ def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, w
     """The compact windows, in order, of the texts that lie at ``hashes[start:stop]``.
 
     All Cartesian trees are built together from the root down, and only as far as a subtree can hold a passage.
+    Of equal hashes the leftmost is the parent. A repetitive text thus has a long chain of them, which is added
+    in one step as soon as a child is seen to equal its parent.
     """
     # With its position in its low bits, the least hash of a range also tells where it is.
-    ranked = np.append(hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64), _POSITION)
-    levels = [np.zeros((3, 0), np.int64)]
+    ranked = np.arange(len(hashes) + 1, dtype=np.uint64)
+    ranked[:-1] |= hashes & ~_POSITION
+    levels, parents = [np.zeros((3, 0), np.int64)], np.zeros(len(starts), np.uint64)
     while (wide := stops - starts >= width).any():
         starts, stops = starts[wide], stops[wide]
-        roots = (arrays.range_minima(ranked, starts, stops) & _POSITION).astype(np.int64)
-        levels.append([np.maximum(starts, roots - width + 1), np.minimum(roots, stops - width) + 1, roots])
-        starts, stops = np.stack([starts, roots + 1], axis=1).ravel(), np.stack([roots, stops], axis=1).ravel()
+        least = _subtree_minima(ranked, starts, stops)
+        roots, values = (least & _POSITION).astype(np.int64), least | _POSITION
+        searched = np.where(values == parents[wide], stops - roots, 1)
+        roots, tree = arrays.ranges(roots, searched), arrays.owners(searched)
+        in_chain = ranked[roots] <= values[tree]
+        roots, tree = roots[in_chain], tree[in_chain]
+
+        first, end = arrays.changes(tree), stops[tree]
+        begin = np.where(first, starts[tree], np.roll(roots, 1) + 1)
+        levels.append([np.maximum(begin, roots - width + 1), np.minimum(roots, end - width) + 1, roots])
+        end = np.where(np.roll(first, -1), end, roots + 1)
+        starts, stops = np.stack([begin, roots + 1], axis=1).ravel(), np.stack([roots, end], axis=1).ravel()
+        parents = values[tree].repeat(2)
+    nodes = np.hstack(levels)
     # Windows do not overlap and their least tokens never move back, so each row can be sorted on its own.
-    return CompactWindows(*np.sort(np.hstack(levels), axis=1))
+    return CompactWindows(*np.sort(nodes[:, nodes[0] < nodes[1]], axis=1))
+
+
+def _subtree_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """One sweep serves the upper levels of the trees. Deep levels cover so little that copying it is quicker."""
+    offsets = arrays.offsets_of(stops - starts)
+    if 8 * offsets[-1] < len(values):
+        return np.minimum.reduceat(values[arrays.ranges(starts, stops - starts)], offsets[:-1])
+    return np.minimum.reduceat(values, np.stack([starts, stops], axis=1).ravel())[::2]
 
 
 def signature_windows(
@@ -61,6 +83,18 @@ def signature_windows(
     return keys, CompactWindows(start, stop, least)
 
 
+def thinned(keys: np.ndarray, windows: CompactWindows, width: int) -> tuple[np.ndarray, CompactWindows]:
+    """Shorten the long runs of windows with one key that a text has where it repeats itself.
+
+    A run keeps its first and last window and one in every ``width`` tokens, whose passages cover the same tokens.
+    """
+    start, stop, least = windows
+    begins_run = arrays.changes(keys) | (start != np.roll(stop, 1))
+    into_run = start - np.maximum.accumulate(np.where(begins_run, start, 0))
+    kept = (-into_run % width < stop - start) | np.roll(begins_run, -1)
+    return keys[kept], CompactWindows(start[kept], stop[kept], least[kept])
+
+
 def sliding_jaccard(
     tokens: np.ndarray, ours: np.ndarray, theirs: np.ndarray, counts: np.ndarray, width: int
 ) -> np.ndarray:

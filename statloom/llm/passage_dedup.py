@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from statloom.llm import arrays
 from statloom.llm.arrays import SPANS, HashGroups
 from statloom.llm.blocks import Blocks, Lanes, Parcels, text_bytes
-from statloom.llm.compact_windows import CompactWindows, signature_windows, sliding_jaccard
+from statloom.llm.compact_windows import CompactWindows, signature_windows, sliding_jaccard, thinned
 from statloom.llm.corpus import identified_texts, workspace
 from statloom.llm.words import Words, per_text, rolling_hashes, text_portions
-from statloom.operators.joins import attach, broadcast_if_small
+from statloom.operators.joins import broadcast_if_small
 from statloom.runtime import spread
 from statloom.sources.scratch import Scratch, stash
 
@@ -35,6 +35,7 @@ _PIECES = "doc_id bigint, piece int, text binary"
 _HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32)
 _LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32)
 _BYTES_PER_WORD = 6
+_BLOCKS_PER_SALT = 1024
 _TOKENS_AT_ONCE = 1 << 16
 
 
@@ -83,8 +84,9 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
             with Scratch(docs.sparkSession) as temporary:
                 blocks = Blocks.of(pieces, temporary, _PIECE, n_bytes)
                 findings.append(scratch.stash(_run(_Round(passages, multipliers), blocks, temporary)))
-            pieces = findings[-1].where("text IS NOT NULL").select(*_PIECE, "text").distinct()
-            if not (n_bytes := text_bytes(pieces)):
+            unsettled = findings[-1].where("text IS NOT NULL").select(*_PIECE, "text")
+            pieces, n_bytes = unsettled.distinct(), text_bytes(unsettled)
+            if not n_bytes:
                 break
         found = reduce(DataFrame.unionByName, findings).where("size(spans) > 0").groupBy("doc_id")
         source_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_ids"))))
@@ -110,8 +112,11 @@ def _run(search: _Round, blocks: Blocks, scratch: Scratch) -> DataFrame:
     leaders = lanes.gather(blocks.map(partial(search.announce, lanes), _HOLDERS.schema), _elect, _LEADERS.schema)
     schema = "address int, home int, doc_id bigint, piece int"
     wanted = scratch.stash(leaders.groupBy("address").applyInArrow(_distinct_leaders, schema))
-    orders = wanted.select(F.col("home").alias("address"), *_PIECE).distinct()
-    visitors = attach(wanted.drop("home"), blocks.meet(orders, _hand_out, _PIECES), _PIECE)
+    # A piece leaves its home once for each range of blocks that want it, so a popular one is copied by many tasks.
+    wanted = wanted.withColumn("salt", F.expr(f"address div {_BLOCKS_PER_SALT}"))
+    orders = wanted.select(F.col("home").alias("address"), *_PIECE, "salt").distinct()
+    handed_out = blocks.meet(orders, _hand_out, f"{_PIECES}, salt bigint")
+    visitors = wanted.join(handed_out, [*_PIECE, "salt"]).select("address", *_PIECE, "text")
     return blocks.meet(visitors, search.verify, f"{_PIECES}, spans {SPANS}, source_ids array<bigint>")
 
 
@@ -138,7 +143,8 @@ class _Signed:
         self.doc_ids, self.offsets = np.asarray(pieces["doc_id"]), words.offsets
         self.tokens = arrays.scramble(rolling_hashes(words.hashes(), passages.shingle_words))
         bounds = words.offsets[:-1], words.offsets[1:] - passages.shingle_words + 1
-        keys, windows = zip(*(signature_windows(self.tokens, *bounds, passages.width, row) for row in multipliers))
+        signatures = (signature_windows(self.tokens, *bounds, passages.width, row) for row in multipliers)
+        keys, windows = zip(*(thinned(*signature, passages.width) for signature in signatures))
         self.groups, self.windows = HashGroups(np.concatenate(keys)), CompactWindows(*np.hstack(windows))
         self.row_at = arrays.owners(words.counts)
 
@@ -232,7 +238,7 @@ def _distinct_leaders(key, parcels):
 
 
 def _hand_out(_: int, pieces: pa.Table, orders: pa.Table) -> pa.Table:
-    return pieces.select([*_PIECE, "text"]).join(orders, _PIECE, join_type="left semi", use_threads=False)
+    return pieces.select([*_PIECE, "text"]).join(orders.drop("address"), _PIECE, join_type="inner", use_threads=False)
 
 
 def _cut_words(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
