@@ -6,7 +6,8 @@ calls that it depends on, is followed directly by its result, and has been check
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,19 +47,10 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     tie = F.xxhash64(F.to_json(F.struct("role", F.md5("text").alias("text"), "tool_calls", "tool_call_id")))
     place = _struct(turn=F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)), tie=tie, index=F.lit(-1))
     logged = messages.select("conv_id", *content, place.alias("place"))
-    calls = logged.select("conv_id", "place", F.posexplode("tool_calls")).select(
-        "conv_id", "col.*", F.col("place").withField("index", F.col("pos")).alias("place")
-    )
-    results = logged.where(_IS_RESULT).select("conv_id", F.col("tool_call_id").alias("id"), "text", "place")
-
     with workspace(messages.sparkSession) as scratch:
-        links = stash(_link(calls, results, scratch))
-    entries = [
-        _message_entries(logged),
-        _call_entries(attach(calls, links, ["conv_id", "id"], "left"), tools),
-        _result_entries(attach(results, links, ["conv_id", "id"], "left")),
-    ]
-    parts = _in_parts(reduce(DataFrame.unionByName, entries), messages, part_entries)
+        links = stash(_link(_calls(logged), _results(logged), scratch))
+    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")))
+    parts = _in_parts(logged, partial(_entries, links=links, schemas=schemas.toDF("name", "parameters")), part_entries)
     transcripts = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     return transcripts.selectExpr(
         "conv_id",
@@ -75,12 +67,26 @@ def _struct(**fields: Column) -> Column:
     return F.struct(*named(fields))
 
 
+def _key(call_id: str) -> Column:
+    return _struct(conv_id=F.col("conv_id"), id=F.col(call_id)).alias("key")
+
+
+def _calls(logged: DataFrame) -> DataFrame:
+    calls = logged.select("conv_id", "place", F.posexplode("tool_calls"))
+    place = F.col("place").withField("index", F.col("pos")).alias("place")
+    return calls.select("conv_id", "col.*", _key("col.id"), place)
+
+
+def _results(logged: DataFrame) -> DataFrame:
+    results = logged.where(_IS_RESULT).withColumnRenamed("tool_call_id", "id")
+    return results.select("conv_id", "id", "text", _key("id"), "place")
+
+
 def _link(calls: DataFrame, results: DataFrame, scratch: Scratch) -> DataFrame:
     """For each id: where its first call and first result were logged, and where the call belongs."""
-    key = _struct(conv_id=F.col("conv_id"), id=F.col("id")).alias("key")
-    firsts = calls.where("id IS NOT NULL").groupBy(key).agg(F.min(F.struct("place", "after")).alias("call"))
+    firsts = calls.where("id IS NOT NULL").groupBy("key").agg(F.min(F.struct("place", "after")).alias("call"))
     firsts = scratch.stash(firsts.select("key", "call.*"))
-    answers = results.where("id IS NOT NULL").groupBy(key).agg(F.min("place").alias("result_place"))
+    answers = results.where("id IS NOT NULL").groupBy("key").agg(F.min("place").alias("result_place"))
 
     needs = firsts.select("key", F.col("place").alias("anchor"), F.explode(F.array_distinct("after")).alias("id"))
     needs = needs.select("key", "anchor", F.col("key").withField("id", F.col("id")).alias("needed"))
@@ -89,10 +95,10 @@ def _link(calls: DataFrame, results: DataFrame, scratch: Scratch) -> DataFrame:
     dangling = F.bool_or(F.isnull("needed_anchor")).alias("dangling")
     moves = edges.groupBy("key").agg(F.max("anchor").alias("anchor"), dangling)
 
-    for details in (answers, moves, _levels(edges.where("anchor = needed_anchor"), scratch)):
+    for details in (moves, _levels(edges.where("anchor = needed_anchor"), scratch)):
         firsts = firsts.join(details.hint("shuffle_hash"), "key", "left")
-    return firsts.selectExpr(
-        "key.*",
+    return firsts.join(answers.hint("shuffle_hash"), "key", "full").selectExpr(
+        "key",
         "place AS call_place",
         "result_place",
         "coalesce(anchor, place) AS anchor",
@@ -148,23 +154,32 @@ def _problems(conditions: dict[str, Column], *more: Column) -> Column:
     return F.transform(found, lambda problem: F.concat_ws(": ", "id", problem))
 
 
+def _entries(logged: DataFrame, links: DataFrame, schemas: DataFrame) -> DataFrame:
+    def linked(rows: DataFrame, place: str) -> DataFrame:
+        # Only the first call and result of an id have a link. Joining by place too spreads an id that is reused.
+        return rows.join(links.withColumn("place", F.col(place)).hint("shuffle_hash"), ["key", "place"], "left")
+
+    calls = linked(attach(_calls(logged), schemas, ["name"], "left"), "call_place")
+    results = linked(_results(logged), "result_place")
+    return _message_entries(logged).unionByName(_call_entries(calls)).unionByName(_result_entries(results))
+
+
 def _message_entries(logged: DataFrame) -> DataFrame:
     said = logged.where(f"NOT ({_IS_RESULT}) AND (text != '' OR coalesce(array_size(tool_calls), 0) = 0)")
     fields = {"role": F.col("role"), "content": F.col("text")}
     return said.select(_entry(_order(), fields, F.array().cast("array<string>")))
 
 
-def _call_entries(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")))
-    calls = attach(calls, schemas.toDF("name", "parameters"), ["name"], "left").withColumns(
+def _call_entries(calls: DataFrame) -> DataFrame:
+    calls = calls.withColumns(
         {"value": parse_strictly(F.col("arguments")), "schema": parse_strictly(F.col("parameters"))}
     )
-    first, value = F.col("place") == F.col("call_place"), F.col("value")
+    first, value = F.isnotnull("call_place"), F.col("value")
     conditions = {
         "call without id": F.isnull("id"),
-        "repeated id": ~first,
-        "unknown dependency": first & F.col("dangling"),
-        "dependency cycle": first & F.col("cyclic"),
+        "repeated id": F.isnotnull("id") & ~first,
+        "unknown dependency": F.col("dangling"),
+        "dependency cycle": F.col("cyclic"),
         "no result": first & F.isnull("result_place"),
         "unknown tool": F.isnull("parameters"),
         "unreadable schema": F.isnotnull("parameters") & F.isnull("schema"),
@@ -178,23 +193,21 @@ def _call_entries(calls: DataFrame, tools: DataFrame) -> DataFrame:
 
 
 def _result_entries(results: DataFrame) -> DataFrame:
-    first = F.col("place") == F.col("result_place")
-    problems = _problems({"result without call": F.isnull("call_place"), "repeated result": ~first})
-    order = F.when(first, _order("anchor", F.col("level"), "call_place", step=1)).otherwise(_order())
+    answers, repeated = F.isnotnull("call_place"), F.isnotnull("id") & F.isnull("result_place")
+    problems = _problems({"result without call": ~answers & ~repeated, "repeated result": repeated})
+    order = F.when(answers, _order("anchor", F.col("level"), "call_place", step=1)).otherwise(_order())
     fields = {"role": F.lit("tool_result"), "id": F.col("id"), "content": F.col("text")}
     return results.select(_entry(order, fields, problems))
 
 
-def _in_parts(entries: DataFrame, messages: DataFrame, part_entries: int) -> DataFrame:
-    """Add ``part``. Only conversations that may need several are ranked, and that across the cluster."""
-    sizes = messages.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
+def _in_parts(logged: DataFrame, entries_of: Callable[[DataFrame], DataFrame], part_entries: int) -> DataFrame:
+    """All entries with their ``part``. Only conversations that may need several are ranked, across the cluster."""
+    sizes = logged.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
     long = stash(sizes.where(F.col("entries") > part_entries).selectExpr("conv_id AS long_id"))
-    whole = entries.withColumn("part", F.lit(0).cast("bigint"))
     if long.isEmpty():
-        return whole
+        return entries_of(logged).selectExpr("*", "0L AS part")
     long, is_long = broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    ranked = number_rows(
-        entries.join(long, is_long, "semi").distinct(), [F.col("entry.order")], "number", ["conv_id"], "bigint"
-    )
+    entries = entries_of(logged.join(long, is_long, "semi")).distinct()
+    ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
     cut = ranked.selectExpr("conv_id", "entry", f"(number - 1) div {part_entries} AS part")
-    return whole.join(long, is_long, "anti").unionByName(cut)
+    return entries_of(logged.join(long, is_long, "anti")).selectExpr("*", "0L AS part").unionByName(cut)
