@@ -4,9 +4,9 @@ Every passage of the corpus gets several min-hash signatures by way of compact w
 signature form a group, and each is compared, exactly, with the group's first passage. That takes one comparison
 per member however popular a passage is.
 
-A member that proves unlike the first passage may still repeat another member. So the texts in which a comparison
-failed go through further rounds with longer signatures, which part what is merely alike. In the last round,
-passages below the threshold share a signature less than once in a million times.
+A member that proves unlike the first passage may still repeat another member, if the group has one. The texts
+of such comparisons go through further rounds with longer signatures, which part what is merely alike. In the last
+round, passages below the threshold share a signature less than once in a million times.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from statloom.sources.scratch import Scratch, stash
 
 _PIECE = ["doc_id", "piece"]
 _PIECES = "doc_id bigint, piece int, text binary"
-_HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32)
-_LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32)
+_HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32, several=bool)
+_LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32, popular=bool)
 _BYTES_PER_WORD = 6
 _BLOCKS_PER_SALT = 1024
 _TOKENS_AT_ONCE = 1 << 16
@@ -110,13 +110,13 @@ def _run(search: _Round, blocks: Blocks, scratch: Scratch) -> DataFrame:
     keys_per_word = min(2 * search.multipliers.size / search.passages.width, len(search.multipliers))
     lanes = Lanes.for_keys(blocks.table, blocks.n_bytes / _BYTES_PER_WORD * keys_per_word)
     leaders = lanes.gather(blocks.map(partial(search.announce, lanes), _HOLDERS.schema), _elect, _LEADERS.schema)
-    schema = "address int, home int, doc_id bigint, piece int"
+    schema = "address int, home int, doc_id bigint, piece int, popular boolean"
     wanted = scratch.stash(leaders.groupBy("address").applyInArrow(_distinct_leaders, schema))
     # A piece leaves its home once for each range of blocks that want it, so a popular one is copied by many tasks.
     wanted = wanted.withColumn("salt", F.expr(f"address div {_BLOCKS_PER_SALT}"))
     orders = wanted.select(F.col("home").alias("address"), *_PIECE, "salt").distinct()
     handed_out = blocks.meet(orders, _hand_out, f"{_PIECES}, salt bigint")
-    visitors = wanted.join(handed_out, [*_PIECE, "salt"]).select("address", *_PIECE, "text")
+    visitors = wanted.join(handed_out, [*_PIECE, "salt"]).select("address", *_PIECE, "popular", "text")
     return blocks.meet(visitors, search.verify, f"{_PIECES}, spans {SPANS}, source_ids array<bigint>")
 
 
@@ -157,13 +157,14 @@ class _Round:
     multipliers: np.ndarray
 
     def announce(self, lanes: Lanes, block: int, pieces: pa.Table) -> pa.Table:
-        """Each signature of a block, with the first of its pieces that has it."""
+        """Each signature of a block, with the first of its pieces that has it, and whether it occurs again."""
         signed = _Signed(pieces, self.passages, self.multipliers)
         key, row = signed.groups.keys, signed.row_at[signed.windows.start[signed.groups.firsts()]]
         # Within a lane, the order of the pieces compresses far better than that of the keys.
         order = arrays.hash_order(lanes.of(key) << 42 | row.astype(np.uint64) << 22)
-        key, row, piece = key[order], row[order], np.asarray(pieces["piece"])
-        return _HOLDERS.pack(block, lanes.of(key), key=key, doc_id=signed.doc_ids[row], piece=piece[row])
+        key, row, several = key[order], row[order], signed.groups.sizes[order] > 1
+        doc_id, piece = signed.doc_ids[row], np.asarray(pieces["piece"])[row]
+        return _HOLDERS.pack(block, lanes.of(key), key=key, doc_id=doc_id, piece=piece, several=several)
 
     def verify(self, _: int, own: pa.Table, visitors: pa.Table) -> pa.Table:
         """Compare a block's passages with the first passage of each of their groups, all of which are at hand."""
@@ -176,9 +177,10 @@ class _Round:
         candidates, partners = CompactWindows(*(column[later] for column in windows)), windows.least[first[later]]
         repeats, originals = self._similar_passages(signed, candidates, partners)
 
-        # A candidate is settled if each of its passages loses at least a word.
+        # A candidate is settled if each of its passages loses at least a word, or if its group has no third member.
         starts, stops = arrays.merge_spans(repeats - size + 1, repeats + size)
         failed = np.append(stops, 0)[arrays.locate(starts, candidates.start)] < candidates.stop
+        failed &= np.asarray(pieces["popular"].fill_null(True))[signed.row_at[partners]]
         again = np.zeros(len(pieces), bool)
         again[signed.row_at[candidates.start[failed]]] = again[signed.row_at[partners[failed]]] = True
 
@@ -220,21 +222,25 @@ class _Round:
 
 
 def _elect(lane: int, parcels: pa.Table) -> pa.Table:
-    """Tell each block which pieces of other blocks are the first to have one of its signatures."""
+    """Tell each block which pieces of other blocks are the first to have one of its signatures.
+
+    Such a piece is ``popular`` if that signature occurs more than twice in the corpus.
+    """
     holders = _HOLDERS.unpack(parcels)
     groups = HashGroups(holders.key)
     doc_id = groups.spread(groups.reduce(np.minimum, holders.doc_id))
     place = np.where(doc_id == holders.doc_id, holders.piece.astype(np.int64) << 32 | holders.sender, 1 << 62)
     piece, home = np.divmod(groups.spread(groups.reduce(np.minimum, place)), 1 << 32)
-    away = home != holders.sender
-    return _LEADERS.pack(lane, holders.sender[away], home=home[away], doc_id=doc_id[away], piece=piece[away])
+    popular = groups.spread(groups.sizes + groups.reduce(np.logical_or, holders.several) > 2)
+    away, leaders = home != holders.sender, {"home": home, "doc_id": doc_id, "piece": piece, "popular": popular}
+    return _LEADERS.pack(lane, holders.sender[away], **{name: values[away] for name, values in leaders.items()})
 
 
 def _distinct_leaders(key, parcels):
     leaders = _LEADERS.unpack(parcels)
     address = np.full(len(leaders.home), key[0].as_py(), np.int32)
-    wanted = pa.table({"address": address, "home": leaders.home, "doc_id": leaders.doc_id, "piece": leaders.piece})
-    return wanted.group_by(wanted.column_names, use_threads=False).aggregate([])
+    wanted = pa.table({"address": address, **vars(leaders)}).group_by(["address", "home", *_PIECE], use_threads=False)
+    return wanted.aggregate([("popular", "any")]).rename_columns({"popular_any": "popular"})
 
 
 def _hand_out(_: int, pieces: pa.Table, orders: pa.Table) -> pa.Table:
