@@ -1,11 +1,32 @@
-"""Parsing JSON and checking it against JSON Schemas, both given as columns, with Spark's own functions."""
+"""Parsing JSON and checking it against JSON Schemas, both given as columns, with Spark's own functions.
+
+Expressions cannot recurse, so a value and its schema are walked level by level. A node of that walk is a part of
+the value together with a schema that applies to it. A fault below an option of ``anyOf``, ``oneOf`` or ``not``
+counts only against that option, and those choices are decided after the walk, the innermost first.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statloom.frames import named
+
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# ``option`` is the id of the nearest node that is an option of a choice, and ``refs`` were followed for this value.
+_NODE = f"struct<id: bigint, option: bigint, path: string, value: variant, schema: {_OBJECT}, refs: array<string>>"
+# A finding with ``options`` is a choice that has yet to be decided.
+_FINDING = "struct<option: bigint, fault: string, keyword: string, options: array<bigint>>"
+_ROOT = 0
+_CHOICES = ("anyOf", "oneOf", "not")
+# The keywords of JSON Schema that restrict a value but are not implemented.
+_UNCHECKED = (
+    "$dynamicRef additionalItems contains dependencies dependentRequired dependentSchemas if patternProperties "
+    "propertyNames unevaluatedItems unevaluatedProperties"
+).split()
 
 
 def parse_strictly(text: Column) -> Column:
@@ -20,81 +41,193 @@ def parse_strictly(text: Column) -> Column:
 
 
 def schema_violations(value: Column, schema: Column) -> Column:
-    """What is wrong with a variant by a variant schema, as sorted texts such as ``$.items[2].id: type``.
+    """What is wrong with a variant by a variant JSON Schema (2020-12), as sorted texts like ``$.items[2].id: type``.
 
-    The keywords checked, at any depth, are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``,
-    ``maxLength``, ``required``, ``properties``, ``additionalProperties`` and ``items``. Others are ignored.
+    Checked at any depth are ``type``, ``enum``, ``const``, the bounds on numbers and sizes, ``multipleOf``,
+    ``pattern``, ``uniqueItems``, ``required``, ``properties``, ``additionalProperties``, ``prefixItems``, ``items``,
+    ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref`` within the schema, which may be recursive.
+
+    What cannot be checked is reported too, as in ``$.id: unchecked pattern``: any other restricting keyword, a
+    pattern that Java rejects, and a ``$ref`` that leads nowhere or in a circle. Annotations like ``format`` pass.
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.concat(state["found"], F.flatten(F.transform(state["nodes"], _violations)))
-        return _state(F.flatten(F.transform(state["nodes"], _children)), found)
+        found = F.flatten(F.transform(state["nodes"], lambda node: _findings(node, schema)))
+        children = F.flatten(F.transform(state["nodes"], lambda node: _children(node, schema)))
+        return F.when(F.size(state["nodes"]) > 0, _state(children, F.concat(state["found"], found))).otherwise(state)
 
-    # Each level of the value that can be checked needs another object in the schema.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = _state(F.array(_node(F.lit("$"), value, schema)), F.array())
-    return F.aggregate(levels, start, descend, lambda state: F.sort_array(state["found"]))
+    # Each level needs another object of the schema. Only a reference lets a deeper value use them again.
+    depth = F.when(F.to_json(schema).contains('"$ref"'), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
+    levels = (F.regexp_count(F.to_json(schema), F.lit(r"\{")) + 1) * (F.coalesce(depth, F.lit(0)) + 1)
+    root = _node(F.lit(_ROOT), F.lit(_ROOT), F.lit("$"), value, schema, F.array())
+    start = _state(F.array(root), F.array())
+    return F.aggregate(F.sequence(F.lit(1), levels), start, descend, lambda state: _decided(state["found"]))
 
 
 def _state(nodes: Column, found: Column) -> Column:
-    node = "struct<path: string, value: variant, schema: variant>"
-    return F.struct(nodes, found).cast(f"struct<nodes: array<{node}>, found: array<string>>")
+    nodes = F.filter(nodes, lambda node: node["schema"].isNotNull())
+    return F.struct(nodes, found).cast(f"struct<nodes: array<{_NODE}>, found: array<{_FINDING}>>")
+
 
+def _node(node_id: Column, option: Column, path: Column, value: Column, schema: Column, refs: Column) -> Column:
+    """A ``_NODE``. The schema ``false`` becomes a keyword that every value violates, and ``true`` becomes null."""
+    forbidden = F.when(F.to_json(schema) == "false", F.create_map(F.lit("not allowed"), schema))
+    keywords = F.coalesce(schema.try_cast(_OBJECT), forbidden)
+    fields = {"id": node_id, "option": option, "path": path, "value": value, "schema": keywords, "refs": refs}
+    return F.struct(*named(fields))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
 
+def _child_id(node: Column, keyword: Column, which: Column) -> Column:
+    return F.xxhash64(node["id"], keyword, which)
 
-def _keyword(node: Column, name: str, data_type: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", data_type)
 
+def _keyword(node: Column, name: str) -> Column:
+    return F.try_element_at(node["schema"], F.lit(name))
 
-def _children(node: Column) -> Column:
-    """The fields or elements of a value for which its schema has a schema."""
 
-    def field(entry: Column) -> Column:
-        declared = F.try_element_at(_keyword(node, "properties", _OBJECT), entry["key"])
-        schema = F.coalesce(declared, _keyword(node, "additionalProperties", "variant"))
-        return _node(F.concat(node["path"], F.lit("."), entry["key"]), entry["value"], schema)
+def _pick(name: Column, cases: Mapping[str, Column]) -> Column:
+    """The case of that name, or null. The others are not evaluated."""
+    (first, result), *others = cases.items()
+    return reduce(lambda picked, case: picked.when(name == case[0], case[1]), others, F.when(name == first, result))
+
+
+def _children(node: Column, root: Column) -> Column:
+    """The fields or elements of a value with their schemas, and the value itself with each further schema."""
+
+    def part(which: Column, step: Column, value: Column, schema: Column) -> Column:
+        part_id, path = _child_id(node, F.lit("part"), which), F.concat(node["path"], step)
+        return F.when(value.isNotNull(), _node(part_id, node["option"], path, value, schema, F.array()))
+
+    def field(name: Column, value: Column, declared: Column) -> Column:
+        other = F.when(_keyword(node, "patternProperties").isNull(), _keyword(node, "additionalProperties"))
+        return part(name, F.concat(F.lit("."), name), value, F.coalesce(declared, other))
 
     def element(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
-
-    fields = F.transform(F.map_entries(node["value"].try_cast(_OBJECT)), field)
-    children = F.coalesce(fields, F.transform(node["value"].try_cast(_ARRAY), element), F.array())
-    return F.filter(children, lambda child: child["schema"].isNotNull())
-
-
-def _violations(node: Column) -> Column:
-    """The keywords that a value itself violates."""
-    value, spelled = node["value"], F.coalesce(F.to_json(node["value"]), F.lit("null"))
-    opening = F.left(spelled, F.lit(1))
-    number = F.when(F.contains(F.lit("-0123456789"), opening), value.try_cast("double"))
-    length = F.when(opening == '"', F.length(value.try_cast("string")))
-
-    def has_type(name: Column) -> Column:
-        return (
-            F.when(name == "string", opening == '"')
-            .when(name == "object", opening == "{")
-            .when(name == "array", opening == "[")
-            .when(name == "boolean", opening.isin("t", "f"))
-            .when(name == "null", opening == "n")
-            .when(name == "number", number.isNotNull())
-            .otherwise((name == "integer") & (number % 1).eqNullSafe(0))
-        )
+        schema = F.coalesce(F.get(_keyword(node, "prefixItems").try_cast(_ARRAY), index), _keyword(node, "items"))
+        return part(index, F.concat(F.lit("["), index.cast("string"), F.lit("]")), value, schema)
+
+    def further(entry: Column) -> Column:
+        keyword, rule = entry["key"], entry["value"]
+
+        def again(schema: Column, index: Column) -> Column:
+            own = _child_id(node, keyword, index)
+            option = F.when(keyword.isin(*_CHOICES), own).otherwise(node["option"])
+            refs = F.when(keyword == "$ref", F.array_append(node["refs"], _string(rule))).otherwise(node["refs"])
+            return _node(own, option, node["path"], node["value"], schema, refs)
+
+        schemas = F.when(keyword == "$ref", F.array(_referenced(node, rule, root)))
+        return F.transform(schemas.when(keyword.isin("allOf", *_CHOICES), _listed(rule)).otherwise(F.array()), again)
+
+    declared = F.coalesce(_keyword(node, "properties").try_cast(_OBJECT), F.create_map().cast(_OBJECT))
+    fields = F.map_values(F.map_zip_with(node["value"].try_cast(_OBJECT), declared, field))
+    parts = F.coalesce(fields, F.transform(node["value"].try_cast(_ARRAY), element), F.array())
+    return F.concat(parts, F.flatten(F.transform(F.map_entries(node["schema"]), further)))
+
+
+def _referenced(node: Column, rule: Column, root: Column) -> Column:
+    """The part of the whole schema that a pointer like ``#/$defs/point`` names, unless it was just followed."""
+
+    def enter(schema: Column, step: Column) -> Column:
+        name = F.replace(F.replace(step, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(schema.try_cast(_ARRAY), step.try_cast("int"))
+        return F.coalesce(F.try_element_at(schema.try_cast(_OBJECT), name), element)
+
+    steps = F.split(_string(rule), "/")
+    usable = (F.get(steps, 0) == "#") & ~F.array_contains(node["refs"], _string(rule))
+    return F.when(usable, F.aggregate(F.slice(steps, 2, F.size(steps)), root, enter))
+
 
-    one_type = _keyword(node, "type", "string")
-    types = F.coalesce(_keyword(node, "type", "array<string>"), F.when(one_type.isNotNull(), F.array(one_type)))
+def _findings(node: Column, root: Column) -> Column:
+    """The keywords that a value itself violates, those that cannot be checked, and its choices."""
+
+    def of(entry: Column) -> Column:
+        keyword, rule = entry["key"], entry["value"]
+
+        def finding(form: str, name: Column, option: Column = node["option"], options: Column = F.lit(None)) -> Column:
+            fault = F.concat(node["path"], F.format_string(form, name))
+            return F.struct(option, fault, keyword, options).cast(_FINDING)
+
+        absent = F.array_except(rule.try_cast("array<string>"), F.map_keys(node["value"].try_cast(_OBJECT)))
+        options = F.transform(_listed(rule), lambda _, index: _child_id(node, keyword, index))
+        unusable = {"$ref": _referenced(node, rule, root).isNull(), "pattern": _pattern(rule).isNull()}
+        unchecked = keyword.isin(_UNCHECKED) | _pick(keyword, unusable)
+        found = (
+            F.when(keyword == "required", F.transform(absent, lambda name: finding(".%s: required", name)))
+            .when(keyword.isin(*_CHOICES), F.array(finding(": %s", keyword, options=options)))
+            .when(unchecked, F.array(finding(": unchecked %s", keyword, F.lit(_ROOT))))
+            .when(_violates(node["value"], keyword, rule), F.array(finding(": %s", keyword)))
+        )
+        return F.coalesce(found, F.array())
+
+    return F.flatten(F.transform(F.map_entries(node["schema"]), of))
+
+
+def _violates(value: Column, keyword: Column, rule: Column) -> Column:
+    """Whether a value breaks a rule. Null if the keyword says nothing about values of its type."""
+    spelled, number, bound, length = _spelled(value), _number(value), _number(rule), F.length(_string(value))
+    items, names = value.try_cast(_ARRAY), F.map_keys(value.try_cast(_OBJECT))
+    opening, multiple = F.left(spelled, F.lit(1)), F.try_divide(number, bound)
+    types = {
+        "string": opening == '"',
+        "object": opening == "{",
+        "array": opening == "[",
+        "integer": number % 1 == 0,
+        "number": number.isNotNull(),
+        "boolean": opening.isin("t", "f"),
+        "null": opening == "n",
+    }
+    repeats = F.array_size(F.array_distinct(F.transform(items, _spelled))) < F.array_size(items)
     broken = {
-        "not allowed": node["schema"].try_cast("boolean").eqNullSafe(False),
-        "type": ~F.exists(types, has_type),
-        "enum": ~F.exists(_keyword(node, "enum", _ARRAY), lambda option: F.to_json(option) == spelled),
-        "minimum": _keyword(node, "minimum", "double") > number,
-        "maximum": _keyword(node, "maximum", "double") < number,
-        "minLength": _keyword(node, "minLength", "int") > length,
-        "maxLength": _keyword(node, "maxLength", "int") < length,
+        "type": ~F.exists(_listed(rule), lambda name: _pick(name.try_cast("string"), types).eqNullSafe(True)),
+        "enum": ~F.exists(rule.try_cast(_ARRAY), lambda option: _spelled(option) == spelled),
+        "const": _spelled(rule) != spelled,
+        "minimum": number < bound,
+        "maximum": number > bound,
+        "exclusiveMinimum": number <= bound,
+        "exclusiveMaximum": number >= bound,
+        "multipleOf": F.abs(multiple - F.rint(multiple)) > 1e-15 * F.abs(multiple),
+        "minLength": length < bound,
+        "maxLength": length > bound,
+        "pattern": ~F.regexp_like(_string(value), _string(rule)),
+        "minItems": F.array_size(items) < bound,
+        "maxItems": F.array_size(items) > bound,
+        "uniqueItems": (_spelled(rule) == "true") & repeats,
+        "minProperties": F.array_size(names) < bound,
+        "maxProperties": F.array_size(names) > bound,
+        "not allowed": F.lit(True),
     }
-    own = F.array_compact(F.array([F.when(condition, f": {keyword}") for keyword, condition in broken.items()]))
-    absent = F.array_except(_keyword(node, "required", "array<string>"), F.map_keys(value.try_cast(_OBJECT)))
-    absent = F.transform(F.coalesce(absent, F.array()), lambda name: F.format_string(".%s: required", name))
-    return F.transform(F.concat(own, absent), lambda fault: F.concat(node["path"], fault))
+    return _pick(keyword, broken)
+
+
+def _decided(found: Column) -> Column:
+    """The faults of the whole value. A choice was found before all that lies below it, so they go in reverse."""
+
+    def decide(faults: Column, choice: Column) -> Column:
+        met = F.size(F.array_except(choice["options"], faults["option"]))
+        broken = _pick(choice["keyword"], {"anyOf": met == 0, "oneOf": met != 1, "not": met > 0})
+        return F.when(broken, F.array_append(faults, choice)).otherwise(faults)
+
+    choices = F.reverse(F.filter(found, lambda finding: finding["options"].isNotNull()))
+    faults = F.aggregate(choices, F.filter(found, lambda finding: finding["options"].isNull()), decide)
+    return F.sort_array(F.array_distinct(F.filter(faults, lambda fault: fault["option"] == _ROOT)["fault"]))
+
+
+def _spelled(value: Column) -> Column:
+    return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def _number(value: Column) -> Column:
+    return F.when(F.contains(F.lit("-0123456789"), F.left(F.to_json(value), F.lit(1))), value.try_cast("double"))
+
+
+def _string(value: Column) -> Column:
+    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+
+
+def _listed(rule: Column) -> Column:
+    return F.coalesce(rule.try_cast(_ARRAY), F.array(rule))
+
+
+def _pattern(rule: Column) -> Column:
+    """A regular expression, or null for one that would fail the job."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), _string(rule))

@@ -38,6 +38,13 @@ def outline(row: dict) -> list[str]:
     return [f"{entry.get('role')} {entry.get('id', '')}".strip() for entry in json.loads(row["json"])["messages"]]
 
 
+def assert_violations(spark, cases: list[tuple]) -> None:
+    rows = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(cases)]
+    violations = schema_violations(parse_strictly(F.col("value")), parse_strictly(F.col("schema")))
+    found = small_frame(spark, rows, "number int, schema string, value string").select("number", violations)
+    assert [faults for _, faults in sorted(found.collect())] == [expected for *_, expected in cases]
+
+
 def test_a_transcript_is_canonical_json_made_without_python(spark, capsys):
     rows = [
         (1, 3, "assistant", "It is 3.", [], None),
@@ -128,7 +135,52 @@ def test_schema_keywords_at_any_depth(spark):
             ["$.a.b[1].x: minimum", "$.a.b[2].x: required", "$.a.b[2].y: not allowed"],
         ),
     ]
-    rows = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(cases)]
-    violations = schema_violations(parse_strictly(F.col("value")), parse_strictly(F.col("schema")))
-    found = small_frame(spark, rows, "number int, schema string, value string").select("number", violations)
-    assert [faults for _, faults in sorted(found.collect())] == [expected for *_, expected in cases]
+    assert_violations(spark, cases)
+
+
+def test_bounds_patterns_and_tuples(spark):
+    pair = {"prefixItems": [{"type": "string"}, {"const": {"a": 1}}], "items": False}
+    cases = [
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 2}, 1, ["$: exclusiveMinimum"]),
+        ({"exclusiveMinimum": 1, "exclusiveMaximum": 2}, 2, ["$: exclusiveMaximum"]),
+        ({"items": {"multipleOf": 0.01}}, [0.07, 19.99, 0, 0.075, "x"], ["$[3]: multipleOf"]),
+        ({"items": {"pattern": "^[a-z]+-\\d"}}, ["ab-1x", "Ab-1", 5], ["$[1]: pattern"]),
+        ({"minItems": 3, "uniqueItems": True}, [{"a": 1, "b": 2}, {"b": 2, "a": 1}], ["$: minItems", "$: uniqueItems"]),
+        ({"maxItems": 2, "uniqueItems": True}, [1, "1", True], ["$: maxItems"]),
+        ({"minProperties": 1, "minItems": 1}, {}, ["$: minProperties"]),
+        ({"maxProperties": 0}, {"a": None}, ["$: maxProperties"]),
+        ({"const": None}, 0, ["$: const"]),
+        (pair, ["x", {"a": 1.0}], []),
+        (pair, [1, {}, None], ["$[0]: type", "$[1]: const", "$[2]: not allowed"]),
+        (True, 1, []),
+        (False, 1, ["$: not allowed"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_choices_and_references(spark):
+    optional = {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}]}
+    link = {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}, "next": optional}}
+    chain = {"$defs": {"a/b": link}, "$ref": "#/$defs/a~1b"}
+    either = {"items": {"oneOf": [{"multipleOf": 2}, {"multipleOf": 3}]}}
+    cases = [
+        (chain, {"n": 1, "next": {"n": 2, "next": {"n": 3, "next": None}}}, []),
+        (chain, {"n": 1, "next": {"n": 2, "next": {"n": 3, "next": {"n": "4"}}}}, ["$.next: anyOf"]),
+        (either, [2, 3, 5, 6], ["$[2]: oneOf", "$[3]: oneOf"]),
+        ({"items": {"not": {"anyOf": [False, {"not": {"type": "string"}}]}}}, ["a", 1], ["$[1]: not"]),
+        ({"allOf": [{"minimum": 5}, {"$ref": "#/allOf/0"}, {"type": "string"}]}, 1, ["$: minimum", "$: type"]),
+        ({"type": "array", "items": {"$ref": "#"}}, [[[[[[[1]]]]]]], ["$[0][0][0][0][0][0][0]: type"]),
+    ]
+    assert_violations(spark, cases)
+
+
+def test_what_cannot_be_checked_is_reported(spark):
+    cases = [
+        ({"pattern": "("}, "a", ["$: unchecked pattern"]),
+        ({"$ref": "other.json#/a"}, 1, ["$: unchecked $ref"]),
+        ({"allOf": [{"$ref": "#"}, {"$ref": "#"}]}, [[1]], ["$: unchecked $ref"]),
+        ({"anyOf": [{"contains": {"const": 1}}]}, [2], ["$: unchecked contains"]),
+        ({"patternProperties": {"a": {}}, "additionalProperties": False}, {"a": 1}, ["$: unchecked patternProperties"]),
+        ({"format": "date", "description": "a day", "properties": {"if": {}}}, "soon", []),
+    ]
+    assert_violations(spark, cases)
