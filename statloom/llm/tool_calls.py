@@ -6,18 +6,16 @@ calls that it depends on, is followed directly by its result, and has been check
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial, reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import named
+from statloom.llm.call_order import call_key, order_long, order_short
 from statloom.llm.corpus import workspace
 from statloom.llm.json_values import parse_strictly, schema_violations
 from statloom.operators.groups import number_rows
 from statloom.operators.joins import attach, broadcast_if_small
-from statloom.sources.scratch import Scratch, stash
+from statloom.sources.scratch import stash
 
 MESSAGE_COLUMNS = (
     "conv_id bigint, turn bigint, role string, text string, "
@@ -47,10 +45,8 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     tie = F.xxhash64(F.to_json(F.struct("role", F.md5("text").alias("text"), "tool_calls", "tool_call_id")))
     place = _struct(turn=F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)), tie=tie, index=F.lit(-1))
     logged = messages.select("conv_id", *content, place.alias("place"))
-    with workspace(messages.sparkSession) as scratch:
-        links = stash(_link(_calls(logged), _results(logged), scratch))
     schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")))
-    parts = _in_parts(logged, partial(_entries, links=links, schemas=schemas.toDF("name", "parameters")), part_entries)
+    parts = _in_parts(logged, schemas.toDF("name", "parameters"), part_entries)
     transcripts = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     return transcripts.selectExpr(
         "conv_id",
@@ -63,78 +59,64 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     )
 
 
-def _struct(**fields: Column) -> Column:
-    return F.struct(*named(fields))
+def _in_parts(logged: DataFrame, schemas: DataFrame, part_entries: int) -> DataFrame:
+    """All entries with their ``part``. Only conversations that may need several are ranked, across the cluster."""
+    with workspace(logged.sparkSession) as scratch:
+        sizes = logged.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
+        long_ids = stash(sizes.where(F.col("entries") > part_entries).selectExpr("conv_id AS long_id"))
+        long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
+        short, long = logged.join(long_ids, is_long, "anti"), logged.join(long_ids, is_long, "semi")
+        whole = _entries(short, order_short(_calls(short)), schemas).selectExpr("*", "0L AS part")
+        if long_ids.isEmpty():
+            return whole
+        entries = _entries(long, order_long(_calls(long), scratch), schemas).distinct()
+    ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
+    return whole.unionByName(ranked.selectExpr("conv_id", "entry", f"(number - 1) div {part_entries} AS part"))
 
 
-def _key(call_id: str) -> Column:
-    return _struct(conv_id=F.col("conv_id"), id=F.col(call_id)).alias("key")
+def _struct(**fields: Column) -> Column:
+    return F.struct(*named(fields))
 
 
 def _calls(logged: DataFrame) -> DataFrame:
     calls = logged.select("conv_id", "place", F.posexplode("tool_calls"))
-    place = F.col("place").withField("index", F.col("pos")).alias("place")
-    return calls.select("conv_id", "col.*", _key("col.id"), place)
+    return calls.select("conv_id", "col.*", F.col("place").withField("index", F.col("pos")).alias("place"))
 
 
 def _results(logged: DataFrame) -> DataFrame:
-    results = logged.where(_IS_RESULT).withColumnRenamed("tool_call_id", "id")
-    return results.select("conv_id", "id", "text", _key("id"), "place")
-
-
-def _link(calls: DataFrame, results: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each id: where its first call and first result were logged, and where the call belongs."""
-    firsts = calls.where("id IS NOT NULL").groupBy("key").agg(F.min(F.struct("place", "after")).alias("call"))
-    firsts = scratch.stash(firsts.select("key", "call.*"))
-    answers = results.where("id IS NOT NULL").groupBy("key").agg(F.min("place").alias("result_place"))
-
-    needs = firsts.select("key", F.col("place").alias("anchor"), F.explode(F.array_distinct("after")).alias("id"))
-    needs = needs.select("key", "anchor", F.col("key").withField("id", F.col("id")).alias("needed"))
-    places = firsts.selectExpr("key AS needed", "place AS needed_anchor")
-    edges = _postponed(scratch.stash(attach(needs, places, ["needed"], "left")), scratch)
-    dangling = F.bool_or(F.isnull("needed_anchor")).alias("dangling")
-    moves = edges.groupBy("key").agg(F.max("anchor").alias("anchor"), dangling)
-
-    for details in (moves, _levels(edges.where("anchor = needed_anchor"), scratch)):
-        firsts = firsts.join(details.hint("shuffle_hash"), "key", "left")
-    return firsts.join(answers.hint("shuffle_hash"), "key", "full").selectExpr(
-        "key",
-        "place AS call_place",
-        "result_place",
-        "coalesce(anchor, place) AS anchor",
-        "coalesce(level, 0) AS level",
-        "dangling",
-        "cyclic",
-    )
+    return logged.where(_IS_RESULT).selectExpr("conv_id", "tool_call_id AS id", "text", "place")
+
+
+def _entries(logged: DataFrame, moves: DataFrame, schemas: DataFrame) -> DataFrame:
+    calls, results = _calls(logged).drop("after"), _results(logged)
+    links = stash(_link(calls, results, moves))
+    calls = attach(_linked(calls, links, "call"), schemas, ["name"], "left")
+    results = _linked(results, links, "result")
+    return _message_entries(logged).unionByName(_call_entries(calls)).unionByName(_result_entries(results))
 
 
-def _postponed(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Move each call's ``anchor`` to the latest place of any call that it depends on, directly or not.
+def _link(calls: DataFrame, results: DataFrame, moves: DataFrame) -> DataFrame:
+    """For each id, its first call, its first result and where they belong: a hash join, with one shuffle a side.
 
-    A log that is in order takes no round at all. Otherwise there is one for each link in the longest chain of
-    calls that have to move.
+    Each side is reduced to its first row per id before that shuffle, so an id that is reused cannot swamp a task.
     """
-    while not (late := edges.where("needed_anchor > anchor")).isEmpty():
-        moved = late.groupBy("key").agg(F.max("needed_anchor").alias("moved"))
-        for end, anchor in (("key", "anchor"), ("needed", "needed_anchor")):
-            edges = attach(edges, moved.toDF(end, "moved"), [end], "left")
-            edges = edges.withColumn(anchor, F.coalesce("moved", anchor)).drop("moved")
-        edges = scratch.stash(edges)
-    return edges
-
-
-def _levels(waiting: DataFrame, scratch: Scratch) -> DataFrame:
-    """Kahn's algorithm on the edges between calls with one anchor. What never stops waiting is ``cyclic``."""
-    levels, count = [], waiting.count()
-    while count or not levels:
-        blocked = waiting.select("key").distinct()
-        waiting, before = scratch.stash(attach(waiting, blocked.toDF("needed"), ["needed"])), count
-        count = waiting.count()
-        levels.append(blocked.withColumns({"level": F.lit(len(levels) + 1), "cyclic": F.lit(count == before)}))
-        if count == before:
-            break
-    levels = reduce(DataFrame.unionByName, levels).groupBy("key")
-    return levels.agg(F.max("level").alias("level"), F.bool_or("cyclic").alias("cyclic"))
+
+    def firsts(rows: DataFrame, kind: str, *content: str) -> DataFrame:
+        first, last = F.min(F.struct("place", *content)).alias("first"), F.max("place").alias("last")
+        found = rows.where("id IS NOT NULL").select(call_key(), "place", *content).groupBy("key").agg(first, last)
+        found = found.selectExpr("key", "first.*", f"first.place != last AS more_{kind}s")
+        return found.withColumnRenamed("place", f"{kind}_place")
+
+    calls = firsts(calls, "call", "name", "arguments").join(moves.hint("shuffle_hash"), "key", "left")
+    return firsts(results, "result", "text").join(calls.hint("shuffle_hash"), "key", "full")
+
+
+def _linked(rows: DataFrame, links: DataFrame, kind: str) -> DataFrame:
+    """All calls or all results: the first of each id with its link, and without one those that lack or reuse an id."""
+    firsts = links.selectExpr("*", "key.*", f"{kind}_place AS place").where("place IS NOT NULL")
+    reused = links.where(f"more_{kind}s").selectExpr("key", f"{kind}_place AS first_place")
+    others = attach(rows.select("*", call_key()), reused, ["key"], "left").where("id IS NULL OR place != first_place")
+    return firsts.unionByName(others, allowMissingColumns=True)
 
 
 def _entry(order: Column, fields: dict[str, Column], problems: Column, is_call: bool = False) -> list[Column]:
@@ -143,10 +125,10 @@ def _entry(order: Column, fields: dict[str, Column], problems: Column, is_call:
     return [F.col("conv_id"), _struct(order=order, json=text, problems=problems, is_call=F.lit(is_call)).alias("entry")]
 
 
-def _order(anchor: str = "place", level: Column | None = None, place: str = "place", step: int = 0) -> Column:
-    """A position in a transcript; by default, where the row was logged."""
-    level = F.lit(0) if level is None else level
-    return _struct(anchor=F.col(anchor), level=level, place=F.col(place), step=F.lit(step))
+def _order(place: str = "place", step: int = 0, linked: bool = False) -> Column:
+    """A position in a transcript: a place in the log, unless the row is ``linked`` to a call that had to move."""
+    anchor, level = (F.coalesce("anchor", place), F.zeroifnull("level")) if linked else (F.col(place), F.lit(0))
+    return _struct(anchor=anchor, level=level, place=F.col(place), step=F.lit(step))
 
 
 def _problems(conditions: dict[str, Column], *more: Column) -> Column:
@@ -154,16 +136,6 @@ def _problems(conditions: dict[str, Column], *more: Column) -> Column:
     return F.transform(found, lambda problem: F.concat_ws(": ", "id", problem))
 
 
-def _entries(logged: DataFrame, links: DataFrame, schemas: DataFrame) -> DataFrame:
-    def linked(rows: DataFrame, place: str) -> DataFrame:
-        # Only the first call and result of an id have a link. Joining by place too spreads an id that is reused.
-        return rows.join(links.withColumn("place", F.col(place)).hint("shuffle_hash"), ["key", "place"], "left")
-
-    calls = linked(attach(_calls(logged), schemas, ["name"], "left"), "call_place")
-    results = linked(_results(logged), "result_place")
-    return _message_entries(logged).unionByName(_call_entries(calls)).unionByName(_result_entries(results))
-
-
 def _message_entries(logged: DataFrame) -> DataFrame:
     said = logged.where(f"NOT ({_IS_RESULT}) AND (text != '' OR coalesce(array_size(tool_calls), 0) = 0)")
     fields = {"role": F.col("role"), "content": F.col("text")}
@@ -186,28 +158,14 @@ def _call_entries(calls: DataFrame) -> DataFrame:
         "arguments are not JSON": value.isNull(),
     }
     violations = F.coalesce(F.when(value.isNotNull(), schema_violations(value, F.col("schema"))), F.array())
-    order = F.when(first, _order("anchor", F.col("level"))).otherwise(_order())
     arguments = F.coalesce(value, F.col("arguments").cast("variant"))
     fields = {"role": F.lit("tool_call"), "id": F.col("id"), "name": F.col("name"), "arguments": arguments}
-    return calls.select(_entry(order, fields, _problems(conditions, violations), is_call=True))
+    return calls.select(_entry(_order(linked=True), fields, _problems(conditions, violations), is_call=True))
 
 
 def _result_entries(results: DataFrame) -> DataFrame:
     answers, repeated = F.isnotnull("call_place"), F.isnotnull("id") & F.isnull("result_place")
     problems = _problems({"result without call": ~answers & ~repeated, "repeated result": repeated})
-    order = F.when(answers, _order("anchor", F.col("level"), "call_place", step=1)).otherwise(_order())
+    order = F.when(answers, _order("call_place", step=1, linked=True)).otherwise(_order())
     fields = {"role": F.lit("tool_result"), "id": F.col("id"), "content": F.col("text")}
     return results.select(_entry(order, fields, problems))
-
-
-def _in_parts(logged: DataFrame, entries_of: Callable[[DataFrame], DataFrame], part_entries: int) -> DataFrame:
-    """All entries with their ``part``. Only conversations that may need several are ranked, across the cluster."""
-    sizes = logged.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
-    long = stash(sizes.where(F.col("entries") > part_entries).selectExpr("conv_id AS long_id"))
-    if long.isEmpty():
-        return entries_of(logged).selectExpr("*", "0L AS part")
-    long, is_long = broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id"))
-    entries = entries_of(logged.join(long, is_long, "semi")).distinct()
-    ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
-    cut = ranked.selectExpr("conv_id", "entry", f"(number - 1) div {part_entries} AS part")
-    return entries_of(logged.join(long, is_long, "anti")).selectExpr("*", "0L AS part").unionByName(cut)

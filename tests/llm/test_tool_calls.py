@@ -8,8 +8,10 @@ import random
 from pyspark.sql import functions as F
 
 from statloom.frames import small_frame
+from statloom.llm.call_order import order_long, order_short
 from statloom.llm.json_values import parse_strictly, schema_violations
 from statloom.llm.tool_calls import MESSAGE_COLUMNS, format_chats
+from statloom.sources.scratch import Scratch
 from tests.llm.support import by_id, with_clashes
 from tests.support import physical_plan
 
@@ -114,6 +116,32 @@ def test_calls_follow_their_dependencies_also_across_parts(spark):
     ]
 
 
+def test_long_chains_take_no_rounds_in_a_conversation_of_one_part(spark):
+    chain = [call(f"c{number}", [f"c{number - 1}"] if number else None) for number in range(300)]
+    backwards = [calling(1, -turn, link) for turn, link in enumerate(chain)]
+    head_last = [calling(2, turn or 300, link) for turn, link in enumerate(chain)]
+    found = by_id(formatted(spark, backwards + head_last), "conv_id")
+    assert outline(found[1]) == outline(found[2]) == [f"tool_call c{number}" for number in range(300)]
+
+
+def test_short_and_long_conversations_are_ordered_alike(spark):
+    rng, ids = random.Random(5), [*"abcde", None]
+    rows = [
+        (conv_id, rng.choice(ids), rng.choice([None, *(rng.sample(ids, count) for count in range(3))]), place)
+        for conv_id in [None, *range(200)]
+        for place in range(6)
+    ]
+    calls = small_frame(spark, rows, "conv_id bigint, id string, after array<string>, place int")
+
+    def summary(moves) -> dict:
+        return {row.key: (row.anchor, row.dangling, "cyclic" if row.cyclic else row.level) for row in moves.collect()}
+
+    with Scratch(spark) as scratch:
+        expected = summary(order_long(calls, scratch))
+    assert summary(order_short(calls)) == expected
+    assert {level for *_, level in expected.values()} >= {0, 1, 2, "cyclic"}
+
+
 def test_schema_keywords_at_any_depth(spark):
     point = {"type": "object", "required": ["x"], "additionalProperties": False, "properties": {"x": {"minimum": 0}}}
     cases = [
