@@ -40,8 +40,15 @@ def parse_strictly(text: Column) -> Column:
     return F.when(F.try_variant_get(items, "$[1]", "string") == mark, F.try_variant_get(items, "$[0]", "variant"))
 
 
+def parse_schema(text: Column) -> Column:
+    """A JSON Schema, ready for ``schema_violations``; null if it is no JSON. Do this once, not for every value."""
+    root = parse_strictly(text)
+    objects, refers = F.regexp_count(text, F.lit(r"\{")), F.to_json(root).contains('"$ref"')
+    return F.when(root.isNotNull(), F.struct(*named({"root": root, "objects": objects, "refers": refers})))
+
+
 def schema_violations(value: Column, schema: Column) -> Column:
-    """What is wrong with a variant by a variant JSON Schema (2020-12), as sorted texts like ``$.items[2].id: type``.
+    """What is wrong with a variant by a parsed JSON Schema (2020-12), as sorted texts like ``$.items[2].id: type``.
 
     Checked at any depth are ``type``, ``enum``, ``const``, the bounds on numbers and sizes, ``multipleOf``,
     ``pattern``, ``uniqueItems``, ``required``, ``properties``, ``additionalProperties``, ``prefixItems``, ``items``,
@@ -52,14 +59,14 @@ def schema_violations(value: Column, schema: Column) -> Column:
     """
 
     def descend(state: Column, _: Column) -> Column:
-        found = F.flatten(F.transform(state["nodes"], lambda node: _findings(node, schema)))
-        children = F.flatten(F.transform(state["nodes"], lambda node: _children(node, schema)))
+        found = F.flatten(F.transform(state["nodes"], lambda node: _findings(node, schema["root"])))
+        children = F.flatten(F.transform(state["nodes"], lambda node: _children(node, schema["root"])))
         return F.when(F.size(state["nodes"]) > 0, _state(children, F.concat(state["found"], found))).otherwise(state)
 
     # Each level needs another object of the schema. Only a reference lets a deeper value use them again.
-    depth = F.when(F.to_json(schema).contains('"$ref"'), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
-    levels = (F.regexp_count(F.to_json(schema), F.lit(r"\{")) + 1) * (F.coalesce(depth, F.lit(0)) + 1)
-    root = _node(F.lit(_ROOT), F.lit(_ROOT), F.lit("$"), value, schema, F.array())
+    depth = F.when(schema["refers"], F.regexp_count(F.to_json(value), F.lit(r"[\[{]")))
+    levels = (schema["objects"] + 1) * (F.coalesce(depth, F.lit(0)) + 1)
+    root = _node(F.lit(_ROOT), F.lit(_ROOT), F.lit("$"), value, schema["root"], F.array())
     start = _state(F.array(root), F.array())
     return F.aggregate(F.sequence(F.lit(1), levels), start, descend, lambda state: _decided(state["found"]))
 
@@ -71,7 +78,7 @@ def _state(nodes: Column, found: Column) -> Column:
 
 def _node(node_id: Column, option: Column, path: Column, value: Column, schema: Column, refs: Column) -> Column:
     """A ``_NODE``. The schema ``false`` becomes a keyword that every value violates, and ``true`` becomes null."""
-    forbidden = F.when(F.to_json(schema) == "false", F.create_map(F.lit("not allowed"), schema))
+    forbidden = F.when(~schema.try_cast("boolean"), F.create_map(F.lit("not allowed"), schema))
     keywords = F.coalesce(schema.try_cast(_OBJECT), forbidden)
     fields = {"id": node_id, "option": option, "path": path, "value": value, "schema": keywords, "refs": refs}
     return F.struct(*named(fields))
@@ -166,20 +173,20 @@ def _violates(value: Column, keyword: Column, rule: Column) -> Column:
     """Whether a value breaks a rule. Null if the keyword says nothing about values of its type."""
     spelled, number, bound, length = _spelled(value), _number(value), _number(rule), F.length(_string(value))
     items, names = value.try_cast(_ARRAY), F.map_keys(value.try_cast(_OBJECT))
-    opening, multiple = F.left(spelled, F.lit(1)), F.try_divide(number, bound)
+    multiple = F.try_divide(number, bound)
     types = {
-        "string": opening == '"',
-        "object": opening == "{",
-        "array": opening == "[",
+        "string": F.schema_of_variant(value) == "STRING",
+        "object": names.isNotNull(),
+        "array": items.isNotNull(),
         "integer": number % 1 == 0,
         "number": number.isNotNull(),
-        "boolean": opening.isin("t", "f"),
-        "null": opening == "n",
+        "boolean": F.schema_of_variant(value) == "BOOLEAN",
+        "null": F.is_variant_null(value),
     }
     repeats = F.array_size(F.array_distinct(F.transform(items, _spelled))) < F.array_size(items)
     broken = {
         "type": ~F.exists(_listed(rule), lambda name: _pick(name.try_cast("string"), types).eqNullSafe(True)),
-        "enum": ~F.exists(rule.try_cast(_ARRAY), lambda option: _spelled(option) == spelled),
+        "enum": ~F.array_contains(F.transform(rule.try_cast(_ARRAY), _spelled), spelled),
         "const": _spelled(rule) != spelled,
         "minimum": number < bound,
         "maximum": number > bound,
@@ -213,15 +220,16 @@ def _decided(found: Column) -> Column:
 
 
 def _spelled(value: Column) -> Column:
-    return F.coalesce(F.to_json(value), F.lit("null"))
+    """A text that equal values, and only those, share. Strings are spared the escaping, which is slow."""
+    return F.coalesce(F.concat(F.lit('"'), _string(value)), F.to_json(value), F.lit("null"))
 
 
 def _number(value: Column) -> Column:
-    return F.when(F.contains(F.lit("-0123456789"), F.left(F.to_json(value), F.lit(1))), value.try_cast("double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
 def _string(value: Column) -> Column:
-    return F.when(F.to_json(value).startswith('"'), value.try_cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
 def _listed(rule: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.frames import named
 from statloom.llm.call_order import call_key, order_long, order_short
 from statloom.llm.corpus import workspace
-from statloom.llm.json_values import parse_strictly, schema_violations
+from statloom.llm.json_values import parse_schema, parse_strictly, schema_violations
 from statloom.operators.groups import number_rows
 from statloom.operators.joins import attach, broadcast_if_small
 from statloom.sources.scratch import stash
@@ -45,8 +45,9 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     tie = F.xxhash64(F.to_json(F.struct("role", F.md5("text").alias("text"), "tool_calls", "tool_call_id")))
     place = _struct(turn=F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)), tie=tie, index=F.lit(-1))
     logged = messages.select("conv_id", *content, place.alias("place"))
-    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")))
-    parts = _in_parts(logged, schemas.toDF("name", "parameters"), part_entries)
+    schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.max("parameters").alias("parameters"))
+    schemas = schemas.select("name", parse_schema(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
+    parts = _in_parts(logged, schemas.withColumn("declared", F.lit(True)), part_entries)
     transcripts = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     return transcripts.selectExpr(
         "conv_id",
@@ -65,10 +66,11 @@ def _in_parts(logged: DataFrame, schemas: DataFrame, part_entries: int) -> DataF
         sizes = logged.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
         long_ids = stash(sizes.where(F.col("entries") > part_entries).selectExpr("conv_id AS long_id"))
         long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
-        short, long = logged.join(long_ids, is_long, "anti"), logged.join(long_ids, is_long, "semi")
+        short = logged.join(long_ids, is_long, "anti")
         whole = _entries(short, order_short(_calls(short)), schemas).selectExpr("*", "0L AS part")
         if long_ids.isEmpty():
             return whole
+        long = stash(logged.join(long_ids, is_long, "semi"))
         entries = _entries(long, order_long(_calls(long), scratch), schemas).distinct()
     ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
     return whole.unionByName(ranked.selectExpr("conv_id", "entry", f"(number - 1) div {part_entries} AS part"))
@@ -143,9 +145,7 @@ def _message_entries(logged: DataFrame) -> DataFrame:
 
 
 def _call_entries(calls: DataFrame) -> DataFrame:
-    calls = calls.withColumns(
-        {"value": parse_strictly(F.col("arguments")), "schema": parse_strictly(F.col("parameters"))}
-    )
+    calls = calls.withColumn("value", parse_strictly(F.col("arguments")))
     first, value = F.isnotnull("call_place"), F.col("value")
     conditions = {
         "call without id": F.isnull("id"),
@@ -153,8 +153,8 @@ def _call_entries(calls: DataFrame) -> DataFrame:
         "unknown dependency": F.col("dangling"),
         "dependency cycle": F.col("cyclic"),
         "no result": first & F.isnull("result_place"),
-        "unknown tool": F.isnull("parameters"),
-        "unreadable schema": F.isnotnull("parameters") & F.isnull("schema"),
+        "unknown tool": F.isnull("declared"),
+        "unreadable schema": F.col("declared") & F.isnull("schema"),
         "arguments are not JSON": value.isNull(),
     }
     violations = F.coalesce(F.when(value.isNotNull(), schema_violations(value, F.col("schema"))), F.array())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statloom.frames import small_frame
 from statloom.llm.call_order import order_long, order_short
-from statloom.llm.json_values import parse_strictly, schema_violations
+from statloom.llm.json_values import parse_schema, parse_strictly, schema_violations
 from statloom.llm.tool_calls import MESSAGE_COLUMNS, format_chats
 from statloom.sources.scratch import Scratch
 from tests.llm.support import by_id, with_clashes
@@ -42,7 +42,7 @@ def outline(row: dict) -> list[str]:
 
 def assert_violations(spark, cases: list[tuple]) -> None:
     rows = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(cases)]
-    violations = schema_violations(parse_strictly(F.col("value")), parse_strictly(F.col("schema")))
+    violations = schema_violations(parse_strictly(F.col("value")), parse_schema(F.col("schema")))
     found = small_frame(spark, rows, "number int, schema string, value string").select("number", violations)
     assert [faults for _, faults in sorted(found.collect())] == [expected for *_, expected in cases]
 
@@ -67,7 +67,7 @@ def test_a_transcript_is_canonical_json_made_without_python(spark, capsys):
     assert not any(word in physical_plan(transcripts, capsys) for word in ("Python", "InArrow", "InPandas"))
 
 
-def test_every_fault_is_named_and_nothing_is_lost(spark):
+def test_every_fault_is_named_and_nothing_is_lost(spark, both_plans):
     rows = [
         calling(1, 0, call("a", arguments='{"x": "1"}'), call("b", arguments='{"x": 1} more'), call("c", name="cut")),
         *(result(1, 1, call_id) for call_id in "abc"),
