@@ -30,7 +30,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
     Returns per document ``doc_id``, ``class_id`` (the smallest id in its class), ``class_size``, ``n_links`` (the
     other documents that it is linked to, copies included) and ``kept`` (whether it has the class's id). Every link
     is verified, and the expected share of links found is at least ``forest.recall``. No group is capped. Copies
-    cost nothing, but counting the links among n different near copies takes about n * n steps, spread over tasks.
+    cost nothing, and close variants of one text a step each. Every looser member of a group of n takes n steps,
+    spread over tasks.
 
     A text with fewer words than a shingle is one shingle. A null or empty text, or one without words, has no
     links. Rows without an id are left out, rows that share one count once with the greatest of their texts, and

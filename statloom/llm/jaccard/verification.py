@@ -3,6 +3,11 @@
 Intersections are a product of sparse document-by-shingle matrices. A task reduces its product to a link count
 per document and a spanning tree of each connected group. Large clusters are cut into tiles of bounded size.
 Shingles are told apart by 64-bit hashes.
+
+Most of a large cluster needs no products. Take any set C of shingles as its centre, and let a document lack m of
+them and have e others. Two documents then have a similarity of at least (|C| - m - m') / (|C| + e + e'). So all
+with m + t * e <= (1 - t) * |C| / 2 reach the threshold t with each other. They are the cluster's core, whose links
+are simply counted. Only the other documents, the rim, are compared with each other and with the core.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.llm import arrays
@@ -29,6 +34,7 @@ _CELLS_AT_ONCE = 1 << 22
 # Beyond this many tiles, splitting a cluster costs less than comparing all its tiles with each other.
 _CROWDED_TILES = 16
 _BYTES_PER_WORD = 6
+_MEMBER = ["cluster", "doc_id", "copies", "text"]
 
 
 @dataclass(frozen=True)
@@ -57,27 +63,84 @@ def verify(rule: Similarity, members: DataFrame, scratch: Scratch) -> DataFrame:
 
     Each task reports, for every ``doc_id`` that it linked, the ``links`` to other documents counting their
     copies, and a ``root`` that it is connected to. Its first row also has the ``histogram`` over ``levels``.
+    The links within a core come in rows of their own, and are in no histogram.
     """
     members = _with_tiles(rule, members, scratch)
     crowded = members.where(F.col("tiles") > _CROWDED_TILES).drop("tiles")
     if not crowded.isEmpty():
         parts = _with_tiles(rule, _split(rule, crowded, scratch), scratch)
         members = members.where(F.col("tiles") <= _CROWDED_TILES).unionByName(parts)
-    meetings = members.selectExpr(
-        "*", "pmod(xxhash64(doc_id), tiles) AS tile", "explode(sequence(0L, tiles - 1)) AS other"
-    ).selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
+    small = members.where("tiles = 1").selectExpr(*_MEMBER, "0L AS tile", "1L AS partners")
+    if (large := members.where("tiles > 1")).isEmpty():
+        return _meet(rule, small)
+    tiled, proven = _around_cores(rule, scratch.stash(_with_cores(rule, large)))
+    return _meet(rule, small.unionByName(tiled)).unionByName(proven, allowMissingColumns=True)
+
+
+def _meet(rule: Similarity, tiled: DataFrame) -> DataFrame:
+    """Compare each ``tile`` with the first so many ``partners`` among the tiles of its cluster."""
+    meetings = tiled.selectExpr("*", "explode(sequence(0L, partners - 1)) AS other")
+    meetings = meetings.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
     schema = "doc_id bigint, links bigint, root bigint, histogram array<bigint>"
     return meetings.groupBy("cluster", "low", "high").applyInArrow(lambda rows: _compare(rule, rows), schema)
 
 
+def _tile_count(rule: Similarity, among: Column) -> Column:
+    rows, n_bytes = F.count_if(among), F.sum(F.when(among, F.col("n_bytes")))
+    return F.least(F.ceil(F.greatest(rows / rule.tile_rows, n_bytes / _TILE_BYTES)), rows)
+
+
 def _with_tiles(rule: Similarity, members: DataFrame, scratch: Scratch) -> DataFrame:
     members = scratch.stash(members.withColumn("n_bytes", F.length("text")))
-    rows = F.count("doc_id")
-    tiles = F.least(F.ceil(F.greatest(rows / rule.tile_rows, F.sum("n_bytes") / _TILE_BYTES)), rows)
-    large = members.groupBy("cluster").agg(tiles.alias("tiles")).where("tiles > 1")
+    large = members.groupBy("cluster").agg(_tile_count(rule, F.lit(True)).alias("tiles")).where("tiles > 1")
     return attach(members, large, ["cluster"], "left").fillna({"tiles": 1})
 
 
+def _with_cores(rule: Similarity, large: DataFrame) -> DataFrame:
+    """Mark the members of each ``core``. As any centre gives right results, a cluster's first tile chooses it."""
+    large = large.selectExpr(*_MEMBER, "n_bytes", "pmod(xxhash64(doc_id), tiles) AS tile")
+    first_tiles = large.where("tile = 0").groupBy("cluster")
+    centres = first_tiles.applyInArrow(lambda rows: _centre(rule, rows), "cluster bigint, centre binary")
+    centres = attach(large.select("cluster", "tile").distinct(), centres, ["cluster"])
+    tiles = large.unionByName(centres, allowMissingColumns=True).groupBy("cluster", "tile")
+    schema = "cluster bigint, doc_id bigint, copies bigint, text binary, n_bytes int, core boolean"
+    return tiles.applyInArrow(lambda rows: _mark_core(rule, rows), schema)
+
+
+def _centre(rule: Similarity, rows: pa.Table) -> pa.Table:
+    """The shingles that most of the rows have."""
+    holders = HashGroups(_shingle_sets(rule, rows)[0])
+    return pa.table({"cluster": rows["cluster"][:1], "centre": [holders.keys[2 * holders.sizes > len(rows)].tobytes()]})
+
+
+def _mark_core(rule: Similarity, rows: pa.Table) -> pa.Table:
+    centre = np.frombuffer(b"".join(rows["centre"].drop_null().to_pylist()), np.uint64)
+    members = rows.select([*_MEMBER, "n_bytes"]).drop_null()
+    shingles, row = _shingle_sets(rule, members)
+    central = np.isin(shingles, centre)
+    shared, extra = (np.bincount(row[which], minlength=len(members)) for which in (central, ~central))
+    radius = len(centre) - shared + rule.threshold * extra
+    return members.append_column("core", pa.array(2 * radius + 1e-6 < (1 - rule.threshold) * len(centre)))
+
+
+def _around_cores(rule: Similarity, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members that must be compared, in tiles with those of the rim first, and the links within the cores."""
+    clusters = marked.groupBy("cluster").agg(
+        _tile_count(rule, ~F.col("core")).alias("rim_tiles"),
+        _tile_count(rule, F.col("core")).alias("core_tiles"),
+        F.expr("sum(copies) FILTER (WHERE core) AS core_copies"),
+        F.expr("min(doc_id) FILTER (WHERE core) AS root"),
+    )
+    marked = attach(marked, clusters, ["cluster"])
+    tiled = marked.where("rim_tiles > 0").selectExpr(
+        *_MEMBER,
+        "if(core, rim_tiles, 0) + pmod(xxhash64(doc_id), if(core, core_tiles, rim_tiles)) AS tile",
+        "rim_tiles + if(core, 0, core_tiles) AS partners",
+    )
+    linked = marked.where("core AND core_copies > copies")
+    return tiled, linked.selectExpr("doc_id", "core_copies - copies AS links", "root")
+
+
 def _shingle_sets(rule: Similarity, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a shingle and a row, by shingle. No two clusters share a shingle."""
     shingles, counts = Words(rows["text"]).shingles(rule.shingle_words)

@@ -11,7 +11,9 @@ import numpy as np
 import pytest
 
 from statloom.llm.jaccard import Forest, Similarity, near_duplicates
+from statloom.llm.jaccard.verification import verify
 from statloom.llm.jobs import jaccard_join
+from statloom.sources.scratch import Scratch
 from tests.llm.support import by_id, documents, edited, grams, prose, sample_texts, words_of
 
 
@@ -59,6 +61,27 @@ def test_prefixes_shorten_until_the_recall_is_reached(spark, texts, caplog):
     assert first == 24 > last and poor < 0.9 and good >= Forest().recall
 
 
+@pytest.mark.parametrize("most_edits", [1, 9], ids=["only_a_core", "core_and_rim"])
+def test_close_variants_are_linked_without_comparing_them(spark, most_edits):
+    rng = random.Random(8)
+    story = prose(rng, 300)
+    variants = {doc_id: edited(rng, story, 1 + doc_id % most_edits) for doc_id in range(180)}
+    members = documents(spark, variants.items()).selectExpr(
+        "7L AS cluster", "doc_id", "if(doc_id = 0, 3L, 1L) AS copies", "binary(text) AS text"
+    )
+    with Scratch(spark) as scratch:
+        reports = verify(Similarity(tile_rows=20), members, scratch).collect()
+
+    links = Counter({0: 2})
+    for report in reports:
+        links[report.doc_id] += report.links
+    expected = brute_force(variants | dict.fromkeys((-1, -2), variants[0]))
+    assert links == Counter({doc_id: expected[doc_id]["n_links"] for doc_id in variants})
+    counted = {report.doc_id for report in reports if report.histogram is None}
+    assert counted >= set(range(0, 180, most_edits))
+    assert (len(reports) == len(counted) == 180) == (most_edits == 1)
+
+
 def test_a_recall_out_of_reach_is_refused():
     with pytest.raises(ValueError, match="cannot reach"):
         Forest(trees=2).prefix_for(np.array([0.5]), np.ones(1))
