@@ -37,7 +37,8 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     dependency, a cycle, arguments that are no JSON or break the schema, a call without a result, and a result
     without a call or after the first. Identical rows count once. Null turns come last, and equal ones in an order
     fixed by their content. Null fields are left out of the JSON, and a null ``conv_id`` is a conversation like any
-    other. Of tools with one name the greatest schema counts. An empty table gives no rows.
+    other. Of tools with one name the greatest schema counts, and a rule in it that cannot be checked is a problem
+    too; see ``schema_violations``. An empty table gives no rows.
     """
     if part_entries < 1:
         raise ValueError("A part needs room for an entry.")
