@@ -181,6 +181,25 @@ def _send(windows: _Windows, lanes: Lanes, block: int, rows: pa.Table, mail: pa.
     return pa.concat_tables(parcels, promote_options="default")
 
 
+def _trimmed(windows: _Windows, segments: np.ndarray, counts: np.ndarray, copied: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut from both ends of distinct segments the windows that cannot repeat, which spares indexing them.
+
+    Most segments share only their anchor, a common phrase. A window can repeat only if its segment is ``copied``
+    or another window has the same first and last eight bytes. Returns the numbers of the segments of which
+    something is left, their first remaining windows, and the remaining bytes with their lengths.
+    """
+    data, row, at = np.pad(segments.ravel(), (0, windows.width)), arrays.owners(counts), arrays.ranges(0, counts)
+    eights, place, mask = arrays.eight_bytes(data), row * windows.width + at, LOW_BYTES[min(windows.size, 8)]
+    head, tail = eights[place] & mask, eights[place + max(windows.size - 8, 0)] & mask
+    alike = HashGroups(arrays.scramble(arrays.scramble(head) + tail))
+    possible = alike.spread(alike.sizes > 1) | copied[row]
+    row, at = row[possible], at[possible]
+    begins = arrays.changes(row)
+    left, first, last = row[begins], at[begins], at[np.roll(begins, -1)]
+    strings = sliding_window_view(data, windows.width)[left * windows.width + first]
+    return left, first, strings, last - first + windows.size
+
+
 def _find_repeats(windows: _Windows, folder: str, lane: int, parcels: pa.Table) -> pa.Table:
     """Index a lane's distinct segments, and tell each block which of its bytes an earlier document has."""
     sent, noted = windows.parcels.unpack(parcels), _REMOVED.unpack(parcels)
@@ -190,12 +209,13 @@ def _find_repeats(windows: _Windows, folder: str, lane: int, parcels: pa.Table)
     first_holder = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_holder, string, sent.doc_id)
 
-    suffixes = sorted_suffixes(sent.segment[distinct], counts[distinct] + windows.size - 1, windows.size, folder)
+    indexed, skipped, *strings = _trimmed(windows, sent.segment[distinct], counts[distinct], np.bincount(string) > 1)
+    suffixes = sorted_suffixes(*strings, windows.size, folder)
+    segment, window = indexed[suffixes.string], skipped[suffixes.string] + suffixes.offset
     unlike_above = suffixes.common < windows.size
-    earliest = np.minimum.reduceat(first_holder[suffixes.string], np.flatnonzero(unlike_above))
-    window_offsets = arrays.offsets_of(counts[distinct])
-    earliest_holder = np.empty(window_offsets[-1], np.int64)
-    earliest_holder[window_offsets[suffixes.string] + suffixes.offset] = earliest[np.cumsum(unlike_above) - 1]
+    earliest = np.minimum.reduceat(first_holder[segment], np.flatnonzero(unlike_above))
+    window_offsets, earliest_holder = arrays.offsets_of(counts[distinct]), np.repeat(first_holder, counts[distinct])
+    earliest_holder[window_offsets[segment] + window] = earliest[np.cumsum(unlike_above) - 1]
 
     # A place is a block's number and a byte in it, as one integer.
     repeated = earliest_holder[arrays.ranges(window_offsets[string], counts)] < np.repeat(sent.doc_id, counts)
