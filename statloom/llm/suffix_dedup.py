@@ -181,18 +181,20 @@ def _send(windows: _Windows, lanes: Lanes, block: int, rows: pa.Table, mail: pa.
     return pa.concat_tables(parcels, promote_options="default")
 
 
-def _trimmed(windows: _Windows, segments: np.ndarray, counts: np.ndarray, copied: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Cut from both ends of distinct segments the windows that cannot repeat, which spares indexing them.
+def _trimmed(windows: _Windows, segments: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Cut from both ends of distinct segments the windows for which the index could find no equal.
 
-    Most segments share only their anchor, a common phrase. A window can repeat only if its segment is ``copied``
-    or another window has the same first and last eight bytes. Returns the numbers of the segments of which
-    something is left, their first remaining windows, and the remaining bytes with their lengths.
+    Many segments share only their anchor, a common phrase. A window can equal another only if their first, middle
+    and last eight bytes agree. Returns the numbers of the segments of which something is left, their first
+    remaining windows, and the remaining bytes with their lengths.
     """
     data, row, at = np.pad(segments.ravel(), (0, windows.width)), arrays.owners(counts), arrays.ranges(0, counts)
     eights, place, mask = arrays.eight_bytes(data), row * windows.width + at, LOW_BYTES[min(windows.size, 8)]
-    head, tail = eights[place] & mask, eights[place + max(windows.size - 8, 0)] & mask
-    alike = HashGroups(arrays.scramble(arrays.scramble(head) + tail))
-    possible = alike.spread(alike.sizes > 1) | copied[row]
+    keys, tail = np.zeros(len(place), np.uint64), max(windows.size - 8, 0)
+    for step in (0, tail // 2, tail):
+        keys = arrays.scramble(keys + (eights[place + step] & mask))
+    alike = HashGroups(keys)
+    possible = alike.spread(alike.sizes > 1)
     row, at = row[possible], at[possible]
     begins = arrays.changes(row)
     left, first, last = row[begins], at[begins], at[np.roll(begins, -1)]
@@ -209,7 +211,7 @@ def _find_repeats(windows: _Windows, folder: str, lane: int, parcels: pa.Table)
     first_holder = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(first_holder, string, sent.doc_id)
 
-    indexed, skipped, *strings = _trimmed(windows, sent.segment[distinct], counts[distinct], np.bincount(string) > 1)
+    indexed, skipped, *strings = _trimmed(windows, sent.segment[distinct], counts[distinct])
     suffixes = sorted_suffixes(*strings, windows.size, folder)
     segment, window = indexed[suffixes.string], skipped[suffixes.string] + suffixes.offset
     unlike_above = suffixes.common < windows.size
