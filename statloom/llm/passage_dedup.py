@@ -7,6 +7,9 @@ per member however popular a passage is.
 A member that proves unlike the first passage may still repeat another member, if the group has one. The texts
 of such comparisons go through further rounds with longer signatures, which part what is merely alike. In the last
 round, passages below the threshold share a signature less than once in a million times.
+
+Signatures find most repeats cheaply, but not all. Every passage that still has a word then goes through an exact
+join with the passages of all earlier documents (see ``passage_join``), so what is removed does not rest on chance.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from statloom.llm.arrays import SPANS, HashGroups
 from statloom.llm.blocks import Blocks, Lanes, Parcels, text_bytes
 from statloom.llm.compact_windows import CompactWindows, signature_windows, sliding_jaccard, thinned
 from statloom.llm.corpus import identified_texts, workspace
+from statloom.llm.passage_join import BYTES_PER_WORD, remaining_repeats
 from statloom.llm.words import Words, per_text, rolling_hashes, text_portions
 from statloom.operators.joins import broadcast_if_small
 from statloom.runtime import spread
@@ -34,7 +38,6 @@ _PIECE = ["doc_id", "piece"]
 _PIECES = "doc_id bigint, piece int, text binary"
 _HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32, several=bool)
 _LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32, popular=bool)
-_BYTES_PER_WORD = 6
 _BLOCKS_PER_SALT = 1024
 _TOKENS_AT_ONCE = 1 << 16
 
@@ -67,10 +70,10 @@ class Passages:
 
 
 def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -> DataFrame:
-    """Remove every word inside a passage that is found to repeat one of a document with a smaller id.
+    """Remove every word inside a passage that repeats one of a document with a smaller id.
 
     Returns per document ``doc_id``, ``n_words``, ``n_removed``, ``spans`` (the maximal removed runs, as word numbers
-    from 0, stop excluded), ``source_ids`` (the earlier documents that have them) and the remaining ``text``.
+    from 0, stop excluded), ``source_ids`` (earlier documents that account for them) and the remaining ``text``.
     Whatever is removed has been verified; passages are judged on the input.
 
     Null, empty and shorter texts lose nothing, nor does a text for repeating itself. Rows without an id are left
@@ -79,16 +82,19 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     texts = spread(identified_texts(docs))
     with workspace(docs.sparkSession) as scratch:
         pieces, n_bytes, findings = texts.mapInArrow(partial(_cut_pieces, passages), _PIECES), text_bytes(texts), []
+        corpus = Blocks.of(pieces, scratch, _PIECE, n_bytes)
         for number, shape in enumerate(passages.rounds):
             multipliers = arrays.odd_multipliers(shape[0] * shape[1], passages.seed + number).reshape(shape)
             with Scratch(docs.sparkSession) as temporary:
-                blocks = Blocks.of(pieces, temporary, _PIECE, n_bytes)
+                blocks = Blocks.of(pieces, temporary, _PIECE, n_bytes) if number else corpus
                 findings.append(scratch.stash(_run(_Round(passages, multipliers), blocks, temporary)))
             unsettled = findings[-1].where("text IS NOT NULL").select(*_PIECE, "text")
             pieces, n_bytes = unsettled.distinct(), text_bytes(unsettled)
             if not n_bytes:
                 break
-        found = reduce(DataFrame.unionByName, findings).where("size(spans) > 0").groupBy("doc_id")
+        removed = reduce(DataFrame.unionByName, findings).where("size(spans) > 0")
+        rest = remaining_repeats(corpus, removed, passages, scratch)
+        found = reduce(DataFrame.unionByName, rest, removed.select("doc_id", "spans", "source_ids")).groupBy("doc_id")
         source_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_ids"))))
         found = stash(found.agg(F.flatten(F.collect_list("spans")).alias("spans"), source_ids.alias("source_ids")))
 
@@ -108,7 +114,7 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 def _run(search: _Round, blocks: Blocks, scratch: Scratch) -> DataFrame:
     """The pieces that have repeated ``spans``, and with their ``text`` those that need another round."""
     keys_per_word = min(2 * search.multipliers.size / search.passages.width, len(search.multipliers))
-    lanes = Lanes.for_keys(blocks.table, blocks.n_bytes / _BYTES_PER_WORD * keys_per_word)
+    lanes = Lanes.for_keys(blocks.table, blocks.n_bytes / BYTES_PER_WORD * keys_per_word)
     leaders = lanes.gather(blocks.map(partial(search.announce, lanes), _HOLDERS.schema), _elect, _LEADERS.schema)
     schema = "address int, home int, doc_id bigint, piece int, popular boolean"
     wanted = scratch.stash(leaders.groupBy("address").applyInArrow(_distinct_leaders, schema))

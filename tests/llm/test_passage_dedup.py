@@ -30,16 +30,16 @@ def brute_force(texts: dict, threshold: float = 0.8) -> dict:
     return result
 
 
-def assert_nearly_all_and_nothing_else(found: dict, texts: dict) -> None:
+def assert_all_and_nothing_else(found: dict, texts: dict) -> None:
     expected = brute_force(texts)
     assert found.keys() == texts.keys()
     for doc_id, row in found.items():
         words, gone = words_of(texts[doc_id]), covered(row["spans"])
-        assert gone <= expected[doc_id]
+        assert gone == expected[doc_id]
         assert (row["n_words"], row["n_removed"]) == (len(words), len(gone))
         assert words_of(row["text"]) == [word for at, word in enumerate(words) if at not in gone]
         assert bool(row["source_ids"]) == bool(gone) and all(source < doc_id for source in row["source_ids"])
-    assert sum(row["n_removed"] for row in found.values()) >= 0.99 * sum(map(len, expected.values())) > 0
+    assert sum(row["n_removed"] for row in found.values()) == sum(map(len, expected.values())) > 0
 
 
 @pytest.mark.parametrize("distinct", [1, 4, 10**6])
@@ -80,13 +80,13 @@ def test_finds_verbatim_and_edited_passages(spark):
 
     found = by_id(drop_repeated_passages(documents(spark, texts.items())))
 
-    assert_nearly_all_and_nothing_else(found, texts)
+    assert_all_and_nothing_else(found, texts)
     assert [found[doc_id]["n_removed"] for doc_id in range(13)] == [0, 0, 0, 0, 0, 60, 0, 0, 55, 55, 55, 55, 0]
     assert all(found[doc_id]["n_removed"] >= 51 and 12 in found[doc_id]["source_ids"] for doc_id in range(13, 52))
     assert found[6]["text"] == long
 
 
-def test_later_rounds_find_the_repeats_that_an_unlike_first_passage_hides(spark):
+def test_finds_the_repeats_that_an_unlike_first_passage_hides(spark):
     rng = random.Random(3)
     quotes = [prose(rng, 50) for _ in range(30)]
     decoys = [" ".join(quote.split()[:42]) + " " + prose(rng, 8) for quote in quotes]
@@ -95,7 +95,40 @@ def test_later_rounds_find_the_repeats_that_an_unlike_first_passage_hides(spark)
     def emptied(*rounds: tuple[int, int]) -> set[int]:
         return set(by_id(drop_repeated_passages(docs, Passages(rounds=rounds)).where("text = ''")))
 
-    assert emptied((1, 1)) < emptied((1, 1), (1, 64)) == set(range(60, 90))
+    assert emptied((1, 1)) == emptied((1, 1), (1, 64)) == set(range(60, 90))
+
+
+def test_finds_near_copies_of_near_copies(spark):
+    rng, texts = random.Random(5), []
+    # Made-up chains: each text is the one before with one more inner word changed.
+    for chain in range(60):
+        words = prose(rng, 50).split()
+        texts.append(" ".join(words))
+        for at in (10, 20, 30):
+            words[at] = f"edit{chain}x{at}"
+            texts.append(" ".join(words))
+    texts = dict(enumerate(texts))
+
+    found = by_id(drop_repeated_passages(documents(spark, texts.items())))
+
+    assert_all_and_nothing_else(found, texts)
+    assert all(row["source_ids"] == ([doc_id - 1] if doc_id % 4 else []) for doc_id, row in found.items())
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_repetitive_texts_in_short_pieces_and_small_tiles(spark, monkeypatch, threshold):
+    monkeypatch.setattr("statloom.llm.passage_join._HOLDERS_PER_TILE", 16)
+    rng = random.Random(6)
+    # Made-up texts whose passages have from one to 46 distinct shingles.
+    originals = [" ".join((prose(rng, period).split() * 130)[:130]) for period in (1, 3, 20, 41, 130)]
+    texts = [edited(rng, rng.choice(originals), rng.randrange(8)) for _ in range(50)]
+    texts += [" ".join(rng.choices(["ka", "lo"], k=52)) for _ in range(150)]
+    texts = dict(enumerate(texts, -20))
+
+    passages = Passages(threshold=threshold, piece_passages=24)
+    found = by_id(drop_repeated_passages(documents(spark, texts.items()), passages))
+
+    assert {doc_id: covered(row["spans"]) for doc_id, row in found.items()} == brute_force(texts, threshold)
 
 
 def test_odd_ids_and_an_empty_table(spark):
@@ -106,4 +139,4 @@ def test_odd_ids_and_an_empty_table(spark):
 
 
 def test_job_on_the_sample(spark, small):
-    assert_nearly_all_and_nothing_else(by_id(passage_dedup(spark, small)), sample_texts(small))
+    assert_all_and_nothing_else(by_id(passage_dedup(spark, small)), sample_texts(small))
