@@ -4,12 +4,9 @@ Every passage of the corpus gets several min-hash signatures by way of compact w
 signature form a group, and each is compared, exactly, with the group's first passage. That takes one comparison
 per member however popular a passage is.
 
-A member that proves unlike the first passage may still repeat another member, if the group has one. The texts
-of such comparisons go through further rounds with longer signatures, which part what is merely alike. In the last
-round, passages below the threshold share a signature less than once in a million times.
-
-Signatures find most repeats cheaply, but not all. Every passage that still has a word then goes through an exact
-join with the passages of all earlier documents (see ``passage_join``), so what is removed does not rest on chance.
+That finds most repeats cheaply, but similar passages may share no signature, and a member that is unlike the first
+passage may repeat another member. So every passage that still has a word then goes through an exact join with the
+passages of all earlier documents (see ``passage_join``), and what is removed does not rest on chance.
 """
 
 from __future__ import annotations
@@ -36,8 +33,8 @@ from statloom.sources.scratch import Scratch, stash
 
 _PIECE = ["doc_id", "piece"]
 _PIECES = "doc_id bigint, piece int, text binary"
-_HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32, several=bool)
-_LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32, popular=bool)
+_HOLDERS = Parcels(key=np.uint64, doc_id=np.int64, piece=np.int32)
+_LEADERS = Parcels(home=np.int32, doc_id=np.int64, piece=np.int32)
 _BLOCKS_PER_SALT = 1024
 _TOKENS_AT_ONCE = 1 << 16
 
@@ -47,21 +44,24 @@ class Passages:
     """What counts as a repeated passage, and how it is sought.
 
     A passage is ``words`` consecutive words. It repeats another if their sets of shingles of ``shingle_words``
-    have a Jaccard similarity of at least ``threshold``. Each of ``rounds`` gives the number of signatures and the
-    min-hashes in each. By default, a lone pair at the threshold shares a signature 98 times in 100, and verbatim
-    repeats always do. Texts are searched in overlapping pieces of ``piece_passages`` passages.
+    have a Jaccard similarity of at least ``threshold``. The first search gives a passage ``signatures`` signatures
+    of ``min_hashes`` min-hashes each. They decide how much is left to the exact join, not what is removed. Texts
+    are searched in overlapping pieces of ``piece_passages`` passages.
     """
 
     words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    rounds: tuple[tuple[int, int], ...] = ((4, 2), (2, 8), (1, 64))
+    signatures: int = 4
+    min_hashes: int = 2
     piece_passages: int = 512
     seed: int = 42
 
     def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.words or not 0 < self.threshold <= 1 or not self.rounds:
-            raise ValueError("A passage must hold a shingle, the threshold be above 0 and at most 1, and a round run.")
+        if not 0 < self.shingle_words <= self.words or not 0 < self.threshold <= 1:
+            raise ValueError("A passage must hold a shingle, and the threshold be above 0 and at most 1.")
+        if min(self.signatures, self.min_hashes) < 1:
+            raise ValueError("A passage needs a signature of at least one min-hash.")
 
     @property
     def width(self) -> int:
@@ -81,19 +81,12 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     """
     texts = spread(identified_texts(docs))
     with workspace(docs.sparkSession) as scratch:
-        pieces, n_bytes, findings = texts.mapInArrow(partial(_cut_pieces, passages), _PIECES), text_bytes(texts), []
-        corpus = Blocks.of(pieces, scratch, _PIECE, n_bytes)
-        for number, shape in enumerate(passages.rounds):
-            multipliers = arrays.odd_multipliers(shape[0] * shape[1], passages.seed + number).reshape(shape)
-            with Scratch(docs.sparkSession) as temporary:
-                blocks = Blocks.of(pieces, temporary, _PIECE, n_bytes) if number else corpus
-                findings.append(scratch.stash(_run(_Round(passages, multipliers), blocks, temporary)))
-            unsettled = findings[-1].where("text IS NOT NULL").select(*_PIECE, "text")
-            pieces, n_bytes = unsettled.distinct(), text_bytes(unsettled)
-            if not n_bytes:
-                break
-        removed = reduce(DataFrame.unionByName, findings).where("size(spans) > 0")
-        rest = remaining_repeats(corpus, removed, passages, scratch)
+        pieces = texts.mapInArrow(partial(_cut_pieces, passages), _PIECES)
+        blocks = Blocks.of(pieces, scratch, _PIECE, text_bytes(texts))
+        multipliers = arrays.odd_multipliers(passages.signatures * passages.min_hashes, passages.seed)
+        search = _Search(passages, multipliers.reshape(passages.signatures, -1))
+        removed = scratch.stash(_run(search, blocks, scratch))
+        rest = remaining_repeats(blocks, removed, passages, scratch)
         found = reduce(DataFrame.unionByName, rest, removed.select("doc_id", "spans", "source_ids")).groupBy("doc_id")
         source_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list("source_ids"))))
         found = stash(found.agg(F.flatten(F.collect_list("spans")).alias("spans"), source_ids.alias("source_ids")))
@@ -111,19 +104,19 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
     )
 
 
-def _run(search: _Round, blocks: Blocks, scratch: Scratch) -> DataFrame:
-    """The pieces that have repeated ``spans``, and with their ``text`` those that need another round."""
+def _run(search: _Search, blocks: Blocks, scratch: Scratch) -> DataFrame:
+    """The pieces with ``spans`` that repeat the first holder of one of their signatures."""
     keys_per_word = min(2 * search.multipliers.size / search.passages.width, len(search.multipliers))
     lanes = Lanes.for_keys(blocks.table, blocks.n_bytes / BYTES_PER_WORD * keys_per_word)
     leaders = lanes.gather(blocks.map(partial(search.announce, lanes), _HOLDERS.schema), _elect, _LEADERS.schema)
-    schema = "address int, home int, doc_id bigint, piece int, popular boolean"
+    schema = "address int, home int, doc_id bigint, piece int"
     wanted = scratch.stash(leaders.groupBy("address").applyInArrow(_distinct_leaders, schema))
     # A piece leaves its home once for each range of blocks that want it, so a popular one is copied by many tasks.
     wanted = wanted.withColumn("salt", F.expr(f"address div {_BLOCKS_PER_SALT}"))
     orders = wanted.select(F.col("home").alias("address"), *_PIECE, "salt").distinct()
     handed_out = blocks.meet(orders, _hand_out, f"{_PIECES}, salt bigint")
-    visitors = wanted.join(handed_out, [*_PIECE, "salt"]).select("address", *_PIECE, "popular", "text")
-    return blocks.meet(visitors, search.verify, f"{_PIECES}, spans {SPANS}, source_ids array<bigint>")
+    visitors = wanted.join(handed_out, [*_PIECE, "salt"]).select("address", *_PIECE, "text")
+    return blocks.meet(visitors, search.verify, f"doc_id bigint, piece int, spans {SPANS}, source_ids array<bigint>")
 
 
 def _cut_pieces(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,21 +149,21 @@ class _Signed:
 
 
 @dataclass(frozen=True)
-class _Round:
-    """What the blocks do in one search, with a row of ``multipliers`` for each signature."""
+class _Search:
+    """What the blocks do in the search by signatures, with a row of ``multipliers`` for each signature."""
 
     passages: Passages
     multipliers: np.ndarray
 
     def announce(self, lanes: Lanes, block: int, pieces: pa.Table) -> pa.Table:
-        """Each signature of a block, with the first of its pieces that has it, and whether it occurs again."""
+        """Each signature of a block, with the first of its pieces that has it."""
         signed = _Signed(pieces, self.passages, self.multipliers)
         key, row = signed.groups.keys, signed.row_at[signed.windows.start[signed.groups.firsts()]]
         # Within a lane, the order of the pieces compresses far better than that of the keys.
         order = arrays.hash_order(lanes.of(key) << 42 | row.astype(np.uint64) << 22)
-        key, row, several = key[order], row[order], signed.groups.sizes[order] > 1
+        key, row = key[order], row[order]
         doc_id, piece = signed.doc_ids[row], np.asarray(pieces["piece"])[row]
-        return _HOLDERS.pack(block, lanes.of(key), key=key, doc_id=doc_id, piece=piece, several=several)
+        return _HOLDERS.pack(block, lanes.of(key), key=key, doc_id=doc_id, piece=piece)
 
     def verify(self, _: int, own: pa.Table, visitors: pa.Table) -> pa.Table:
         """Compare a block's passages with the first passage of each of their groups, all of which are at hand."""
@@ -183,13 +176,6 @@ class _Round:
         candidates, partners = CompactWindows(*(column[later] for column in windows)), windows.least[first[later]]
         repeats, originals = self._similar_passages(signed, candidates, partners)
 
-        # A candidate is settled if each of its passages loses at least a word, or if its group has no third member.
-        starts, stops = arrays.merge_spans(repeats - size + 1, repeats + size)
-        failed = np.append(stops, 0)[arrays.locate(starts, candidates.start)] < candidates.stop
-        failed &= np.asarray(pieces["popular"].fill_null(True))[signed.row_at[partners]]
-        again = np.zeros(len(pieces), bool)
-        again[signed.row_at[candidates.start[failed]]] = again[signed.row_at[partners[failed]]] = True
-
         row = signed.row_at[repeats]
         begins = np.asarray(pieces["piece"]).astype(np.int64) * self.passages.piece_passages
         word = repeats + (begins - signed.offsets[:-1])[row]
@@ -198,11 +184,10 @@ class _Round:
         result = {
             "doc_id": pieces["doc_id"],
             "piece": pieces["piece"],
-            "text": pieces["text"].take(pa.array(np.arange(len(pieces)), mask=~again)),
             "spans": arrays.span_lists(begins + np.diff(signed.offsets), row, word, word + size),
             "source_ids": arrays.as_lists(source_offsets, signed.doc_ids[source]),
         }
-        return pa.table(result).filter(again | (np.diff(source_offsets) > 0))
+        return pa.table(result).filter(np.diff(source_offsets) > 0)
 
     def _similar_passages(self, signed: _Signed, candidates: CompactWindows, partners: np.ndarray) -> np.ndarray:
         """The starts of the passages that reach the threshold, and below them those of their counterparts.
@@ -228,17 +213,13 @@ class _Round:
 
 
 def _elect(lane: int, parcels: pa.Table) -> pa.Table:
-    """Tell each block which pieces of other blocks are the first to have one of its signatures.
-
-    Such a piece is ``popular`` if that signature occurs more than twice in the corpus.
-    """
+    """Tell each block which pieces of other blocks are the first to have one of its signatures."""
     holders = _HOLDERS.unpack(parcels)
     groups = HashGroups(holders.key)
     doc_id = groups.spread(groups.reduce(np.minimum, holders.doc_id))
     place = np.where(doc_id == holders.doc_id, holders.piece.astype(np.int64) << 32 | holders.sender, 1 << 62)
     piece, home = np.divmod(groups.spread(groups.reduce(np.minimum, place)), 1 << 32)
-    popular = groups.spread(groups.sizes + groups.reduce(np.logical_or, holders.several) > 2)
-    away, leaders = home != holders.sender, {"home": home, "doc_id": doc_id, "piece": piece, "popular": popular}
+    away, leaders = home != holders.sender, {"home": home, "doc_id": doc_id, "piece": piece}
     return _LEADERS.pack(lane, holders.sender[away], **{name: values[away] for name, values in leaders.items()})
 
 
@@ -246,7 +227,7 @@ def _distinct_leaders(key, parcels):
     leaders = _LEADERS.unpack(parcels)
     address = np.full(len(leaders.home), key[0].as_py(), np.int32)
     wanted = pa.table({"address": address, **vars(leaders)}).group_by(["address", "home", *_PIECE], use_threads=False)
-    return wanted.aggregate([("popular", "any")]).rename_columns({"popular_any": "popular"})
+    return wanted.aggregate([])
 
 
 def _hand_out(_: int, pieces: pa.Table, orders: pa.Table) -> pa.Table:

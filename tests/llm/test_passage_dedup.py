@@ -92,10 +92,10 @@ def test_finds_the_repeats_that_an_unlike_first_passage_hides(spark):
     decoys = [" ".join(quote.split()[:42]) + " " + prose(rng, 8) for quote in quotes]
     docs = documents(spark, enumerate(decoys + quotes + quotes))
 
-    def emptied(*rounds: tuple[int, int]) -> set[int]:
-        return set(by_id(drop_repeated_passages(docs, Passages(rounds=rounds)).where("text = ''")))
+    def emptied(passages: Passages) -> set[int]:
+        return set(by_id(drop_repeated_passages(docs, passages).where("text = ''")))
 
-    assert emptied((1, 1)) == emptied((1, 1), (1, 64)) == set(range(60, 90))
+    assert emptied(Passages(signatures=1, min_hashes=1)) == set(range(60, 90))
 
 
 def test_finds_near_copies_of_near_copies(spark):
@@ -115,6 +115,17 @@ def test_finds_near_copies_of_near_copies(spark):
     assert all(row["source_ids"] == ([doc_id - 1] if doc_id % 4 else []) for doc_id, row in found.items())
 
 
+def test_finds_the_near_copies_among_variants_of_a_common_template(spark):
+    rng = random.Random(7)
+    words = prose(rng, 50).split()
+    words[15] = words[35] = "slot{}"
+    # Made-up variants, which are similar only if they agree in a slot. None agrees with the first.
+    slots = [("a", "b"), *((rng.randrange(100), rng.randrange(100)) for _ in range(300))]
+    texts = {doc_id: " ".join(words).format(*values) for doc_id, values in enumerate(slots)}
+
+    assert_all_and_nothing_else(by_id(drop_repeated_passages(documents(spark, texts.items()))), texts)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_repetitive_texts_in_short_pieces_and_small_tiles(spark, monkeypatch, threshold):
     monkeypatch.setattr("statloom.llm.passage_join._HOLDERS_PER_TILE", 16)
