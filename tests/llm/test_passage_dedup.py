@@ -128,12 +128,12 @@ def test_finds_the_near_copies_among_variants_of_a_common_template(spark):
 
 def test_removes_the_tail_that_the_first_holder_of_a_passage_lacks(spark):
     rng = random.Random(8)
-    quotes = [prose(rng, 60) for _ in range(20)]
-    longer = [f"{quote} {prose(rng, 8)}" for quote in quotes]
+    quotes = [prose(rng, 60) for _ in range(80)]
+    longer = [f"{quote} {prose(rng, 6)}" for quote in quotes]
 
     found = by_id(drop_repeated_passages(documents(spark, enumerate(quotes + longer + longer))))
 
-    assert [found[doc_id]["n_removed"] for doc_id in range(40, 60)] == [68] * 20
+    assert [found[doc_id]["n_removed"] for doc_id in range(160, 240)] == [66] * 80
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
