@@ -6,26 +6,30 @@ are a single matrix product per batch. Spark still partitions the rows and combi
 
 from __future__ import annotations
 
+import gc
 import operator
 import pickle
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import accumulate
-from typing import TypeVar
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.runtime import limit
+from statloom.runtime import limit, shared_folder
 
+B = TypeVar("B")
 T = TypeVar("T")
 
 # No more partial results than this are merged in one place, be it a task or the collecting process.
 _MOST_PARTIALS = 128
 _MATRICES_PER_SUMMARY = 8
+_UPDATES_PER_CHECKPOINT = 25
 _PACKED = "packed binary"
 
 
@@ -58,27 +62,76 @@ def reduce_batches(
     return _reduce(df, lambda batches: map(summarise, _matrices(batches)), merge, summary_bytes)
 
 
-class CachedMatrix:
-    """An all-numeric table kept on the executors as ready matrices, for a fit that takes many passes.
+class CachedBlocks(Generic[B]):
+    """A table kept on the executors as blocks of NumPy arrays, for a fit that takes many passes.
 
-    Use it in a ``with`` block. Blocks that are lost with an executor are rebuilt from the table.
+    Use it in a ``with`` block. Blocks that are lost with an executor are rebuilt from the table. They are held in
+    an RDD, because planning a query for each of hundreds of passes would take longer than many of the passes.
     """
 
-    def __init__(self, df: DataFrame) -> None:
-        self._blocks = df.mapInArrow(lambda batches: _pack(_matrices(batches)), _PACKED)
+    def __init__(self, df: DataFrame, prepare: Callable[[pa.RecordBatch], B]) -> None:
+        packed = df.mapInArrow(lambda batches: _pack(prepare(batch) for batch in batches if batch.num_rows), _PACKED)
+        self._spark, self._updates = df.sparkSession, 0
+        self._blocks = packed.rdd.map(lambda row: pickle.loads(row.packed))
+        self._outdated: list[RDD] = []
 
-    def __enter__(self) -> CachedMatrix:
-        self._blocks.persist()
+    def __enter__(self) -> CachedBlocks[B]:
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+        self._outdated.append(self._blocks)
+        self._release()
 
     def sum(
-        self, summarise: Callable[[np.ndarray], T], merge: Callable[[T, T], T] = operator.add, summary_bytes: int = 1
+        self, summarise: Callable[[B], T], merge: Callable[[T, T], T] = operator.add, summary_bytes: int = 1
     ) -> T | None:
         """One pass: the sum of ``summarise`` over all blocks. Give ``summary_bytes`` if a summary can be large."""
-        return _reduce(self._blocks, lambda batches: map(summarise, _unpack(batches)), merge, summary_bytes)
+
+        def per_task(task: int, blocks: Iterator[B]) -> list[tuple[int, T]]:
+            _exempt_modules_from_collection()
+            return [(task, total) for total in deque(accumulate(map(summarise, blocks), merge), 1)]
+
+        partials = self._blocks.mapPartitionsWithIndex(per_task)
+        for count in _merge_stages(self._spark, partials.getNumPartitions(), summary_bytes):
+            partials = partials.map(lambda pair, count=count: (pair[0] % count, pair[1])).reduceByKey(merge, count)
+        collected = [total for _, total in partials.collect()]
+        self._release()
+        return reduce(merge, collected) if collected else None
+
+    def update(self, change: Callable[[B], B]) -> None:
+        """Replace each block by ``change`` of it, as part of the next pass. Checkpoints keep the lineage short."""
+        self._outdated.append(self._blocks)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._updates += 1
+        if self._updates % _UPDATES_PER_CHECKPOINT == 0:
+            shared_folder(self._spark)
+            self._blocks.checkpoint()
+
+    def _release(self) -> None:
+        while self._outdated:
+            self._outdated.pop().unpersist()
+
+
+class CachedMatrix(CachedBlocks[np.ndarray]):
+    """``CachedBlocks`` of an all-numeric table, each a matrix of its rows."""
+
+    def __init__(self, df: DataFrame) -> None:
+        super().__init__(df, lambda batch: to_matrix(batch.columns))
+
+
+def _exempt_modules_from_collection() -> None:
+    """A worker collects garbage after every task, and visiting all loaded modules takes longer than a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
+def _merge_stages(spark: SparkSession, partials: int, summary_bytes: int) -> Iterator[int]:
+    """The tasks of each level of a merge tree whose top fits ``spark.statloom.collectBytes`` or is one summary."""
+    collectable = min(max(limit(spark, "collectBytes") // summary_bytes, 1), _MOST_PARTIALS)
+    while partials > collectable:
+        partials = max(partials // _MOST_PARTIALS, collectable)
+        yield partials
 
 
 def _matrices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -96,16 +149,13 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
 def _reduce(
     df: DataFrame, summaries: Callable[[Iterator], Iterator[T]], merge: Callable[[T, T], T], summary_bytes: int
 ) -> T | None:
-    """Merge in a tree on the cluster, until what is left fits ``spark.statloom.collectBytes`` or is one summary."""
+    """Merge the summaries within each task, then in a tree on the cluster, and collect what is left."""
 
     def per_task(table: DataFrame, values: Callable[[Iterator], Iterator[T]]) -> DataFrame:
         return table.mapInArrow(lambda batches: _pack(deque(accumulate(values(batches), merge), 1)), _PACKED)
 
     partials = per_task(df, summaries)
-    count = partials.rdd.getNumPartitions()
-    collectable = min(max(limit(df.sparkSession, "collectBytes") // summary_bytes, 1), _MOST_PARTIALS)
-    while count > collectable:
-        count = max(count // _MOST_PARTIALS, collectable)
+    for count in _merge_stages(df.sparkSession, partials.rdd.getNumPartitions(), summary_bytes):
         partials = per_task(partials.repartition(count), _unpack)
     collected = [pickle.loads(row.packed) for row in partials.collect()]
     return reduce(merge, collected) if collected else None

@@ -10,10 +10,13 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.sources.files import Files
+
 T = TypeVar("T")
 
 # Each can be changed per session as ``spark.statloom.<name>``.
@@ -34,6 +37,7 @@ DEFAULT_LIMITS = {
     "classifierNodes": 10_000_000,
 }
 
+_BYTES_PER_SCAN_TASK = 128 * 1024 * 1024
 _FOLDER_LOCK = threading.Lock()
 
 
@@ -81,9 +85,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table whose scan takes more than one wave of tasks is never shuffled for this.
     """
-    tasks = task_count(df.sparkSession)
-    too_few = 0 < len(df.inputFiles()) <= tasks // 2 and df.rdd.getNumPartitions() <= tasks
-    return df.repartition(tasks) if too_few else df
+    spark, paths = df.sparkSession, df.inputFiles()
+    tasks = task_count(spark)
+    if not 0 < len(paths) <= tasks // 2:
+        return df
+    stored_bytes = sum(Files(spark, path).size(path) for path in map(unquote, paths))
+    return df.repartition(tasks) if stored_bytes <= tasks * _BYTES_PER_SCAN_TASK else df
 
 
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,11 +19,14 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Python tasks start sooner without TCP. On a cluster, the path of the temporary folder can be too long for a socket.
+_LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("statloom").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    defaults = DEFAULT_SETTINGS | (_LOCAL_SETTINGS if sys.platform == "linux" and "local[" in (master or "") else {})
+    builder = SparkSession.builder.appName("statloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -34,6 +34,10 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def size(self, path: str) -> int:
+        """The length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
     def read_text(self, path: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(path))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     IntegralType,
@@ -60,6 +61,8 @@ def conform(df: DataFrame, schema: StructType, table: str, date_format: str = "y
 def _convertible(found: DataType, declared: DataType) -> bool:
     if isinstance(found, NullType) or isinstance(declared, StringType):
         return True
+    if isinstance(declared, ArrayType):
+        return isinstance(found, ArrayType) and _convertible(found.elementType, declared.elementType)
     for family in (IntegralType, NumericType, _TEMPORAL):
         if isinstance(declared, family):
             return isinstance(found, family)

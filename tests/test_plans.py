@@ -44,8 +44,12 @@ def test_a_large_group_is_ranked_by_many_tasks(spark):
 def test_an_iterative_fit_survives_the_loss_of_its_cache(spark):
     with CachedMatrix(spark.range(0, 1_000, 1, 3)) as matrix:
         before = matrix.sum(lambda block: block.sum())
-        spark.catalog.clearCache()
-        assert matrix.sum(lambda block: block.sum()) == before == 499_500
+        for _ in range(27):
+            matrix.update(lambda block: block + 1)
+            matrix.sum(len)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        assert matrix.sum(lambda block: block.sum()) - 27_000 == before == 499_500
 
 
 def test_small_frames_need_no_job(spark):
