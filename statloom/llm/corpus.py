@@ -20,6 +20,8 @@ DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source
 PAGES = Table("pages", "page_id bigint, url string, html string")
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 LABELS = Table("labels", "doc_id bigint, toxic int")
+CONVERSATIONS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<double>")
 
 
 def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES, identified_texts
+from statloom.llm.centroids import cluster_vectors
+from statloom.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES, identified_texts
 from statloom.llm.decontamination import benchmark_overlap
 from statloom.llm.exact_dedup import exact_duplicates, squeeze_white_space
 from statloom.llm.jaccard import near_duplicates
 from statloom.llm.line_dedup import drop_boilerplate_lines, visible_text
 from statloom.llm.mixing import mix_sources
 from statloom.llm.passage_dedup import drop_repeated_passages
+from statloom.llm.quality import quality_verdicts
+from statloom.llm.repair import repair_conversations
 from statloom.llm.suffix_dedup import drop_repeated_substrings
 from statloom.llm.toxicity import THRESHOLD, fit_toxicity
 from statloom.llm.warc import read_warc, write_warc
@@ -90,6 +93,23 @@ def site_line_dedup(spark: SparkSession, source: str) -> DataFrame:
     return drop_boilerplate_lines(pages.select("page_id", "url", visible_text("html").alias("text")))
 
 
+def conversation_repair(spark: SparkSession, source: str) -> DataFrame:
+    """Every conversation with its faults, the cheapest edits that make its roles alternate, and the repaired turns."""
+    return repair_conversations(CONVERSATIONS.read(spark, source))
+
+
+def centroid_clustering(spark: SparkSession, source: str) -> DataFrame:
+    """For every embedding, the nearest of 40 centroids, its exact distance, the inertia and the centroid's digest."""
+    clustered = cluster_vectors(EMBEDDINGS.read(spark, source))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, its word, symbol and repetition counts, and whether it is typical enough to keep."""
+    return quality_verdicts(spread(DOCUMENTS.read(spark, source)))
+
+
 JOBS = (
     warc_round_trip,
     site_line_dedup,
@@ -100,4 +120,7 @@ JOBS = (
     suffix_array_dedup,
     benchmark_decontamination,
     temperature_mixing,
+    quality_rules,
+    centroid_clustering,
+    conversation_repair,
 )
