@@ -32,7 +32,7 @@ CAMPAIGN_CUSTOMERS = Table(
     sep="\t",
     date_format="dd-MM-yyyy",
 )
-CAMPAIGN_FILES = Deliveries("campaign_files")
+CAMPAIGN_FILES = Deliveries("campaign_files", sep=CAMPAIGN_CUSTOMERS.sep)
 
 LABEL = "complain"
 CATEGORICAL = ("education", "marital_status")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from statloom.operators.file_profile import overlong_records, profile_columns
 from statloom.operators.shaping import union_all
-from statloom.plans.bookings.data import BOOKING_FILES, HOTEL_BOOKINGS
-from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, CAMPAIGN_FILES
-from statloom.plans.houses.data import HOUSE_FILES, HOUSE_SALES
+from statloom.plans.bookings.data import BOOKING_FILES
+from statloom.plans.customers.data import CAMPAIGN_FILES
+from statloom.plans.houses.data import HOUSE_FILES
 from statloom.sources.delimited import split_files
 from statloom.sources.store import ResultStore
 
-_SEPARATORS = {HOUSE_FILES: HOUSE_SALES.sep, BOOKING_FILES: HOTEL_BOOKINGS.sep, CAMPAIGN_FILES: CAMPAIGN_CUSTOMERS.sep}
 _FILE = ["table_name", "file_name"]
 
 
@@ -21,8 +20,8 @@ def delivered_file_profile(spark: SparkSession, source: str, output: str | None
     """Each column of each delivered file with its inferred type, gaps and statistics. Long records are set aside."""
     records = union_all(
         [
-            split_files(files.read(spark, source), sep).withColumn("table_name", F.lit(files.name))
-            for files, sep in _SEPARATORS.items()
+            split_files(files.read(spark, source), files.sep).withColumn("table_name", F.lit(files.name))
+            for files in (HOUSE_FILES, BOOKING_FILES, CAMPAIGN_FILES)
         ]
     )
     ResultStore(spark, output).write("overlong_records", overlong_records(records, _FILE))

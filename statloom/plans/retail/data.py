@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.functions.numbers import to_numeric
 from statloom.operators.shaping import preview
+from statloom.runtime import spread
+from statloom.sources.delimited import read_csv
+from statloom.sources.single_file import write_single_csv
+from statloom.sources.store import ResultStore
 from statloom.sources.tables import Table
 from statloom.studies import ComparisonStudy
 
@@ -35,4 +40,14 @@ def invoice_preview(spark: SparkSession, source: str) -> DataFrame:
     return preview(INVOICE_LINES.read(spark, source), order_by=["invoice_date"])
 
 
-JOBS = (invoice_line_typing, invoice_preview)
+def large_invoice_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Hand all lines over as one CSV file, and load that file, in byte ranges, into the table ``typed_lines``."""
+    store = ResultStore(spark, output)
+    with store.publishing(INVOICE_LINES.csv_name) as folder:
+        path = f"{folder}/{INVOICE_LINES.name}.csv"
+        write_single_csv(spread(INVOICE_LINES.read(spark, source)), path)
+    lines = read_csv(spark, path, INVOICE_LINES.schema, store=store)
+    return store.write("typed_lines", lines.withColumn("price", to_numeric("price")))
+
+
+JOBS = (invoice_line_typing, invoice_preview, large_invoice_csv_load)

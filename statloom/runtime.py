@@ -33,8 +33,14 @@ DEFAULT_LIMITS = {
     "levels": 20_000,
     # Nodes of a tree model that may be sent to every task. Larger models are refused.
     "modelNodes": 1_000_000,
-    # The same for a classifier that MLlib scores, whose nodes take far less room.
+    # The same for a grown tree or forest, whose nodes take far less room.
     "classifierNodes": 10_000_000,
+    # Rows times features from which one task may grow a subtree. Larger nodes are split across the cluster.
+    "subtreeValues": 2_000_000,
+    # Bytes of a delimited file that one task reads. Larger files are cut into ranges, unless this is 0.
+    "rangeBytes": 128 * 1024 * 1024,
+    # Size up to which one task decodes a whole workbook. Larger ones get a task for each sheet.
+    "workbookBytes": 1024 * 1024,
 }
 
 _BYTES_PER_SCAN_TASK = 128 * 1024 * 1024

@@ -31,7 +31,10 @@ from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
 from statloom.runtime import spread, task_count
+from statloom.sources.fields import checked_fields
 from statloom.sources.files import Files, literal_path
+from statloom.sources.quoting import Dialect
+from statloom.sources.ranges import Ranges
 from statloom.sources.schema import require_columns
 from statloom.sources.scratch import Scratch
 from statloom.sources.store import ResultStore
@@ -41,11 +44,14 @@ logger = logging.getLogger(__name__)
 # The types that text can be inferred to have, from the narrowest.
 INFERRED_TYPES = ("bigint", "double", "string")
 TOO_MANY_FIELDS = "more fields than the header"
+# A large delivered file comes as several rows, each the header and some records. This column numbers the first of
+# those records, and is 0 where they follow the header in the file too.
+FIRST_RECORD = "first_record"
 
 # Quotes are escaped by doubling them, and spaces belong to their field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file with line breaks inside fields cannot be split for reading, so no file may grow large.
+# Spark's reader cannot split a file with line breaks inside fields, so no file may grow large.
 _RECORDS_PER_FILE = 1_000_000
 
 _LARGE_FILE_BYTES = 4 * 1024 * 1024
@@ -75,18 +81,21 @@ def read_csv(
     Missing trailing fields are null. A record with more fields than the header is left out, saved in the table
     ``rejected_records`` of ``store`` (by default a new one in the shared folder), and logged as a warning.
 
-    One look at the plain text shows which files may have such records, and which have line breaks inside
-    quotes. Only the latter cannot be split among tasks.
+    A large file is read in byte ranges by many tasks, whether or not it has line breaks inside quotes; see
+    ``statloom.sources.ranges``. A first look at the text shows where there may be records to reject.
     """
-    line = F.col("value")
-    tangled, separators = F.bool_or(_occurrences(line, '"') % 2 == 1), F.max(_occurrences(line, sep))
-    by_file = spark.read.text(path).groupBy("_metadata.file_path")
-    files = sorted(by_file.agg(tangled.alias("tangled"), separators.alias("separators")).collect())
-    raw = spark.read.options(sep=sep, multiLine=any(file.tangled for file in files), **_DIALECT).csv(path)
+    ranges = Ranges.find(spark, path, Dialect(sep))
+    files = _first_look(spark, ranges.others if ranges else [path], sep)
+    tangled = bool(ranges) or any(file.tangled for file in files)
+    broken_header = tangled and spark.read.text(path).first().value.count('"') % 2 == 1
+    raw = spark.read.options(sep=sep, multiLine=broken_header, **_DIALECT).csv(path)
     if names := raw.columns:
-        if suspects := [file for file in files if file.tangled or file.separators >= len(names)]:
-            _report_long_records(_checked_records(spark, suspects, names, sep), store or ResultStore(spark))
-        raw = _checked_records(spark, files, names, sep).where("_fits").select(all_quoted(names))
+        suspects = [file for file in files if file.tangled or file.separators >= len(names)]
+        suspect_ranges = ranges and ranges.wider_than(len(names))
+        if suspects or (suspect_ranges and suspect_ranges.tasks):
+            records = _checked_records(spark, suspects, suspect_ranges, names, sep)
+            _report_long_records(records, store or ResultStore(spark))
+        raw = _checked_records(spark, files, ranges, names, sep).where("_fits").select(all_quoted(names))
     return _typed(raw, path, schema, null_tokens)
 
 
@@ -105,8 +114,26 @@ def _occurrences(text: Column, character: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(character)))
 
 
-def _checked_records(spark: SparkSession, files: list[Row], names: list[str], sep: str) -> DataFrame:
+def _first_look(spark: SparkSession, paths: list[str], sep: str) -> list[Row]:
+    """For each file, whether it is ``tangled`` by line breaks inside quotes, and the most ``separators`` in a line."""
+    line = F.col("value")
+    tangled, separators = F.bool_or(_occurrences(line, '"') % 2 == 1), F.max(_occurrences(line, sep))
+    findings = tangled.alias("tangled"), separators.alias("separators")
+    return sorted(spark.read.text(paths).groupBy("_metadata.file_path").agg(*findings).collect()) if paths else []
+
+
+def _checked_records(
+    spark: SparkSession, files: list[Row], ranges: Ranges | None, names: list[str], sep: str
+) -> DataFrame:
     """The fields of each record as text, with its ``_file`` and whether it ``_fits`` the header."""
+    parts = [_whole_file_records(spark, files, names, sep)] if files else []
+    if ranges:
+        schema = StructType([StructField(name, StringType()) for name in [*names, _AS_WRITTEN, "_file"]])
+        parts.append(ranges.read(partial(checked_fields, names=names, sep=sep), schema.add("_fits", "boolean")))
+    return reduce(DataFrame.union, parts)
+
+
+def _whole_file_records(spark: SparkSession, files: list[Row], names: list[str], sep: str) -> DataFrame:
     # Spark keeps the text of a record with too many or too few fields, unless it skips unused columns.
     options = {"columnNameOfCorruptRecord": _AS_WRITTEN, "columnPruning": False, "enforceSchema": False, **_DIALECT}
     fields, parts = StructType([StructField(name, StringType()) for name in [*names, _AS_WRITTEN]]), []
@@ -212,7 +239,7 @@ def _parse(files: DataFrame, schema: StructType, day_first: bool, split: Callabl
         .withColumns(values)
         .withColumn("reject_reason", reason)
         .selectExpr(
-            *all_quoted(files.drop("content").columns),
+            *all_quoted(_file_columns(files)),
             "record_no",
             *[picks[name] for name in schema.names],
             "reject_reason",
@@ -246,10 +273,18 @@ def _split(files: DataFrame, sep: str, tasks: int | None = None, **of_header: Co
         .select(*others, "_width", *of_header, F.posexplode_outer("_lines").alias("record_no", "record"))
         .where("record_no IS NOT NULL")
     )
+    if FIRST_RECORD in files.columns:
+        number, first = F.col("record_no"), F.col(FIRST_RECORD)
+        records = records.where((number > 0) | (first == 0))
+        records = records.withColumn("record_no", number + F.greatest(first - 1, F.lit(0))).drop(FIRST_RECORD)
     dealt = records.repartition(tasks) if tasks else spread(records)
     return dealt.withColumn("_fields", _fields(F.col("record"), sep))
 
 
+def _file_columns(files: DataFrame) -> list[str]:
+    return files.drop("content", FIRST_RECORD).columns
+
+
 def _literal(sep: str) -> str:
     """The separator as a pattern, in a form that Java splits on without compiling it for every record."""
     return sep if sep.isalnum() else "\\" + sep
@@ -290,7 +325,7 @@ def load_files(
     removes the duplicates across all files. Files are read, parsed and written once; only very large ones are
     put off to a second pass, which shares out their records.
     """
-    is_large, origin = F.octet_length("content") > _LARGE_FILE_BYTES, [*files.drop("content").columns, "record_no"]
+    is_large, origin = F.octet_length("content") > _LARGE_FILE_BYTES, [*_file_columns(files), "record_no"]
     outcome = F.nvl2("reject_reason", F.lit("rejected"), F.lit("accepted"))
     # In the first pass a large file is stood in for by one with a single record, which shows that there is one.
     first = files.withColumns({"_large": is_large, "content": F.when(is_large, "-\n-").otherwise(F.col("content"))})

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from statloom.operators.joins import broadcast_if_small
+from statloom.operators.shaping import union_all
+from statloom.sources.delimited import FIRST_RECORD
 from statloom.sources.files import Files
+from statloom.sources.quoting import Dialect
+from statloom.sources.ranges import Ranges
 from statloom.sources.tables import Table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_PIECE = f"path string, {FIRST_RECORD} bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -19,16 +27,23 @@ class Deliveries:
 
     name: str
     content_type: str = "string"
+    sep: str = ","
 
     @property
     def _table(self) -> Table:
         return Table(self.name, f"file_name string, content {self.content_type}")
 
     def read(self, spark: SparkSession, source: str, dated: bool = False) -> DataFrame:
-        """One row per delivered file. ``dated`` adds ``delivered_at``, for a loose file the time it was written."""
+        """One row per delivered file. ``dated`` adds ``delivered_at``, for a loose file the time it was written.
+
+        A large loose text file comes as many rows, as ``delimited.FIRST_RECORD`` describes. A loose binary file has
+        its ``path`` and ``length``, by which it can be opened in place. Either way no task has to hold it whole.
+        """
         if self._is_loose(spark, source):
+            files = self._loose_files(spark, f"{source}/{self.name}")
             dates = [F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at")] if dated else []
-            return self._as_table(spark.read.format("binaryFile").load(f"{source}/{self.name}"), *dates)
+            whereabouts = ["path", "length"] if self.content_type == "binary" else [FIRST_RECORD]
+            return self._as_table(files, *dates, *(F.col(name) for name in whereabouts if name in files.columns))
         table = Table(self.name, f"{self._table.columns}, delivered_at timestamp_ntz") if dated else self._table
         return table.read(spark, source)
 
@@ -41,6 +56,16 @@ class Deliveries:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return self._as_table(reader.load(f"{source}/{self.name}"))
 
+    def _loose_files(self, spark: SparkSession, folder: str) -> DataFrame:
+        files = spark.read.format("binaryFile").load(folder)
+        ranges = self.content_type == "string" and Ranges.find(spark, folder, Dialect(self.sep, line_ends=b"\n"))
+        if not ranges:
+            return files
+        pieces = ranges.read(lambda piece: pa.RecordBatch.from_pylist([piece._asdict()]), StructType.fromDDL(_PIECE))
+        pieces = pieces.join(broadcast_if_small(files.select("path", "modificationTime")), "path")
+        whole = [spark.read.format("binaryFile").load(ranges.others)] if ranges.others else []
+        return union_all([pieces, *whole]).fillna(0, FIRST_RECORD)
+
     def _is_loose(self, spark: SparkSession, source: str) -> bool:
         return Files(spark, source).exists(f"{source}/{self.name}")
 

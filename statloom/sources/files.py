@@ -3,9 +3,56 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1024 * 1024
+
+
+class StoredFile(NamedTuple):
+    """The full address of a file, and its length in bytes."""
+
+    path: str
+    size: int
+
+
+def list_files(spark: SparkSession, path: str) -> list[StoredFile]:
+    """The files that Spark's readers take from a path or pattern. Spark keeps such a list for every scan itself."""
+    listing = spark.read.format("binaryFile").load(path).select("path", "length")
+    return sorted(map(StoredFile._make, listing.collect()))
+
+
+def mounted_path(location: str) -> str | None:
+    """The operating system's path for a location, unless that is on HDFS, an object store or the like."""
+    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", location)
+    return local and local[1]
+
+
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a Python task reaches what Spark calls ``location``."""
+    if local := mounted_path(location):
+        return fs.LocalFileSystem(), local
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location))
+
+
+def open_directly(location: str) -> pa.NativeFile:
+    """Open a file in a Python task, for reading at any offset."""
+    system, path = arrow_location(location)
+    return system.open_input_file(path)
+
+
+def opens_directly(location: str) -> bool:
+    """Whether PyArrow has the connector and the credentials to ``open_directly`` a file."""
+    try:
+        with open_directly(location):
+            return True
+    except (OSError, pa.ArrowException):
+        return False
+
 
 def literal_path(path: str) -> str:
     """A path that Spark's readers do not take for a pattern."""
@@ -17,7 +64,8 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = context._jvm.org.apache.hadoop
+        self._path = self._hadoop.fs.Path
         self._system = self._path(str(location)).getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -54,6 +102,19 @@ class Files:
         finally:
             stream.close()
 
+    def concatenate(self, paths: Sequence[str], target: Files, path: str) -> None:
+        """Stream files one after the other into a new one at ``path`` on ``target``."""
+        joined = target._system.create(self._path(path), False)
+        try:
+            for part in paths:
+                stream = self._system.open(self._path(part))
+                try:
+                    self._hadoop.io.IOUtils.copyBytes(stream, joined, _COPY_BUFFER_BYTES)
+                finally:
+                    stream.close()
+        finally:
+            joined.close()
+
     def make_temporary(self, folder: str) -> None:
         """Create a new folder that goes when the application ends. It is an error if it exists."""
         if self.exists(folder):

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from statloom.sources.files import literal_path
 
 # Parts of a plan whose results do not follow from its text: user code, the clock, and other queries.
 _OPAQUE = re.compile(r'"class":"[\w.]*(UDF|UDTF|UDAF|Current[A-Z]|Now|LocalTimestamp|Subquery|\.Exists)\w*"')
+_ORIGIN = "statloom.origin"
 _PROCESS_ID = re.compile(r'"jvmId":"[^"]*"')
 
 
@@ -21,13 +24,39 @@ def input_fingerprint(df: DataFrame) -> str | None:
     It is None if those do not determine the rows, as for a table held in memory or one made by user code.
     """
     plan = df._jdf.queryExecution().analyzed()
-    steps, leaves = _PROCESS_ID.sub("", plan.canonicalized().toJSON()), plan.collectLeaves()
-    if not plan.deterministic() or _OPAQUE.search(steps):
+    steps, inputs = _PROCESS_ID.sub("", plan.canonicalized().toJSON()), list(_inputs(plan))
+    origins = list(map(_origin, inputs))
+    if not plan.deterministic() or len(_OPAQUE.findall(steps)) > sum(map(bool, origins)):
         return None
-    sources = [_source(df.sparkSession, leaves.apply(index)) for index in range(leaves.size())]
+    sources = [origin or _source(df.sparkSession, step) for step, origin in zip(inputs, origins)]
     return None if None in sources else hashlib.sha256(repr([steps, df.schema.json(), sources]).encode()).hexdigest()
 
 
+def determined_by(schema: StructType, origin: str | None) -> StructType:
+    """A schema for ``mapInArrow`` which says that ``origin``, such as another fingerprint, settles all its rows."""
+    first, *others = schema
+    marked = StructField(first.name, first.dataType, first.nullable, {_ORIGIN: origin})
+    return StructType([marked, *others]) if origin else schema
+
+
+def _origin(step: JavaObject) -> str | None:
+    if _kind(step) != "MapInArrow":
+        return None
+    metadata = step.output().head().metadata()
+    inherited = step.child().schema().json()
+    return metadata.getString(_ORIGIN) if metadata.contains(_ORIGIN) and _ORIGIN not in inherited else None
+
+
+def _inputs(step: JavaObject) -> Iterator[JavaObject]:
+    """The leaves of a plan, where a step with an origin counts as one."""
+    children = step.children()
+    if children.isEmpty() or _origin(step):
+        yield step
+    else:
+        for index in range(children.size()):
+            yield from _inputs(children.apply(index))
+
+
 def _kind(value: JavaObject) -> str:
     return value.getClass().getSimpleName()
 
