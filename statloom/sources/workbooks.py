@@ -2,87 +2,100 @@
 
 from __future__ import annotations
 
+import io
+import json
 import logging
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from statloom.frames import all_quoted, collect_at_most, distinct_names, quoted
+from statloom.frames import all_quoted, collect_at_most
 from statloom.functions.dates import from_serial_days, parse_timestamp
 from statloom.functions.labels import null_if_token
 from statloom.functions.numbers import to_numeric
-from statloom.runtime import concurrently, limit, spread, task_count
-from statloom.sources import xlsx
+from statloom.operators.joins import broadcast_if_small
+from statloom.runtime import concurrently, limit, pin, spread, task_count
 from statloom.sources.delimited import write_csv
+from statloom.sources.files import opens_directly
 from statloom.sources.scratch import Scratch
 from statloom.sources.store import ResultStore
+from statloom.sources.workbook_source import ORIGIN, SheetDecoder, WorkbookSource, headings, sheet_numbers
 
 logger = logging.getLogger(__name__)
 
-_ORIGIN = {"file_name": "string", "sheet_no": "int", "sheet_name": "string", "row_no": "int", "error": "string"}
-_ROWS_PER_BATCH = 10_000
+_BYTES_PER_TASK = 4 * 1024 * 1024
+_HEADINGS = pa.schema([("position", pa.int32()), ("heading", pa.string())])
 
 
 def sheet_rows(
-    workbooks: DataFrame, columns: Sequence[str], max_rows_per_sheet: int | None = None
+    workbooks: DataFrame, columns: Sequence[str], max_rows_per_sheet: int | None = None, scratch: Scratch | None = None
 ) -> DataFrame:
-    """The data rows of every sheet of ``workbooks``, a table or stream of ``file_name`` and ``content``.
+    """The data rows of every sheet of ``workbooks``, a table or stream of a unique ``file_name`` and ``content``.
 
     Each row has its origin (``file_name``, ``sheet_no``, ``sheet_name``, ``row_no``) and, as text, the
     ``columns`` that its sheet's first row names. A damaged workbook contributes no data, not even from its
     sound sheets, but one row with an ``error``. A sheet that has more than ``max_rows_per_sheet`` rows ends in
     such a row too; ``row_status`` tells the kinds of rows apart.
+
+    Each sheet of a workbook over ``spark.statloom.workbookBytes`` is decoded on its own, and files that come with
+    their ``path`` and ``length`` are opened in place. Rows flow into a table in ``scratch`` as they are decoded, and
+    those of damaged files are then taken out. A stream cannot take rows back, so there a task holds a workbook's
+    rows until it has decoded them all.
     """
-    columns = list(columns)
-    names = distinct_names([*_ORIGIN, *columns])
-    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {_ORIGIN.get(name, 'string')}" for name in names))
-    arrow_schema = to_arrow_schema(schema)
+    decoder = SheetDecoder(tuple(columns), max_rows_per_sheet)
+    if workbooks.isStreaming:
+        # Unpacking costs far more than moving the files, and one batch often has too few to fill the cores.
+        rows = _decoded(workbooks.repartition(task_count(workbooks.sparkSession)), decoder, F.lit(None))
+    else:
+        decoded = _in_place(workbooks, decoder) or _from_content(workbooks.select("file_name", "content"), decoder)
+        rows = without_damaged((scratch or Scratch(workbooks.sparkSession)).stash(decoded))
+    return rows.withColumns({name: null_if_token(name) for name in rows.columns if name not in ORIGIN})
+
+
+def without_damaged(rows: DataFrame) -> DataFrame:
+    """Stored rows of the workbook source, with a single report in place of all that a damaged file gave."""
+    reports = pin(unreadable_workbooks(rows).groupBy("file_name").agg(F.min("error").alias("error")))
+    sound = rows.join(broadcast_if_small(reports.select("file_name")), "file_name", "anti")
+    return sound.unionByName(reports, allowMissingColumns=True)
+
+
+def _in_place(workbooks: DataFrame, decoder: SheetDecoder) -> DataFrame | None:
+    if not {"path", "length"} <= set(workbooks.columns):
+        return None
+    files, spark = sorted(workbooks.select("file_name", "path", "length").collect()), workbooks.sparkSession
+    if not files or not opens_directly(files[0].path):
+        return None
+    spark.dataSource.register(WorkbookSource)
+    options = {"files": files, "columns": decoder.columns, "maxRowsPerSheet": decoder.max_rows}
+    reader = spark.read.options(**{name: json.dumps(value) for name, value in options.items()})
+    return reader.load(format=WorkbookSource.name(), workbookBytes=limit(spark, "workbookBytes"))
+
+
+def _from_content(files: DataFrame, decoder: SheetDecoder) -> DataFrame:
+    spark, size = files.sparkSession, F.octet_length("content")
+    most = limit(spark, "workbookBytes")
+    large = files.where(size > most)
+    if not (large_bytes := large.agg(F.sum(size)).first()[0]):
+        return _decoded(spread(files), decoder, F.lit(None))
+    numbers = F.udf(lambda content: sheet_numbers(io.BytesIO(content)), "array<int>")
+    tasks = task_count(spark) + large_bytes // _BYTES_PER_TASK
+    sheets = large.withColumn("sheet_no", F.explode(numbers("content"))).repartition(tasks)
+    small = spread(files.where(F.zeroifnull(size) <= most))
+    return _decoded(small, decoder, F.lit(None)).union(_decoded(sheets, decoder, F.col("sheet_no")))
+
+
+def _decoded(files: DataFrame, decoder: SheetDecoder, sheet_no: Column) -> DataFrame:
+    """The rows of one sheet of each file, or of all its sheets where ``sheet_no`` is null."""
+    hold = files.isStreaming
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file_name, content in _files(batches):
-            try:
-                decoded = _batches(_aligned_rows(file_name, content, columns, max_rows_per_sheet), arrow_schema)
-            except xlsx.DamagedWorkbookError as damage:
-                report = (file_name, None, None, None, str(damage))
-                decoded = _batches(iter([report + (None,) * len(columns)]), arrow_schema)
-            yield from decoded
-
-    files = workbooks.select("file_name", "content")
-    # Unpacking costs far more than moving the files, and one batch of a stream often has too few to fill the cores.
-    files = files.repartition(task_count(files.sparkSession)) if files.isStreaming else spread(files)
-    rows = files.mapInArrow(decode, schema)
-    return rows.withColumns({name: null_if_token(name) for name in names if name not in _ORIGIN})
-
-
-def _files(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    for batch in batches:
-        for file_name, content in zip(*batch.columns):
-            yield file_name.as_py(), content.as_py() or b""
-
-
-def _aligned_rows(file_name: str, content: bytes, columns: list[str], most: int | None) -> Iterator[tuple]:
-    with_header_and_next = None if most is None else most + 2
-    for sheet_no, (sheet_name, rows) in enumerate(xlsx.sheets(content, with_header_and_next), 1):
-        # Of two columns with the same heading, the left one counts.
-        number_of = {heading: number for number, heading in sorted(next(rows, {}).items(), reverse=True)}
-        numbers = [number_of.get(name) for name in columns]
-        for row_no, cells in enumerate(rows, 1):
-            if most is None or row_no <= most:
-                yield (file_name, sheet_no, sheet_name, row_no, None, *map(cells.get, numbers))
-            else:
-                yield (file_name, sheet_no, sheet_name, most, "Later rows were left out.", *[None] * len(columns))
-
-
-def _batches(rows: Iterator[tuple], schema: pa.Schema) -> list[pa.RecordBatch]:
-    batches = []
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        batches.append(pa.record_batch([list(values) for values in zip(*chunk)], schema=schema))
-    return batches
+        for batch in batches:
+            for file_name, content, number in zip(*batch.columns):
+                yield from decoder.batches(file_name.as_py(), content.as_py() or b"", number.as_py(), hold)
+
+    return files.select("file_name", "content", sheet_no.cast("int")).mapInArrow(decode, decoder.schema)
 
 
 def row_status() -> Column:
@@ -121,14 +134,9 @@ def sheet_headings(workbooks: DataFrame) -> DataFrame:
     """Every ``heading`` in the first row of any readable sheet, with its leftmost ``position``."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("position", pa.int32()), ("heading", pa.string())])
-        for _, content in _files(batches):
-            cells = (cell for _, rows in xlsx.sheets(content) for cell in next(rows, {}).items())
-            try:
-                decoded = _batches(cells, schema)
-            except xlsx.DamagedWorkbookError:
-                continue
-            yield from decoded
+        for content in (content for batch in batches for content in batch["content"]):
+            found = headings(content.as_py() or b"")
+            yield pa.record_batch([list(found.values()), list(found)], schema=_HEADINGS)
 
     cells = spread(workbooks.select("file_name", "content")).mapInArrow(decode, "position int, heading string")
     return cells.groupBy("heading").agg(F.min("position").alias("position"))
@@ -138,7 +146,7 @@ def read_workbooks(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, max_rows_per_sheet: int | None = None
 ) -> DataFrame:
     """``sheet_rows`` of the xlsx files at a path or pattern. By default it takes every column that occurs."""
-    workbooks = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file_name"), "content")
+    workbooks = spark.read.format("binaryFile").load(path).withColumn("file_name", F.col("path"))
     if columns is None:
         found = collect_at_most(sheet_headings(workbooks), limit(spark, "levels"), "column headings")
         columns = [heading for _, heading in sorted((row.position, row.heading) for row in found)]
@@ -159,7 +167,7 @@ def merge_to_csv(
     workbooks are listed in the table ``unreadable_workbooks``, and sheets that were cut in ``truncated_sheets``.
     """
     with Scratch(store.spark) as scratch, store.publishing(name) as folder:
-        rows = scratch.stash(sheet_rows(workbooks, columns, max_rows_per_sheet))
+        rows = sheet_rows(workbooks, columns, max_rows_per_sheet, scratch)
         merged = data_rows(rows).withColumns({column: cell_timestamp(column).cast("string") for column in timestamps})
         outputs = {
             "merged": lambda: write_csv(merged.select(all_quoted(columns)), folder),

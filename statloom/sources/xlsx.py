@@ -1,4 +1,4 @@
-"""Cell text out of one xlsx file. This runs inside the tasks of ``statloom.sources.workbooks``."""
+"""Cell text out of one xlsx file. This runs inside the tasks of ``statloom.sources.workbook_source``."""
 
 from __future__ import annotations
 
@@ -7,10 +7,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import BinaryIO
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from xml.parsers import expat
 
 # What the zip and XML libraries raise for a cut-off, encrypted or otherwise damaged file.
@@ -29,6 +31,8 @@ _LIBRARY_ERRORS = (
 # Characters that XML cannot carry are stored as _xHHHH_. Halves of surrogate pairs are left alone.
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
+_CHUNK_BYTES = 32 * 1024
+
 # The text of a row's non-empty cells by column number.
 Cells = dict[int, str]
 
@@ -46,17 +50,43 @@ def _unpacking() -> Iterator[None]:
         raise DamagedWorkbookError(f"{type(error).__name__}: {error}") from error
 
 
-def sheets(content: bytes, max_rows: int | None = None) -> Iterator[tuple[str, Iterator[Cells]]]:
-    """Each sheet in tab order, as its name and a lazy sequence of its (first) rows that have values."""
+def sheet_count(file: BinaryIO) -> int:
+    """The number of sheets, from the workbook's table of contents alone."""
+    with _unpacking(), zipfile.ZipFile(file) as archive:
+        return len(_contents(archive)[1])
+
+
+def sheets(content: bytes | BinaryIO, max_rows: int | None = None) -> Iterator[tuple[str, Iterator[Cells]]]:
+    """Each sheet in tab order, as its name and a lazy sequence of its (first) rows that have values.
+
+    A sheet whose rows are not asked for is never unpacked. Only the shared strings are held in memory.
+    """
     with _unpacking():
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content)
         strings, tabs = _contents(archive)
     with archive:
-        shared = [_text(item) for item in _elements(archive, strings, "si")] if strings else []
+        shared = _SharedStrings(map(_text, _elements(archive, strings, "*", "si")) if strings else ())
         for name, part in tabs:
             yield name, _rows(archive, part, shared, max_rows)
 
 
+class _SharedStrings:
+    """The texts that cells refer to by number, end to end in one buffer, which is far smaller than a list."""
+
+    def __init__(self, texts: Iterable[str]) -> None:
+        self._encoded, self._offsets = bytearray(), array("q", [0])
+        for text in texts:
+            self._encoded += text.encode()
+            self._offsets.append(len(self._encoded))
+
+    def __getitem__(self, stored: str) -> str:
+        try:
+            start, stop = self._offsets[int(stored) : int(stored) + 2]
+        except ValueError as error:
+            raise DamagedWorkbookError(f"There is no shared string {stored}.") from error
+        return self._encoded[start:stop].decode()
+
+
 def _contents(archive: zipfile.ZipFile) -> tuple[str | None, list[tuple[str, str]]]:
     """The part with the shared strings, if any, and the name and part of each sheet."""
     workbook = _part_of_kind(_related_parts(archive, ""), "officeDocument")
@@ -69,8 +99,8 @@ def _contents(archive: zipfile.ZipFile) -> tuple[str | None, list[tuple[str, str
     return _part_of_kind(parts, "sharedStrings"), tabs
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str], most: int | None) -> Iterator[Cells]:
-    rows = filter(None, (_cells(row, shared) for row in _elements(archive, part, "row")))
+def _rows(archive: zipfile.ZipFile, part: str, shared: _SharedStrings, most: int | None) -> Iterator[Cells]:
+    rows = filter(None, (_cells(row, shared) for row in _elements(archive, part, "*/{*}sheetData", "row")))
     yield from islice(rows, most)
     if next(rows, None):
         # The rest is not wanted, but damage there must still be noticed. A parser without handlers is quick.
@@ -95,17 +125,23 @@ def _part_of_kind(parts: dict[str, tuple[str, str]], wanted: str) -> str | None:
     return next((path for kind, path in parts.values() if kind == wanted), None)
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
-    """Stream the elements called ``name``, freeing each once it has been used."""
-    suffix = "}" + name
+def _elements(archive: zipfile.ZipFile, part: str, parent_path: str, name: str) -> Iterator[Element]:
+    """Stream the children called ``name`` of one element, taking them out of the tree while it is being built."""
+    builder = TreeBuilder()
+    document, parser, more = builder.start("document", {}), XMLParser(target=builder), True
     with _unpacking(), archive.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
-
-
-def _cells(row: Element, shared: list[str]) -> Cells:
+        while more:
+            if more := stream.read(_CHUNK_BYTES):
+                parser.feed(more)
+            else:
+                parser.close()
+            for parent in document.iterfind(parent_path):
+                complete = parent[:-1] if more else parent[:]
+                del parent[: len(complete)]
+                yield from (child for child in complete if child.tag.endswith("}" + name))
+
+
+def _cells(row: Element, shared: _SharedStrings) -> Cells:
     cells, number = {}, 0
     namespace = row.tag.removesuffix("row")
     for cell in row:
@@ -117,7 +153,7 @@ def _cells(row: Element, shared: list[str]) -> Cells:
         elif not stored or kind == "e":
             continue
         elif kind == "s":
-            value = _shared_string(shared, stored)
+            value = shared[stored]
         elif kind == "n":
             value = _number_text(stored)
         elif kind == "b":
@@ -129,13 +165,6 @@ def _cells(row: Element, shared: list[str]) -> Cells:
     return cells
 
 
-def _shared_string(shared: list[str], index: str) -> str:
-    try:
-        return shared[int(index)]
-    except (IndexError, ValueError) as error:
-        raise DamagedWorkbookError(f"There is no shared string {index}.") from error
-
-
 def _column_number(address: str) -> int:
     number = 0
     for letter in address.rstrip("0123456789"):
