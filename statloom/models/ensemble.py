@@ -8,6 +8,7 @@ Every node has a ``cover``, the training weight that reached it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -56,11 +57,14 @@ class TreeEnsemble:
         require_columns(df, self.features, "the tree model")
         return [col(name) for name in self.features]
 
+    def margin(self, inputs: Sequence[Column]) -> Column:
+        """The sum of the leaves that a row reaches, given an expression for each of the ``features``."""
+        return map_matrix(inputs or [F.lit(0)], partial(_margins, trees=self.trees, features=self.features))[0]
+
     def score(self, df: DataFrame) -> DataFrame:
         """The table with the model's ``margin`` in log-odds, its ``probability``, and ``predicted``."""
-        margins = partial(_margins, trees=self.trees, features=self.features)
         margin = F.col("margin")
-        return df.withColumn("margin", map_matrix(self.inputs(df) or [F.lit(0)], margins)[0]).withColumns(
+        return df.withColumn("margin", self.margin(self.inputs(df))).withColumns(
             {"probability": sigmoid(margin), "predicted": (margin > 0).cast("int")}
         )
 

@@ -1,24 +1,23 @@
-"""Class-weighted tree classifiers, trained by MLlib."""
+"""Training, saving and comparing class-weighted tree classifiers on raw rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.frames import all_quoted, col, literal_array, named
+from statloom.frames import all_quoted, col, named
 from statloom.functions.labels import recode
+from statloom.models.boosting import BoostedTrees, Boosting
 from statloom.models.ensemble import TreeEnsemble
+from statloom.models.forest import Forest, TreeGrower
 from statloom.models.linear import Design
+from statloom.models.mllib import MllibModel
+from statloom.models.training import Learner, Predictor, TrainingSet
 from statloom.operators.batches import matrix_frame
 from statloom.operators.cleaning import all_present, drop_missing, with_binary_label
 from statloom.operators.evaluation import binary_metrics
@@ -26,58 +25,38 @@ from statloom.operators.features import GapFiller, Scaler
 from statloom.operators.groups import number_rows
 from statloom.operators.sampling import class_sizes, even_sample, train_test_split
 from statloom.operators.shaping import null_non_finite, union_all
-from statloom.runtime import concurrently, limit, pin, spread
+from statloom.runtime import concurrently, spread
 from statloom.sources.scratch import stash
 from statloom.sources.store import ResultStore
 
-# The deepest tree that MLlib grows.
-DEEPEST = 30
-
-# Trees are grown from this many rows at most unless told otherwise, since an unpruned one grows with its rows
+# An experiment trains on this many rows at most unless told otherwise, since an unpruned tree grows with its rows
 # and boosting takes hundreds of passes over them. All rows are scored.
 MAX_TRAINING_ROWS = 500_000
 
-# Training rows per partition. The number of partitions follows from the data alone, never from the cluster.
-_SMALLEST_PARTITION = 3_000
-_LARGEST_PARTITION = 250_000
-_FEW_PARTITIONS = 8
+_MODEL_KINDS = {kind.__name__: kind for kind in (Forest, BoostedTrees, MllibModel)}
 
 
-def decision_tree(depth: int = DEEPEST, seed: int = 42) -> Estimator:
-    """An unpruned Gini tree."""
-    return DecisionTreeClassifier(maxDepth=depth, cacheNodeIds=True, weightCol="weight", seed=seed)
+def decision_tree(depth: int | None = None) -> Learner:
+    """An unpruned Gini tree with exact thresholds."""
+    return TreeGrower(depth=depth)
 
 
-def random_forest(trees: int = 100, depth: int = DEEPEST, seed: int = 42) -> Estimator:
+def random_forest(trees: int = 100, depth: int | None = None, seed: int = 42) -> Learner:
     """Unpruned Gini trees on bootstrap samples, trying the square root of the feature count per split."""
-    return RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, featureSubsetStrategy="sqrt", cacheNodeIds=True, weightCol="weight", seed=seed
-    )
-
-
-def boosted_trees(
-    trees: int = 100,
-    depth: int = 6,
-    rate: float = 0.3,
-    features_per_split: str = "sqrt",
-    min_leaf_rows: int = 20,
-    seed: int = 42,
-) -> Estimator:
-    """Gradient boosting for log-loss.
-
-    MLlib does not shrink leaf values, so with a rare, heavily weighted class its trees would memorise single
-    rows. A minimum leaf size and a random choice of features per split stand in for that penalty;
-    ``features_per_split="all"`` and ``min_leaf_rows=1`` turn them off.
+    return TreeGrower(trees, depth, features_per_split="sqrt", bootstrap=True, seed=seed)
+
+
+def boosted_trees(trees: int = 100, depth: int = 6, rate: float = 0.3) -> Learner:
+    """Second-order boosting for log-loss with penalised leaves, trying all features for every split."""
+    return Boosting(trees, depth, rate)
+
+
+def equalising_weight(label: str, sizes: Mapping[int, int]) -> Column:
+    """Weights that give both classes the same total. Whole numbers add up exactly, so ties among splits stay ties.
+
+    Their unit, for a learner with penalties, is the weight of class 0, which is the size of class 1.
     """
-    return GBTClassifier(
-        maxIter=trees,
-        maxDepth=depth,
-        stepSize=rate,
-        featureSubsetStrategy=features_per_split,
-        minInstancesPerNode=min_leaf_rows,
-        weightCol="weight",
-        seed=seed,
-    )
+    return recode(label, {0: sizes[1], 1: sizes[0]})
 
 
 @dataclass(frozen=True)
@@ -94,6 +73,11 @@ class Inputs:
         terms = matrix_frame(training, design.columns())
         return cls(design, Scaler.fit(terms, terms.columns))
 
+    @classmethod
+    def unscaled(cls, design: Design, filler: GapFiller) -> Inputs:
+        """The terms in their own units, so that a person can read the thresholds."""
+        return cls(design, Scaler(dict.fromkeys(design.names(), (0.0, 1.0))), filler)
+
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Inputs:
         """The inverse of ``dataclasses.asdict``."""
@@ -105,55 +89,59 @@ class Inputs:
         scores = self.scaler.scores(dict(zip(self.scaler.scales, self.design.columns())))
         return dict(zip(self.design.names(), scores.values()))
 
-    def vector(self) -> Column:
-        """All features as an MLlib vector, which has no room for gaps: they are 0."""
-        return array_to_vector(F.array([F.coalesce(feature, F.lit(0.0)) for feature in self.features.values()]))
-
 
 @dataclass(frozen=True)
 class Classifier:
-    """A trained MLlib model together with the inputs that it expects."""
+    """A trained model together with the inputs that it expects."""
 
     inputs: Inputs
-    model: Model
+    model: Predictor
+
+    @classmethod
+    def fit(cls, df: DataFrame, key: str, label: str, inputs: Inputs, learner: Learner) -> Classifier | None:
+        """Train on all of some complete rows, with both classes weighted to equal totals. None if one is absent."""
+        if len(sizes := class_sizes(df, label)) < 2:
+            return None
+        training = TrainingSet.of(df, label, inputs.features, equalising_weight(label, sizes), [key], sizes[1])
+        return cls(inputs, learner.fit(training))
 
     @classmethod
     def load(cls, store: ResultStore, name: str) -> Classifier | None:
         """What ``save_classifier`` saved."""
-        saved = store.read_json(name)
-        if saved is None:
-            return None
-        model = DefaultParamsReader.loadParamsInstance(_model_path(store, name), store.spark)
-        return cls(Inputs.from_dict(saved), model)
+        model = load_model(store, name)
+        return model and cls(Inputs.from_dict(store.read_json(name)), model)
 
     def score(self, df: DataFrame) -> DataFrame:
         """Raw rows, with gaps filled as in training, and with the ``probability`` of class 1 and ``predicted``.
 
-        Both are null where a numeric feature is still missing. The model goes to every task, so one with more
-        than ``spark.statloom.classifierNodes`` nodes is refused.
+        Both are null where a numeric feature is still missing.
         """
-        nodes = getattr(self.model, "totalNumNodes", None) or getattr(self.model, "numNodes", 0)
-        if nodes > (most := limit(df.sparkSession, "classifierNodes")):
-            raise ValueError(f"The model has {nodes} nodes, more than {most}. Lower its depth or its training rows.")
         filled = null_non_finite(self.inputs.filler.transform(df))
-        classified = self.model.transform(filled.withColumn("features", self.inputs.vector()))
-        complete = all_present(self.inputs.design.numeric)
-        probability = F.when(complete, vector_to_array(F.col("probability"))[1]).alias("probability")
-        scored = classified.select(*all_quoted(df.columns), probability)
-        return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+        probability = F.when(all_present(self.inputs.design.numeric), F.col("probability"))
+        scored = self.model.predict(filled, self.inputs.features, "probability")
+        return scored.withColumns({"probability": probability, "predicted": (probability > 0.5).cast("int")})
 
 
-def _model_path(store: ResultStore, name: str) -> str:
-    return f"{store.path(name)}/model"
+def save_model(model: Predictor | None, store: ResultStore, name: str, **details: Any) -> None:
+    """Save a model and a document with its kind and ``details`` as one result. None is recorded as such."""
+    with store.publishing(name) as folder:
+        if model:
+            model.save(store.spark, f"{folder}/model")
+        store.add_json(folder, model and {"kind": type(model).__name__, **details})
+
+
+def load_model(store: ResultStore, name: str) -> Predictor | None:
+    """What ``save_model`` saved."""
+    saved = store.read_json(name)
+    if saved and saved.get("kind") not in _MODEL_KINDS:
+        raise ValueError(f"The model '{name}' in {store.root} is of an unknown kind. Train it again.")
+    return saved and _MODEL_KINDS[saved["kind"]].load(store.spark, f"{store.path(name)}/model")
 
 
 def save_classifier(classifier: Classifier | None, store: ResultStore, name: str) -> None:
-    """Save the model in MLlib's format with its features' names and scaling. None is recorded as such."""
-    with store.publishing(name) as folder:
-        if classifier:
-            classifier.model.save(f"{folder}/model")
-        inputs = classifier and classifier.inputs
-        store.add_json(folder, inputs and {"features": inputs.design.names(), **asdict(inputs)})
+    """Save the model with its features' names, levels, fill values and scaling."""
+    details = {"features": classifier.inputs.design.names(), **asdict(classifier.inputs)} if classifier else {}
+    save_model(classifier and classifier.model, store, name, **details)
 
 
 @dataclass(frozen=True)
@@ -198,8 +186,8 @@ class Experiment:
         """Record how the rows' gaps were filled, so that classifiers do the same to new rows."""
         return replace(self, inputs=replace(self.inputs, filler=filler))
 
-    def training_rows(self, most: int | None = MAX_TRAINING_ROWS, seed: int = 42) -> DataFrame:
-        """The rows that are not held out, each with a ``weight`` that gives both classes the same total.
+    def training_set(self, most: int | None = MAX_TRAINING_ROWS, seed: int = 42) -> TrainingSet:
+        """The rows that are not held out, with weights that give both classes the same total.
 
         Of more than ``most`` rows, so many are drawn at random: half from each class, or all of a smaller one.
         """
@@ -209,24 +197,17 @@ class Experiment:
         if most is not None and sum(sizes.values()) > most:
             rows = stash(even_sample(rows, self.label, most, [self.key], seed))
             sizes = class_sizes(rows, self.label)
-        count = sum(sizes.values())
-        partitions = max(count // _LARGEST_PARTITION, min(count // _SMALLEST_PARTITION, _FEW_PARTITIONS), 1)
-        # MLlib draws its samples by partition and position. Fixing both makes a seed give the same model
-        # however the input was stored, and lets a lost partition come back exactly as it was.
-        rows = rows.repartition(partitions, col(self.key)).sortWithinPartitions(col(self.key))
-        # Whole-number weights add up exactly, so rounding cannot make a pure node look mixed.
-        weight = recode(self.label, {0: sizes[1], 1: sizes[0]})
-        columns = {"features": self.inputs.vector(), "label": col(self.label).cast("double"), "weight": weight}
-        return rows.select(col(self.key).alias("key"), *named(columns))
+        weight = equalising_weight(self.label, sizes)
+        return TrainingSet.of(rows, self.label, self.inputs.features, weight, [self.key], sizes[1])
 
     def fit(
-        self, estimators: Mapping[str, Estimator], max_training_rows: int | None = MAX_TRAINING_ROWS, seed: int = 42
+        self, learners: Mapping[str, Learner], max_training_rows: int | None = MAX_TRAINING_ROWS, seed: int = 42
     ) -> dict[str, Classifier | None]:
-        """Train MLlib classifiers side by side on the ``training_rows``. Each is None if those lack a class."""
+        """Train classifiers side by side on the ``training_set``. Each is None if that lacks a class."""
         if len(self.training_sizes) < 2:
-            return dict.fromkeys(estimators)
-        training = pin(self.training_rows(max_training_rows, seed))
-        fits = {name: partial(estimator.fit, training) for name, estimator in estimators.items()}
+            return dict.fromkeys(learners)
+        training = self.training_set(max_training_rows, seed)
+        fits = {name: partial(learner.fit, training) for name, learner in learners.items()}
         models = concurrently(self.rows.sparkSession, fits)
         return {name: Classifier(self.inputs, model) for name, model in models.items()}
 
@@ -250,26 +231,5 @@ def compare_models(predictions: DataFrame, label: str) -> DataFrame:
 
 def load_boosted_ensemble(store: ResultStore, name: str) -> tuple[TreeEnsemble, dict[str, Column]]:
     """A saved boosted classifier as a table of trees, and its features as expressions over raw rows."""
-    saved = store.read_json(name)
-    if saved is None:
-        return TreeEnsemble([]), {}
-    folder = _model_path(store, name)
-    nodes = store.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
-    weights = store.spark.read.parquet(f"{folder}/treesMetadata").toDF("treeID", "metadata", "weight")
-    is_leaf = F.col("leftChild") < 0
-    node = F.struct(
-        F.when(~is_leaf, F.get(literal_array(saved["features"]), F.col("split.featureIndex"))).alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
-        F.when(~is_leaf, F.col("rightChild")).alias("right_child"),
-        F.get("impurityStats", 0).alias("cover"),
-        # MLlib's log-odds are twice the weighted sum of its trees.
-        F.when(is_leaf, 2 * F.col("weight") * F.col("prediction")).alias("leaf_value"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"]
-    table = nodes.join(weights, "treeID").groupBy(F.col("treeID").alias("tree_id")).agg(in_order.alias("nodes"))
-    ensemble = TreeEnsemble.from_table(table)
-    for split in (node for tree in ensemble.trees for node in tree if node["feature"] is not None):
-        # MLlib sends a value equal to the threshold left, and a tree table sends it right.
-        split["threshold"] = math.nextafter(split["threshold"], math.inf)
-    return ensemble, Inputs.from_dict(saved).features
+    classifier = Classifier.load(store, name)
+    return (classifier.model.ensemble, classifier.inputs.features) if classifier else (TreeEnsemble([]), {})

@@ -10,6 +10,7 @@ from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -100,3 +101,19 @@ def workbook(sheets: dict[str, list[list]], shared_strings: bool = True, replace
         for path, text in {**parts, **(replace or {})}.items():
             archive.writestr(path, text)
     return content.getvalue()
+
+
+def complaint_features(folder: str) -> tuple[pd.DataFrame, np.ndarray]:
+    """The features and labels of the customers that the complaint models can use, by id, without Spark."""
+    table = pq.read_table(f"{folder}/campaign_customers.parquet").to_pandas().set_index("id")
+    table = table.replace({"income": {np.inf: np.nan, -np.inf: np.nan}})
+    numbers = table.select_dtypes("number").drop(columns=["year_birth", "complain", "z_cost_contact", "z_revenue"])
+    numbers = numbers.assign(
+        income=table.income.fillna(table.income.median()),
+        age=2025 - table.year_birth,
+        total_children=table.kidhome + table.teenhome,
+        total_spent=table.filter(like="mnt_").sum(axis=1),
+    )
+    features = numbers.join(pd.get_dummies(table[["education", "marital_status"]], drop_first=True)).astype(float)
+    usable = features.notna().all(axis=1) & table.complain.isin([0, 1])
+    return features[usable], table.complain[usable].to_numpy(int)
