@@ -4,6 +4,9 @@ An elbow curve of nine counts and ten starts would be 90 separate MLlib fits and
 scan makes a Lloyd step for all of them. The seeding, by k-means|| (Bahmani and others, 2012), is shared too: a few
 scans draw candidates in proportion to their cost, one more lets every row weigh in on its nearest candidate, and
 each start picks its centres from those.
+
+Lloyd steps creep towards their end, so each run extrapolates from its last few (Anderson acceleration; Zhang and
+others, 2018). An extrapolation that does not pay is taken back, so the cost of a run never rises.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ _SEEDING_ROUNDS = 3
 # Each round draws twice the largest number of clusters, but at least so many candidates. More of them bring the
 # seeds closer to where they end up, which saves scans.
 _LEAST_DRAWS = 256
+# The steps from which a run extrapolates. With one, it makes plain Lloyd steps.
+_REMEMBERED_STEPS = 4
 
 
 @dataclass(frozen=True)
@@ -204,16 +209,44 @@ def fit_kmeans(
     return best
 
 
-def _converge(blocks: CachedMatrix, runs: list[np.ndarray], tolerance: float, max_steps: int) -> list[_Step]:
-    finished, passes = [], 0
+class _Run(NamedTuple):
+    """The ``centres`` that a start tries next, and the accepted steps from which they were derived."""
+
+    centres: np.ndarray
+    history: tuple[_Step, ...] = ()
+
+    def overshot(self, step: _Step) -> bool:
+        """Whether extrapolated centres have emptied a cluster, or cost more than the plain step is sure to."""
+        return len(self.history) > 1 and (
+            step.cost > self.history[-1].cost - self.history[-1].gain or not step.sizes.all()
+        )
+
+    def after(self, step: _Step) -> _Run:
+        """Mix the last means so that the same mix of their moves, weighted by cluster size, is as small as can be."""
+        history = (*self.history, step)[-_REMEMBERED_STEPS:]
+        means = np.array([past.means for past in history])
+        moves = np.array([((past.means - past.centres) * np.sqrt(step.sizes)[:, None]).ravel() for past in history])
+        mix = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=1e-6)[0]
+        return _Run(step.means - np.tensordot(mix, np.diff(means, axis=0), axes=1), history)
+
+
+def _converge(blocks: CachedMatrix, starts: list[np.ndarray], tolerance: float, max_steps: int) -> list[_Step]:
+    runs, finished, passes = list(map(_Run, starts)), [], 0
     while runs:
-        # Sorting the centres numbers them and shows which runs have met, so that each is followed once.
-        ordered = (centres[np.lexsort(centres.T[::-1])] for centres in runs)
-        active, runs = list({centres.tobytes(): centres for centres in ordered}.values()), []
-        totals, passes = blocks.sum(partial(_all_totals, runs=active)), passes + 1
-        for step in map(_Step.of, active, np.split(totals, np.cumsum([len(centres) for centres in active]))):
+        # Runs that have met are followed once.
+        active, runs = list({run.centres[_ascending(run.centres)].tobytes(): run for run in runs}.values()), []
+        tried, passes = [run.centres for run in active], passes + 1
+        totals = np.split(blocks.sum(partial(_all_totals, runs=tried)), np.cumsum(list(map(len, tried))))
+        for run, step in zip(active, map(_Step.of, tried, totals)):
+            if overshot := run.overshot(step):
+                step = run.history[-1]
             if step.settled(tolerance) or passes >= max_steps:
-                finished.append(step)
+                order = _ascending(step.centres)
+                finished.append(_Step(step.centres[order], step.means[order], step.sizes[order], step.cost, step.gain))
             else:
-                runs.append(step.means)
+                runs.append(_Run(step.means, (step,)) if overshot else run.after(step))
     return finished
+
+
+def _ascending(centres: np.ndarray) -> np.ndarray:
+    return np.lexsort(centres.T[::-1])

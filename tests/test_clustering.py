@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from statloom.frames import small_frame
+from statloom.models import kmeans
 from statloom.models.density import dbscan, tiles
 from statloom.models.density.geometry import within_reach
 from statloom.models.kmeans import fit_kmeans
@@ -90,6 +93,26 @@ def test_a_run_that_is_stopped_early_says_so(spark, caplog):
     assert fit_kmeans(df, ["x", "y"], [5], ["id"]).get(5).converged
 
 
+def test_extrapolation_saves_passes_and_never_raises_the_cost(monkeypatch):
+    points = np.random.default_rng(0).random((40_000, 2)) * [8, 1]
+    start, passes = points[np.argsort(points[:, 0])[:6_000:1_000]], []
+
+    def one_pass(summarise):
+        passes.append(summarise)
+        return summarise(np.column_stack([np.zeros(len(points)), points]))
+
+    def run(max_steps: int = 1_000):
+        passes.clear()
+        return kmeans._converge(SimpleNamespace(sum=one_pass), [start], 1e-6, max_steps)[0], len(passes)
+
+    accelerated, few = run()
+    assert accelerated.cost == pytest.approx(squared_distances(points, accelerated.centres).min(axis=1).sum())
+    assert (np.diff([run(steps)[0].cost for steps in range(1, few + 1)]) <= 0).all()
+    monkeypatch.setattr(kmeans, "_REMEMBERED_STEPS", 1)
+    plain, many = run()
+    assert few < 0.6 * many and accelerated.cost < 1.001 * plain.cost
+
+
 def test_segment_jobs(spark, medium, store):
     points = standardised(medium)
     found = jobs.customer_kmeans(spark, medium, store.root).toPandas().set_index("id").loc[points.index]
