@@ -1,7 +1,8 @@
 """Exact quantiles and the summaries built on them.
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer that cannot spill. These
-operators rank counted values instead. Quantiles interpolate linearly at position ``(n - 1) * p``.
+operators rank counted values instead, and only those near a quantile; see ``statloom.operators.selection``. Most
+read their input twice. Quantiles interpolate linearly at position ``(n - 1) * p``.
 """
 
 from __future__ import annotations
@@ -11,22 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.groups import BEFORE, ROWS, TOTAL, Groups, tally
+from statloom.frames import all_quoted, named
+from statloom.functions.numbers import exact_if_constant
+from statloom.operators.groups import ROWS, TOTAL, Groups
+from statloom.operators.joins import attach
+from statloom.operators.selection import TOP, Selection, neighbours
 from statloom.operators.shaping import VALUE, numeric_columns, stack_numbers, with_all_names
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _ranked(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Groups:
-    """The distinct finite values of each ``column_name`` and group, counted and ranked."""
-    counts = tally(stack_numbers(df, columns, "column_name", keep=by))
-    return Groups.of(counts, ["column_name", *by]).rank(VALUE)
-
-
-def _neighbours(probability: float) -> tuple[Column, Column]:
-    """Aggregates for the values just below and just above a quantile's position."""
-    position, before = (F.col(TOTAL) - 1) * float(probability), F.col(BEFORE)
-    return F.max(F.when(before <= position, F.col(VALUE))), F.max(F.when(before - 1 < position, F.col(VALUE)))
+def _around_quartiles(values: DataFrame, by: Sequence[str]) -> Selection:
+    """A selection on stacked numbers for each ``column_name`` and group."""
+    if by:
+        return Selection.of_groups(values, ["column_name", *by], list(QUARTILES.values()))
+    return Selection.of_columns(values, "column_name", list(QUARTILES.values()))
 
 
 def _interpolate(below: Column, above: Column, total: Column, probability: float) -> Column:
@@ -34,12 +34,12 @@ def _interpolate(below: Column, above: Column, total: Column, probability: float
 
 
 def _quantile(probability: float) -> Column:
-    return _interpolate(*_neighbours(probability), F.max(TOTAL), probability)
+    return _interpolate(*neighbours(probability), F.max(TOTAL), probability)
 
 
 def _five_numbers() -> dict[str, Column]:
     quartiles = {name: _quantile(probability) for name, probability in QUARTILES.items()}
-    return {"min_value": F.min(VALUE), **quartiles, "max_value": F.max(VALUE)}
+    return {"min_value": F.min(VALUE), **quartiles, "max_value": F.max(TOP)}
 
 
 def column_quantiles(
@@ -48,13 +48,22 @@ def column_quantiles(
     """Exact quantiles of each column. A column without a finite value has no entry."""
     if not columns:
         return {}
-    return dict(_ranked(df, columns).summarise(quantiles=F.array(*map(_quantile, probabilities))).collect())
+    selection = Selection.of_columns(stack_numbers(df, columns, "column_name"), "column_name", probabilities)
+    return dict(selection.ranked.summarise(quantiles=F.array(*map(_quantile, probabilities))).collect())
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each (numeric) column."""
     columns = numeric_columns(df) if columns is None else columns
-    summary = describe_counts(tally(stack_numbers(df, columns, "column_name")), ["column_name"])
+    selection = Selection.of_columns(
+        stack_numbers(df, columns, "column_name"),
+        "column_name",
+        list(QUARTILES.values()),
+        n=F.count(VALUE),
+        mean=exact_if_constant(F.avg(VALUE), F.min(VALUE), F.max(VALUE)),
+        std=F.when(F.min(VALUE) < F.max(VALUE), F.stddev_samp(VALUE)).when(F.count(VALUE) > 1, 0.0),
+    )
+    summary = F.broadcast(selection.summary).join(selection.ranked.summarise(**_five_numbers()), "column_name")
     return with_all_names(summary, "column_name", columns).fillna(0, "n")
 
 
@@ -63,7 +72,7 @@ def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     value, rows, n = F.col(VALUE), F.col(ROWS), F.col(TOTAL)
     mean = F.when(rows == n, value).otherwise(F.col("_sum") / n)
     variance = F.try_divide(F.sum(rows * (value - mean) * (value - mean)), F.max(n) - 1)
-    ranked = Groups.of(counts, by).rank(VALUE, _sum=rows * value)
+    ranked = Groups.of(counts, by).rank(VALUE, _sum=rows * value).derive(**{TOP: value})
     return ranked.summarise(n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers())
 
 
@@ -93,7 +102,8 @@ def sketch_quantiles(column: str, probabilities: Sequence[float], rank_error: fl
 
 def box_minmax(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, minimum, quartiles and maximum per column and group: a box whose whiskers span everything."""
-    return _ranked(df, columns, by).summarise(n=F.sum(ROWS), **_five_numbers())
+    values = stack_numbers(df, columns, "column_name", keep=by)
+    return _around_quartiles(values, by).ranked.summarise(n=F.sum(ROWS), **_five_numbers())
 
 
 def box_by_category(df: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
@@ -109,19 +119,28 @@ def box_tukey(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rea
     The fences lie ``reach`` interquartile ranges outside the box. A whisker ends at the farthest value inside
     its fence, and the values beyond the fences are the outliers.
     """
-    neighbours, quartiles = {}, {}
-    for name, probability in QUARTILES.items():
-        below, above = f"_below_{name}", f"_above_{name}"
-        neighbours[below], neighbours[above] = _neighbours(probability)
-        quartiles[name] = _interpolate(F.col(below), F.col(above), F.col(TOTAL), probability)
-
     value, q1, q3 = F.col(VALUE), F.col("q1"), F.col("q3")
     inside = value.between(q1 - reach * (q3 - q1), q3 + reach * (q3 - q1))
-    boxed = _ranked(df, columns, by).annotate(**neighbours).derive(**quartiles)
-    return boxed.summarise(
-        n=F.sum(ROWS),
+    box = {
+        "n": F.sum(ROWS),
         **{name: F.max(name) for name in QUARTILES},
-        whisker_low=F.least(F.min(F.when(inside, value)), F.max(q1)),
-        whisker_high=F.greatest(F.max(F.when(inside, value)), F.max(q3)),
-        outliers=F.sum(F.when(inside, 0).otherwise(F.col(ROWS))),
-    )
+        "whisker_low": F.least(F.min(F.when(inside, value)), F.max(q1)),
+        "whisker_high": F.greatest(F.max(F.when(inside, value)), F.max(q3)),
+        "outliers": F.sum(F.when(inside, 0).otherwise(F.col(ROWS))),
+    }
+    counts = _with_quartiles(stack_numbers(df, columns, "column_name", keep=by), by)
+    return counts.groupBy("column_name", *all_quoted(by)).agg(*named(box))
+
+
+def _with_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts of all stacked values with their group's quartiles. If some were lumped, that takes a further pass."""
+    selection = _around_quartiles(values, by)
+    if selection.lumped:
+        quartiles = selection.ranked.summarise(**{name: _quantile(share) for name, share in QUARTILES.items()})
+        return attach(values, quartiles, ["column_name", *by]).withColumn(ROWS, F.lit(1))
+    around, interpolated = {}, {}
+    for name, probability in QUARTILES.items():
+        below, above = f"_below_{name}", f"_above_{name}"
+        around[below], around[above] = neighbours(probability)
+        interpolated[name] = _interpolate(F.col(below), F.col(above), F.col(TOTAL), probability)
+    return selection.ranked.annotate(**around).derive(**interpolated).rows()
