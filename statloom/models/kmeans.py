@@ -6,7 +6,7 @@ scans draw candidates in proportion to their cost, one more lets every row weigh
 each start picks its centres from those.
 
 Lloyd steps creep towards their end, so each run extrapolates from its last few (Anderson acceleration; Zhang and
-others, 2018). An extrapolation that does not pay is taken back, so the cost of a run never rises.
+others, 2018). An extrapolation that does not pay is taken back, so the cost of the clusters never rises.
 """
 
 from __future__ import annotations
@@ -214,20 +214,26 @@ class _Run(NamedTuple):
 
     centres: np.ndarray
     history: tuple[_Step, ...] = ()
+    stride: float = 1.0
 
     def overshot(self, step: _Step) -> bool:
-        """Whether extrapolated centres have emptied a cluster, or cost more than the plain step is sure to."""
+        """Whether extrapolated centres have emptied a cluster, or their means cost more than the last ones did."""
         return len(self.history) > 1 and (
-            step.cost > self.history[-1].cost - self.history[-1].gain or not step.sizes.all()
+            step.cost - step.gain > self.history[-1].cost - self.history[-1].gain or not step.sizes.all()
         )
 
     def after(self, step: _Step) -> _Run:
-        """Mix the last means so that the same mix of their moves, weighted by cluster size, is as small as can be."""
-        history = (*self.history, step)[-_REMEMBERED_STEPS:]
-        means = np.array([past.means for past in history])
-        moves = np.array([((past.means - past.centres) * np.sqrt(step.sizes)[:, None]).ravel() for past in history])
+        """Mix the last means so that the same mix of their moves, weighted by cluster size, is as small as can be.
+
+        While a run is leaving a saddle, that mix points back to it. The run then goes forward in doubling strides.
+        """
+        history, weights = (*self.history, step)[-_REMEMBERED_STEPS:], np.sqrt(step.sizes)[:, None]
+        moves = np.array([((past.means - past.centres) * weights).ravel() for past in history])
         mix = np.linalg.lstsq(np.diff(moves, axis=0).T, moves[-1], rcond=1e-6)[0]
-        return _Run(step.means - np.tensordot(mix, np.diff(means, axis=0), axes=1), history)
+        jump = -np.tensordot(mix, np.diff([past.means for past in history], axis=0), axes=1)
+        if ((jump * weights).ravel() + moves[-1]) @ moves[-1] > 0:
+            return _Run(step.means + jump, history)
+        return _Run(step.centres + 2 * self.stride * (step.means - step.centres), history, 2 * self.stride)
 
 
 def _converge(blocks: CachedMatrix, starts: list[np.ndarray], tolerance: float, max_steps: int) -> list[_Step]:
