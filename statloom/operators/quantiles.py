@@ -16,7 +16,7 @@ from statloom.frames import all_quoted, named
 from statloom.functions.numbers import exact_if_constant
 from statloom.operators.groups import ROWS, TOTAL, Groups
 from statloom.operators.joins import attach
-from statloom.operators.selection import TOP, Selection, neighbours
+from statloom.operators.selection import MEAN, TOP, Selection, neighbours
 from statloom.operators.shaping import VALUE, numeric_columns, stack_numbers, with_all_names
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -55,15 +55,13 @@ def column_quantiles(
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each (numeric) column."""
     columns = numeric_columns(df) if columns is None else columns
-    selection = Selection.of_columns(
-        stack_numbers(df, columns, "column_name"),
-        "column_name",
-        list(QUARTILES.values()),
-        n=F.count(VALUE),
-        mean=exact_if_constant(F.avg(VALUE), F.min(VALUE), F.max(VALUE)),
-        std=F.when(F.min(VALUE) < F.max(VALUE), F.stddev_samp(VALUE)).when(F.count(VALUE) > 1, 0.0),
-    )
-    summary = F.broadcast(selection.summary).join(selection.ranked.summarise(**_five_numbers()), "column_name")
+    values, deviation = stack_numbers(df, columns, "column_name"), F.col(VALUE) - F.col(MEAN)
+    sums = {"_centre": F.max(MEAN), "_squares": F.sum(deviation * deviation)}
+    ranked = Selection.of_columns(values, "column_name", list(QUARTILES.values()), **sums).ranked
+    n, least, most = F.sum(ROWS), F.min(VALUE), F.max(TOP)
+    variance = F.try_divide(F.when(least < most, F.sum("_squares")).otherwise(0.0), n - 1)
+    mean = exact_if_constant(F.max("_centre"), least, most)
+    summary = ranked.summarise(n=n, mean=mean, std=F.sqrt(variance), **_five_numbers())
     return with_all_names(summary, "column_name", columns).fillna(0, "n")
 
 

@@ -21,6 +21,8 @@ from statloom.runtime import limit, pin
 
 # A ranked row stands for ``ROWS`` values from ``VALUE`` up to this one.
 TOP = "_top"
+# The mean of a value's group, from the first pass.
+MEAN = "_mean"
 
 _RANK_ERROR = 1e-4
 # A bracket is asked for this far from its rank, so it still encloses the rank when the sketch errs.
@@ -36,21 +38,20 @@ class Selection:
 
     ranked: Groups
     lumped: bool
-    summary: DataFrame | None = None
 
     @classmethod
     def of_columns(cls, values: DataFrame, key: str, probabilities: Sequence[float], **aggregates: Column) -> Selection:
-        """For as few groups as a table has columns. The first pass also gives a ``summary`` of ``aggregates``."""
+        """For as few groups as a table has columns. Ranked rows also get ``aggregates``, which may use ``MEAN``."""
         spark = values.sparkSession
-        sketched = _sketched(values, [key], probabilities, **aggregates)
+        sketched = _sketched(values, [key], probabilities, **{MEAN: F.avg(VALUE)})
         found = sketched.collect()
-        summary, sizes = small_frame(spark, found, sketched.schema), [row[TOTAL] for row in found]
-        counts = _counted(values.join(F.broadcast(summary.select(key, _BRACKETS)), key), [key], len(probabilities))
+        brackets, sizes = small_frame(spark, found, sketched.schema).drop(TOTAL), [row[TOTAL] for row in found]
+        counts = _counted(values.join(F.broadcast(brackets), key), [key], len(probabilities), **aggregates)
 
         share = 2 * (_MARGIN + _RANK_ERROR) * len(probabilities)
         left = max((size * share if size >= _FEWEST_ROWS else size for size in sizes), default=0)
         groups = Groups.small(counts, [key]) if left <= limit(spark, "windowRows") else Groups.of(counts, [key])
-        return cls(groups.rank(VALUE), lumped=True, summary=summary.drop(TOTAL, _BRACKETS))
+        return cls(groups.rank(VALUE), lumped=True)
 
     @classmethod
     def of_groups(cls, values: DataFrame, keys: Sequence[str], probabilities: Sequence[float]) -> Selection:
@@ -81,11 +82,12 @@ def _sketched(values: DataFrame, keys: Sequence[str], probabilities: Sequence[fl
     return values.groupBy(all_quoted(keys)).agg(*named(columns))
 
 
-def _counted(values: DataFrame, keys: Sequence[str], brackets: int) -> DataFrame:
+def _counted(values: DataFrame, keys: Sequence[str], brackets: int, **aggregates: Column) -> DataFrame:
     """A row for each distinct value in a bracket or in a group without any, and one for each stretch between two."""
     value, ends = F.col(VALUE), F.col(_BRACKETS)
     spans = [(ends[2 * index], ends[2 * index + 1]) for index in range(brackets)]
     inside = ends.isNull() | any_of(value.between(*span) for span in spans)
     stretch = sum((value > high).cast("int") for _, high in spans)
     cells = values.groupBy(*all_quoted(keys), F.when(inside, value).alias("_exact"), stretch.alias("_stretch"))
-    return cells.agg(*named({VALUE: F.min(value), TOP: F.max(value), ROWS: F.count("*")})).drop("_exact", "_stretch")
+    columns = {VALUE: F.min(value), TOP: F.max(value), ROWS: F.count("*"), **aggregates}
+    return cells.agg(*named(columns)).drop("_exact", "_stretch")
