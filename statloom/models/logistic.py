@@ -9,27 +9,19 @@ from functools import partial
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, small_frame
 from statloom.functions.labels import recode
 from statloom.functions.numbers import sigmoid, weighted_sum
-from statloom.operators.batches import CachedMatrix, matrix_frame, reduce_batches
+from statloom.models.newton import SparseRows, fit_weights, sparse_rows
+from statloom.operators.batches import matrix_frame, to_matrix
 from statloom.operators.cleaning import with_binary_label
 from statloom.operators.features import FeatureEncoder
-from statloom.operators.sampling import class_sizes
 from statloom.sources.store import ResultStore
 
-# Newton's method needs about eight passes where L-BFGS needs hundreds, but its cost per row grows with the
-# square of the number of features.
-_NEWTON_FEATURES = 512
-_MOST_PASSES = 100
-_MOST_LBFGS_STEPS = 1000
-_STEP_TOLERANCE = 1e-4
-
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -62,100 +54,28 @@ def fit_logistic(
     """Minimise ``c`` times the summed log-loss plus half the summed squared weights; the intercept is free.
 
     Rows whose label is not 0 or 1 are ignored. The result is None if a class is absent. A fit that does
-    not converge raises ``ArithmeticError``, however many features it has.
+    not converge raises ``ArithmeticError``. For categories with very many levels, use the same solver through
+    ``statloom.ml.logistic_pipeline``.
     """
     rows = with_binary_label(df, label).select(all_quoted([label, *numeric, *categorical]))
-    sizes = class_sizes(rows, label)
-    if len(sizes) < 2:
-        return None
     encoder = FeatureEncoder.fit(rows, numeric, categorical)
     levels = {name: found for name, found in encoder.indicators.levels.items() if found}
-    # A category travels as the index of its level and is expanded to indicators only inside the tasks.
+    # A category travels as the index of its level and is never expanded to indicators.
     codes = [recode(name, {level: index for index, level in enumerate(found)}) for name, found in levels.items()]
     columns = [col(label), *(F.zeroifnull(col(name)) for name in numeric), *codes]
     widths = [len(found) for found in levels.values()]
 
     table = matrix_frame(encoder.prepare(rows), columns)
-    if len(numeric) + sum(widths) > _NEWTON_FEATURES:
-        intercept, *weights = _by_lbfgs(table, len(numeric), sizes, c)
-        _require_optimum(table, np.array([intercept, *weights]), len(numeric), widths, c)
-    else:
-        with CachedMatrix(table) as matrix:
-            intercept, *weights = _by_newton(matrix, len(numeric), widths, sizes, c)
-    return LogisticModel(encoder, intercept, weights)
-
-
-def _by_newton(matrix: CachedMatrix, numbers: int, widths: list[int], sizes: Mapping, c: float) -> list[float]:
-    penalty = np.r_[0.0, np.full(numbers + sum(widths), 1 / c)]
-    best = np.r_[math.log(sizes[1] / sizes[0]), np.zeros(len(penalty) - 1)]
-    best_loss, step = math.inf, np.zeros(len(best))
-    for _ in range(_MOST_PASSES):
-        trial = best + step
-        derivatives = partial(_derivatives, parameters=trial, numbers=numbers, widths=widths)
-        totals = matrix.sum(derivatives, summary_bytes=8 * len(trial) ** 2)
-        loss = totals[0] + penalty @ trial**2 / 2
-        if loss > best_loss * (1 + 1e-12):
-            step /= 2
-            continue
-        gradient = totals[1 : len(trial) + 1] + penalty * trial
-        curvature = totals[len(trial) + 1 :].reshape(len(trial), -1) + np.diag(penalty)
-        best, best_loss, step = trial, loss, -np.linalg.solve(curvature, gradient)
-        # Convergence is quadratic, so the error left after this last step is about its square.
-        if np.abs(step).max() < _STEP_TOLERANCE or -gradient @ step < 1e-18 * loss:
-            return (best + step).tolist()
-    raise ArithmeticError("The logistic regression did not converge.")
-
-
-def _derivatives(batch: np.ndarray, parameters: np.ndarray, numbers: int, widths: list[int]) -> np.ndarray:
-    """The log-loss of a batch, its gradient and its Hessian, laid end to end."""
-    labels = batch[:, 0]
-    features = np.zeros((len(batch), len(parameters)))
-    features[:, 0] = 1.0
-    features[:, 1 : numbers + 1] = batch[:, 1 : numbers + 1]
-    first_level = np.cumsum([numbers + 1, *widths])[:-1]
-    np.put_along_axis(features, batch[:, numbers + 1 :].astype(np.intp) + first_level, 1.0, axis=1)
-
-    margins = features @ parameters
-    softplus = np.logaddexp(0.0, margins)
-    gradient = (np.exp(margins - softplus) - labels) @ features
-    features *= np.exp(margins / 2 - softplus)[:, None]
-    return np.r_[(softplus - labels * margins).sum(), gradient, (features.T @ features).ravel()]
-
-
-def _by_lbfgs(matrix: DataFrame, numbers: int, sizes: Mapping, c: float) -> list[float]:
-    label, *inputs = matrix.columns
-    codes = inputs[numbers:]
-    vectors = [f"{name}_levels" for name in codes]
-    if codes:
-        # Keeping a slot for invalid codes and dropping it again leaves exactly one slot per level.
-        one_hot = OneHotEncoder(inputCols=codes, outputCols=vectors, handleInvalid="keep", dropLast=True)
-        matrix = one_hot.fit(matrix).transform(matrix)
-    assembled = VectorAssembler(inputCols=inputs[:numbers] + vectors, outputCol="features").transform(matrix)
-    penalty = 1 / (c * sum(sizes.values()))
-    model = LogisticRegression(
-        labelCol=label, regParam=penalty, standardization=False, maxIter=_MOST_LBFGS_STEPS, tol=1e-13
-    ).fit(assembled)
-    return [model.intercept, *model.coefficients.toArray().tolist()]
-
-
-def _require_optimum(table: DataFrame, parameters: np.ndarray, numbers: int, widths: list[int], c: float) -> None:
-    """Hold a fit to the tolerance of Newton's method, taking the step along each parameter on its own."""
-
-    def slopes_and_curvatures(batch: np.ndarray) -> np.ndarray:
-        dense = np.column_stack([np.ones(len(batch)), batch[:, 1 : numbers + 1]])
-        levels = batch[:, numbers + 1 :].astype(np.intp) + np.cumsum([0, *widths])[:-1]
-        margins = dense @ parameters[: numbers + 1] + parameters[numbers + 1 :][levels].sum(axis=1)
-        chance = np.exp(-np.logaddexp(0.0, -margins))
-
-        def totals(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.r_[per_row @ values, np.bincount(levels.ravel(), per_row.repeat(len(widths)), sum(widths))]
-
-        return np.stack([totals(chance - batch[:, 0], dense), totals(chance * (1 - chance), dense**2)])
-
-    penalty = np.r_[0.0, np.full(len(parameters) - 1, 1 / c)]
-    slopes, curvatures = reduce_batches(table, slopes_and_curvatures)
-    if not np.abs((slopes + penalty * parameters) / (curvatures + penalty)).max() < _STEP_TOLERANCE:
-        raise ArithmeticError("The logistic regression did not converge.")
+    solution = fit_weights(table, partial(_entries, numbers=len(numeric), widths=widths), len(encoder.names()), c)
+    return None if solution is None else LogisticModel(encoder, float(solution[0]), solution[1:].tolist())
+
+
+def _entries(batch: pa.RecordBatch, numbers: int, widths: list[int]) -> SparseRows:
+    """Sparse rows from a label, so many numbers, and the level codes of categories with these numbers of levels."""
+    labels, scores, codes = np.split(to_matrix(batch.columns), [1, numbers + 1], axis=1)
+    features = np.c_[np.broadcast_to(np.arange(numbers), scores.shape), codes + np.cumsum([numbers, *widths])[:-1]]
+    rows = np.arange(len(batch)).repeat(features.shape[1])
+    return sparse_rows(labels[:, 0], rows, features.ravel(), np.c_[scores, np.ones_like(codes)].ravel())
 
 
 def load_logistic(store: ResultStore, name: str) -> LogisticModel | None:

@@ -195,3 +195,11 @@ def binary_metrics(
         f1=ratio_or_zero(2 * tp, 2 * tp + fp + fn),
         auc=_area()["auc"],
     )
+
+
+def log_loss(df: DataFrame, label: str, log_odds: str, by: Sequence[str] = ()) -> DataFrame:
+    """Row count and mean negative log of the probability of the true class, which log-odds give without overflow."""
+    against = col(log_odds) * (1 - 2 * col(label))
+    loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
+    scored = with_binary_label(df, label).groupBy(all_quoted(by))
+    return scored.agg(F.count(loss).alias("n"), F.avg(loss).alias("log_loss"))

@@ -39,7 +39,7 @@ def _scales(df: DataFrame, columns: Sequence[str]) -> dict[str, _Scale]:
     return {name: _Scale(*scale) for name, *scale in table.collect()}
 
 
-def _by_level(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
+def by_level(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     """One row per level of each column, with the other columns null, so that each keeps its own type."""
     names = all_quoted(columns)
     return null_non_finite(df).groupingSets([[name] for name in names], *names).agg(*aggregates)
@@ -49,7 +49,7 @@ def _modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     if not columns:
         return {}
     winners = [f"min_by({c}, struct(-{ROWS}, {c})) FILTER (WHERE {c} IS NOT NULL)" for c in all_quoted(columns)]
-    return dict(zip(columns, _by_level(df, columns, F.count("*").alias(ROWS)).selectExpr(*winners).first()))
+    return dict(zip(columns, by_level(df, columns, F.count("*").alias(ROWS)).selectExpr(*winners).first()))
 
 
 def level_statistics(df: DataFrame, columns: Sequence[str], *aggregates: Column) -> dict[str, dict[Any, tuple]]:
@@ -57,7 +57,7 @@ def level_statistics(df: DataFrame, columns: Sequence[str], *aggregates: Column)
     if not columns:
         return {}
     most = limit(df.sparkSession, "levels")
-    rows = collect_at_most(_by_level(df, columns, *aggregates), most, f"levels in {', '.join(columns)}")
+    rows = collect_at_most(by_level(df, columns, *aggregates), most, f"levels in {', '.join(columns)}")
     return {
         name: dict(sorted((row[index], row[len(columns) :]) for row in rows if row[index] is not None))
         for index, name in enumerate(columns)
@@ -169,7 +169,11 @@ class Indicators:
 
 @dataclass(frozen=True)
 class FeatureEncoder:
-    """Numbers are mean-filled and standardised; categories are mode-filled and one-hot encoded."""
+    """Numbers are mean-filled and standardised; categories are mode-filled and one-hot encoded.
+
+    The levels become constants of a plain projection. For more than ``spark.statloom.levels`` of them, and for
+    ``pyspark.ml`` pipelines, ``statloom.ml.TabularEncoder`` does the same with a joined dictionary.
+    """
 
     filler: GapFiller
     scaler: Scaler

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from statloom.frames import small_frame
-from statloom.models import logistic
+from statloom.models import logistic, newton
 from statloom.plans.bookings.data import CATEGORICAL, HOTEL_BOOKINGS, LABEL, NUMERIC
 from statloom.plans.bookings.models import booking_cancellation_study, cancellation_odds_ratios
 from statloom.plans.bookings.streams import stream_cancellation_scores
@@ -77,20 +77,20 @@ def test_cancellation_study(spark, disturbed, labelled, store):
     assert {"prepared", "counts_by_month", "class_shares", "odds_ratios", "confusion_matrix"} <= {*store.names()}
 
 
-def test_both_solvers_find_the_same_optimum(spark, monkeypatch):
+def test_exact_and_hessian_free_steps_find_the_same_optimum(spark, monkeypatch):
     df = spark.range(0, 300, 1, 2).selectExpr("id % 4 AS kind", "randn(1) AS x")
     df = df.selectExpr("*", "int(x + kind + randn(50) > 2) AS y")
-    by_newton = logistic.fit_logistic(df, "y", ["x"], ["kind"], c=0.5)
-    monkeypatch.setattr(logistic, "_NEWTON_FEATURES", 0)
-    by_lbfgs = logistic.fit_logistic(df, "y", ["x"], ["kind"], c=0.5)
-    assert [by_lbfgs.intercept, *by_lbfgs.weights] == pytest.approx([by_newton.intercept, *by_newton.weights], abs=1e-4)
+    exact = logistic.fit_logistic(df, "y", ["x"], ["kind"], c=0.5)
+    monkeypatch.setattr(newton, "_FREQUENT_FEATURES", 1)
+    truncated = logistic.fit_logistic(df, "y", ["x"], ["kind"], c=0.5)
+    assert [truncated.intercept, *truncated.weights] == pytest.approx([exact.intercept, *exact.weights], abs=1e-4)
 
 
-@pytest.mark.parametrize("newton_features", [512, 0], ids=["narrow", "wide"])
-def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch, newton_features):
+@pytest.mark.parametrize("frequent_features", [512, 1], ids=["narrow", "wide"])
+def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch, frequent_features):
     df = spark.range(0, 300, 1, 2).selectExpr("id % 4 AS kind", "id AS x", "int(id + 50 * (id % 7) > 300) AS y")
-    for name, value in {"_NEWTON_FEATURES": newton_features, "_MOST_PASSES": 2, "_MOST_LBFGS_STEPS": 2}.items():
-        monkeypatch.setattr(logistic, name, value)
+    for name, value in {"_FREQUENT_FEATURES": frequent_features, "_MOST_STEPS": 2}.items():
+        monkeypatch.setattr(newton, name, value)
     with pytest.raises(ArithmeticError, match="did not converge"):
         logistic.fit_logistic(df, "y", ["x"], ["kind"])
 
