@@ -89,17 +89,23 @@ def with_normal_cdf(df: DataFrame, name: str, score: str | Column) -> DataFrame:
     )
 
 
-def _special(owner: str, method: str, defined: Column, *arguments: Column) -> Column:
-    """A Commons Math function as a p-value; null where it is not ``defined``."""
+def _special(owner: str, method: str, defined: Column, *arguments: Column, times: Column | int = 1) -> Column:
+    """A Commons Math function, multiplied up to at most 1, as a p-value; null where it is not ``defined``."""
     safe = [F.when(defined, argument.cast("double")).otherwise(1.0) for argument in arguments]
     result = F.reflect(F.lit(f"org.apache.commons.math3.special.{owner}"), F.lit(method), *safe)
-    return F.when(defined, _reported(result.cast("double")))
+    return F.when(defined, _reported(F.least(result.cast("double") * times, F.lit(1.0))))
 
 
 def _reported(p_value: Column) -> Column:
     return F.when(p_value < SMALLEST_P, 0.0).otherwise(p_value)
 
 
+def normal_tails(score: str | Column, tests: Column | int = 1) -> Column:
+    """The two-sided p-value of a standard normal score, with Bonferroni's correction for so many ``tests``."""
+    z = col(score)
+    return _special("Erf", "erfc", z.isNotNull(), F.abs(z) / 2**0.5, times=tests)
+
+
 def f_tail(statistic: str | Column, df_between: str | Column, df_within: str | Column) -> Column:
     """The upper tail of the F distribution; null without a statistic or without degrees of freedom."""
     f, d1, d2 = col(statistic), col(df_between), col(df_within)

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.frames import all_quoted
 from statloom.functions.distributions import chi2_tail
 from statloom.functions.labels import SIGNIFICANT, significance_label
 from statloom.functions.numbers import exact_if_constant
@@ -15,6 +16,7 @@ from statloom.operators.anova import anova_of_moments, observations
 from statloom.operators.cleaning import drop_missing
 from statloom.operators.groups import ROWS, Groups, tally
 from statloom.operators.normality import ks_of_counts, qq_of_counts
+from statloom.operators.quantiles import describe_counts
 from statloom.operators.shaping import VALUE, with_all_names
 
 
@@ -91,6 +93,19 @@ class GroupComparison:
             .withColumn("significant", F.col("p_value") < SIGNIFICANT)
         )
 
+    def level_ranks(self) -> DataFrame:
+        """Each level's size ``n``, ``median`` and ``mean_rank`` from the middle of the pooled ranks.
+
+        Every row also has its response's number of ``levels`` and the sample variance of all its ranks.
+        """
+        levels = self._cells.mid_rank(VALUE, "_rank").collapse([self.factor], n=F.sum(ROWS), **_rank_sums())
+        pooled = levels.annotate(levels=F.count("n"), _n=F.sum("n"), _squares=F.sum("rank_squares")).derive(
+            mean_rank=F.col("rank_sum") / F.col("n"), rank_variance=F.try_divide("_squares", F.col("_n") - 1)
+        )
+        level = [*self.keys, self.factor]
+        medians = describe_counts(self._cells.rows(), level).select(*all_quoted(level), "median")
+        return medians.join(pooled.rows().select(*all_quoted(level), "n", "mean_rank", "levels", "rank_variance"), level)
+
     def both_tests(self) -> DataFrame:
         """The F test and the rank test side by side, from one pass over the counts."""
         levels = self._residuals.mid_rank(VALUE, "_rank").collapse([self.factor], **_residual_sums(), **_rank_sums())

@@ -12,7 +12,7 @@ from statloom.plans.bookings.data import CATEGORICAL, HOTEL_BOOKINGS, LABEL, NUM
 from statloom.plans.bookings.profile import count_by_month
 from statloom.sources.scratch import stash
 from statloom.sources.store import Reports, ResultStore
-from statloom.studies import LogisticStudy
+from statloom.studies import LogisticStudy, OverfittingStudy
 
 MODEL = "cancellation_model"
 
@@ -26,6 +26,9 @@ class CancellationStudy(LogisticStudy):
 
 
 CANCELLATION_STUDY = CancellationStudy(LABEL, NUMERIC, CATEGORICAL, boxes=("lead_time",))
+# What the cancellation model leaves out although it is known at the time of booking or arrival.
+LEFT_OUT = ("country", "agent", "company", "reserved_room_type", "assigned_room_type")
+OVERFITTING_STUDY = OverfittingStudy(LABEL, NUMERIC, CATEGORICAL, LEFT_OUT, period="arrival_date_year")
 
 
 def train_cancellation_model(spark: SparkSession, source: str, store: ResultStore) -> LogisticModel | None:
@@ -48,4 +51,11 @@ def booking_cancellation_study(spark: SparkSession, source: str, output: str | N
     return store.read("predictions")
 
 
-JOBS = (cancellation_odds_ratios, booking_cancellation_study)
+def cancellation_overfitting_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Test on the last year's arrivals whether country, agent, company and room types improve the model."""
+    store = ResultStore(spark, output)
+    OVERFITTING_STUDY.run(HOTEL_BOOKINGS.read(spark, source), store)
+    return store.read("metrics").select("model", "part", "n", "weights", "log_loss", "auc")
+
+
+JOBS = (cancellation_odds_ratios, booking_cancellation_study, cancellation_overfitting_study)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.functions.numbers import snap_to_zero
 from statloom.operators.anova import anova_oneway, anova_table, group_residuals
 from statloom.operators.comparison import GroupComparison
+from statloom.operators.pairwise import dunn_test
 from statloom.plans.retail.data import COUNTRY_STUDY, INVOICE_LINES, RESPONSES, typed_lines
 from statloom.sources.store import ResultStore
 
@@ -50,6 +51,11 @@ def country_kruskal_wallis(spark: SparkSession, source: str) -> DataFrame:
     return _by_country(spark, source).kruskal_wallis()
 
 
+def country_pairwise_differences(spark: SparkSession, source: str) -> DataFrame:
+    """Dunn's follow-up to the rank test: which pairs of countries differ, and in which direction?"""
+    return dunn_test(typed_lines(spark, source), RESPONSES, "country")
+
+
 def product_country_tests(spark: SparkSession, source: str) -> DataFrame:
     """Both tests of quantity by country for each product sold in two or more, uncorrected for their number."""
     comparison = GroupComparison(INVOICE_LINES.read(spark, source), ["quantity"], "country", by=["stock_code"])
@@ -89,6 +95,7 @@ JOBS = (
     country_residual_normality,
     country_variance_test,
     country_kruskal_wallis,
+    country_pairwise_differences,
     product_country_tests,
     retail_country_study,
 )

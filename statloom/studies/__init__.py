@@ -4,6 +4,17 @@ from statloom.studies.base import MissingStepError, Study
 from statloom.studies.comparison import ComparisonStudy
 from statloom.studies.customer import CustomerStudy
 from statloom.studies.logistic import LogisticStudy
+from statloom.studies.nonlinear import NonlinearStudy
+from statloom.studies.overfitting import OverfittingStudy
 from statloom.studies.regression import RegressionStudy
 
-__all__ = ["ComparisonStudy", "CustomerStudy", "LogisticStudy", "MissingStepError", "RegressionStudy", "Study"]
+__all__ = [
+    "ComparisonStudy",
+    "CustomerStudy",
+    "LogisticStudy",
+    "MissingStepError",
+    "NonlinearStudy",
+    "OverfittingStudy",
+    "RegressionStudy",
+    "Study",
+]
