@@ -11,6 +11,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.frames import all_quoted
 from statloom.llm.words import utf8
 from statloom.session import session_settings
 from statloom.sources.scratch import Scratch
@@ -28,12 +29,14 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     """Give every row an identity of its own, as comparing rows with each other requires.
 
     Rows whose ``key`` is null are left out. Of rows that share one, that with the greatest ``content`` stands
-    for all. Only the keys are read to see whether any is shared, so a sound table is not shuffled.
+    for all, and the other columns break ties. Only the keys are read to see whether any is shared, so a sound table
+    is not shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.select(key).groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    chosen = F.max_by(F.struct("*"), F.struct(*content))
+    others = F.to_json(F.struct(all_quoted(rows.drop(*content).columns)))
+    chosen = F.max_by(F.struct("*"), F.struct(*content, others))
     return rows.groupBy(key).agg(chosen.alias("chosen")).select("chosen.*")
 
 

@@ -57,6 +57,9 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     an occurrence), ``spans`` (their maximal runs, as word numbers from 0, stop excluded) and ``item_ids`` (as
     sorted distinct strings; a null id is the empty string). Null and empty texts have no words, so they neither
     hit nor are hit. An empty benchmark hits nothing.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     found = spread(docs.select("doc_id", "text")).withColumns(
         {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}

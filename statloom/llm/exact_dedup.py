@@ -39,6 +39,8 @@ def exact_duplicates(docs: DataFrame, chunk_bytes: int = 1 << 16, primes: Sequen
     The result is exact whatever the ``primes``; small ones merely cause more comparisons. Null and empty texts
     form one group. Rows without an id are left out, rows that share one count once with the greatest of their
     texts, and an empty table gives no rows.
+
+    A very long text is hashed and compared in chunks. Other columns are ignored, whatever their names.
     """
     if not 0 < chunk_bytes <= 1 << 23 or not primes or not all(1 < prime < 1 << 31 for prime in primes):
         raise ValueError("Chunks must have 1 byte to 8 MiB, and the primes must be below 2**31.")

@@ -36,6 +36,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
     A text with fewer words than a shingle is one shingle. A null or empty text, or one without words, has no
     links. Rows without an id are left out, rows that share one count once with the greatest of their texts, and
     an empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     texts = spread(identified_texts(docs))
     shortest = forest.prefix_for(similarity.levels[:1], np.ones(1))

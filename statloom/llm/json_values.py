@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statloom.frames import named
+from statloom.frames import let, named
 
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
 # ``option`` is the id of the nearest node that is an option of a choice, and ``refs`` were followed for this value.
@@ -28,18 +28,58 @@ _UNCHECKED = (
     "propertyNames unevaluatedItems unevaluatedProperties"
 ).split()
 
+# The digits that a variant holds exactly. Only a number with an exponent or a long run of digits can have more.
+_DIGITS = 38
+_UNUSUAL_NUMBER = r"\d[eE][+-]?\d|\d{20}"
+_NUMBER = r"\A(-?)(0|[1-9]\d*+)(?:\.(\d++))?(?:[eE]([+-]?\d++))?\z"
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[-+.\w]++|[^-+.\w"]++'
+
 
 def parse_strictly(text: Column) -> Column:
     """The variant that a text spells; null if it is malformed, repeats a key or goes on after the value.
 
-    ``to_json`` writes a variant canonically: with sorted keys, no white space and one spelling of each escape.
+    ``to_json`` writes a variant canonically: with sorted keys, no white space and one spelling of each escape and
+    number. A text that ``has_oversized_number`` is null too, since that number would be changed.
     """
     # Spark's parser stops after the first value, so the text is put in an array that must end as expected.
     mark = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    items = F.try_parse_json(F.concat(F.lit("["), _with_plain_numbers(text), F.lit(',"'), mark, F.lit('"]')))
     return F.when(F.try_variant_get(items, "$[1]", "string") == mark, F.try_variant_get(items, "$[0]", "variant"))
 
 
+def has_oversized_number(text: Column) -> Column:
+    """Whether a number in a JSON text needs more than 38 digits when it is written without an exponent."""
+    return text.isNotNull() & _with_plain_numbers(text).isNull()
+
+
+def _with_plain_numbers(text: Column) -> Column:
+    """The text with all numbers as plain decimals, which Spark parses exactly; null if one would be too long."""
+
+    def joined(tokens: Column) -> Column:
+        return F.when(F.forall(tokens, lambda token: token.isNotNull()), F.array_join(tokens, ""))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    plain = F.transform(tokens, lambda token: F.when(token.rlike(_NUMBER), _plain(token)).otherwise(token))
+    return F.when(text.rlike(_UNUSUAL_NUMBER), let(plain, joined)).otherwise(text)
+
+
+def _plain(number: Column) -> Column:
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in range(1, 5))
+    significant = F.regexp_replace(F.concat(whole, fraction), r"\A0+", "")
+    shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("smallint"))
+    # The number is 0.digits times ten to the power of ``point``.
+    parts = {"digits": F.rtrim(significant, F.lit("0")), "point": F.length(significant) - F.length(fraction) + shift}
+
+    def written(found: Column) -> Column:
+        digits, point = found["digits"], found["point"]
+        before = F.when(point > 0, F.rpad(digits, point, "0")).otherwise("0")
+        after = F.concat(F.repeat(F.lit("0"), -point), F.substr(digits, F.greatest(point, F.lit(0)) + 1))
+        fits = point.isNotNull() & (F.greatest(point, F.length(digits), F.length(digits) - point) <= _DIGITS)
+        return F.when(digits == "", "0").when(fits, F.concat(sign, F.concat_ws(".", before, F.when(after != "", after))))
+
+    return let(F.struct(*named(parts)), written)
+
+
 def parse_schema(text: Column) -> Column:
     """A JSON Schema, ready for ``schema_violations``; null if it is no JSON. Do this once, not for every value."""
     root = parse_strictly(text)
@@ -188,10 +228,10 @@ def _violates(value: Column, keyword: Column, rule: Column) -> Column:
         "type": ~F.exists(_listed(rule), lambda name: _pick(name.try_cast("string"), types).eqNullSafe(True)),
         "enum": ~F.array_contains(F.transform(rule.try_cast(_ARRAY), _spelled), spelled),
         "const": _spelled(rule) != spelled,
-        "minimum": number < bound,
-        "maximum": number > bound,
-        "exclusiveMinimum": number <= bound,
-        "exclusiveMaximum": number >= bound,
+        "minimum": _exceeds(rule, value),
+        "maximum": _exceeds(value, rule),
+        "exclusiveMinimum": ~_exceeds(value, rule),
+        "exclusiveMaximum": ~_exceeds(rule, value),
         "multipleOf": F.abs(multiple - F.rint(multiple)) > 1e-15 * F.abs(multiple),
         "minLength": length < bound,
         "maxLength": length > bound,
@@ -228,6 +268,16 @@ def _number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
+def _exceeds(one: Column, other: Column) -> Column:
+    """Whether one number is above another. Two that are the same double are told apart by their digits."""
+
+    def magnitude(number: Column) -> Column:
+        return F.struct(F.length(F.substring_index(F.to_json(number), ".", 1)), F.to_json(number))
+
+    by_digits = F.when(_number(one) < 0, magnitude(one) < magnitude(other)).otherwise(magnitude(one) > magnitude(other))
+    return F.when(_number(one) == _number(other), by_digits).otherwise(_number(one) > _number(other))
+
+
 def _string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 

@@ -22,9 +22,18 @@ _BLOCK_ELEMENTS = (
     "address article aside blockquote body br dd div dl dt figcaption figure footer form h1 h2 h3 h4 h5 h6 head "
     "header hr li main nav ol option p pre section table td th title tr ul"
 ).split()
-_HIDDEN = re.compile(rb"<(?:!--.*?(?:-->|\Z)|(?i:(script|style)\b.*?(?:</\1\s*>|\Z)))", re.DOTALL)
-_BLOCK_TAG = re.compile(rb"</?(?i:%s)\b[^<>]*>" % "|".join(_BLOCK_ELEMENTS).encode())
-_OTHER_TAG = re.compile(rb"<[/!?]?[A-Za-z][^<>]*>")
+_NAME_END = r"(?=[\s/>])"
+# The rest of a tag. A quoted attribute value may hold any character.
+_ATTRIBUTES = r"""[^<>=]*(?:=(?:\s*"[^"]*"|\s*'[^']*'|(?!\s*["']))[^<>=]*)*>"""
+_MARKUP = re.compile(
+    (
+        r"<(?:!--.*?(?:-->|\Z)"
+        rf"|(script|style){_NAME_END}.*?(?:</\1\s*>|\Z)"
+        rf"|/?(?P<block>{'|'.join(_BLOCK_ELEMENTS)}){_NAME_END}{_ATTRIBUTES}"
+        rf"|[/!?]?[a-z]{_ATTRIBUTES})"
+    ).encode(),
+    re.DOTALL | re.IGNORECASE,
+)
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
 
@@ -32,12 +41,15 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int
     """Drop from ``pages`` (``page_id``, ``url``, ``text``) the lines that are boilerplate on their host.
 
     A line is boilerplate if it stands on more than the share ``ratio`` of the host's pages, and on at least
-    ``min_pages`` of them, which protects small sites. Lines compare exactly but for outer blanks, and blank lines
-    are not kept or counted. A line repeated within a page counts once.
+    ``min_pages`` of them, which protects small sites. Lines compare by a 64-bit hash, without outer blanks. Blank
+    lines are not kept or counted. A line repeated within a page counts once.
 
     Returns per input row ``page_id``, ``host``, ``n_lines``, ``n_dropped`` and the remaining ``text``. Every row
     is a page, also with a null or repeated id. A null text is an empty one, and still counts towards the host's
     total. A page without a host belongs to no site and keeps all its lines. An empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     if not 0 < ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1.")
@@ -63,7 +75,7 @@ def visible_text(page: Column | str) -> Column:
     """The text of an HTML page without scripts, styles, comments and tags, with a line per block element."""
 
     def convert(markup: bytes) -> str:
-        text = _OTHER_TAG.sub(b"", _BLOCK_TAG.sub(b"\n", _HIDDEN.sub(b"", markup))).decode(errors="replace")
+        text = _MARKUP.sub(lambda tag: b"\n" if tag["block"] else b"", markup).decode(errors="replace")
         # Python refuses to convert thousands of digits, and no character has a number of over seven.
         return html.unescape(re.sub(r"&#\d{20,};?", "�", text))
 

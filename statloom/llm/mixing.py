@@ -81,6 +81,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), tokens: Column |
     ``tokens`` counts a row's tokens; by default they are words. Documents without tokens are never drawn. Null is
     a source like any other. Rows without an id are left out, of rows that share one the longest counts, and an
     empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     n_tokens = (word_count("text") if tokens is None else tokens).cast("bigint").alias("n_tokens")
     sized = stash(spread(docs).select("doc_id", "source", n_tokens)).where("n_tokens > 0")

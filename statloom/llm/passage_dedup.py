@@ -78,6 +78,9 @@ def drop_repeated_passages(docs: DataFrame, passages: Passages = Passages()) ->
 
     Null, empty and shorter texts lose nothing, nor does a text for repeating itself. Rows without an id are left
     out, rows that share one count once with the greatest of their texts, and an empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     texts = spread(identified_texts(docs))
     with workspace(docs.sparkSession) as scratch:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.frames import let
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW_WORDS = 8
 
@@ -29,7 +29,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
             F.size(words),
             F.length(F.concat_ws("", words)),
             F.length(text) - F.length(F.regexp_replace(text, _SYMBOLS, "")),
-            _let(lines, _surplus),
+            let(lines, _surplus),
             F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
         )
         return F.struct([value.cast("bigint").alias(name) for name, value in zip(COUNTS, values)])
@@ -39,11 +39,6 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     return docs.drop(*COUNTS).select("*", counted)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _surplus(values: Column) -> Column:
     return F.size(values) - F.size(F.array_distinct(values))
 
@@ -71,7 +66,7 @@ def _repeat_words(words: Column) -> Column:
             return F.sort_array(F.filter(order, has_twin))
 
         order = F.array_sort(F.sequence(F.lit(0), F.size(hashes) - 1), compare)
-        return F.when(_surplus(hashes) > 0, _let(_let(order, repeated), covered)).otherwise(0)
+        return F.when(_surplus(hashes) > 0, let(let(order, repeated), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    return _let(F.transform(starts, lambda start: F.xxhash64(window(start))), count)
+    return let(F.transform(starts, lambda start: F.xxhash64(window(start))), count)

@@ -44,6 +44,9 @@ def drop_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Null, empty and shorter texts lose nothing. Rows without an id are left out, rows that share one count once
     with the greatest of their texts, and an empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     if min_bytes < 1:
         raise ValueError("A window needs at least one byte.")

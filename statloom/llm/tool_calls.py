@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.frames import named
 from statloom.llm.call_order import call_key, order_long, order_short
 from statloom.llm.corpus import workspace
-from statloom.llm.json_values import parse_schema, parse_strictly, schema_violations
+from statloom.llm.json_values import has_oversized_number, parse_schema, parse_strictly, schema_violations
 from statloom.operators.groups import number_rows
 from statloom.operators.joins import attach, broadcast_if_small
 from statloom.sources.scratch import stash
@@ -31,7 +31,8 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     A call lists in ``after`` the ids of the calls that must precede it, and a result names its call in
     ``tool_call_id``. Ids count within a conversation. Returns ``conv_id``, ``part``, ``n_entries``, ``n_calls``,
     ``problems``, ``valid`` and ``json``. A conversation of more than ``part_entries`` entries comes in several
-    rows, numbered by ``part`` from 0. Calls are moved only as far as their dependencies require.
+    rows, numbered by ``part`` from 0, each with its own problems; a call and its result are never parted.
+    Calls are moved only as far as their dependencies require.
 
     Nothing is dropped for being wrong; it is named in ``problems``: a missing or repeated id, an unknown tool or
     dependency, a cycle, arguments that are no JSON or break the schema, a call without a result, and a result
@@ -39,9 +40,12 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     fixed by their content. Null fields are left out of the JSON, and a null ``conv_id`` is a conversation like any
     other. Of tools with one name the greatest schema counts, and a rule in it that cannot be checked is a problem
     too; see ``schema_violations``. An empty table gives no rows.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
-    if part_entries < 1:
-        raise ValueError("A part needs room for an entry.")
+    if part_entries < 2:
+        raise ValueError("A part needs room for a call and its result.")
     content = ["role", "text", "tool_calls", "tool_call_id"]
     tie = F.xxhash64(F.to_json(F.struct("role", F.md5("text").alias("text"), "tool_calls", "tool_call_id")))
     place = _struct(turn=F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)), tie=tie, index=F.lit(-1))
@@ -74,7 +78,9 @@ def _in_parts(logged: DataFrame, schemas: DataFrame, part_entries: int) -> DataF
         long = stash(logged.join(long_ids, is_long, "semi"))
         entries = _entries(long, order_long(_calls(long), scratch), schemas).distinct()
     ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
-    return whole.unionByName(ranked.selectExpr("conv_id", "entry", f"(number - 1) div {part_entries} AS part"))
+    # A result goes into the part of the call before it, so each part leaves room for one.
+    part = f"(number - 1 - entry.order.step) div {part_entries - 1} AS part"
+    return whole.unionByName(ranked.selectExpr("conv_id", "entry", part))
 
 
 def _struct(**fields: Column) -> Column:
@@ -147,7 +153,7 @@ def _message_entries(logged: DataFrame) -> DataFrame:
 
 def _call_entries(calls: DataFrame) -> DataFrame:
     calls = calls.withColumn("value", parse_strictly(F.col("arguments")))
-    first, value = F.isnotnull("call_place"), F.col("value")
+    first, value, oversized = F.isnotnull("call_place"), F.col("value"), has_oversized_number(F.col("arguments"))
     conditions = {
         "call without id": F.isnull("id"),
         "repeated id": F.isnotnull("id") & ~first,
@@ -156,7 +162,8 @@ def _call_entries(calls: DataFrame) -> DataFrame:
         "no result": first & F.isnull("result_place"),
         "unknown tool": F.isnull("declared"),
         "unreadable schema": F.col("declared") & F.isnull("schema"),
-        "arguments are not JSON": value.isNull(),
+        "arguments are not JSON": value.isNull() & ~oversized,
+        "number with over 38 digits": value.isNull() & oversized,
     }
     violations = F.coalesce(F.when(value.isNotNull(), schema_violations(value, F.col("schema"))), F.array())
     arguments = F.coalesce(value, F.col("arguments").cast("variant"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from statloom.frames import collect_at_most, small_frame
 from statloom.llm import arrays
 from statloom.llm.corpus import workspace
-from statloom.llm.toxicity.label_model import UNLABELLED, LabelModel
+from statloom.llm.toxicity.label_model import ASSUMED_WEIGHT, UNLABELLED, LabelModel
 from statloom.llm.toxicity.lexicon import learn_cues
 from statloom.llm.toxicity.voters import GENERAL_VOTERS, Voters
 from statloom.llm.words import per_text, utf8
@@ -34,6 +34,8 @@ THRESHOLD = 0.7
 _SURE = 0.97
 # Voters mostly abstain, so even a vast corpus has few different patterns of votes. More than these are refused.
 _MOST_VOTE_PATTERNS = 500_000
+# All learned cues vote together. So many, those with the most evidence, also get a weight of their own.
+_WEIGHTED_CUES = 200
 _PENALTY = 0.1
 _NEWTON_STEPS = 100
 
@@ -83,6 +85,9 @@ def fit_toxicity(
     Labels that are null, not 0 or 1, or without a document are ignored, and conflicting ones count as toxic.
     Documents with a null id are unlabelled; those that share an id share its label. Without labels, the voters'
     agreement alone decides. Without documents, every text gets the same low score.
+
+    A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
+    names.
     """
     spark = docs.sparkSession
     texts = spread(docs.select("doc_id", utf8(F.make_valid_utf8("text")).alias("text")))
@@ -106,10 +111,12 @@ def fit_toxicity(
         soft = scratch.stash(soft.select("key", F.coalesce("known", posterior("votes")).alias("toxic")))
         examples = _examples(texts, soft, "key", max_training_rows, scratch)
         cues = list(learn_cues(examples))
-        features = voters.with_lexicons({"all cues": cues, **{f"cue '{cue}'": [cue] for cue in cues}})
+        features = voters.with_lexicons({"all cues": cues, **{f"cue '{cue}'": [cue] for cue in cues[:_WEIGHTED_CUES]}})
         rows = examples.withColumn("votes", _packed_votes(features)).groupBy("votes")
         rows = rows.agg(F.sum(F.col("toxic") * F.col("weight")), F.sum("weight")).collect()
-    *weights, intercept = _logistic_weights(*_as_arrays(rows, features))
+    # A voter that never spoke up in training keeps the weight that is assumed for it.
+    prior = ASSUMED_WEIGHT * np.isin(features.names, voters.names if rows else [])
+    *weights, intercept = _logistic_weights(*_as_arrays(rows, features), prior)
     return ToxicityClassifier(features, np.array(weights), float(intercept), voters, label_model)
 
 
@@ -149,21 +156,23 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _logistic_weights(features: np.ndarray, toxic: np.ndarray, total: np.ndarray) -> np.ndarray:
+def _logistic_weights(features: np.ndarray, toxic: np.ndarray, total: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Ridge logistic regression on rows that stand for ``total`` texts, ``toxic`` of them toxic; intercept last.
 
-    One clean text without any feature is added, so that such texts score low even if no example is clean.
+    The penalty pulls the weights towards ``prior``. One clean text without any feature is added, so that such texts
+    score low even if no example is clean.
     """
     design = np.pad(np.pad(features.astype(float), ((0, 1), (0, 0))), ((0, 0), (0, 1)), constant_values=1)
     toxic, total, weights = np.append(toxic, 0), np.append(total, 1), np.zeros(design.shape[1])
+    prior = np.append(prior, 0)
 
     def loss(weights: np.ndarray) -> float:
         margins = design @ weights
-        return total @ np.logaddexp(0, margins) - toxic @ margins + _PENALTY / 2 * weights @ weights
+        return total @ np.logaddexp(0, margins) - toxic @ margins + _PENALTY / 2 * ((weights - prior) ** 2).sum()
 
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(design @ weights)
-        gradient = (total * chance - toxic) @ design + _PENALTY * weights
+        gradient = (total * chance - toxic) @ design + _PENALTY * (weights - prior)
         curvature = (design.T * (total * chance * (1 - chance))) @ design + _PENALTY * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         if step @ gradient <= 1e-10 * (1 + loss(weights)):

@@ -6,15 +6,20 @@ mutual information (Chow and Liu, 1968), so two voters that say the same thing c
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 
+logger = logging.getLogger(__name__)
+
 UNLABELLED = -1
 # What is assumed before any data, with the weight of one text per class: how common clean and toxic texts are,
 # and how often a voter speaks up on each. It is what makes class 1 the toxic one when there are no labels.
 _ASSUMED_SHARES = np.array([0.9, 0.1])
 _ASSUMED_RATES = np.array([0.001, 0.1])
+# What a vote adds to the log-odds of being toxic under these assumptions.
+ASSUMED_WEIGHT = float(np.log(_ASSUMED_RATES[1] / _ASSUMED_RATES[0]))
 # Unlabelled texts together weigh as much as the labelled ones, but no less than this. With full weight, a vast
 # corpus would pull the classes towards whatever else explains the votes, such as the language.
 _LEAST_UNLABELLED_WEIGHT = 1000
@@ -40,7 +45,8 @@ class LabelModel:
             previous, toxic = toxic, np.where(known, labels, model.posterior(votes))
             model = cls._estimate(votes, weights * np.stack([1 - toxic, toxic]))
             if np.abs(toxic - previous).max(initial=0) < _TOLERANCE:
-                break
+                return model
+        logger.warning("The label model did not converge in %d rounds", _MOST_ROUNDS)
         return model
 
     @classmethod

@@ -15,9 +15,11 @@ from statloom.llm.arrays import HashGroups
 from statloom.llm.corpus import share
 from statloom.llm.toxicity.voters import LONGEST_CUE, SHORTEST_CUE, Cues, lower_words
 from statloom.llm.words import per_text, text_portions
+from statloom.runtime import limit, pin
 
-# Bounds on the model: the word beginnings that are counted, those that are tried, and those that are kept.
-_MOST_COUNTED, _MOST_TRIED, _MOST_CUES = 200_000, 2_000, 200
+# Word beginnings whose uses one pass counts. More of them take further passes.
+_BEGINNINGS_PER_PASS = 200_000
+_BYTES_PER_USE = 48
 _LEAST_USES, _LEAST_TEXTS = 5, 2
 _LEAST_PRECISION = 0.5
 # Each different word that begins with a cue is evidence, but one text can give only so much of it.
@@ -34,24 +36,32 @@ def learn_cues(examples: DataFrame) -> dict[str, float]:
     An example has a ``text``, the chance that it is ``toxic``, and the ``weight`` of texts that it stands for.
     A cue must be used mostly in toxic texts, and far more than chance allows. Cues are chosen one by one, and
     texts that are already explained stop counting. That keeps out the rare words of a much-copied toxic text.
+    Only the evidence ends the choice. If the uses of all cues that have enough exceed ``spark.statloom.collectBytes``,
+    that is an error, and fewer examples are needed.
     """
-    frequent = _frequent_beginnings(examples)
-    if not frequent:
+    spark = examples.sparkSession
+    frequent = pin(_frequent_beginnings(examples))
+    if not (count := frequent.count()):
         return {}
-    totals = _uses(examples, frequent, summed=True).groupBy("cue").sum("toxic", "uses", "toxic_weight", "weight")
-    cue, toxic, uses, toxic_weight, weight = (column.to_numpy() for column in totals.toArrow().sort_by("cue").columns)
     base_rate = examples.selectExpr("(sum(toxic * length(text)) + 1) / (sum(length(text)) + 2)").first()[0]
-    needed = math.log(len(frequent)) + _MARGIN
-    evidence = np.where(toxic_weight >= _LEAST_PRECISION * weight, _evidence(toxic, uses, base_rate), 0)
-    best = np.argsort(-evidence.round(6), kind="stable")[:_MOST_TRIED]
-    precision = {frequent[cue[row]]: float(toxic_weight[row] / weight[row]) for row in best[evidence[best] >= needed]}
+    needed, passes = math.log(count) + _MARGIN, math.ceil(count / _BEGINNINGS_PER_PASS)
+    precision, all_uses = {}, 0
+    for number in range(passes):
+        cues = frequent.where(F.pmod(F.xxhash64("cue"), passes) == number).toArrow()["cue"].to_pylist()
+        totals = _uses(examples, cues, summed=True).groupBy("cue").sum("toxic", "uses", "toxic_weight", "weight")
+        cue, toxic, uses, toxic_weight, weight = (column.to_numpy() for column in totals.toArrow().columns)
+        telling = (toxic_weight >= _LEAST_PRECISION * weight) & (_evidence(toxic, uses, base_rate) >= needed)
+        precision |= {cues[cue[row]]: float(toxic_weight[row] / weight[row]) for row in np.flatnonzero(telling)}
+        all_uses += uses[telling].sum()
+        if all_uses * _BYTES_PER_USE > limit(spark, "collectBytes"):
+            raise ValueError("The uses of possible cues exceed spark.statloom.collectBytes. Lower max_training_rows.")
     # Among cues with equal evidence the longest is chosen, which is the least likely to begin a harmless word.
-    tried = sorted(precision, key=len, reverse=True)
+    tried = sorted(precision, key=lambda cue: (-len(cue), cue))
     chosen = _choose(tried, _uses(examples, tried, summed=False).toArrow(), base_rate, needed) if tried else []
     return {cue: precision[cue] for cue in chosen}
 
 
-def _frequent_beginnings(examples: DataFrame) -> list[str]:
+def _frequent_beginnings(examples: DataFrame) -> DataFrame:
     def spelled_out(texts: pa.Array) -> pa.Array:
         words = lower_words(texts)
         return arrays.as_lists(words.offsets, words.spelling(np.arange(words.offsets[-1])).view(pa.string()))
@@ -62,7 +72,7 @@ def _frequent_beginnings(examples: DataFrame) -> list[str]:
     cues = vocabulary.selectExpr(f"explode(transform({lengths}, n -> left(word || ' ', n))) AS cue", "count")
     cues = cues.where(F.octet_length("cue").between(SHORTEST_CUE, LONGEST_CUE))
     uses = cues.groupBy("cue").agg(F.sum("count").alias("uses")).where(F.col("uses") >= _LEAST_USES)
-    return uses.orderBy(F.desc("uses"), "cue").limit(_MOST_COUNTED).toArrow()["cue"].to_pylist()
+    return uses.select("cue")
 
 
 def _uses(examples: DataFrame, cues: list[str], summed: bool) -> DataFrame:
@@ -109,7 +119,7 @@ def _choose(cues: list[str], found: pa.Table, base_rate: float, needed: float) -
     texts, text = np.unique(found["text_no"].to_numpy(), return_inverse=True)
     explained, available, chosen = np.zeros(len(texts), int), np.ones(len(cues), bool), []
     is_toxic = toxic >= uses / 2
-    while len(chosen) < _MOST_CUES:
+    while available.any():
         counted = ~is_toxic | (explained[text] < _ENOUGH_CUES)
         sums = [np.bincount(cue, counted * amount, len(cues)) for amount in (toxic, uses, is_toxic)]
         evidence = np.where(available & (sums[2] >= _LEAST_TEXTS), _evidence(*sums[:2], base_rate), 0)

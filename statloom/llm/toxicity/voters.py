@@ -18,7 +18,8 @@ from statloom.llm.arrays import LOW_BYTES, HashSet
 from statloom.llm.words import Words
 
 SHORTEST_CUE, LONGEST_CUE = 3, 16
-# Often means at least twice, and at least once in this many words.
+# Often means at least twice, and at least once in this many words. Three uses within so many words are
+# often too, however long the rest of the text is.
 _OFTEN_WORDS = 200
 
 # Common insults, curses and threats by theme and language. A star stands for any ending.
@@ -102,10 +103,14 @@ class Voters:
         """For each binary text in valid UTF-8, whether each voter takes it for toxic."""
         words, uses = lower_words(texts), np.zeros((len(texts), len(self.lexicons)), np.int32)
         where, cue = self._cues.find(words)
-        (row, cue), counts = np.unique([arrays.locate(words.offsets, where), cue], axis=1, return_counts=True)
         hit, lexicon = np.nonzero(self._listed[cue])
-        np.add.at(uses, (row[hit], lexicon), counts[hit])
+        order = np.lexsort((where[hit], lexicon))
+        where, lexicon = where[hit[order]], lexicon[order]
+        row = arrays.locate(words.offsets, where)
+        np.add.at(uses, (row, lexicon), 1)
         often = uses >= np.maximum(words.counts / _OFTEN_WORDS, 2)[:, None]
+        dense = (lexicon[2:] == lexicon[:-2]) & (row[2:] == row[:-2]) & (where[2:] - where[:-2] < _OFTEN_WORDS)
+        often[row[2:][dense], lexicon[2:][dense]] = True
         return np.hstack([uses > 0, often, self._matches(texts.view(pa.string()))])
 
     def _matches(self, texts: pa.Array) -> np.ndarray:

@@ -66,6 +66,9 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
     ``html`` is an empty payload. A null or empty ``url`` becomes ``urn:page:<id>``, and equal ones are ordered by
     id. Rows without an id are left out, and rows that share one are archived once, with the greatest ``html``.
     An empty table gives an empty manifest. Executors must be able to reach the folder through PyArrow.
+
+    A very long page is one record, even if its file then exceeds the limit. Other columns are ignored, whatever their
+    names.
     """
     spark = pages.sparkSession
     files = Files(spark, folder)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from html.parser import HTMLParser
 from urllib.parse import urlsplit
 
 from statloom.frames import small_frame
@@ -70,6 +71,23 @@ def test_visible_text(spark):
     assert dict(markup.select("html", visible_text("html")).collect()) == cases
 
 
+def test_custom_elements_and_quoted_brackets_read_as_in_an_html_parser(spark):
+    class Words(HTMLParser):
+        text = ""
+
+        def handle_data(self, data: str) -> None:
+            self.text += "" if self.cdata_elem else data
+
+    cases = [
+        "<style-guide>hello</style-guide><p-x>body</p-x><style media='a'>p{}</style><scripted>text</scripted>",
+        """<a title="a > b">link</a><i title = '<p>' x=1 y="it's">and</i><b title="<!--">more</b>""",
+    ]
+    for markup, text in small_frame(spark, zip(cases), "html string").select("html", visible_text("html")).collect():
+        parser = Words()
+        parser.feed(markup)
+        assert text == parser.text != ""
+
+
 def test_job_on_the_sample(spark, medium):
     expected = brute_force(rows_of(PAGES.read(spark, medium).select("page_id", "url", visible_text("html"))), 0.02, 3)
     assert any(dropped for *_, dropped, _ in expected)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+from decimal import Context, Decimal
 
 from pyspark.sql import functions as F
 
 from statloom.frames import small_frame
 from statloom.llm.call_order import order_long, order_short
-from statloom.llm.json_values import parse_schema, parse_strictly, schema_violations
+from statloom.llm.json_values import has_oversized_number, parse_schema, parse_strictly, schema_violations
 from statloom.llm.tool_calls import MESSAGE_COLUMNS, format_chats
 from statloom.sources.scratch import Scratch
 from tests.llm.support import by_id, with_clashes
@@ -110,7 +111,8 @@ def test_calls_follow_their_dependencies_also_across_parts(spark):
             assert all(at[f"tool_result {earlier}"] < at[f"tool_call {name}"] for earlier in after)
 
     parts = formatted(spark, rows[::-1], part_entries=5).orderBy("conv_id", "part").collect()
-    assert max(part.n_entries for part in parts) == 5
+    assert max(part.n_entries for part in parts) == 4
+    assert all(outline(part)[0].startswith("tool_call") and part.n_entries == 2 * part.n_calls for part in parts)
     assert [entry for part in parts for entry in outline(part)] == [
         entry for conv_id in sorted(whole) for entry in outline(whole[conv_id])
     ]
@@ -186,6 +188,24 @@ def test_bounds_patterns_and_tuples(spark):
     assert_violations(spark, cases)
 
 
+def test_each_number_has_one_spelling_and_compares_by_value(spark):
+    numbers = ["1e2", "100.0", "1E-7", "-12.50e+1", "-0.0e999999", "0.00123e2", "1e37", "9" * 38, "0.1" + "0" * 50]
+    spelled = {number: f"{Decimal(number).normalize(Context(38)) or Decimal(0):f}" for number in numbers}
+    spelled |= {'["1e2\\"1e2",1e2]': '["1e2\\"1e2",100]', "01e2": None, "1e2e2": None}
+    oversized = ["1e400", "1e-39", "1" * 42, "[1e99999999999]"]
+    texts = small_frame(spark, zip([*spelled, *oversized]), "text string")
+    found = texts.select("text", F.to_json(parse_strictly(texts.text)), has_oversized_number(texts.text)).collect()
+    assert found == [*((*pair, False) for pair in spelled.items()), *((text, None, True) for text in oversized)]
+
+    cases = [
+        ({"enum": [10**22]}, 1e22, []),
+        ({"uniqueItems": True}, [10**22, 1e22], ["$: uniqueItems"]),
+        ({"items": {"maximum": 2**53}}, [2**53, 2**53 + 1], ["$[1]: maximum"]),
+        ({"items": {"exclusiveMinimum": -(10**30)}}, [-(10**30), 1 - 10**30], ["$[0]: exclusiveMinimum"]),
+    ]
+    assert_violations(spark, cases)
+
+
 def test_choices_and_references(spark):
     optional = {"anyOf": [{"$ref": "#/$defs/a~1b"}, {"type": "null"}]}
     link = {"type": "object", "required": ["n"], "properties": {"n": {"type": "integer"}, "next": optional}}

@@ -11,7 +11,7 @@ import pytest
 from statloom.frames import small_frame
 from statloom.llm.corpus import LABELS
 from statloom.llm.jobs import toxicity_scores, training_labels
-from statloom.llm.toxicity import GENERAL_VOTERS, THRESHOLD, ToxicityClassifier, fit_toxicity
+from statloom.llm.toxicity import GENERAL_VOTERS, THRESHOLD, ToxicityClassifier, fit_toxicity, label_model, lexicon
 from statloom.llm.toxicity.label_model import UNLABELLED, LabelModel
 from tests.llm.support import documents, edited, prose, with_clashes
 
@@ -29,6 +29,8 @@ def scores(spark, classifier, texts: list) -> list[float]:
         ("IDIOTS!", {"stupidity"}),
         ("Idiot, moron.", {"stupidity", "stupidity, often"}),
         ("idiot moron " + "word " * 500, {"stupidity"}),
+        ("word " * 5_000 + "idiot, you dumb moron", {"stupidity", "stupidity, often"}),
+        (("idiot " + "word " * 300) * 3, {"stupidity"}),
         ("Quel CRÉTIN. Shut up", {"french", "hostility"}),
         ("You are such a f*ck, I will find you!!!", {"name_calling", "masked_curse", "threat", "outburst"}),
     ],
@@ -67,6 +69,8 @@ def test_without_labels_it_learns_words_that_no_voter_knows(spark, store):
     classifier = fit_toxicity(documents(spark, enumerate(toxic + [prose(rng, 40) for _ in range(700)])))
     texts = ["glorbak glorbak", "you idiot loser", prose(rng, 40)]
     unknown, known, clean = scores(spark, classifier, texts)
+    unheard_of, buried = scores(spark, classifier, ["I will kill you", f"{prose(rng, 9_000)} idiot loser scum"])
+    assert unheard_of > 20 * clean and buried > THRESHOLD
     assert known > THRESHOLD and unknown > 20 * clean and clean < 0.01
 
     classifier.save(store, "toxicity")
@@ -96,6 +100,23 @@ def test_a_few_labels_teach_stems_but_not_the_words_of_a_copied_text(spark):
     assert null == empty and max(empty, *clean) < 0.05
 
 
+def test_every_one_of_hundreds_of_stems_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "_BEGINNINGS_PER_PASS", 3_000)
+    rng = random.Random(13)
+    stems = ["".join(rng.choices("cdfghjpwy", k=7)) for _ in range(500)]
+    texts = [f"{prose(rng, 12)} {stem}" for stem in stems * 12] + [prose(rng, 40) for _ in range(9_000)]
+    labels = small_frame(spark, [(at, int(at < 6_000)) for at in range(len(texts))], "doc_id bigint, toxic int")
+    classifier = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    clean, *abusive = scores(spark, classifier, [f"{prose(rng, 12)} {stem}" for stem in ["", *stems]])
+    assert clean < 0.05 and min(abusive) >= THRESHOLD
+
+
+def test_a_label_model_that_is_stopped_early_says_so(monkeypatch, caplog):
+    monkeypatch.setattr(label_model, "_MOST_ROUNDS", 1)
+    LabelModel.fit(np.eye(2, dtype=bool), np.full(2, UNLABELLED), np.ones(2))
+    assert "did not converge" in caplog.text
+
+
 def test_an_empty_corpus_gives_a_low_score_to_everything(spark):
     insult, empty = scores(spark, fit_toxicity(documents(spark, [])), ["idiot", ""])
     assert insult == empty < 0.5
