@@ -42,7 +42,12 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "in
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it measures small enough. For joins whose keys are not skewed."""
-    return F.broadcast(lookup) if _measure(lookup)[0] <= limit(lookup.sparkSession, "broadcastBytes") else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table measures at most ``spark.statloom.broadcastBytes``."""
+    return _measure(table)[0] <= limit(table.sparkSession, "broadcastBytes")
 
 
 def _measure(df: DataFrame) -> tuple[int, int]:
