@@ -5,29 +5,36 @@ of a document is to contain k of a window's n shingles, it must contain one of a
 are rarest in the corpus make up the window's prefix, and only they are joined with the documents. A match fixes
 where the window would lie; if it fits there, the words are compared.
 
-The benchmark goes to the documents in parts of a checked size, so the corpus is scanned but never shuffled.
+Windows, frequencies and prefixes are tables, so the benchmark may have any size. The corpus is scanned once to count
+shingles and once to probe. In both scans a sieve holds back nearly all shingles that cannot match.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.frames import distinct_names
 from statloom.llm import arrays
-from statloom.llm.arrays import SPANS, HashGroups, HashSet
-from statloom.llm.corpus import share
-from statloom.llm.words import Words, per_text, rolling_hashes, run_hashes, text_portions, utf8
-from statloom.operators.groups import BEFORE, Groups
+from statloom.llm.arrays import HashGroups
+from statloom.llm.corpus import share, workspace
+from statloom.llm.salting import Salts
+from statloom.llm.sieve import Sieve
+from statloom.llm.words import Words, rolling_hashes, run_hashes, text_portions, utf8
+from statloom.operators.joins import attach, is_small
 from statloom.runtime import spread
-from statloom.sources.scratch import stash
+from statloom.sources.scratch import Scratch, stash
 
-_CANDIDATES_AT_ONCE = 1 << 17
+_WINDOWS = "words array<binary>, width bigint, shingles array<bigint>, item_ids array<string>"
+_PROBES = "digest binary, n_words bigint, shingle bigint, position bigint, before bigint, context array<binary>"
+_ROWS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -36,17 +43,15 @@ class Overlap:
 
     A window is ``window_words`` consecutive words of an item, or a whole item of fewer words. It occurs where a
     document has at least the share ``containment`` of its shingles of ``shingle_words`` words, each in its place.
-    With the default of 1, that is word for word. At most ``part_bytes`` of benchmark text, plus one item, are
-    indexed at a time; the index takes about ten times as much.
+    With the default of 1, that is word for word.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
-    part_bytes: int = 8 << 20
 
     def __post_init__(self) -> None:
-        if min(self.window_words, self.shingle_words, self.part_bytes) < 1 or not 0 < self.containment <= 1:
+        if min(self.window_words, self.shingle_words) < 1 or not 0 < self.containment <= 1:
             raise ValueError("Sizes must be positive, and containment above 0 and at most 1.")
 
 
@@ -56,179 +61,162 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Returns one row per input row, also for null or repeated ids: ``doc_id``, ``n_words``, ``n_hit`` (words inside
     an occurrence), ``spans`` (their maximal runs, as word numbers from 0, stop excluded) and ``item_ids`` (as
     sorted distinct strings; a null id is the empty string). Null and empty texts have no words, so they neither
-    hit nor are hit. An empty benchmark hits nothing.
+    hit nor are hit. An empty benchmark hits nothing, and an empty corpus gives no rows.
 
     A very long text is taken whole, in memory proportional to its length. Other columns are ignored, whatever their
     names.
     """
-    found = spread(docs.select("doc_id", "text")).withColumns(
-        {"spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    )
-    for number, index in enumerate(_indexes(docs, benchmark, overlap)):
-        # Writing the rows out keeps Spark from fusing the passes, which would load all parts at once.
-        found = (stash(found) if number else found).withColumn("new", _search(docs, index, F.col("spans")))
-        item_ids = F.array_sort(F.array_union("item_ids", "new.item_ids")).alias("item_ids")
-        found = found.select("doc_id", "text", "new.n_words", "new.spans", item_ids)
-    n_hit = F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) AS n_hit")
-    return found.select("doc_id", "n_words", n_hit, "spans", "item_ids")
+    with workspace(docs.sparkSession) as scratch:
+        scanned, hits = _search(docs.select("doc_id", "text"), benchmark, overlap, scratch)
+        rows = scanned.where("shingle IS NULL").select("doc_id", "digest", "n_words")
+        found = attach(rows, _summaries(scratch.stash(hits)), ["digest"], "left").selectExpr(
+            "doc_id",
+            "n_words",
+            "coalesce(n_hit, 0L) AS n_hit",
+            "coalesce(spans, array()) AS spans",
+            "coalesce(item_ids, array()) AS item_ids",
+        )
+        return stash(found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows of ``docs``, unchanged, in which no window occurs. Each is judged by its text alone."""
-    clean = spread(docs)
-    for number, index in enumerate(_indexes(docs, benchmark, overlap)):
-        hits = _search(docs, index, F.array().cast(SPANS))["spans"]
-        clean = (stash(clean) if number else clean).where(F.size(hits) == 0)
-    return clean
-
-
-def _indexes(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> Iterator[_PrefixIndex]:
-    for items in _parts(benchmark, overlap.part_bytes):
-        windows = _Windows(items, overlap)
-        yield _PrefixIndex(windows, _corpus_frequencies(docs, windows.shingles))
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), utf8("text").alias("text"))
-    size = F.expr("1L + octet_length(item_id) + octet_length(text)")
-    total = items.agg(F.sum(size)).first()[0] or 0
-    if total <= part_bytes:
-        yield items.toArrow()
-        return
-    ranked = Groups.of(items.distinct()).rank("item_id", "text", weight=size).rows()
-    items = stash(ranked.withColumn("part", F.expr(f"{BEFORE} div {part_bytes}")))
-    for part in range(items.agg(F.max("part")).first()[0] + 1):
-        if (table := items.where(F.col("part") == part).toArrow()).num_rows:
-            yield table
-
-
-def _corpus_frequencies(docs: DataFrame, shingles: _Shingles) -> np.ndarray:
-    """How often each of the benchmark's shingles occurs in all documents."""
-    shared, size = share(docs.sparkSession, shingles), len(shingles.keys)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for texts in (batch.column(0) for batch in batches):
-            for portion in text_portions(texts):
-                np.add.at(counts, shared.value.occurrences(Words(texts[portion]))[1], 1)
-        yield pa.record_batch({"shingle": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    partial_counts = spread(docs.select(utf8("text"))).mapInArrow(count, "shingle bigint, count bigint")
-    seen, counts = partial_counts.groupBy("shingle").sum("count").toArrow().columns
-    shared.unpersist()
-    frequencies = np.zeros(size, np.int64)
-    frequencies[seen.to_numpy()] = counts.to_numpy()
-    return frequencies
-
-
-def _search(docs: DataFrame, index: _PrefixIndex, earlier_spans: Column) -> Column:
-    shared = share(docs.sparkSession, index)
-    data_type = f"struct<n_words: bigint, spans: {SPANS}, item_ids: array<string>>"
-    return per_text(lambda texts, spans: shared.value.search(texts, spans), data_type, "text", earlier_spans)
-
-
-class _Shingles(HashSet):
-    """A set of shingles. Items with fewer words than a shingle bring narrower ones, hence several widths."""
-
-    def __init__(self, keys: np.ndarray, widths: list[int]) -> None:
-        super().__init__(keys)
-        self.widths = widths
-
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The words at which one of the shingles begins, and which one. It may run past the end of its text."""
-        hashes = words.hashes()
-        found = [self.find(rolling_hashes(hashes, width)) for width in self.widths or [1]]
-        return np.concatenate([where for where, _ in found]), np.concatenate([which for _, which in found])
-
-
-class _Windows:
-    """The distinct windows of some items. Window i is ``sizes[i]`` of ``words``, from word ``starts[i]`` on."""
-
-    def __init__(self, items: pa.Table, overlap: Overlap) -> None:
-        self.words = words = Words(items["text"])
-        self.item_ids = items["item_id"].combine_chunks()
+    digest, hit = distinct_names([*docs.columns, "digest", "hit"])[-2:]
+    with workspace(docs.sparkSession) as scratch:
+        _, hits = _search(docs.select("text"), benchmark, overlap, scratch)
+        contaminated = stash(hits.select(F.col("digest").alias(digest), F.lit(True).alias(hit)).distinct())
+    marked = attach(docs.withColumn(digest, _digest()), contaminated, [digest], "left")
+    return marked.where(F.isnull(hit)).drop(digest, hit)
+
+
+def _digest() -> Column:
+    """What stands for a text in the join, so that ids may be null or repeated."""
+    return F.unhex(F.sha2(utf8("text"), 256))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """What ``_probe`` gives, and the verified occurrences: ``digest``, ``start``, ``length`` and ``item_ids``."""
+    items = benchmark.select(F.expr("coalesce(string(item_id), '') AS item_id"), utf8("text").alias("text"))
+    windows = items.mapInArrow(partial(_cut_windows, overlap), _WINDOWS)
+    windows = scratch.stash(windows.withColumn("window", F.monotonically_increasing_id()))
+    # Items with fewer words than a shingle bring narrower ones.
+    widths = [row.width for row in windows.select("width").distinct().collect()]
+    texts = spread(docs).withColumn("text", utf8("text"))
+
+    shingles = windows.select("window", F.posexplode("shingles").alias("offset", "shingle"))
+    sieve = share(docs.sparkSession, Sieve(shingles.select("shingle")))
+    counts = texts.select("text").mapInArrow(partial(_count, sieve, widths), "shingle bigint, count bigint")
+    frequencies = scratch.stash(counts.groupBy("shingle").agg(F.sum("count").alias("frequency")))
+    prefixes = _prefixes(attach(shingles, frequencies, ["shingle"], "left"), overlap)
+    index = scratch.stash(prefixes.join(windows.drop("shingles"), "window").drop("window"))
+
+    sieve = share(docs.sparkSession, Sieve(index.select("shingle")))
+    schema = ", ".join([*(f"{name} {kind}" for name, kind in docs.drop("text").dtypes), _PROBES])
+    texts = texts.withColumn("digest", _digest())
+    scanned = scratch.stash(texts.mapInArrow(partial(_probe, sieve, widths, overlap), schema))
+    return scanned, _verified(_matches(scanned.where("shingle IS NOT NULL"), index, scratch))
+
+
+def _cut_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of each portion of items. One that many items share thus has many rows of bounded size."""
+    for items in (batch[portion] for batch in batches for portion in text_portions(batch["text"])):
+        words = Words(items["text"])
         hashes, item_sizes = words.hashes(), np.minimum(words.counts, overlap.window_words)
         per_item = np.where(words.counts > 0, words.counts - item_sizes + 1, 0)
         item, starts = arrays.owners(per_item), arrays.ranges(words.offsets[:-1], per_item)
-
         equal = HashGroups(run_hashes(hashes, starts, item_sizes[item]))
-        self._items, self._item_offsets = item[equal.order], arrays.offsets_of(equal.sizes)
-        self.starts, self.sizes = starts[equal.firsts()], item_sizes[item[equal.firsts()]]
-        self.widths = np.minimum(self.sizes, overlap.shingle_words)
-        self.needed = np.ceil(overlap.containment * (self.sizes - self.widths + 1) - 1e-9).astype(int).clip(1)
-
-        item_widths = np.minimum(item_sizes, overlap.shingle_words)
-        per_item = np.where(words.counts > 0, words.counts - item_widths + 1, 0)
-        starts = arrays.ranges(words.offsets[:-1], per_item)
-        equal = HashGroups(run_hashes(hashes, starts, np.repeat(item_widths, per_item)))
-        self.shingles = _Shingles(equal.keys, np.unique(self.widths).tolist())
-        self.shingle_at = np.zeros(len(hashes), np.int32)
-        self.shingle_at[starts] = equal.numbers()
-
-    def contained(self, windows: np.ndarray, text: Words, starts: np.ndarray) -> np.ndarray:
-        """Whether enough shingles of each window stand at its start in ``text``, by comparing the words' bytes."""
-        sizes, widths = self.sizes[windows], self.widths[windows]
-        ours = self.words.spelling(arrays.ranges(self.starts[windows], sizes))
-        differences = arrays.offsets_of(np.asarray(pc.not_equal(ours, text.spelling(arrays.ranges(starts, sizes)))))
-        first = arrays.ranges(arrays.offsets_of(sizes)[:-1], sizes - widths + 1)
-        candidate = arrays.owners(sizes - widths + 1)
-        intact = differences[first] == differences[first + widths[candidate]]
-        return np.bincount(candidate[intact], minlength=len(windows)) >= self.needed[windows]
-
-    def items_by_row(self, row_count: int, rows: np.ndarray, windows: np.ndarray) -> pa.ListArray:
-        """For each row, the ids of the items that have one of the windows found in it."""
-        base = len(self._items) + len(self.item_ids) + 1
-        rows, windows = np.divmod(np.unique(rows * base + windows), base)
-        counts = self._item_offsets[windows + 1] - self._item_offsets[windows]
-        items = self._items[arrays.ranges(self._item_offsets[windows], counts)]
-        rows, items = np.divmod(np.unique(np.repeat(rows, counts) * base + items), base)
-        return arrays.as_lists(np.searchsorted(rows, np.arange(row_count + 1)), self.item_ids.take(items))
-
-
-class _PrefixIndex:
-    """For each shingle, the windows that have it in their prefix, and at which offset."""
-
-    def __init__(self, windows: _Windows, frequencies: np.ndarray) -> None:
-        self._windows = windows
-        counts = windows.sizes - windows.widths + 1
-        parts = [np.arange(part.start, part.stop) for part in arrays.portions(counts, _CANDIDATES_AT_ONCE)]
-        window, offset = np.hstack([self._prefixes(part, counts[part], frequencies) for part in parts or [counts]])
-        equal = HashGroups(windows.shingles.keys[windows.shingle_at[windows.starts[window] + offset]])
-        self._shingles = _Shingles(equal.keys, windows.shingles.widths)
-        self._entry_starts, self._entry_counts = equal.starts, equal.sizes
-        self._entry_windows, self._entry_offsets = window[equal.order], offset[equal.order]
-
-    def _prefixes(self, windows: np.ndarray, counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        window, offset = np.repeat(windows, counts), arrays.ranges(0, counts)
-        shingle = self._windows.shingle_at[self._windows.starts[window] + offset]
-        rarest_first = np.lexsort((frequencies[shingle], window))
-        chosen = rarest_first[offset <= np.repeat(counts - self._windows.needed[windows], counts)]
-        return np.stack([window[chosen], offset[chosen]])
-
-    def search(self, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
-        """For each text: its word count, the spans of occurrences merged with ``earlier`` ones, and the items."""
-        words = Words(texts)
-        rows, starts, windows = np.hstack([np.zeros((3, 0), np.int64), *self._occurrences(words)])
-        known = earlier.flatten()
-        spans = arrays.span_lists(
-            words.counts,
-            np.concatenate([rows, arrays.owners(np.asarray(earlier.value_lengths()))]),
-            np.concatenate([starts, known.field("start")]),
-            np.concatenate([starts + self._windows.sizes[windows], known.field("stop")]),
+        starts, sizes = starts[equal.firsts()], item_sizes[item[equal.firsts()]]
+        widths = np.minimum(sizes, overlap.shingle_words)
+        counts = sizes - widths + 1
+        shingles = run_hashes(hashes, arrays.ranges(starts, counts), np.repeat(widths, counts))
+        yield pa.record_batch(
+            {
+                "words": _spelled(words, starts, sizes),
+                "width": widths,
+                "shingles": arrays.as_lists(arrays.offsets_of(counts), shingles.view(np.int64)),
+                "item_ids": arrays.as_lists(arrays.offsets_of(equal.sizes), items["item_id"].take(item[equal.order])),
+            }
         )
-        item_ids = self._windows.items_by_row(len(texts), rows, windows)
-        return pa.StructArray.from_arrays([words.counts, spans, item_ids], ["n_words", "spans", "item_ids"])
-
-    def _occurrences(self, words: Words) -> Iterator[np.ndarray]:
-        """Verified occurrences, in three rows: the text, the first word within it, and the window."""
-        positions, shingles = self._shingles.occurrences(words)
-        for part in arrays.portions(self._entry_counts[shingles], _CANDIDATES_AT_ONCE):
-            counts = self._entry_counts[shingles[part]]
-            entries = arrays.ranges(self._entry_starts[shingles[part]], counts)
-            position, windows = np.repeat(positions[part], counts), self._entry_windows[entries]
-            rows, starts = arrays.locate(words.offsets, position), position - self._entry_offsets[entries]
-            # The bounds: enough of the text must lie before the match, and enough in all for the whole window.
-            fits = (starts >= words.offsets[rows]) & (starts + self._windows.sizes[windows] <= words.offsets[rows + 1])
-            fits[fits] = self._windows.contained(windows[fits], words, starts[fits])
-            yield np.stack([rows, starts - words.offsets[rows], windows])[:, fits]
+
+
+def _spelled(words: Words, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return arrays.as_lists(arrays.offsets_of(sizes), words.spelling(arrays.ranges(starts, sizes)))
+
+
+def _sifted(words: Words, sieve: Sieve, widths: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width, the words at which a shingle begins that passes the sieve, and the shingles."""
+    hashes = words.hashes()
+    for width in widths:
+        shingles = rolling_hashes(hashes, width)
+        starts = sieve.passing(shingles)
+        starts = starts[starts + width <= words.offsets[arrays.locate(words.offsets, starts) + 1]]
+        yield width, starts, shingles[starts].view(np.int64)
+
+
+def _count(sieve: Broadcast, widths: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch["text"][portion] for batch in batches for portion in text_portions(batch["text"])):
+        for _, _, shingles in _sifted(Words(texts), sieve.value, widths):
+            yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "count"])
+
+
+def _prefixes(shingles: DataFrame, overlap: Overlap) -> DataFrame:
+    """A row for each shingle in a window's prefix, unless the corpus lacks it. ``needed`` shingles must be found."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset")))
+    needed = F.greatest(F.ceil(overlap.containment * F.count("shingle") - 1e-9), F.lit(1)).cast("int")
+    ordered = shingles.groupBy("window").agg(rarest_first.alias("ordered"), needed.alias("needed"))
+    prefixes = ordered.selectExpr("window", "needed", "inline(slice(ordered, 1, size(ordered) - needed + 1))")
+    return prefixes.where("frequency IS NOT NULL")
+
+
+def _probe(
+    sieve: Broadcast, widths: list[int], overlap: Overlap, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row without a ``shingle`` for each text, and one for each ``position`` at which a prefix may match.
+
+    ``context`` has the words that a window could cover there, ``before`` of them ahead of the shingle.
+    """
+    for docs in (batch[portion] for batch in batches for portion in text_portions(batch["text"])):
+        words = Words(docs["text"])
+        docs = docs.drop_columns("text").append_column("n_words", pa.array(words.counts))
+        names = [*docs.schema.names, "shingle", "position", "before", "context"]
+        blanks = [pa.nulls(len(docs), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.binary()))]
+        yield pa.record_batch([*docs.columns, *blanks], names)
+        for width, starts, shingles in _sifted(words, sieve.value, widths):
+            reach = overlap.window_words - width if width == overlap.shingle_words else 0
+            for part in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(starts), _ROWS_AT_ONCE)):
+                row = arrays.locate(words.offsets, starts[part])
+                position = starts[part] - words.offsets[row]
+                before, onwards = np.minimum(position, reach), np.minimum(words.counts[row] - position, width + reach)
+                context = _spelled(words, starts[part] - before, before + onwards)
+                yield pa.record_batch([*docs.take(row).columns, shingles[part], position, before, context], names)
+
+
+def _matches(probes: DataFrame, index: DataFrame, scratch: Scratch) -> DataFrame:
+    """Join by broadcast if the index measures small, and otherwise by a shuffle that deals out frequent shingles."""
+    if is_small(index):
+        return probes.join(F.broadcast(index), "shingle")
+    return Salts(index.groupBy("shingle").agg(F.sum("frequency").alias("pairs")), scratch).join(probes, index)
+
+
+def _verified(matches: DataFrame) -> DataFrame:
+    """The matches at which the window fits into the text and enough of its shingles stand in their places."""
+    placed = matches.withColumns({"start": F.expr("position - offset"), "length": F.size("words")})
+    fitting = placed.where("start >= 0 AND start + length <= n_words")
+    found = fitting.withColumn("found", F.expr("slice(context, int(greatest(before - offset, 0)) + 1, length)"))
+    intact = "filter(sequence(1, int(length - width) + 1), at -> slice(words, at, width) = slice(found, at, width))"
+    return found.where(f"found = words OR size({intact}) >= needed").select("digest", "start", "length", "item_ids")
+
+
+def _summaries(hits: DataFrame) -> DataFrame:
+    """``n_hit``, ``spans`` and ``item_ids`` by ``digest``. Copies of a text are merged before the shuffle."""
+
+    def distinct(values: str, name: str) -> DataFrame:
+        exploded = hits.selectExpr("digest", f"explode({values}) AS value")
+        return exploded.groupBy("digest").agg(F.sort_array(F.collect_set("value")).alias(name))
+
+    spans = """zip_with(
+        filter(covered, (word, at) -> NOT get(covered, at - 1) <=> word - 1),
+        filter(covered, (word, at) -> NOT get(covered, at + 1) <=> word + 1),
+        (head, tail) -> named_struct('start', head, 'stop', tail + 1)) AS spans"""
+    both = distinct("sequence(start, start + length - 1)", "covered").join(distinct("item_ids", "item_ids"), "digest")
+    return both.selectExpr("digest", "bigint(size(covered)) AS n_hit", spans, "item_ids")

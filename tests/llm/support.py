@@ -15,7 +15,7 @@ from statloom.frames import small_frame
 # Names that the operators use for columns of their own.
 CLASHING = (
     "block key count spans kept keep_id class_id score position epoch n_tokens host lines a b cluster piece address "
-    "chosen _rows _before weight toxic votes offset chunk shard original place part entry"
+    "chosen _rows _before weight toxic votes offset chunk shard original place part entry digest hit"
 ).split()
 
 

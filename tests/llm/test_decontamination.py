@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from statloom.frames import small_frame
+from statloom.llm.corpus import BENCHMARK, DOCUMENTS
 from statloom.llm.decontamination import Overlap, benchmark_overlap, drop_contaminated
 from statloom.llm.jobs import benchmark_decontamination
+from statloom.llm.sieve import Sieve
 from statloom.plans.equivalent_sql import equivalent_sql
+from statloom.session import session_settings
+from tests.conftest import TINY_LIMITS
 from tests.llm.support import by_id, documents, edited, grams, prose, runs, with_clashes, words_of
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, run_sql, write_table
 
 rng = random.Random(7)
 QUESTIONS = [prose(rng, words) for words in (9, 10, 11, 25, 40)]
@@ -43,24 +49,43 @@ def brute_force(text: str | None, overlap: Overlap) -> dict:
     return {"n_words": len(words), "n_hit": len(hit), "spans": runs(hit), "item_ids": sorted(item_ids)}
 
 
-@pytest.mark.parametrize("overlap", [Overlap(), Overlap(part_bytes=400), Overlap(13, 2, 0.5)], ids=str)
-def test_finds_every_occurrence(spark, overlap):
+@pytest.mark.parametrize(
+    "overlap, limits",
+    [(Overlap(), {}), (Overlap(), TINY_LIMITS), (Overlap(13, 2, 0.5), {})],
+    ids=["broadcast_index", "salted_shuffle", "partial_containment"],
+)
+def test_finds_every_occurrence(spark, overlap, limits):
     docs, items = documents(spark, enumerate(TEXTS)), benchmark(spark, ITEMS)
     expected = {doc_id: brute_force(text, overlap) for doc_id, text in enumerate(TEXTS)}
-    assert by_id(benchmark_overlap(docs, items, overlap)) == expected
     clean = [doc_id for doc_id, row in expected.items() if not row["n_hit"]]
-    assert_same_rows(drop_contaminated(docs, items, overlap), docs.where(docs.doc_id.isin(clean)))
+    with session_settings(spark, limits):
+        assert by_id(benchmark_overlap(docs, items, overlap)) == expected
+        assert_same_rows(drop_contaminated(docs, items, overlap), docs.where(docs.doc_id.isin(clean)))
 
 
-def test_odd_ids_and_empty_tables(spark, capsys):
+def test_a_sieve_passes_all_members_and_few_strangers(spark):
+    hashes = np.random.default_rng(3).integers(0, 1 << 64, 200_000, dtype=np.uint64)
+    sieve = Sieve(small_frame(spark, zip(hashes[:40_000].view(np.int64).tolist()), "shingle bigint"))
+    passing = sieve.passing(hashes)
+    assert passing[:40_000].tolist() == list(range(40_000)) and len(passing) < 40_100
+
+
+def test_odd_ids_and_empty_tables(spark):
     docs, items = documents(spark, [(None, "solo"), (1, "a solo"), (1, "a solo"), (1, "no")]), benchmark(spark, ITEMS)
     found = benchmark_overlap(docs, items)
     assert_same_rows(found.select("doc_id", "n_hit"), [(None, 1), (1, 1), (1, 1), (1, 0)])
-    assert "Exchange" not in physical_plan(found, capsys)
     assert benchmark_overlap(docs, benchmark(spark, [])).where("n_hit = 0 AND n_words > 0").count() == 4
     assert benchmark_overlap(documents(spark, []), items).isEmpty()
 
 
+def test_job_digests_the_items_in_the_order_of_their_spelling(spark, tmp_path):
+    write_table(tmp_path, DOCUMENTS, [{"doc_id": 1, "text": "Solo, two words"}, {"doc_id": 2}])
+    write_table(tmp_path, BENCHMARK, [{"item_id": 9, "text": "solo"}, {"item_id": 10, "text": "two words"}])
+    digests = [hashlib.sha256(listed).hexdigest() for listed in (b"10,9", b"")]
+    expected = [(1, 3, 3, 2, digests[0], True), (2, 0, 0, 0, digests[1], False)]
+    assert_same_rows(benchmark_decontamination(spark, str(tmp_path)), expected)
+
+
 def test_job_agrees_with_its_sql(spark, medium):
     expected = run_sql(equivalent_sql(benchmark_decontamination), medium)
     assert any(expected["contaminated"].to_pylist())
