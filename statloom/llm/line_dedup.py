@@ -5,13 +5,10 @@ from __future__ import annotations
 import html
 import re
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.arrays import as_lists, offsets_of
 from statloom.llm.words import per_text
 from statloom.operators.joins import attach
 from statloom.runtime import pin
@@ -61,8 +58,8 @@ def drop_boilerplate_lines(pages: DataFrame, ratio: float = 0.02, min_pages: int
         )
     )
     marked = attach(lined, _boilerplate(lined.where("host IS NOT NULL"), ratio, min_pages), ["host"], "left")
-    marked = marked.withColumn("keep", F.arrow_udf(_not_among, "array<boolean>")("keys", "boilerplate"))
-    return marked.withColumn("kept", F.expr("filter(lines, (line, index) -> keep[index])")).selectExpr(
+    kept = F.filter("lines", lambda _, at: ~_is_boilerplate(F.col("keys")[at]))
+    return marked.withColumn("kept", kept).selectExpr(
         "page_id",
         "host",
         "bigint(size(lines)) AS n_lines",
@@ -87,15 +84,20 @@ def _trimmed(line: Column) -> Column:
 
 
 def _boilerplate(lined: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Per host, the keys of its boilerplate lines: fewer than its mean lines per page divided by ``ratio``."""
+    """Per host, the sorted keys of its boilerplate lines: fewer than its mean lines per page divided by ``ratio``."""
     occurrences = lined.select("host", F.explode(F.array_distinct("keys")).alias("key"))
     repeated = pin(occurrences.groupBy("host", "key").count().where(F.col("count") >= min_pages))
     shares = attach(repeated, lined.groupBy("host").agg(F.count("keys").alias("pages")), ["host"])
     frequent = shares.where(F.col("count") / F.col("pages") > ratio)
-    return frequent.groupBy("host").agg(F.collect_list("key").alias("boilerplate"))
+    lists = frequent.groupBy("host").agg(F.sort_array(F.collect_list("key")).alias("boilerplate"))
+    strides = "transform(sequence(length(bin(size(boilerplate))) - 1, 0, -1), power -> shiftleft(1, power))"
+    return lists.withColumn("strides", F.expr(strides))
 
 
-def _not_among(keys, boilerplate):
-    """For each key, whether its row's list lacks it. Keys include the host, so one set serves the whole batch."""
-    absent = pc.invert(pc.is_in(keys.flatten(), pc.unique(boilerplate.flatten())))
-    return as_lists(offsets_of(np.asarray(keys.value_lengths())), absent)
+def _is_boilerplate(key: Column) -> Column:
+    """A binary search for a key in the row's ``boilerplate``, by ``strides`` that halve down to one."""
+
+    def advance(low: Column, stride: Column) -> Column:
+        return F.when(F.get("boilerplate", low + stride) <= key, low + stride).otherwise(low)
+
+    return F.get("boilerplate", F.aggregate("strides", F.lit(0), advance)).eqNullSafe(key)

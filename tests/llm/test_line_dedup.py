@@ -11,7 +11,7 @@ from statloom.llm.corpus import PAGES
 from statloom.llm.jobs import site_line_dedup
 from statloom.llm.line_dedup import drop_boilerplate_lines, visible_text
 from tests.llm.support import with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def pages(spark, rows):
@@ -34,7 +34,7 @@ def brute_force(rows: list[tuple], ratio: float, min_pages: int) -> list[tuple]:
     return result
 
 
-def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
+def test_a_line_is_judged_by_its_share_of_its_own_site(spark, capsys):
     rows = [
         (1, "https://a.example/1", "Menu\nfirst\nhalf\nfirst"),
         (2, "http://me@A.example:8080/2", " Menu\r\n\nhalf\nsecond"),
@@ -49,7 +49,9 @@ def test_a_line_is_judged_by_its_share_of_its_own_site(spark):
         (4, "a.example", 0, 0, ""),
         (5, "b.example", 2, 0, "Menu\nalone"),
     ]
-    assert_same_rows(drop_boilerplate_lines(pages(spark, rows), ratio=0.5, min_pages=2), expected)
+    cleaned = drop_boilerplate_lines(pages(spark, rows), ratio=0.5, min_pages=2)
+    assert_same_rows(cleaned, expected)
+    assert "Python" not in physical_plan(cleaned, capsys)
 
 
 def test_odd_rows_and_a_hot_host(spark, both_plans):
