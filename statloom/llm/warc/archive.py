@@ -14,7 +14,7 @@ import uuid
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
@@ -28,15 +28,16 @@ from pyspark.sql.types import StructType
 from statloom.llm.corpus import file_system, one_per_id, workspace
 from statloom.llm.warc.records import PAGE_COLUMNS, DamagedArchiveError, info_record, page_record, read_pages
 from statloom.llm.words import utf8
-from statloom.operators.groups import BEFORE, TOTAL, Groups
-from statloom.operators.joins import attach
+from statloom.operators.groups import BEFORE, Groups
+from statloom.operators.joins import attach, is_small
 from statloom.sources.files import Files, literal_path
+from statloom.sources.scratch import Scratch
 
 _MANIFEST = "manifest"
 _MANIFEST_COLUMNS = "file_name string, shard int, n_records bigint, n_bytes bigint, sha256 string"
-# Shard boundaries are sent to every task, so both their number and their length are bounded.
 _MOST_SHARDS = 100_000
-_SORTED_URL_BYTES = 200
+# The file size that the WARC standard recommends not to exceed.
+_LARGEST_FILE = 10**9
 # About what the headers of a record take.
 _HEADER_BYTES = 500
 _BATCH_BYTES = 4 << 20
@@ -47,17 +48,23 @@ class Layout:
     """How pages become files.
 
     A shard holds about ``shard_bytes`` of uncompressed records, or more if there would be over 100,000 shards.
-    A file is closed before it would exceed ``file_bytes`` compressed, but has at least one page. Payloads of
+    A file is closed before it would exceed ``file_bytes`` compressed, but has at least one page. By default that
+    is an eighth of a shard, up to 1 GB, so a shard of web pages rolls over into a few files at any scale. Payloads of
     fewer than ``min_revisit_bytes`` are stored again instead of being referred to. All records carry ``date``.
     """
 
     prefix: str = "pages"
     date: str = "1970-01-01T00:00:00Z"
     shard_bytes: int = 8 << 20
-    file_bytes: int = 10**9
+    file_bytes: int | None = None
     min_revisit_bytes: int = 0
     compression_level: int = 6
 
+    def sized_for(self, total_bytes: int) -> Layout:
+        """This layout with the sizes that apply to so many bytes of records."""
+        shard_bytes = max(self.shard_bytes, total_bytes // _MOST_SHARDS + 1)
+        return replace(self, shard_bytes=shard_bytes, file_bytes=self.file_bytes or min(shard_bytes // 8, _LARGEST_FILE))
+
 
 def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in a new or empty folder, and return the manifest.
@@ -76,19 +83,21 @@ def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> Data
         raise FileExistsError(f"{folder} is not empty.")
     folder = files.qualified(folder)
     pages = pages.select(F.col("page_id").cast("bigint"), utf8("url").alias("url"), utf8("html").alias("payload"))
-    pages = one_per_id(pages, "page_id", "payload", "url").withColumn("key", F.substring("url", 1, _SORTED_URL_BYTES))
+    pages = one_per_id(pages, "page_id", "payload", "url")
 
     with workspace(spark) as scratch:
         index = scratch.stash(
-            pages.selectExpr("key", "page_id", "url", "length(payload) AS size", "unhex(sha2(payload, 256)) AS digest")
+            pages.selectExpr("url", "page_id", "length(payload) AS size", "unhex(sha2(payload, 256)) AS digest")
         )
-        boundaries = _shard_boundaries(index, layout.shard_bytes)
+        sized = index.select("url", "page_id", (F.col("size").cast("bigint") + _HEADER_BYTES).alias("size"))
+        layout = layout.sized_for(sized.agg(F.sum("size")).first()[0] or 0)
+        boundaries = _shard_boundaries(sized, layout.shard_bytes, scratch)
         # A note sorts directly before the page that it makes a revisit, which saves joining the payloads.
         records = (
             pages.unionByName(_revisit_notes(index, layout.min_revisit_bytes), allowMissingColumns=True)
             .withColumn("shard", _shard_number(spark, boundaries))
             .repartitionById(len(boundaries) + 1, F.col("shard"))
-            .sortWithinPartitions("key", "page_id", F.col("original").isNull())
+            .sortWithinPartitions("url", "page_id", F.col("original").isNull())
         )
         write = partial(_write_shards, folder=folder, layout=layout, schema=_arrow_schema(_MANIFEST_COLUMNS))
         written = scratch.stash(records.mapInArrow(write, _MANIFEST_COLUMNS))
@@ -126,16 +135,21 @@ def _revisit_notes(index: DataFrame, min_bytes: int) -> DataFrame:
     original = F.max(F.struct("page_id", "url")).alias("original")
     originals = eligible.groupBy("digest").agg(original, F.count("page_id").alias("copies"))
     repeats = attach(eligible, originals.where("copies > 1"), ["digest"])
-    return repeats.where("page_id != original.page_id").select("key", "page_id", "original")
+    return repeats.where("page_id != original.page_id").select("url", "page_id", "original")
+
 
+def _shard_boundaries(sized: DataFrame, shard_bytes: int, scratch: Scratch) -> list[tuple[bytes, int]]:
+    """The address and id at which the second and later shards begin.
 
-def _shard_boundaries(index: DataFrame, shard_bytes: int) -> list[tuple[bytes, int]]:
-    """The sort keys at which the second and later shards begin."""
-    sized = index.select("key", "page_id", (F.col("size").cast("bigint") + _HEADER_BYTES).alias("size"))
-    ranked = Groups.of(sized).rank("key", "page_id", weight="size").rows()
-    shard = F.expr(f"{BEFORE} div greatest({shard_bytes}, {TOTAL} div {_MOST_SHARDS} + 1)")
-    firsts = ranked.groupBy(shard).agg(F.min(F.struct("key", "page_id")).alias("first")).select("first.*")
-    return sorted((bytes(key), page_id) for key, page_id in firsts.collect())[1:]
+    Every task gets them, so neighbouring shards are merged for as long as they are too large to broadcast.
+    """
+    ranked = Groups.of(sized).rank("url", "page_id", weight="size").rows()
+    firsts = ranked.groupBy(F.expr(f"{BEFORE} div {shard_bytes} AS shard"))
+    firsts = firsts.agg(F.min(F.struct("url", "page_id")).alias("first")).select("shard", "first.*")
+    firsts, merged = scratch.stash(firsts.where("shard > 0")), 1
+    while not is_small(boundaries := firsts.where(F.col("shard") % merged == 0).drop("shard")):
+        merged *= 2
+    return sorted((bytes(url), page_id) for url, page_id in boundaries.collect())
 
 
 def _shard_number(spark: SparkSession, boundaries: list[tuple[bytes, int]]) -> Column:
@@ -144,7 +158,7 @@ def _shard_number(spark: SparkSession, boundaries: list[tuple[bytes, int]]) -> C
     def number(keys, ids):
         return pa.array([bisect_right(shared.value, key) for key in zip(keys.to_pylist(), ids.to_pylist())], pa.int32())
 
-    return F.arrow_udf(number, "int")("key", "page_id")
+    return F.arrow_udf(number, "int")("url", "page_id")
 
 
 def _write_shards(

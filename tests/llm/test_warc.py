@@ -14,6 +14,7 @@ import pytest
 from statloom.frames import small_frame
 from statloom.llm.jobs import warc_round_trip
 from statloom.llm.warc import Layout, read_warc, write_warc
+from statloom.session import session_settings
 from tests.llm.support import by_id, prose, sample_texts, with_clashes
 
 rng = random.Random(8)
@@ -80,6 +81,16 @@ def test_files_are_sorted_rolled_and_independent_of_the_partitions(spark, tmp_pa
     assert set(re.findall(r"WARC-Refers-To: (\S+)", text)) < set(record_ids)
 
 
+def test_long_addresses_are_sorted_whole_and_files_roll_by_default(spark, tmp_path):
+    rows = [(page_id, f"https://a.example/{'x' * 1000}/{99 - page_id}", html) for page_id, _, html in PAGES[:60]]
+    with session_settings(spark, {"spark.statloom.broadcastBytes": 3_000}):
+        manifest = write_warc(pages(spark, rows), str(tmp_path), Layout(shard_bytes=20_000)).collect()
+    text = gzip.decompress(b"".join(archives(tmp_path).values())).decode()
+    assert [int(found) for found in re.findall(r"\r\nPage-ID: (\S+)", text)] == list(range(59, -1, -1))
+    assert 1 < len({row.shard for row in manifest}) <= 3 < len(manifest)
+    assert max(row.n_bytes for row in manifest) <= 2_500
+
+
 def test_only_what_the_manifest_vouches_for_is_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_warc(spark, str(tmp_path))
