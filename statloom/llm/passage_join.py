@@ -3,7 +3,8 @@
 With shingles ordered from rare to common, two similar passages have their first common shingle among the first few
 of each: their prefixes. A shingle of only one document matches nothing, which rules out most of a corpus. In the
 stretches that remain, each open passage meets the distinct earlier holders of its prefix shingles, tier by tier,
-until one is similar or none is left. Among many variants, nearly all find a partner in the first tiers.
+until one is similar or none is left. Among many variants, nearly all find a partner in the first tiers. If a
+shingle has more holders than one task should take, they are ranked in ranges and joined in salted shares.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 from statloom.llm import arrays
 from statloom.llm.arrays import GOLDEN, SPANS, HashGroups, HashSet
 from statloom.llm.blocks import Blocks, Lanes, Parcels
+from statloom.llm.salting import Salts
 from statloom.llm.words import Words, rolling_hashes, text_portions
+from statloom.operators.groups import BEFORE, Groups
 from statloom.sources.scratch import Scratch
 
 if TYPE_CHECKING:
@@ -53,16 +56,17 @@ def remaining_repeats(pieces: Blocks, removed: DataFrame, passages: Passages, sc
     stretches = _shared_stretches(pieces, passages, scratch).join(known, ["doc_id", "piece"], "left")
     seekers = stretches = scratch.stash(stretches.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))))
     index = scratch.stash(stretches.mapInArrow(partial(_index, passages), _INDEX))
-    holders = scratch.stash(_ranked_holders(index))
+    salts = Salts(index.groupBy("key").count(), scratch)
+    holders = scratch.stash(_ranked_holders(index, salts))
     for tried, last in pairwise(_TIERS):
         untried = holders.where(F.col("rank") > tried)
         bounds = untried.groupBy("key").agg(F.min("doc_id").alias("first"), F.min("size").alias("least"))
-        asks = index.where("open_reach > 0").join(bounds, "key").where("first < doc_id AND least <= open_reach")
+        asks = salts.join(index.where("open_reach > 0"), bounds).where("first < doc_id AND least <= open_reach")
         asks = scratch.stash(asks.select("key", "block", *_STRETCH, "size", "open_reach"))
         if asks.isEmpty():
             return
         seekers = scratch.stash(seekers.join(asks, _STRETCH, "semi"))
-        wanted = scratch.stash(_wanted(asks, untried.where(F.col("rank") <= last)))
+        wanted = scratch.stash(_wanted(asks, untried.where(F.col("rank") <= last), salts))
         found = scratch.stash(_compare(seekers, wanted, stretches, passages))
         yield found.select("doc_id", F.col("new").alias("spans"), "source_ids")
         spans = F.expr("concat(spans, coalesce(new, array()))")
@@ -206,23 +210,24 @@ def _index(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
-def _ranked_holders(index: DataFrame) -> DataFrame:
+def _ranked_holders(index: DataFrame, salts: Salts) -> DataFrame:
     """The stretches that an open passage may need, in order for each shingle. Of equal ones the first stays."""
     distinct = index.groupBy("key", "content", "size", "reach").agg(
         F.min(F.struct(*_STRETCH)).alias("first"),
         F.max(F.when(F.col("open_reach") > 0, F.col("doc_id"))).alias("last"),
         F.max("open_reach").alias("most"),
     )
-    needed = "first.doc_id < max(last) OVER (PARTITION BY key) AND size <= max(most) OVER (PARTITION BY key) AS needed"
-    holders = distinct.selectExpr("key", "first.doc_id", "first.word", "size", "reach", needed).where("needed")
-    rank = F.expr("row_number() OVER (PARTITION BY key ORDER BY doc_id, word)")
-    return holders.drop("needed").withColumn("rank", rank)
+    distinct = distinct.select("key", "first.*", "size", "reach", "last", "most")
+    groups = (Groups.of if salts.needed else Groups.small)(distinct, ["key"])
+    needed = groups.annotate(latest=F.max("last"), widest=F.max("most")).where("doc_id < latest AND size <= widest")
+    ranked = needed.rank(*_STRETCH, weight=F.lit(1)).rows()
+    return ranked.select("key", *_STRETCH, "size", "reach", (F.col(BEFORE) + 1).alias("rank"))
 
 
-def _wanted(asks: DataFrame, holders: DataFrame) -> DataFrame:
+def _wanted(asks: DataFrame, holders: DataFrame, salts: Salts) -> DataFrame:
     """The stretches that each ``block`` must see, and for which ``keys``."""
     bounds = F.max("doc_id").alias("last"), F.min("size").alias("least"), F.max("open_reach").alias("most")
-    pairs = asks.groupBy("key", "block").agg(*bounds).join(holders, "key")
+    pairs = salts.join(holders, asks.groupBy("key", "block").agg(*bounds))
     pairs = pairs.where("doc_id < last AND size <= most AND least <= reach")
     return pairs.groupBy("block", *_STRETCH).agg(F.collect_list("key").alias("keys"))
 

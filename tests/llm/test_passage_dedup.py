@@ -11,6 +11,7 @@ import pytest
 from statloom.llm.compact_windows import compact_windows, signature_windows, sliding_jaccard
 from statloom.llm.jobs import passage_dedup
 from statloom.llm.passage_dedup import Passages, drop_repeated_passages
+from statloom.session import session_settings
 from tests.llm.support import by_id, covered, documents, edited, grams, prose, sample_texts, words_of
 
 
@@ -115,7 +116,8 @@ def test_finds_near_copies_of_near_copies(spark):
     assert all(row["source_ids"] == ([doc_id - 1] if doc_id % 4 else []) for doc_id, row in found.items())
 
 
-def test_finds_the_near_copies_among_variants_of_a_common_template(spark):
+@pytest.mark.parametrize("limits", [{}, {"spark.statloom.windowRows": 100}], ids=["plain_joins", "hot_shingles_split"])
+def test_finds_the_near_copies_among_variants_of_a_common_template(spark, limits):
     rng = random.Random(7)
     words = prose(rng, 50).split()
     words[15] = words[35] = "slot{}"
@@ -123,7 +125,8 @@ def test_finds_the_near_copies_among_variants_of_a_common_template(spark):
     slots = [("a", "b"), *((rng.randrange(100), rng.randrange(100)) for _ in range(300))]
     texts = {doc_id: " ".join(words).format(*values) for doc_id, values in enumerate(slots)}
 
-    assert_all_and_nothing_else(by_id(drop_repeated_passages(documents(spark, texts.items()))), texts)
+    with session_settings(spark, limits):
+        assert_all_and_nothing_else(by_id(drop_repeated_passages(documents(spark, texts.items()))), texts)
 
 
 def test_removes_the_tail_that_the_first_holder_of_a_passage_lacks(spark):
