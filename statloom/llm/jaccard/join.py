@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -24,14 +24,17 @@ from statloom.sources.scratch import Scratch, stash
 _log = logging.getLogger(__name__)
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest(), count_links: bool = True
+) -> DataFrame:
     """Link the documents that are similar enough, and class together all that are connected by links.
 
     Returns per document ``doc_id``, ``class_id`` (the smallest id in its class), ``class_size``, ``n_links`` (the
     other documents that it is linked to, copies included) and ``kept`` (whether it has the class's id). Every link
     is verified, and the expected share of links found is at least ``forest.recall``. No group is capped. Copies
     cost nothing, and close variants of one text a step each. Every looser member of a group of n takes n steps,
-    spread over tasks.
+    spread over tasks. Without ``count_links`` there is no ``n_links``, the classes are the same, and only members
+    that stay apart from the bulk of their group take n steps.
 
     A text with fewer words than a shingle is one shingle. A null or empty text, or one without words, has no
     links. Rows without an id are left out, rows that share one count once with the greatest of their texts, and
@@ -53,7 +56,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fore
         ends = edges.selectExpr("explode(array(a, b)) AS doc_id").distinct()
         wanted = scratch.stash(copies.join(ends, "doc_id").select("doc_id", "copies"))
         candidates = scratch.stash(texts.join(broadcast_if_small(wanted), "doc_id"))
-        return stash(_classes(copies, _search(candidates, edges, similarity, forest, scratch), scratch))
+        compare = partial(verify, similarity, scratch=scratch, count_links=count_links)
+        classes = _classes(copies, _search(candidates, edges, compare, similarity, forest, scratch), scratch)
+        return stash(classes if count_links else classes.drop("n_links"))
 
 
 def _sign(similarity: Similarity, forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,7 +81,12 @@ def _copies(wordings: DataFrame) -> DataFrame:
 
 
 def _search(
-    candidates: DataFrame, edges: DataFrame, similarity: Similarity, forest: Forest, scratch: Scratch
+    candidates: DataFrame,
+    edges: DataFrame,
+    compare: Callable[[DataFrame], DataFrame],
+    similarity: Similarity,
+    forest: Forest,
+    scratch: Scratch,
 ) -> DataFrame:
     """Verify the clusters under ever shorter prefixes, until the links found so far show that few are missing.
 
@@ -94,7 +104,7 @@ def _search(
         origin = F.coalesce("earlier", "doc_id")
         grown = clusters.join(earlier, "doc_id", "left").groupBy("cluster").agg(F.min(origin) != F.max(origin))
         changed = attach(clusters, grown.toDF("cluster", "grown").where("grown").drop("grown"), ["cluster"])
-        verified = scratch.stash(verify(similarity, candidates.join(changed, "doc_id"), scratch))
+        verified = scratch.stash(compare(candidates.join(changed, "doc_id")))
         rounds.append(verified.withColumn("prefix", F.lit(prefix)))
 
         for level, count in verified.select(F.posexplode("histogram")).groupBy("pos").sum("col").collect():

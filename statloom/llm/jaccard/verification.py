@@ -8,6 +8,9 @@ Most of a large cluster needs no products. Take any set C of shingles as its cen
 them and have e others. Two documents then have a similarity of at least (|C| - m - m') / (|C| + e + e'). So all
 with m + t * e <= (1 - t) * |C| / 2 reach the threshold t with each other. They are the cluster's core, whose links
 are simply counted. Only the other documents, the rim, are compared with each other and with the core.
+
+Where only the classes matter, documents that are already connected need no comparison either. A cluster is then dealt
+into tiles twice, each tile is compared with itself, and the largest group that this connects serves as the core.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from statloom.llm.arrays import HashGroups
 from statloom.llm.blocks import Blocks, corpus_counts
 from statloom.llm.words import Words
 from statloom.operators.components import connected_components, lowest_connected
-from statloom.operators.joins import attach
+from statloom.operators.joins import attach, broadcast_if_small
 from statloom.sources.scratch import Scratch
 
 _LEVELS = 20
@@ -58,12 +61,13 @@ class Similarity:
         return np.linspace(self.threshold, 1, _LEVELS, endpoint=False)
 
 
-def verify(rule: Similarity, members: DataFrame, scratch: Scratch) -> DataFrame:
+def verify(rule: Similarity, members: DataFrame, scratch: Scratch, count_links: bool = True) -> DataFrame:
     """Find all links within each ``cluster`` of ``members`` (``doc_id``, ``copies``, binary ``text``).
 
     Each task reports, for every ``doc_id`` that it linked, the ``links`` to other documents counting their
     copies, and a ``root`` that it is connected to. Its first row also has the ``histogram`` over ``levels``.
-    The links within a core come in rows of their own, and are in no histogram.
+    The links within a core come in rows of their own, and are in no histogram. Without ``count_links``, the roots
+    connect the same documents, but ``links`` only tells that a document has some.
     """
     members = _with_tiles(rule, members, scratch)
     crowded = members.where(F.col("tiles") > _CROWDED_TILES).drop("tiles")
@@ -73,14 +77,18 @@ def verify(rule: Similarity, members: DataFrame, scratch: Scratch) -> DataFrame:
     small = members.where("tiles = 1").selectExpr(*_MEMBER, "0L AS tile", "1L AS partners")
     if (large := members.where("tiles > 1")).isEmpty():
         return _meet(rule, small)
-    tiled, proven = _around_cores(rule, scratch.stash(_with_cores(rule, large)))
+    marked = _with_cores(rule, large) if count_links else _with_connected_cores(rule, large, scratch)
+    tiled, proven = _around_cores(rule, scratch.stash(marked))
     return _meet(rule, small.unionByName(tiled)).unionByName(proven, allowMissingColumns=True)
 
 
 def _meet(rule: Similarity, tiled: DataFrame) -> DataFrame:
     """Compare each ``tile`` with the first so many ``partners`` among the tiles of its cluster."""
     meetings = tiled.selectExpr("*", "explode(sequence(0L, partners - 1)) AS other")
-    meetings = meetings.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high")
+    return _compare_tiles(rule, meetings.selectExpr("*", "least(tile, other) AS low", "greatest(tile, other) AS high"))
+
+
+def _compare_tiles(rule: Similarity, meetings: DataFrame) -> DataFrame:
     schema = "doc_id bigint, links bigint, root bigint, histogram array<bigint>"
     return meetings.groupBy("cluster", "low", "high").applyInArrow(lambda rows: _compare(rule, rows), schema)
 
@@ -107,6 +115,18 @@ def _with_cores(rule: Similarity, large: DataFrame) -> DataFrame:
     return tiles.applyInArrow(lambda rows: _mark_core(rule, rows), schema)
 
 
+def _with_connected_cores(rule: Similarity, large: DataFrame, scratch: Scratch) -> DataFrame:
+    """Mark as ``core`` the largest group of each cluster that is connected within the tiles of two deals."""
+    deals = ", ".join(f"{deal} * tiles + pmod(xxhash64({deal}, doc_id), tiles)" for deal in range(2))
+    dealt = large.selectExpr(*_MEMBER, f"explode(array({deals})) AS tile").selectExpr("*", "tile AS low", "tile AS high")
+    trees = scratch.stash(_compare_tiles(rule, dealt).selectExpr("doc_id AS a", "root AS b"))
+    groups = scratch.stash(connected_components(trees).toDF("doc_id", "group"))
+    sizes = large.join(groups, "doc_id").groupBy("cluster", "group").count()
+    largest = sizes.groupBy("cluster").agg(F.max(F.struct("count", "group"))["group"].alias("largest"))
+    marked = attach(large.join(broadcast_if_small(groups), "doc_id", "left"), largest, ["cluster"], "left")
+    return marked.selectExpr(*_MEMBER, "n_bytes", "coalesce(group = largest, false) AS core")
+
+
 def _centre(rule: Similarity, rows: pa.Table) -> pa.Table:
     """The shingles that most of the rows have."""
     holders = HashGroups(_shingle_sets(rule, rows)[0])

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from statloom.llm.jaccard import Forest, Similarity, near_duplicates
+from statloom.llm.jaccard import Forest, Similarity, near_duplicates, verification
 from statloom.llm.jaccard.verification import verify
 from statloom.llm.jobs import jaccard_join
 from statloom.sources.scratch import Scratch
@@ -53,6 +53,31 @@ def test_classes_and_link_counts_are_those_of_all_pairs(spark, texts, tile_rows)
     assert by_id(found) == brute_force(texts)
 
 
+def test_classes_are_the_same_without_link_counts(spark, texts):
+    found = near_duplicates(documents(spark, texts.items()), Similarity(tile_rows=12), count_links=False)
+    expected = brute_force(texts)
+    for row in expected.values():
+        del row["n_links"]
+    assert by_id(found) == expected
+
+
+def test_texts_sent_to_tiles_grow_with_a_loose_group_and_not_with_its_square(spark, monkeypatch):
+    rng, compare, sent = random.Random(9), verification._compare_tiles, Counter()
+    story = prose(rng, 150)
+
+    def counting(rule, meetings):
+        sent[size] += meetings.count()
+        return compare(rule, meetings)
+
+    monkeypatch.setattr(verification, "_compare_tiles", counting)
+    for size in (3_000, 6_000):
+        members = documents(spark, [(doc_id, edited(rng, story, 2)) for doc_id in range(size)])
+        members = members.selectExpr("7L AS cluster", "doc_id", "1L AS copies", "binary(text) AS text")
+        with Scratch(spark) as scratch:
+            assert verify(Similarity(), members, scratch, count_links=False).select("doc_id").distinct().count() == size
+    assert sent[6_000] <= 2.2 * sent[3_000] <= 2.2 * 3.1 * 3_000
+
+
 def test_prefixes_shorten_until_the_recall_is_reached(spark, texts, caplog):
     caplog.set_level(logging.INFO, "statloom.llm.jaccard")
     found = near_duplicates(documents(spark, texts.items()), Similarity(2, 0.6), Forest(depth=24))
