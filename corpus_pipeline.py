@@ -39,7 +39,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each class of near duplicates, and all texts without words. Ids count as above."""
-    return _kept(docs, near_duplicates(docs))
+    return _kept(docs, near_duplicates(docs, count_links=False))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
