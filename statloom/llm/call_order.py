@@ -10,14 +10,15 @@ return those four columns by ``key``, a struct of ``conv_id`` and ``id``, and le
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.operators.joins import attach
 from statloom.sources.scratch import Scratch
 
+# The level of a call that never stops waiting. No chain is this long.
+_ENDLESS = 2**31 - 1
+
 
 def call_key() -> Column:
     """What identifies a call. As a struct, it also joins where ``conv_id`` is null."""
@@ -57,44 +58,67 @@ def _settled(start: str, update: str) -> Column:
 
 
 def order_long(calls: DataFrame, scratch: Scratch) -> DataFrame:
-    """Order conversations of any length across the cluster, in rounds over the table of their dependencies."""
+    """Order conversations of any length across the cluster, in rounds over the table of their dependencies.
+
+    Chains are halved in each round. Only calls that keep waiting for several others take a round per link.
+    """
     firsts = calls.where("id IS NOT NULL").groupBy(call_key()).agg(F.min(F.struct("place", "after")).alias("call"))
     firsts = scratch.stash(firsts.select("key", "call.*"))
     needs = firsts.select("key", F.col("place").alias("anchor"), F.explode(F.array_distinct("after")).alias("id"))
     needs = needs.select("key", "anchor", F.col("key").withField("id", F.col("id")).alias("needed"))
     places = firsts.selectExpr("key AS needed", "place AS needed_anchor")
-    edges = _postponed(scratch.stash(attach(needs, places, ["needed"], "left")), scratch)
+    edges = scratch.stash(attach(needs, places, ["needed"], "left"))
 
-    dangling = F.bool_or(F.isnull("needed_anchor")).alias("dangling")
-    moves = edges.groupBy("key").agg(F.max("anchor").alias("anchor"), dangling)
-    levels = _levels(edges.where("anchor = needed_anchor"), scratch)
+    anchors = _anchors(edges, scratch)
+    moved = attach(attach(edges.drop("anchor"), anchors, ["key"]), anchors.toDF("needed", "moved"), ["needed"], "left")
+    levels = _levels(moved.where("anchor = coalesce(moved, needed_anchor)"), scratch)
+    moves = edges.groupBy("key").agg(F.bool_or(F.isnull("needed_anchor")).alias("dangling")).join(anchors, "key")
     return moves.join(levels, "key", "left").fillna({"level": 0}).where("level > 0 OR dangling")
 
 
-def _postponed(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Move each call's ``anchor`` to the latest place of any call that it depends on, directly or not.
+def _anchors(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each call that needs others, the latest place among itself and all that it depends on, directly or not."""
+    paths = edges.selectExpr("key", "needed", "1L AS length", "greatest(anchor, needed_anchor) AS value", "anchor AS old")
+    while True:
+        anchors = paths.groupBy("key").agg(F.max("value").alias("anchor"), F.max("old").alias("old"))
+        if anchors.where("anchor > old").isEmpty():
+            return anchors.drop("old")
+        paths = scratch.stash(_contracted(paths, F.col("reached")))
+
+
+def _levels(waiting: DataFrame, scratch: Scratch) -> DataFrame:
+    """The longest chain that each call waits for. Once a round ends no path, those that are left are ``cyclic``."""
+    paths, before = scratch.stash(waiting.selectExpr("key", "needed", "1L AS length", "1L AS value")), None
+    while (count := paths.where("needed IS NOT NULL").count()) not in (0, before):
+        paths, before = scratch.stash(_contracted(paths, _longer_by("reached"))), count
+    cyclic = F.count("needed") > 0
+    level = F.when(cyclic, _ENDLESS).otherwise(F.max("value")).cast("int")
+    return paths.groupBy("key").agg(level.alias("level"), cyclic.alias("cyclic"))
+
+
+def _contracted(paths: DataFrame, offer: Column) -> DataFrame:
+    """One round of pointer doubling on paths of some ``length`` from the call ``key`` to the call ``needed``.
 
-    A log that is in order takes no round at all. Otherwise there is one for each link in the longest chain of
-    calls that have to move.
+    A path's ``value`` rises to the ``offer`` that follows from the value ``reached`` at its end. If that call waits
+    for nothing more the path is finished, with a null end, and if it waits for just one call the path moves on to it.
+    Paths with the same ends merge, so they never become more.
     """
-    while not (late := edges.where("needed_anchor > anchor")).isEmpty():
-        moved = late.groupBy("key").agg(F.max("needed_anchor").alias("moved"))
-        for end, anchor in (("key", "anchor"), ("needed", "needed_anchor")):
-            edges = attach(edges, moved.toDF(end, "moved"), [end], "left")
-            edges = edges.withColumn(anchor, F.coalesce("moved", anchor)).drop("moved")
-        edges = scratch.stash(edges)
-    return edges
+    ends = paths.groupBy("key").agg(
+        F.max("value").alias("reached"),
+        F.count("needed").alias("open"),
+        F.max("needed").alias("onward"),
+        F.max_by("length", "needed").alias("further"),
+    )
+    advanced = attach(paths, ends.withColumnRenamed("key", "needed"), ["needed"], "left").select(
+        "key",
+        F.expr("if(open > 1, needed, onward) AS needed"),
+        F.when(F.col("open") == 1, _longer_by("further")).otherwise(F.col("length")).alias("length"),
+        F.greatest("value", F.when(F.isnotnull("reached"), offer)).alias("value"),
+        F.col("value").alias("old"),
+    )
+    return advanced.groupBy("key", "needed").agg(*(F.max(name).alias(name) for name in ("length", "value", "old")))
 
 
-def _levels(waiting: DataFrame, scratch: Scratch) -> DataFrame:
-    """Kahn's algorithm on the edges between calls with one anchor. What never stops waiting is ``cyclic``."""
-    levels, count = [], waiting.count()
-    while count or not levels:
-        blocked = waiting.select("key").distinct()
-        waiting, before = scratch.stash(attach(waiting, blocked.toDF("needed"), ["needed"])), count
-        count = waiting.count()
-        levels.append(blocked.withColumns({"level": F.lit(len(levels) + 1), "cyclic": F.lit(count == before)}))
-        if count == before:
-            break
-    levels = reduce(DataFrame.unionByName, levels).groupBy("key")
-    return levels.agg(F.max("level").alias("level"), F.bool_or("cyclic").alias("cyclic"))
+def _longer_by(more: str) -> Column:
+    """A path's length and some more. Around a cycle it would double for ever."""
+    return F.least(F.col("length") + F.col(more), F.lit(_ENDLESS))

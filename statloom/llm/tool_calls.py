@@ -13,9 +13,9 @@ from statloom.frames import named
 from statloom.llm.call_order import call_key, order_long, order_short
 from statloom.llm.corpus import workspace
 from statloom.llm.json_values import has_oversized_number, parse_schema, parse_strictly, schema_violations
-from statloom.operators.groups import number_rows
+from statloom.operators.groups import BEFORE, Groups
 from statloom.operators.joins import attach, broadcast_if_small
-from statloom.sources.scratch import stash
+from statloom.sources.scratch import Scratch, stash
 
 MESSAGE_COLUMNS = (
     "conv_id bigint, turn bigint, role string, text string, "
@@ -31,8 +31,8 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     A call lists in ``after`` the ids of the calls that must precede it, and a result names its call in
     ``tool_call_id``. Ids count within a conversation. Returns ``conv_id``, ``part``, ``n_entries``, ``n_calls``,
     ``problems``, ``valid`` and ``json``. A conversation of more than ``part_entries`` entries comes in several
-    rows, numbered by ``part`` from 0, each with its own problems; a call and its result are never parted.
-    Calls are moved only as far as their dependencies require.
+    rows, numbered by ``part`` from 0, each with its own problems; a call and its result are never parted, and
+    ``valid`` speaks for the whole conversation. Calls are moved only as far as their dependencies require.
 
     Nothing is dropped for being wrong; it is named in ``problems``: a missing or repeated id, an unknown tool or
     dependency, a cycle, arguments that are no JSON or break the schema, a call without a result, and a result
@@ -53,34 +53,46 @@ def format_chats(messages: DataFrame, tools: DataFrame, part_entries: int = 1000
     schemas = tools.where("name IS NOT NULL").groupBy("name").agg(F.max("parameters").alias("parameters"))
     schemas = schemas.select("name", parse_schema(F.coalesce("parameters", F.lit("{}"))).alias("schema"))
     parts = _in_parts(logged, schemas.withColumn("declared", F.lit(True)), part_entries)
-    transcripts = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
+    transcripts = parts.groupBy("conv_id", "part", "flawed").agg(F.sort_array(F.collect_set("entry")).alias("entries"))
     return transcripts.selectExpr(
         "conv_id",
         "part",
         "size(entries) AS n_entries",
         "size(filter(entries, entry -> entry.is_call)) AS n_calls",
         "flatten(entries.problems) AS problems",
-        "size(flatten(entries.problems)) = 0 AS valid",
+        "size(flatten(entries.problems)) = 0 AND NOT flawed AS valid",
         """'{"messages":[' || array_join(entries.json, ',') || ']}' AS json""",
     )
 
 
 def _in_parts(logged: DataFrame, schemas: DataFrame, part_entries: int) -> DataFrame:
-    """All entries with their ``part``. Only conversations that may need several are ranked, across the cluster."""
+    """All entries with their ``part``. Only conversations that may need several are ranked, across the cluster.
+
+    Those are ``flawed`` in all their parts if any has a problem.
+    """
     with workspace(logged.sparkSession) as scratch:
         sizes = logged.groupBy("conv_id").agg(F.expr("sum(1 + coalesce(array_size(tool_calls), 0)) AS entries"))
         long_ids = stash(sizes.where(F.col("entries") > part_entries).selectExpr("conv_id AS long_id"))
         long_ids, is_long = broadcast_if_small(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
         short = logged.join(long_ids, is_long, "anti")
-        whole = _entries(short, order_short(_calls(short)), schemas).selectExpr("*", "0L AS part")
+        whole = _entries(short, order_short(_calls(short)), schemas).selectExpr("*", "0L AS part", "false AS flawed")
         if long_ids.isEmpty():
             return whole
         long = stash(logged.join(long_ids, is_long, "semi"))
-        entries = _entries(long, order_long(_calls(long), scratch), schemas).distinct()
-    ranked = number_rows(entries, [F.col("entry.order")], "number", ["conv_id"], "bigint")
+        entries = _entries(long, _moves(_calls(long), part_entries, scratch), schemas).distinct()
+    ranked = Groups.of(entries, ["conv_id"]).rank(F.col("entry.order"), weight=F.lit(1), faults=F.size("entry.problems"))
     # A result goes into the part of the call before it, so each part leaves room for one.
-    part = f"(number - 1 - entry.order.step) div {part_entries - 1} AS part"
-    return whole.unionByName(ranked.selectExpr("conv_id", "entry", part))
+    part = f"({BEFORE} - entry.order.step) div {part_entries - 1} AS part"
+    return whole.unionByName(ranked.rows().selectExpr("conv_id", "entry", part, "faults > 0 AS flawed"))
+
+
+def _moves(calls: DataFrame, most: int, scratch: Scratch) -> DataFrame:
+    """The order of calls. However many messages a conversation has, it takes rounds only beyond ``most`` calls."""
+    busy = scratch.stash(calls.groupBy("conv_id").count().where(F.col("count") > most))
+    if busy.isEmpty():
+        return order_short(calls)
+    calls = attach(calls, busy, ["conv_id"], "left")
+    return order_short(calls.where("count IS NULL")).unionByName(order_long(calls.where("count > 0"), scratch))
 
 
 def _struct(**fields: Column) -> Column:

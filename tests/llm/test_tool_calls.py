@@ -9,6 +9,7 @@ from decimal import Context, Decimal
 from pyspark.sql import functions as F
 
 from statloom.frames import small_frame
+from statloom.llm import call_order
 from statloom.llm.call_order import order_long, order_short
 from statloom.llm.json_values import has_oversized_number, parse_schema, parse_strictly, schema_violations
 from statloom.llm.tool_calls import MESSAGE_COLUMNS, format_chats
@@ -41,6 +42,17 @@ def outline(row: dict) -> list[str]:
     return [f"{entry.get('role')} {entry.get('id', '')}".strip() for entry in json.loads(row["json"])["messages"]]
 
 
+def plain_order(logged: list[dict]) -> list[str]:
+    """The ids of calls without cycles. One that has to wait follows the last that it needs, in waves."""
+    done, waiting = [], []
+    for arrival in logged:
+        waiting.append(arrival)
+        while wave := [one for one in waiting if set(one["after"]) <= set(done)]:
+            done += [one["id"] for one in wave]
+            waiting = [one for one in waiting if one not in wave]
+    return done
+
+
 def assert_violations(spark, cases: list[tuple]) -> None:
     rows = [(number, json.dumps(schema), json.dumps(value)) for number, (schema, value, _) in enumerate(cases)]
     violations = schema_violations(parse_strictly(F.col("value")), parse_schema(F.col("schema")))
@@ -118,6 +130,39 @@ def test_calls_follow_their_dependencies_also_across_parts(spark):
     ]
 
 
+def test_random_logs_equal_a_plain_linker_and_one_fault_marks_all_parts(spark):
+    rng, rows, expected = random.Random(14), [], {}
+    for conv_id in range(30):
+        names = [f"c{number}" for number in range(rng.randint(1, 10))]
+        logged = [call(name, rng.sample(names[:at], min(at, rng.randint(0, 2)))) for at, name in enumerate(names)]
+        rng.shuffle(logged)
+        answered = [name for name in names if rng.random() < 0.9]
+        rows += [calling(conv_id, turn, one) for turn, one in enumerate(logged)]
+        rows += [result(conv_id, rng.randrange(12), name, f"for {name}") for name in answered]
+        entries = []
+        for name in plain_order(logged):
+            entries.append({"role": "tool_call", "id": name, "name": "add", "arguments": {"x": 1}})
+            entries += [{"role": "tool_result", "id": name, "content": f"for {name}"}] * (name in answered)
+        expected[conv_id] = entries, {answered == names}
+
+    found = {conv_id: ([], set()) for conv_id in expected}
+    for part in formatted(spark, rows, part_entries=8).orderBy("conv_id", "part").collect():
+        found[part.conv_id][0].extend(json.loads(part.json)["messages"])
+        found[part.conv_id][1].add(part.valid)
+    assert found == expected
+
+
+def test_a_backward_chain_takes_logarithmic_rounds_across_the_cluster(spark, monkeypatch):
+    rounds, contracted = [], call_order._contracted
+    monkeypatch.setattr(call_order, "_contracted", lambda *arguments: rounds.append(1) or contracted(*arguments))
+    rows = [(1, str(number), [str(number - 1)] if number else None, -number) for number in range(2_000)]
+    calls = small_frame(spark, rows, "conv_id bigint, id string, after array<string>, place int")
+    with Scratch(spark) as scratch:
+        moves = order_long(calls, scratch).selectExpr("int(key.id)", "level", "anchor", "cyclic").collect()
+    assert sorted(moves) == [(number, number, 0, False) for number in range(1, 2_000)]
+    assert len(rounds) <= 2 * 12
+
+
 def test_long_chains_take_no_rounds_in_a_conversation_of_one_part(spark):
     chain = [call(f"c{number}", [f"c{number - 1}"] if number else None) for number in range(300)]
     backwards = [calling(1, -turn, link) for turn, link in enumerate(chain)]
