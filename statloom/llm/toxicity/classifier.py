@@ -114,8 +114,8 @@ def fit_toxicity(
         features = voters.with_lexicons({"all cues": cues, **{f"cue '{cue}'": [cue] for cue in cues[:_WEIGHTED_CUES]}})
         rows = examples.withColumn("votes", _packed_votes(features)).groupBy("votes")
         rows = rows.agg(F.sum(F.col("toxic") * F.col("weight")), F.sum("weight")).collect()
-    # A voter that never spoke up in training keeps the weight that is assumed for it.
-    prior = ASSUMED_WEIGHT * np.isin(features.names, voters.names if rows else [])
+    # A voter keeps its assumed weight until the examples speak against it. The learned cues together are one too.
+    prior = ASSUMED_WEIGHT * np.isin(features.names, [*voters.names, "all cues"] if rows else [])
     *weights, intercept = _logistic_weights(*_as_arrays(rows, features), prior)
     return ToxicityClassifier(features, np.array(weights), float(intercept), voters, label_model)
 

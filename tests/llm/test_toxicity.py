@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +16,7 @@ from statloom.llm.corpus import LABELS
 from statloom.llm.jobs import toxicity_scores, training_labels
 from statloom.llm.toxicity import GENERAL_VOTERS, THRESHOLD, ToxicityClassifier, fit_toxicity, label_model, lexicon
 from statloom.llm.toxicity.label_model import UNLABELLED, LabelModel
-from tests.llm.support import documents, edited, prose, with_clashes
+from tests.llm.support import documents, edited, prose, with_clashes, words_of
 
 
 def scores(spark, classifier, texts: list) -> list[float]:
@@ -62,6 +65,50 @@ def test_label_model_recovers_accuracies_and_a_copycat_without_labels():
     assert model.posterior(copycat_alone) == pytest.approx(toxic[(votes == copycat_alone).all(axis=1)].mean(), abs=0.01)
 
 
+def test_posteriors_are_those_of_the_most_informative_of_all_dependency_trees():
+    rng, patterns = np.random.default_rng(4), list(product((0, 1), repeat=3))
+    model = LabelModel.fit(np.array(patterns * 2, bool), np.repeat([0, 1], 8), rng.integers(1, 500, 16))
+
+    def alone(label: int, voter: int, said: int) -> float:
+        return model.joint[label, voter, voter, said, said]
+
+    def lift(label: int, one: int, other: int, a: int, b: int) -> float:
+        return model.joint[label, one, other, a, b] / alone(label, one, a) / alone(label, other, b)
+
+    def information(pair: tuple) -> float:
+        return sum(model.shares[c] * model.joint[c, *pair, a, b] * math.log(lift(c, *pair, a, b)) for c, a, b in patterns)
+
+    tree = sorted(combinations(range(3), 2), key=information)[1:]
+    for said in patterns:
+        clean, toxic = (
+            model.shares[label]
+            * math.prod(alone(label, voter, said[voter]) for voter in range(3))
+            * math.prod(lift(label, one, other, said[one], said[other]) for one, other in tree)
+            for label in (0, 1)
+        )
+        assert model.posterior(np.array([said], bool)) == pytest.approx(toxic / (clean + toxic))
+
+
+def test_scores_are_the_sigmoid_of_plainly_counted_votes(spark):
+    rng = random.Random(15)
+    weights = np.array([rng.uniform(-1, 1) for _ in GENERAL_VOTERS.names])
+    phrases = ["idiots", "dumb", "dumbbell", "trash", "shut up", "I will find you", "word " * 90]
+    texts = [" ".join(rng.choices(phrases, [1, 1, 1, 1, 1, 1, 9], k=rng.randrange(30))) for _ in range(80)]
+
+    def plain_score(text: str) -> float:
+        words, used, often = words_of(text), [], []
+        onwards = [" ".join([*words[at : at + 4], ""]) for at in range(len(words))]
+        for cues in GENERAL_VOTERS.lexicons.values():
+            uses = [at for at, rest in enumerate(onwards) if rest.startswith(tuple(cues))]
+            used.append(bool(uses))
+            often.append(len(uses) >= max(len(words) / 200, 2) or any(b - a < 200 for a, b in zip(uses, uses[2:])))
+        matched = [bool(re.search(pattern, text)) for pattern in GENERAL_VOTERS.patterns.values()]
+        return 1 / (1 + math.exp(1 - weights @ (used + often + matched)))
+
+    found = scores(spark, ToxicityClassifier(GENERAL_VOTERS, weights, -1), texts)
+    assert found == pytest.approx([plain_score(text) for text in texts])
+
+
 def test_without_labels_it_learns_words_that_no_voter_knows(spark, store):
     rng = random.Random(11)
     insults = ["idiot", "loser", "scum", "moron", "glorbak"]
