@@ -74,7 +74,7 @@ def _minimise(blocks: CachedBlocks, best: np.ndarray, penalty: np.ndarray, frequ
             step /= 2
             continue
         best, best_loss, gradient = trial, loss, gradient + penalty * trial
-        inverse = np.linalg.inv(corner.reshape(len(frequent), -1) + np.diag(penalty[frequent]))
+        inverse = _inverse(corner.reshape(len(frequent), -1) + np.diag(penalty[frequent]))
         precondition = partial(_precondition, diagonal=diagonal + penalty, frequent=frequent, inverse=inverse)
         step = precondition(-gradient)
         if len(frequent) < size:
@@ -87,6 +87,16 @@ def _minimise(blocks: CachedBlocks, best: np.ndarray, penalty: np.ndarray, frequ
     raise ArithmeticError("The logistic regression did not converge.")
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, from its eigenvectors.
+
+    With some builds of OpenBLAS, ``np.linalg.inv`` of 100 rows or more never returns in a process that has forked,
+    as every process that started Spark has.
+    """
+    scales = np.sqrt(np.outer(matrix.diagonal(), matrix.diagonal()))
+    return np.linalg.pinv(matrix / scales, hermitian=True) / scales
+
+
 def _precondition(residual: np.ndarray, diagonal: np.ndarray, frequent: np.ndarray, inverse: np.ndarray) -> np.ndarray:
     solved = residual / diagonal
     solved[frequent] = inverse @ residual[frequent]
