@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,6 +40,35 @@ def test_the_exponent_just_reaches_the_entropy():
     assert Mixture().exponent(np.array([100, 900]), np.array([2, 1])) == pytest.approx(tied)
 
 
+def test_the_draw_order_is_that_of_walking_through_shuffled_blocks(spark):
+    mixture, tokens, available = Mixture(block_tokens=300), {}, Counter()
+    for doc_id, source, text in ROWS:
+        tokens[doc_id] = len(words_of(text))
+        available[source] += tokens[doc_id]
+    exponent = mixture.exponent(np.array([*available.values()]), ONCE)
+    scale = available.total() / sum(size**exponent for size in available.values())
+
+    # Spark supplies nothing but the random numbers.
+    sized = [(doc_id, source, math.ceil(available[source] / 300)) for doc_id, source, _ in ROWS]
+    block = f"pmod(xxhash64({mixture.seed}, doc_id), blocks) AS block"
+    lots = small_frame(spark, sized, "doc_id bigint, source string, blocks bigint")
+    lots = lots.selectExpr("*", block, "explode(sequence(0, 4)) AS epoch").selectExpr(
+        "epoch",
+        f"xxhash64({mixture.seed}, epoch, struct(source, block))",
+        f"xxhash64({mixture.seed}, epoch, doc_id)",
+        "doc_id",
+        "source",
+    )
+    drawn, used = [], Counter()
+    for epoch, _, _, doc_id, source in sorted(lots.collect()):
+        progress = (used[source] + tokens[doc_id] / 2) / round(scale * available[source] ** exponent)
+        used[source] += tokens[doc_id]
+        drawn += [(progress, source or "", epoch, doc_id)] * (progress <= 1)
+
+    found = mix_sources(documents(spark, ROWS), mixture).orderBy("position").select("epoch", "doc_id").collect()
+    assert exponent < 1 and found == [draw[2:] for draw in sorted(drawn)]
+
+
 def test_the_repetition_limit_wins_over_the_entropy():
     shares = weights(Mixture(entropy=1, max_epochs=4).exponent(SIZES, ONCE))
     assert shares[0] * SIZES.sum() / SIZES[0] == pytest.approx(4)
