@@ -22,11 +22,11 @@ from statloom.operators.shaping import VALUE, numeric_columns, stack_numbers, wi
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def _around_quartiles(values: DataFrame, by: Sequence[str]) -> Selection:
+def _around(values: DataFrame, by: Sequence[str], probabilities: Sequence[float] = (*QUARTILES.values(),)) -> Selection:
     """A selection on stacked numbers for each ``column_name`` and group."""
     if by:
-        return Selection.of_groups(values, ["column_name", *by], list(QUARTILES.values()))
-    return Selection.of_columns(values, "column_name", list(QUARTILES.values()))
+        return Selection.of_groups(values, ["column_name", *by], probabilities)
+    return Selection.of_columns(values, "column_name", probabilities)
 
 
 def _interpolate(below: Column, above: Column, total: Column, probability: float) -> Column:
@@ -52,6 +52,21 @@ def column_quantiles(
     return dict(selection.ranked.summarise(quantiles=F.array(*map(_quantile, probabilities))).collect())
 
 
+def quantile_table(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
+    """A row for each column, group and ``probability``, with the count ``n`` and the exact ``quantile``.
+
+    There may be any number of groups, of any size. One without a finite value has no rows.
+    """
+    if not (probabilities and all(0 <= probability <= 1 for probability in probabilities)):
+        raise ValueError("Quantiles need at least one probability, and each must lie between 0 and 1.")
+    ranked = _around(stack_numbers(df, columns, "column_name", keep=by), by, probabilities).ranked
+    entries = [F.struct(*named({"probability": F.lit(float(p)), "quantile": _quantile(p)})) for p in probabilities]
+    summary = ranked.summarise(n=F.sum(ROWS), _entries=F.array(entries))
+    return summary.select("column_name", *all_quoted(by), "n", F.inline("_entries"))
+
+
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each (numeric) column."""
     columns = numeric_columns(df) if columns is None else columns
@@ -101,7 +116,7 @@ def sketch_quantiles(column: str, probabilities: Sequence[float], rank_error: fl
 def box_minmax(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Count, minimum, quartiles and maximum per column and group: a box whose whiskers span everything."""
     values = stack_numbers(df, columns, "column_name", keep=by)
-    return _around_quartiles(values, by).ranked.summarise(n=F.sum(ROWS), **_five_numbers())
+    return _around(values, by).ranked.summarise(n=F.sum(ROWS), **_five_numbers())
 
 
 def box_by_category(df: DataFrame, column: str, categories: Sequence[str]) -> DataFrame:
@@ -132,7 +147,7 @@ def box_tukey(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rea
 
 def _with_quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Counts of all stacked values with their group's quartiles. If some were lumped, that takes a further pass."""
-    selection = _around_quartiles(values, by)
+    selection = _around(values, by)
     if selection.lumped:
         quartiles = selection.ranked.summarise(**{name: _quantile(share) for name, share in QUARTILES.items()})
         return attach(values, quartiles, ["column_name", *by]).withColumn(ROWS, F.lit(1))

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from statloom.operators.groups import number_rows
 from statloom.operators.normality import approx_probability_plot, probability_plot
 from statloom.operators.profile import approx_distinct_by_group, distinct_by_group, missing_profile, monthly_totals
-from statloom.operators.quantiles import box_tukey, describe
+from statloom.operators.quantiles import box_tukey, describe, quantile_table
 from statloom.operators.shaping import union_all
 from statloom.plans.bookings.data import HOTEL_BOOKINGS, booking_dedup
 from statloom.plans.retail.data import INVOICE_LINES, typed_lines
 
+PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
 
 def missing_value_report(spark: SparkSession, source: str) -> DataFrame:
     """The columns with gaps in the invoice lines and in the distinct bookings, worst first within each table."""
@@ -65,6 +67,13 @@ def product_quantity_boxes(spark: SparkSession, source: str) -> DataFrame:
     return box_tukey(lines, ["quantity"], by=["stock_code"]).drop("column_name")
 
 
+def country_line_value_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Exact percentiles of quantity times price in each country, out to the long tails that quartiles hide."""
+    lines = typed_lines(spark, source).where("country IS NOT NULL")
+    values = lines.selectExpr("country", "quantity * price AS line_value")
+    return quantile_table(values, ["line_value"], PERCENTILES, by=["country"]).drop("column_name")
+
+
 JOBS = (
     missing_value_report,
     invoice_summary_statistics,
@@ -75,4 +84,5 @@ JOBS = (
     price_probability_plot,
     approx_price_probability_plot,
     product_quantity_boxes,
+    country_line_value_percentiles,
 )

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from statloom.operators import selection
-from statloom.operators.quantiles import box_minmax, box_tukey, column_quantiles, describe
+from statloom.operators.quantiles import box_minmax, box_tukey, column_quantiles, describe, quantile_table
 from statloom.operators.selection import Selection
 from statloom.operators.shaping import stack_numbers
 from statloom.session import session_settings
@@ -74,3 +74,15 @@ def test_a_bracket_that_misses_its_rank_is_an_error(df, monkeypatch):
     monkeypatch.setattr(selection, "_MARGIN", -0.1)
     with pytest.raises(Exception, match="missed its rank"):
         column_quantiles(df, ["distinct"], [0.5])
+
+
+def test_a_table_of_tail_quantiles_for_one_crowded_group_and_small_ones(spark):
+    rows = spark.range(0, 45_000, 1, 4).selectExpr("if(id % 3 > 0, NULL, id % 4) AS g", "tan(id) AS x")
+    probabilities, expected = [0, 0.001, 0.3, 0.999, 1], []
+    for group, values in rows.toPandas().groupby("g", dropna=False).x:
+        key = None if np.isnan(group) else int(group)
+        expected += [("x", key, len(values), float(p), float(np.quantile(values, p))) for p in probabilities]
+    with session_settings(spark, {"spark.statloom.windowRows": 10_000}):
+        assert_same_rows(quantile_table(rows, ["x"], probabilities, by=["g"]), expected)
+    with pytest.raises(ValueError, match="between 0 and 1"):
+        quantile_table(rows, ["x"], [95])
