@@ -1,13 +1,28 @@
-"""Saving pipeline stages whose fitted state includes a table."""
+"""Saving fitted pipelines, and stages whose fitted state includes a table."""
 
 from __future__ import annotations
 
 from typing import Any
 
-from pyspark.ml import Model
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 
+from statloom.sources.store import ResultStore
+
+
+def save_pipeline(fitted: PipelineModel | None, store: ResultStore, name: str) -> None:
+    """Publish a fitted pipeline as one result. None, for rows that allowed no fit, is recorded as such."""
+    with store.publishing(name) as folder:
+        if fitted:
+            fitted.save(f"{folder}/pipeline")
+        store.add_json(folder, {"trained": fitted is not None})
+
+
+def saved_pipeline(store: ResultStore, name: str) -> PipelineModel | None:
+    """What ``save_pipeline`` saved."""
+    return PipelineModel.load(f"{store.path(name)}/pipeline") if store.read_json(name)["trained"] else None
+
 
 class TableModel(Model, MLReadable, MLWritable):
     """A model that is saved as MLlib's are: its parameters under ``metadata`` and its ``table`` under ``data``."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, col, small_frame
 from statloom.ml import logistic_pipeline, pipeline_odds_ratios
+from statloom.ml.persistence import save_pipeline, saved_pipeline
 from statloom.models.logistic import odds_ratios
 from statloom.operators.cleaning import drop_duplicates, with_binary_label
 from statloom.operators.evaluation import binary_metrics, confusion_matrix, log_loss
@@ -63,11 +64,8 @@ class OverfittingStudy(Study):
         possible = len(class_sizes(training, self.label)) == 2
 
         def train(name: str) -> None:
-            with store.publishing(f"{name}_model") as folder:
-                if possible:
-                    pipeline = logistic_pipeline(self.label, self.numeric, self.categories[name], self.c)
-                    pipeline.fit(training).save(f"{folder}/pipeline")
-                store.add_json(folder, {"trained": possible})
+            pipeline = logistic_pipeline(self.label, self.numeric, self.categories[name], self.c)
+            save_pipeline(pipeline.fit(training) if possible else None, store, f"{name}_model")
 
         concurrently(store.spark, {name: partial(train, name) for name in self.categories})
 
@@ -107,5 +105,4 @@ class OverfittingStudy(Study):
 
 def load_pipeline(store: ResultStore, name: str) -> PipelineModel | None:
     """The study's model ``base`` or ``wide``; None if its training rows lacked a class."""
-    trained = store.read_json(f"{name}_model")["trained"]
-    return PipelineModel.load(f"{store.path(f'{name}_model')}/pipeline") if trained else None
+    return saved_pipeline(store, f"{name}_model")

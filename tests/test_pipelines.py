@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,8 +18,11 @@ from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
 from statloom.frames import small_frame
 from statloom.ml import NewtonLogistic, TabularEncoder, logistic_pipeline
+from statloom.ml.persistence import saved_pipeline
 from statloom.plans.bookings.data import CATEGORICAL, HOTEL_BOOKINGS, LABEL, NUMERIC
 from statloom.plans.bookings.models import LEFT_OUT, cancellation_overfitting_study
+from statloom.plans.retail import refunds
+from statloom.plans.retail.data import typed_lines
 from statloom.studies.overfitting import load_pipeline
 from tests.support import INF, NAN, assert_same_rows, read_pandas, rows_of
 
@@ -85,6 +92,34 @@ def test_a_hundred_thousand_levels_reach_the_optimum(spark):
     assert np.abs(np.r_[errors.sum(), gradient]).max() < 1e-4
 
 
+def test_a_wide_preconditioner_is_inverted_in_a_process_that_has_just_forked():
+    script = """
+import subprocess, sys, numpy as np
+from statloom.models.newton import _inverse
+subprocess.run([sys.executable, "-V"], preexec_fn=lambda: None)
+matrix = np.diag(np.logspace(0, 8, 128)) + 0.5
+assert np.allclose(_inverse(matrix) @ matrix, np.eye(128))
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
+def test_refund_odds_ratios_are_the_optimum_over_all_products(spark, disturbed, empty, store):
+    found = refunds.refund_odds_ratios(spark, disturbed, store.root).toPandas().set_index("feature").coefficient
+    lines = typed_lines(spark, disturbed).toPandas().dropna(subset="invoice")
+    log_price = np.log(lines.price.where(lines.price > 0))
+    centred = (log_price - log_price.mean()).fillna(0)
+    price = (centred / centred.std(ddof=0)).to_numpy()
+    levels = [f"cat__{name}_" + lines[name].fillna(lines[name].mode()[0]) for name in refunds.CATEGORICAL]
+
+    intercept = saved_pipeline(store, refunds.MODEL).stages[1].getIntercept()
+    margins = intercept + found["num__log_price"] * price + sum(found[level].to_numpy() for level in levels)
+    errors = 1 / (1 + np.exp(-margins)) - lines.invoice.str.startswith("R")
+    slopes = pd.concat([pd.Series({"num__log_price": errors @ price}), *(errors.groupby(level).sum() for level in levels)])
+    assert set(slopes.index) == set(found.index) and len(found) > 128
+    assert max(abs(errors.sum()), (slopes + found).abs().max()) < 1e-4
+    assert refunds.refund_odds_ratios(spark, empty).isEmpty()
+
+
 def dense_log_odds(rows: pd.DataFrame, is_training: pd.Series, categories: tuple) -> tuple[np.ndarray, int]:
     training, columns = rows[is_training], [np.ones(len(rows))]
     for name in NUMERIC:
