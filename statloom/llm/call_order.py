@@ -78,7 +78,8 @@ def order_long(calls: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _anchors(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For each call that needs others, the latest place among itself and all that it depends on, directly or not."""
-    paths = edges.selectExpr("key", "needed", "1L AS length", "greatest(anchor, needed_anchor) AS value", "anchor AS old")
+    latest = "greatest(anchor, needed_anchor) AS value"
+    paths = edges.selectExpr("key", "needed", "1L AS length", latest, "anchor AS old")
     while True:
         anchors = paths.groupBy("key").agg(F.max("value").alias("anchor"), F.max("old").alias("old"))
         if anchors.where("anchor > old").isEmpty():

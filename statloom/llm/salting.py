@@ -24,7 +24,7 @@ class Salts:
         self.needed = not self._hot.isEmpty()
 
     def join(self, dealt: DataFrame, copied: DataFrame) -> DataFrame:
-        """The inner join on the key. A hot key's rows of ``dealt`` are dealt out, and each share meets all ``copied``."""
+        """The inner join on the key. A hot key's ``dealt`` rows are split, and each share meets all ``copied``."""
         if not self.needed:
             return dealt.join(copied, self.key)
         every_salt = F.expr("explode(sequence(0L, _salts - 1))")

@@ -63,7 +63,8 @@ class Layout:
     def sized_for(self, total_bytes: int) -> Layout:
         """This layout with the sizes that apply to so many bytes of records."""
         shard_bytes = max(self.shard_bytes, total_bytes // _MOST_SHARDS + 1)
-        return replace(self, shard_bytes=shard_bytes, file_bytes=self.file_bytes or min(shard_bytes // 8, _LARGEST_FILE))
+        file_bytes = self.file_bytes or min(shard_bytes // 8, _LARGEST_FILE)
+        return replace(self, shard_bytes=shard_bytes, file_bytes=file_bytes)
 
 
 def write_warc(pages: DataFrame, folder: str, layout: Layout = Layout()) -> DataFrame:
