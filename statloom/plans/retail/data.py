@@ -42,12 +42,21 @@ def invoice_preview(spark: SparkSession, source: str) -> DataFrame:
 
 def large_invoice_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Hand all lines over as one CSV file, and load that file, in byte ranges, into the table ``typed_lines``."""
+    return _through_one_file(spark, source, output, ".csv")
+
+
+def compressed_invoice_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Hand all lines over as one gzipped CSV file, and load that file, with all tasks, into ``typed_lines``."""
+    return _through_one_file(spark, source, output, ".csv.gz")
+
+
+def _through_one_file(spark: SparkSession, source: str, output: str | None, suffix: str) -> DataFrame:
     store = ResultStore(spark, output)
     with store.publishing(INVOICE_LINES.csv_name) as folder:
-        path = f"{folder}/{INVOICE_LINES.name}.csv"
+        path = f"{folder}/{INVOICE_LINES.name}{suffix}"
         write_single_csv(spread(INVOICE_LINES.read(spark, source)), path)
     lines = read_csv(spark, path, INVOICE_LINES.schema, store=store)
     return store.write("typed_lines", lines.withColumn("price", to_numeric("price")))
 
 
-JOBS = (invoice_line_typing, invoice_preview, large_invoice_csv_load)
+JOBS = (invoice_line_typing, invoice_preview, large_invoice_csv_load, compressed_invoice_csv_load)

@@ -81,10 +81,10 @@ def read_csv(
     Missing trailing fields are null. A record with more fields than the header is left out, saved in the table
     ``rejected_records`` of ``store`` (by default a new one in the shared folder), and logged as a warning.
 
-    A large file is read in byte ranges by many tasks, whether or not it has line breaks inside quotes; see
+    A large file is read in byte ranges by many tasks, even if it is compressed or has line breaks inside quotes; see
     ``statloom.sources.ranges``. A first look at the text shows where there may be records to reject.
     """
-    ranges = Ranges.find(spark, path, Dialect(sep))
+    ranges = Ranges.find(spark, path, Dialect(sep), unpack=True)
     files = _first_look(spark, ranges.others if ranges else [path], sep)
     tangled = bool(ranges) or any(file.tangled for file in files)
     broken_header = tangled and spark.read.text(path).first().value.count('"') % 2 == 1

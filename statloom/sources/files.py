@@ -96,9 +96,13 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file. It is an error if the file exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file. It is an error if the file exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 

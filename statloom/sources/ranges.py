@@ -10,7 +10,7 @@ time, or one record if that is longer.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 from typing import NamedTuple
@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from statloom.frames import small_frame
 from statloom.runtime import limit, task_count
+from statloom.sources.compressed import unpack_stragglers
 from statloom.sources.files import StoredFile, list_files, literal_path, open_directly, opens_directly
 from statloom.sources.fingerprint import determined_by, input_fingerprint
 from statloom.sources.quoting import Dialect, TextFile
@@ -48,7 +49,10 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Ranges:
-    """The large files at a location, cut at record starts, and the paths of the ``others`` there."""
+    """The large files at a location, cut at record starts, and the paths of the ``others`` there.
+
+    A compressed file keeps its path in the ``spans``, but is read from its plain one among the ``copies``.
+    """
 
     spans: DataFrame
     tasks: int
@@ -56,24 +60,30 @@ class Ranges:
     block_bytes: int
     origin: str | None
     others: list[str]
+    copies: Mapping[str, str]
 
     @classmethod
-    def find(cls, spark: SparkSession, path: str, dialect: Dialect) -> Ranges | None:
+    def find(cls, spark: SparkSession, path: str, dialect: Dialect, unpack: bool = False) -> Ranges | None:
         """Scan the files that are larger than a range. None if there are none that can be read in ranges.
 
-        A range has at most ``spark.statloom.rangeBytes``, and fewer if that keeps more cores busy.
+        A range has at most ``spark.statloom.rangeBytes``, and fewer if that keeps more cores busy. Compressed files
+        are among the ``others``, except for those that ``unpack`` lets ``unpack_stragglers`` take.
         """
+        if len(dialect.sep.encode()) != 1 or limit(spark, "rangeBytes") <= 0:
+            return None
         files = list_files(spark, path)
-        even_share = math.ceil(sum(file.size for file in files) / task_count(spark))
-        step = min(limit(spark, "rangeBytes"), max(even_share, _SMALLEST_RANGE))
-        large = [file for file in files if 0 < step < file.size and not file.path.endswith(_COMPRESSED)]
-        if not large or len(dialect.sep.encode()) != 1 or not opens_directly(large[0].path):
+        unpacked = unpack_stragglers(spark, files, _range_bytes(spark, files)) if unpack else {}
+        files = [StoredFile(file.path, unpacked.get(file.path, file).size) for file in files]
+        step, copies = _range_bytes(spark, files), {original: copy.path for original, copy in unpacked.items()}
+        plain = (file for file in files if file.path in copies or not file.path.endswith(_COMPRESSED))
+        large = [file for file in plain if file.size > step]
+        if not large or not opens_directly(large[0].path):
             return None
         block_bytes, ranges = min(step, _BLOCK_BYTES), _byte_ranges(spark, large, step)
-        spans = stash(_spans(_notes(ranges, dialect, block_bytes)))
+        spans = stash(_spans(_notes(ranges, dialect, block_bytes, copies)))
         origin = input_fingerprint(spark.read.text(path))
         others = [literal_path(file.path) for file in sorted(set(files) - set(large))]
-        return cls(spans, _range_numbers(large, step)[-1], dialect, block_bytes, origin, others)
+        return cls(spans, _range_numbers(large, step)[-1], dialect, block_bytes, origin, others, copies)
 
     def wider_than(self, fields: int) -> Ranges:
         """Only the spans that may hold a record with more than so many fields."""
@@ -82,11 +92,11 @@ class Ranges:
 
     def read(self, convert: Callable[[Piece], pa.RecordBatch], schema: StructType) -> DataFrame:
         """A table of what ``convert`` makes of each piece. That must follow from the piece and the schema alone."""
-        dialect, block_bytes = self.dialect, self.block_bytes
+        dialect, block_bytes, copies = self.dialect, self.block_bytes, self.copies
 
         def read_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for span in _rows(batches):
-                with open_directly(span["path"]) as file:
+                with open_directly(copies.get(span["path"], span["path"])) as file:
                     text, number = TextFile(file, dialect, block_bytes), span["first_record"]
                     header = text.header()
                     for content, records in text.pieces(span["start"], span["stop"]):
@@ -101,6 +111,11 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
+def _range_bytes(spark: SparkSession, files: Sequence[StoredFile]) -> int:
+    even_share = math.ceil(sum(file.size for file in files) / task_count(spark))
+    return min(limit(spark, "rangeBytes"), max(even_share, _SMALLEST_RANGE))
+
+
 def _range_numbers(files: Sequence[StoredFile], step: int) -> list[int]:
     return list(accumulate((math.ceil(file.size / step) for file in files), initial=0))
 
@@ -116,13 +131,13 @@ def _byte_ranges(spark: SparkSession, files: Sequence[StoredFile], step: int) ->
     )
 
 
-def _notes(ranges: DataFrame, dialect: Dialect, block_bytes: int) -> DataFrame:
+def _notes(ranges: DataFrame, dialect: Dialect, block_bytes: int, copies: Mapping[str, str]) -> DataFrame:
     schema = StructType.fromDDL(_NOTES)
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            with open_directly(row["path"]) as file:
+            with open_directly(copies.get(row["path"], row["path"])) as file:
                 readings = TextFile(file, dialect, block_bytes).readings(row["start"], row["stop"])
             yield pa.RecordBatch.from_pylist([{**row, "readings": list(map(asdict, readings))}], arrow_schema)
 

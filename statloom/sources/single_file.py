@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import shutil
 from collections.abc import Iterable, Iterator, Sequence
@@ -18,18 +19,21 @@ from statloom.sources.scratch import Scratch
 
 
 def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Write a new, uncompressed UTF-8 file with one header. Nulls are empty, and quotes are escaped by doubling.
+    """Write a new UTF-8 file with one header. Nulls are empty, and quotes are escaped by doubling.
 
     All tasks format their own rows. On a mounted file system they also copy them to their place in the file. Other
     storage takes only one writer per file, so there the finished bytes are streamed into it part by part.
+
+    If ``path`` ends in ``.gz``, the tasks compress their rows too, since gzip streams can simply follow one another.
     """
-    spark = df.sparkSession
+    spark, gzipped = df.sparkSession, path.endswith(".gz")
     target = Files(spark, path)
-    header = spark.range(0, 1, 1, 1).select(_record(map(F.lit, df.columns), sep)).first()[0]
+    header = spark.range(0, 1, 1, 1).select(_record(map(F.lit, df.columns), sep)).first()[0].encode() + b"\n"
     with Scratch(spark) as scratch:
         folder, scratch_files = scratch.new_path(), Files(spark, scratch.folder)
-        df.select(_record(map(col, df.columns), sep)).write.text(folder, compression="none", lineSep="\n")
-        scratch_files.write_text(f"{folder}/header", header + "\n")
+        records = df.select(_record(map(col, df.columns), sep))
+        records.write.text(folder, compression="gzip" if gzipped else "none", lineSep="\n")
+        scratch_files.write_bytes(f"{folder}/header", gzip.compress(header, mtime=0) if gzipped else header)
         parts = list_files(spark, folder)
         if (mounted := mounted_path(target.qualified(path))) and opens_directly(parts[0].path):
             _copy_into_place(spark, parts, Path(mounted))

@@ -7,12 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from statloom.sources.compressed import CODECS
 from statloom.sources.delimited import read_csv
 from statloom.sources.files import Files, literal_path
 from statloom.sources.schema import conform
 from statloom.sources.store import ResultStore
 
-_FORMAT_BY_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".tsv": "csv"}
+_TEXT_SUFFIXES = [text + packing for packing in ("", *CODECS) for text in (".csv", ".tsv")]
+_FORMAT_BY_SUFFIX = {".parquet": "parquet", **dict.fromkeys(_TEXT_SUFFIXES, "csv")}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class Table:
         """The table's path and format in ``source``, if it is there.
 
         ``source`` is a folder with ``<name>.parquet``, ``<name>.csv`` or ``<name>.tsv`` in it (each a file or
-        a folder of files), the output folder of a job that loaded the table, or the table's own path.
+        a folder of files), the output folder of a job that loaded the table, or the table's own path. The name of
+        a text file may end in ``.gz``, ``.bz2`` or ``.zst`` as well.
         """
         source = str(source).rstrip("/")
         files = Files(spark, source)

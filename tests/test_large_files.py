@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -19,14 +20,17 @@ from statloom.frames import small_frame
 from statloom.plans.customers.data import CAMPAIGN_FILES
 from statloom.plans.retail.data import INVOICE_LINES, large_invoice_csv_load
 from statloom.session import session_settings
-from statloom.sources import ranges, single_file
+from statloom.sources import compressed, ranges, single_file
 from statloom.sources.delimited import load_files, parse_files, read_csv, split_files
+from statloom.sources.files import list_files
 from statloom.sources.fingerprint import input_fingerprint
 from statloom.sources.quoting import Dialect, TextFile
+from statloom.sources.tables import Table
 from tests.support import assert_same_rows, rows_of, write_table
 
 TEXTS = StructType().add("a", "string").add("b", "string").add("c", "string")
 FIELDS = ["", "x", " é茶 ", '5" nail', '"', "a,b", "1\n2,3,4\n", "\r", "\r\n", "a,b,c", "\\", "﻿mark", '"\n"']
+PACKERS = {".gz": gzip.compress, ".bz2": bz2.compress, ".zst": lambda text: pa.compress(text, "zstd", asbytes=True)}
 
 
 def range_bytes(spark, count: int):
@@ -90,6 +94,55 @@ def test_large_small_and_compressed_files_mix(spark, tmp_path, monkeypatch):
         assert_same_rows(read_csv(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("suffix", compressed.CODECS)
+def test_one_compressed_file_is_parsed_by_many_tasks(spark, tmp_path, store, suffix):
+    body, path = well_formed(random.Random(3), 600), tmp_path / f"one file.csv{suffix}"
+    # Two streams in a row, as parallel compressors write them.
+    streams = [f"a,b,c\n{body[:999]}", f"{body[999:]}1,2,3,4\n"]
+    path.write_bytes(b"".join(PACKERS[suffix](text.encode()) for text in streams))
+    with range_bytes(spark, 700):
+        df = read_csv(spark, str(path), TEXTS, store=store)
+    found = rows_of(df.withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:3] for row in found], [[field or None for field in record] for record in records_of(body)])
+    assert len({row[3] for row in found}) > 10
+    ((file_name, record),) = rows_of(store.read("rejected_records").select("file_name", "record"))
+    assert file_name.endswith(path.name) and record == "1,2,3,4"
+
+
+def test_only_a_compressed_file_that_outweighs_the_others_is_unpacked(spark, tmp_path, monkeypatch):
+    def unpacked() -> dict[str, int]:
+        copies = compressed.unpack_stragglers(spark, list_files(spark, str(tmp_path)), least_bytes=10)
+        return {Path(original).name: copy.size for original, copy in copies.items()}
+
+    monkeypatch.setattr(compressed, "task_count", lambda spark: 4)
+    for number in range(5):
+        (tmp_path / f"{number}.csv.gz").write_bytes(gzip.compress(b"a,b,c\n1,2,3\n"))
+    assert unpacked() == {}
+    content = well_formed(random.Random(4), 300).encode()
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(content))
+    assert unpacked() == {"large.csv.gz": len(content)}
+
+    (tmp_path / "large.csv.gz").write_bytes(gzip.compress(content)[:-50])
+    with pytest.raises(PythonException, match="Truncated"):
+        unpacked()
+    monkeypatch.setattr(compressed, "opens_directly", lambda path: path.endswith(".gz"))
+    assert unpacked() == {}
+
+
+def test_a_table_is_written_as_one_gzip_file_and_found_again(spark, tmp_path):
+    rows, path = [(number, FIELDS[1 + number % 9]) for number in range(900)], tmp_path / "notes.csv.gz"
+    table = Table("notes", "n int, note string")
+    single_file.write_single_csv(small_frame(spark, rows, table.schema), str(path))
+    header, *records = records_of(gzip.decompress(path.read_bytes()).decode())
+    assert header == ["n", "note"] and sorted((int(number), note) for number, note in records) == rows
+
+    with range_bytes(spark, 1_500):
+        first, second = (table.read(spark, str(tmp_path)) for _ in range(2))
+    assert_same_rows(first, rows)
+    assert None is not input_fingerprint(first) == input_fingerprint(second)
+    assert_same_rows(table.read(spark, str(tmp_path)).select("n"), zip(range(900)))
+
+
 def test_another_header_is_refused_and_a_change_is_noticed(spark, tmp_path):
     (tmp_path / "first.csv").write_text("a,b,c\n" + "1,2,3\n" * 200)
     with range_bytes(spark, 500):
