@@ -11,7 +11,7 @@ and the model does not depend on how the rows are partitioned.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Generator, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from statloom.frames import small_frame
 from statloom.functions.numbers import sigmoid
 from statloom.models.binning import MOST_BINS, bin_edges
-from statloom.models.ensemble import TreeEnsemble
+from statloom.models.ensemble import Tree, TreeEnsemble
 from statloom.models.training import Block, TrainingSet, named_inputs
 from statloom.operators.batches import CachedBlocks, to_matrix
 
@@ -104,19 +104,22 @@ class Boosting:
 
     def fit(self, training: TrainingSet) -> BoostedTrees:
         """Train on all rows, with one pass over their bins for each level of each tree."""
+        return BoostedTrees(TreeEnsemble(list(self.grow(training))), self.loss)
+
+    def grow(self, training: TrainingSet) -> Generator[Tree, None, None]:
+        """The trees of ``fit``, each grown when it is asked for. The rows stay cached until the generator is closed."""
         training = training.in_units()
         edges = bin_edges(training.rows, training.feature_columns, self.bins)
         objective = _Objective.of(training, self.loss)
         ends = np.cumsum([len(of_feature) + 1 for of_feature in edges])
-        prepare, trees = partial(_binned, edges=edges, start=objective.start), []
+        prepare = partial(_binned, edges=edges, start=objective.start)
         with CachedBlocks(training.dealt(_ROWS_WORTH_A_TASK), prepare) as blocks:
-            while len(trees) < self.trees:
+            for number in range(self.trees):
                 sapling = _Sapling(self, ends)
                 sapling.grow(blocks, objective)
-                trees.append(list(sapling.nodes(training.features, edges, 0.0 if trees else objective.start)))
-                if len(trees) < self.trees:
+                yield list(sapling.nodes(training.features, edges, 0.0 if number else objective.start))
+                if number + 1 < self.trees:
                     blocks.update(partial(_advanced, splits=sapling.splits, values=sapling.values_at_full_depth()))
-        return BoostedTrees(TreeEnsemble(trees), self.loss)
 
 
 class _Objective(NamedTuple):

@@ -69,12 +69,16 @@ class TreeEnsemble:
         )
 
 
+def tree_output(tree: Tree, values: dict[str, np.ndarray]) -> np.ndarray:
+    """The value of the leaf that each row reaches, given each feature's values. A lone leaf gives one number."""
+    return np.array([node["leaf_value"] or 0.0 for node in tree])[_leaves(tree, 0, values)]
+
+
 def _margins(batch: np.ndarray, trees: list[Tree], features: list[str]) -> np.ndarray:
     values = dict(zip(features, batch.T))
     total = np.zeros(len(batch))
     for tree in trees:
-        leaf_values = np.array([node["leaf_value"] or 0.0 for node in tree])
-        total += leaf_values[_leaves(tree, 0, values)]
+        total += tree_output(tree, values)
     return total[:, None]
 
 

@@ -19,6 +19,8 @@ from statloom.sources.scratch import stash
 
 _ROLES = ("ticket", "target", "weight")
 _LARGEST_PARTITION = 1_000_000
+# As many as a double holds exactly.
+_TICKET_BITS = 53
 
 
 class Block(NamedTuple):
@@ -63,7 +65,7 @@ class TrainingSet:
         Rows that agree on ``key``, by default on all columns, enter a bootstrap sample together.
         """
         inputs = dict(sorted(named_inputs(features).items()))
-        ticket = F.shiftrightunsigned(row_hash(key or df.columns, "training"), 11)
+        ticket = F.shiftrightunsigned(row_hash(key or df.columns, "training"), 64 - _TICKET_BITS)
         values = [ticket, col(target), F.lit(1) if weight is None else col(weight), *inputs.values()]
         names = [*_ROLES, *(f"x{index}" for index in range(len(inputs)))]
         rows = stash(df.select([value.cast("double") for value in values]).toDF(*names))
@@ -78,6 +80,13 @@ class TrainingSet:
         """The same set with weights whose unit is 1."""
         return replace(self, rows=self.rows.withColumn("weight", F.col("weight") / self.unit), unit=1.0)
 
+    def split(self, share: float) -> tuple[TrainingSet, TrainingSet]:
+        """The set without about ``share`` of its rows, and those rows. Rows with the same key stay together."""
+        is_drawn = F.col("ticket") < share * 2.0**_TICKET_BITS
+        drawn, others = self.rows.where(is_drawn), self.rows.where(~is_drawn)
+        size = drawn.count()
+        return replace(self, rows=others, size=self.size - size), replace(self, rows=drawn, size=size)
+
     def dealt(self, rows_worth_a_task: int) -> DataFrame:
         """The rows in even partitions: one per core if there is that much work, and more if they would be large."""
         useful = min(self.size // rows_worth_a_task, task_count(self.rows.sparkSession))

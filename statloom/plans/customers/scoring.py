@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.models.boosting import BoostedTrees
+from statloom.models.early_stopping import learning_curve
 from statloom.models.ensemble import TREE_COLUMNS, TreeEnsemble
 from statloom.models.shapley import shap_importance, shap_values
 from statloom.operators.evaluation import approx_roc_auc, binary_metrics, classification_report
@@ -43,6 +45,12 @@ def complaint_classification_report(spark: SparkSession, source: str) -> DataFra
     return classification_report(_labelled_scores(spark, source), LABEL, "predicted")
 
 
+def complaint_model_learning_curve(spark: SparkSession, source: str) -> DataFrame:
+    """The model's log-loss on the labelled customers after each of its trees, to see how many are worth keeping."""
+    model = _model(spark, source)
+    return learning_curve(BoostedTrees(model), labelled_customers(spark, source), LABEL, model.features)
+
+
 def complaint_shap_values(spark: SparkSession, source: str) -> DataFrame:
     """What each feature adds to or takes from each customer's log-odds."""
     return shap_values(_model(spark, source), spread(CAMPAIGN_CUSTOMERS.read(spark, source)), keep=["id"])
@@ -58,6 +66,7 @@ JOBS = (
     complaint_model_metrics,
     approx_complaint_auc,
     complaint_classification_report,
+    complaint_model_learning_curve,
     complaint_shap_values,
     complaint_shap_importance,
 )
