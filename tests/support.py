@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -10,7 +11,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from statloom.sources.tables import Table
@@ -72,3 +75,20 @@ def physical_plan(df: DataFrame, capsys) -> str:
     capsys.readouterr()
     df.explain()
     return capsys.readouterr().out
+
+
+def collected_sizes(monkeypatch) -> list[int]:
+    """A list that gets the size in bytes of every RDD and Arrow table that is collected from now on."""
+    sizes = []
+
+    def measured(action):
+        def run(*args):
+            result = action(*args)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return run
+
+    monkeypatch.setattr(RDD, "collect", measured(RDD.collect))
+    monkeypatch.setattr(ClassicDataFrame, "toArrow", measured(ClassicDataFrame.toArrow))
+    return sizes

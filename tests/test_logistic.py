@@ -10,12 +10,13 @@ import pandas as pd
 import pytest
 
 from statloom.frames import small_frame
-from statloom.models import logistic, newton
+from statloom.models import cohorts, logistic, newton
+from statloom.models.newton import sparse_rows
 from statloom.plans.bookings.data import CATEGORICAL, HOTEL_BOOKINGS, LABEL, NUMERIC
 from statloom.plans.bookings.models import booking_cancellation_study, cancellation_odds_ratios
 from statloom.plans.bookings.streams import stream_cancellation_scores
 from statloom.studies import LogisticStudy
-from tests.support import INF, NAN, read_pandas
+from tests.support import INF, NAN, collected_sizes, read_pandas
 
 
 def encode(rows: pd.DataFrame, training: pd.DataFrame) -> pd.DataFrame:
@@ -86,6 +87,29 @@ def test_exact_and_hessian_free_steps_find_the_same_optimum(spark, monkeypatch):
     assert [truncated.intercept, *truncated.weights] == pytest.approx([exact.intercept, *exact.weights], abs=1e-4)
 
 
+@pytest.mark.parametrize("frequent_features", [128, 6], ids=["exact_steps", "hessian_free_steps"])
+def test_weights_of_rare_features_are_optimal_and_collected_once(spark, monkeypatch, frequent_features):
+    rng, count, products, c = np.random.default_rng(5), 40_000, 40_000, 2.0
+    product = np.where(rng.random(count) < 0.2, 0, rng.integers(0, products, count))
+    features = np.column_stack([np.zeros(count, int), rng.integers(1, 6, count), 6 + product])
+    values = np.column_stack([rng.normal(size=count), np.ones(count), rng.choice([1, -0.5, 30], count)])
+    y = (values[:, 0] + product % 3 + rng.logistic(size=count) > 2) * 1.0
+
+    def to_rows(batch):
+        own = batch["id"].to_numpy()
+        return sparse_rows(y[own], np.arange(len(own)).repeat(3), features[own].ravel(), values[own].ravel())
+
+    monkeypatch.setattr(newton, "_FREQUENT_FEATURES", frequent_features)
+    monkeypatch.setattr(cohorts, "_ROWS_PER_BLOCK", 1_000)
+    sizes = collected_sizes(monkeypatch)
+    solution = newton.fit_weights(spark.range(0, count, 1, 4), to_rows, 6 + products, c)
+
+    errors = 1 / (1 + np.exp(-solution[0] - (values * solution[1:][features]).sum(axis=1))) - y
+    gradient = np.bincount(features.ravel(), (values * errors[:, None]).ravel(), 6 + products) + solution[1:] / c
+    np.testing.assert_allclose([errors.sum(), *gradient], 0, atol=1e-4)
+    assert sum(sizes) < 5 * solution.nbytes
+
+
 @pytest.mark.parametrize("frequent_features", [512, 1], ids=["narrow", "wide"])
 def test_a_fit_that_has_not_converged_is_refused(spark, monkeypatch, frequent_features):
     df = spark.range(0, 300, 1, 2).selectExpr("id % 4 AS kind", "id AS x", "int(id + 50 * (id % 7) > 300) AS y")
