@@ -13,7 +13,7 @@ from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, with_derived_colum
 from statloom.plans.customers.training import complaint_tree_rules
 from statloom.session import session_settings
 from tests.samples import complaint_features
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, collected_sizes
 
 
 def subtree_values(spark, count: int):
@@ -113,6 +113,15 @@ def test_a_forest_is_the_same_wherever_it_grows_and_averages_its_trees(spark, ta
         assert row.p == pytest.approx(np.mean([leaf_value(root, row) for root in roots]))
 
 
+def test_the_cells_of_large_nodes_stay_on_the_cluster(spark, monkeypatch):
+    rng = np.random.default_rng(1)
+    x = pd.DataFrame(rng.random((5_000, 4)), columns=list("abcd"))
+    sizes = collected_sizes(monkeypatch)
+    forest = grown(spark, x.assign(y=x.c + rng.random(len(x)), w=1), TreeGrower(10, depth=1, bootstrap=True))
+    assert sum(sizes) < 100_000
+    assert [root.feature for root in forest.nodes.where("path = 'T'").collect()] == ["c"] * 10
+
+
 def test_complaint_rules(spark, disturbed, empty, store):
     x, y = complaint_features(disturbed)
     nodes = brute_force(x, y, np.where(y, 1 / y.sum(), 1 / (1 - y).sum()))
