@@ -122,6 +122,16 @@ def test_the_cells_of_large_nodes_stay_on_the_cluster(spark, monkeypatch):
     assert [root.feature for root in forest.nodes.where("path = 'T'").collect()] == ["c"] * 10
 
 
+def test_a_fully_grown_tree_collects_far_less_than_its_rows(spark, monkeypatch):
+    x = pd.DataFrame(np.random.default_rng(2).random((4_000, 20))).add_prefix("x")
+    rows = x.assign(y=((x.x3 > 0.3) & (x.x7 > 0.4) & (x.x11 < 0.8)).astype(int), w=1)
+    sizes = collected_sizes(monkeypatch)
+    with subtree_values(spark, 1):
+        tree = grown(spark, rows, TreeGrower())
+    assert sum(sizes) < x.to_numpy().nbytes / 10
+    assert_same_rows(tree.nodes.select("feature"), [("x3",), ("x7",), ("x11",), *[(None,)] * 4])
+
+
 def test_complaint_rules(spark, disturbed, empty, store):
     x, y = complaint_features(disturbed)
     nodes = brute_force(x, y, np.where(y, 1 / y.sum(), 1 / (1 - y).sum()))
