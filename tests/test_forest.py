@@ -132,6 +132,16 @@ def test_a_fully_grown_tree_collects_far_less_than_its_rows(spark, monkeypatch):
     assert_same_rows(tree.nodes.select("feature"), [("x3",), ("x7",), ("x11",), *[(None,)] * 4])
 
 
+def test_predicting_collects_two_numbers_per_node_and_takes_any_number_of_trees(spark, table, monkeypatch):
+    forest = grown(spark, table, TreeGrower(20, features_per_split="sqrt", bootstrap=True))
+    df, nodes, sizes = spark.createDataFrame(table.reset_index()), forest.nodes.count(), collected_sizes(monkeypatch)
+    predicted = forest.predict(df, list(table), "p")
+    assert 0 < sum(sizes) < 16 * nodes
+    assert predicted.where("round(p) = y").count() > 0.9 * len(table)
+    with session_settings(spark, {"spark.statloom.classifierNodes": nodes // 2}):
+        assert_same_rows(forest.predict(df, list(table), "p"), predicted, tolerance=0)
+
+
 def test_complaint_rules(spark, disturbed, empty, store):
     x, y = complaint_features(disturbed)
     nodes = brute_force(x, y, np.where(y, 1 / y.sum(), 1 / (1 - y).sum()))
