@@ -88,6 +88,24 @@ def test_shapley_values_match_all_subsets(case, monkeypatch, tabulated):
     assert_same_rows(shapley.shap_values(ensemble, df, ["id"]), expected)
 
 
+@pytest.mark.parametrize(("tests", "features"), [(10, 8), (4, 2), (0, 0)])
+def test_tables_of_any_size_give_the_same_attributions(case, monkeypatch, tests, features):
+    monkeypatch.setattr(shapley, "_TABULATED_TESTS", tests)
+    monkeypatch.setattr(shapley, "_TABULATED_FEATURES", features)
+    trees, rows, ensemble, _ = case
+    found = shapley._Explainer(ensemble)(np.array([list(row.values()) for row in rows], float))
+    expected = [[shapley_by_subsets(trees, row, name) for name in FEATURES] for row in rows]
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_rows_are_tested_per_subtree_and_not_per_leaf(monkeypatch):
+    tree = max((random_tree(np.random.default_rng(seed), 6) for seed in range(20)), key=len)
+    ensemble, met_by, tested = TreeEnsemble([tree]), shapley._Demand.met_by, []
+    monkeypatch.setattr(shapley._Demand, "met_by", lambda *args: tested.append(args) or met_by(*args))
+    shapley._Explainer(ensemble)(np.zeros((3, len(ensemble.features))))
+    assert len(tested) < 2 * sum(node["feature"] is None for node in tree)
+
+
 def test_scoring_and_explaining_need_one_python_step_and_no_shuffle(case, capsys):
     *_, ensemble, df = case
     for result in (ensemble.score(df), shapley.shap_values(ensemble, df)):
