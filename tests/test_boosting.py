@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from statloom.models import training as training_sets
 from statloom.models.binning import bin_edges
 from statloom.models.boosting import LOG_LOSS, SQUARED_ERROR, BoostedTrees, Boosting
 from statloom.models.shapley import shap_values
@@ -16,6 +19,7 @@ from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, with_derived_colum
 from statloom.plans.customers.training import complaint_booster_export
 from statloom.session import session_settings
 from tests.samples import complaint_features
+from tests.support import collected_sizes
 
 
 def thresholds_of(values: np.ndarray, bins: int = 256) -> np.ndarray:
@@ -97,6 +101,18 @@ def test_the_model_is_identical_however_rows_are_batched_and_histograms_merged(s
         assert fit(table[::-1]) == expected
 
 
+def test_one_histogram_is_collected_however_many_tasks_there_are(spark, monkeypatch):
+    x = pd.DataFrame(np.random.default_rng(4).random((1_200, 24))).add_prefix("x")
+    training = TrainingSet.of(spark.createDataFrame(x.assign(y=(x.x5 > 0.5) * 1)), "y", list(x))
+    expected = Boosting(1, 1).fit(training)
+    monkeypatch.setattr(training_sets, "_LARGEST_PARTITION", 100)
+    with closing(Boosting(2, 1).grow(training)) as trees:
+        assert [next(trees)] == expected.ensemble.trees
+        sizes = collected_sizes(monkeypatch)
+        next(trees)
+    assert 0 < sum(sizes) < 1.1 * 24 * 256 * 16
+
+
 def test_unusable_settings_and_labels_are_refused(spark):
     with pytest.raises(ValueError, match="depth"):
         Boosting(depth=40)
