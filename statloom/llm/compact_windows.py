@@ -16,6 +16,8 @@ from statloom.llm import arrays
 from statloom.llm.arrays import GOLDEN
 
 _POSITION = np.uint64(0xFFFFFFFF)
+# So many hashes stay in the processor's cache from one step to the next.
+_HASHES_AT_ONCE = 1 << 14
 
 
 class CompactWindows(NamedTuple):
@@ -26,35 +28,57 @@ class CompactWindows(NamedTuple):
     least: np.ndarray
 
 
-def compact_windows(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int) -> CompactWindows:
-    """The compact windows, in order, of the texts that lie at ``hashes[start:stop]``.
+def compact_windows(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, width: int, multiplier: np.uint64 | int = 1
+) -> CompactWindows:
+    """The compact windows, in order, of the texts that lie at ``hashes[start:stop]``, taken times ``multiplier``.
 
     All Cartesian trees are built together from the root down, and only as far as a subtree can hold a passage.
     Of equal hashes the leftmost is the parent. A repetitive text thus has a long chain of them, which is added
     in one step as soon as a child is seen to equal its parent.
     """
-    # With its position in its low bits, the least hash of a range also tells where it is.
-    ranked = np.arange(len(hashes) + 1, dtype=np.uint64)
-    ranked[:-1] |= hashes & ~_POSITION
+    ranked = _with_positions(hashes, multiplier)
     levels, parents = [np.zeros((3, 0), np.int64)], np.zeros(len(starts), np.uint64)
-    while (wide := stops - starts >= width).any():
+    while len(wide := np.flatnonzero(stops - starts >= width)):
         starts, stops = starts[wide], stops[wide]
         least = _subtree_minima(ranked, starts, stops)
-        roots, values = (least & _POSITION).astype(np.int64), least | _POSITION
-        searched = np.where(values == parents[wide], stops - roots, 1)
-        roots, tree = arrays.ranges(roots, searched), arrays.owners(searched)
-        in_chain = ranked[roots] <= values[tree]
-        roots, tree = roots[in_chain], tree[in_chain]
-
-        first, end = arrays.changes(tree), stops[tree]
-        begin = np.where(first, starts[tree], np.roll(roots, 1) + 1)
-        levels.append([np.maximum(begin, roots - width + 1), np.minimum(roots, end - width) + 1, roots])
-        end = np.where(np.roll(first, -1), end, roots + 1)
-        starts, stops = np.stack([begin, roots + 1], axis=1).ravel(), np.stack([roots, end], axis=1).ravel()
-        parents = values[tree].repeat(2)
+        roots, values, ends = (least & _POSITION).view(np.int64), least | _POSITION, stops
+        if len(chained := np.flatnonzero(values == parents[wide])):
+            lengths = stops[chained] - roots[chained]
+            links, tree = arrays.ranges(roots[chained], lengths), chained.repeat(lengths)
+            if len(equal := np.flatnonzero(ranked[links] <= values[tree])) > len(chained):
+                # The last link of a chain takes the place of the first. The others are added, without a right child.
+                links, tree = links[equal], tree[equal]
+                begins, followed = starts[tree], np.append(tree[1:] == tree[:-1], False)
+                begins[1:][followed[:-1]] = links[followed] + 1
+                starts[chained], roots[chained] = begins[~followed], links[~followed]
+                more = zip((starts, roots, stops, ends, values), (begins, links, links + 1, stops[tree], values[tree]))
+                starts, roots, stops, ends, values = (np.concatenate([old, new[followed]]) for old, new in more)
+
+        levels.append([np.maximum(starts, roots - width + 1), np.minimum(roots, ends - width) + 1, roots])
+        starts, stops, parents = _in_turn(starts, roots + 1), _in_turn(roots, stops), _in_turn(values, values)
     nodes = np.hstack(levels)
     # Windows do not overlap and their least tokens never move back, so each row can be sorted on its own.
-    return CompactWindows(*np.sort(nodes[:, nodes[0] < nodes[1]], axis=1))
+    return CompactWindows(*np.sort(nodes.compress(nodes[0] < nodes[1], axis=1), axis=1))
+
+
+def _with_positions(hashes: np.ndarray, multiplier: np.uint64 | int) -> np.ndarray:
+    """With its position in its low bits, the least hash of a range also tells where it is. A spare element follows."""
+    ranked = np.empty(len(hashes) + 1, np.uint64)
+    ranked[-1], positions = 0, np.arange(_HASHES_AT_ONCE, dtype=np.uint64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        own = slice(start, start + _HASHES_AT_ONCE)
+        part = np.multiply(hashes[own], multiplier, out=ranked[:-1][own])
+        part &= ~_POSITION
+        part |= positions[: len(part)]
+        positions += _HASHES_AT_ONCE
+    return ranked
+
+
+def _in_turn(even: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    both = np.empty(2 * len(even), even.dtype)
+    both[0::2], both[1::2] = even, odd
+    return both
 
 
 def _subtree_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -62,7 +86,7 @@ def _subtree_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -
     offsets = arrays.offsets_of(stops - starts)
     if 8 * offsets[-1] < len(values):
         return np.minimum.reduceat(values[arrays.ranges(starts, stops - starts)], offsets[:-1])
-    return np.minimum.reduceat(values, np.stack([starts, stops], axis=1).ravel())[::2]
+    return np.minimum.reduceat(values, _in_turn(starts, stops))[::2]
 
 
 def signature_windows(
@@ -72,7 +96,7 @@ def signature_windows(
 
     This is the interval join of the compact windows of each function. ``least`` is that of the first function.
     """
-    each = [compact_windows(tokens * multiplier, starts, stops, width) for multiplier in multipliers]
+    each = [compact_windows(tokens, starts, stops, width, multiplier) for multiplier in multipliers]
     start = np.sort(np.concatenate([windows.start for windows in each]))
     start = start[arrays.changes(start)]
     keys, stop = np.full(len(start), multipliers[0]), np.full(len(start), len(tokens))

@@ -16,6 +16,7 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ _NOTHING = np.uint64(2**64 - 1)
 _TIERS = 0, 2, 32, float("inf")
 _HOLDERS_PER_TILE = 2048
 _PAIRS_AT_ONCE = 1 << 16
+# Each word begins a passage, whose set takes hundreds of bytes. So many stay in the processor's cache.
+_WORDS_AT_ONCE = 1 << 13
 _ROUNDING = 1e-9
 
 
@@ -153,26 +156,46 @@ class _Prefixes:
         self.row = arrays.owners(words.counts)[starts]
         self.start, self.doc_id = starts - origins[self.row], np.asarray(stretches["doc_id"])[self.row]
 
-        self.sets = sliding_window_view(tokens, width)[starts]
-        self.sets.sort()
-        repeated = self.sets[:, 1:] == self.sets[:, :-1]
-        self.size = width - repeated.sum(axis=1, dtype=np.int32)
-        self.sets[:, 1:][repeated] = _NOTHING
-        self.sets[self.size < width] = np.sort(self.sets[self.size < width])
+        self._tokens, self._starts = tokens, starts
+        self.sets, self.size = _sorted_sets(tokens, starts, width)
 
-        prefixes, sizes = self.sets[:, : _prefix_length(passages)], np.arange(width + 1)[:, None]
+        prefixes, sizes = self.sets[:, : _prefix_length(passages)].copy(), np.arange(width + 1)[:, None]
         common = sizes - np.arange(prefixes.shape[1])
         reaches = np.minimum(common / threshold + common - sizes + _ROUNDING, width).astype(np.int32)
-        reaches = np.where(common + _ROUNDING >= threshold * sizes, reaches, 0)[self.size]
-        useful = (reaches > 0) & (prefixes >= 1 << _HASH_BITS)
-        self.passage, self.reach = arrays.owners(useful.sum(axis=1)), reaches[useful]
-        self.key = prefixes[useful] * GOLDEN
+        reaches = np.where(common + _ROUNDING >= threshold * sizes, reaches, 0).take(self.size, axis=0)
+        useful = np.flatnonzero((reaches > 0) & (prefixes >= 1 << _HASH_BITS))
+        self.passage, self.reach = useful // prefixes.shape[1], reaches.take(useful)
+        self.key = prefixes.take(useful) * GOLDEN
+
+    def contents(self) -> np.ndarray:
+        """A hash of each passage, in which the shingles of only one document all count as the same."""
+        width, running = self.sets.shape[1], np.append(np.uint64(0), _only_shared(self._tokens).cumsum())
+        sums, repetitive = running[self._starts + width] - running[self._starts], np.flatnonzero(self.size < width)
+        sums[repetitive] = _only_shared(self.sets[repetitive]).sum(axis=1)
+        return arrays.scramble(sums)
 
     def parities(self) -> np.ndarray:
         """A word per passage in which each shingle flips a bit. Two differ in no more bits than in shingles."""
         return np.bitwise_xor.reduce((self.sets != _NOTHING).astype(np.uint64) << (self.sets & 63), axis=1)
 
 
+def _sorted_sets(tokens: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of each passage in ascending order, filled up with ``_NOTHING``, and their number."""
+    sets = sliding_window_view(tokens, width)[starts]
+    sets.sort()
+    flat = sets.ravel()
+    row, place = np.divmod(np.flatnonzero(flat[1:] == flat[:-1]) + 1, width)
+    row, place = row[place > 0], place[place > 0]
+    sets[row, place] = _NOTHING
+    repetitive = row[arrays.changes(row)]
+    sets[repetitive] = np.sort(sets[repetitive])
+    return sets, width - np.bincount(row, minlength=len(sets)).astype(np.int32)
+
+
+def _only_shared(tokens: np.ndarray) -> np.ndarray:
+    return np.where(tokens >= 1 << _HASH_BITS, tokens, 0)
+
+
 def _removed_until(spans: pa.ListArray, words: Words, origins: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where the last removed run ends that begins at or before each of the words ``at``."""
     row = arrays.owners(np.asarray(spans.value_lengths().fill_null(0)))
@@ -191,18 +214,16 @@ def _index(passages: Passages, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     ``content`` is a hash of those passages, in which the shingles of only one document all count as the same.
     """
     for batch in batches:
-        for portion in text_portions(batch["text"]):
+        for portion in arrays.portions(np.asarray(pc.binary_length(batch["level"])), _WORDS_AT_ONCE):
             stretches = pa.table(batch[portion])
             own = _Prefixes(stretches, passages)
-            shared = np.where(own.sets >= 1 << _HASH_BITS, own.sets, 0)
-            content = arrays.scramble(shared.sum(axis=1))
             equal = HashGroups(_in_row(own.key, own.row[own.passage]))
             row = own.row[own.passage[equal.firsts()]]
             yield pa.record_batch(
                 {
                     "key": own.key[equal.firsts()].view(np.int64),
                     **{name: np.asarray(stretches[name])[row] for name in ("block", *_STRETCH)},
-                    "content": equal.reduce(np.add, content[own.passage]).view(np.int64),
+                    "content": equal.reduce(np.add, own.contents()[own.passage]).view(np.int64),
                     "size": equal.reduce(np.minimum, own.size[own.passage]),
                     "reach": equal.reduce(np.maximum, own.reach),
                     "open_reach": equal.reduce(np.maximum, own.reach * own.is_open[own.passage]),

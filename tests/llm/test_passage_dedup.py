@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -43,6 +44,19 @@ def assert_all_and_nothing_else(found: dict, texts: dict) -> None:
     assert sum(row["n_removed"] for row in found.values()) == sum(map(len, expected.values())) > 0
 
 
+def test_signing_a_long_text_takes_one_copy_of_its_tokens():
+    tokens, width = np.random.default_rng(0).integers(1, 2**64, 300_000, dtype=np.uint64), 200
+    multiplier = np.array([0x9E3779B97F4A7C15], np.uint64)
+    tracemalloc.start()
+    _, windows = signature_windows(tokens, np.array([0]), np.array([len(tokens)]), width, multiplier)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * tokens.nbytes
+
+    least, hashes = np.repeat(windows.least, windows.stop - windows.start), tokens * multiplier
+    assert least.tolist() == [at + hashes[at : at + width].argmin() for at in range(len(tokens) - width + 1)]
+
+
 @pytest.mark.parametrize("distinct", [1, 4, 10**6])
 def test_windows_tile_the_passages_and_name_their_minima(distinct):
     rng = np.random.default_rng(distinct)
