@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.models.forest import Forest, TreeGrower, crown
+from statloom.models.forest import Forest, TreeGrower, crown, model
 from statloom.models.training import TrainingSet
 from statloom.models.trees import Classifier
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, with_derived_columns
@@ -142,6 +142,20 @@ def test_predicting_collects_two_numbers_per_node_and_takes_any_number_of_trees(
         assert_same_rows(forest.predict(df, list(table), "p"), predicted, tolerance=0)
 
 
+def test_a_forest_too_large_to_broadcast_is_never_collected(spark, table, monkeypatch):
+    forest = grown(spark, table, TreeGrower(20, features_per_split="sqrt", bootstrap=True))
+    df, nodes = spark.createDataFrame(table.reset_index()), forest.nodes.count()
+    expected = forest.predict(df, list(table), "p").collect()
+    limits = {"spark.statloom.broadcastBytes": nodes, "spark.statloom.classifierNodes": nodes * 2 // 3}
+    with session_settings(spark, {**limits, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        sizes = collected_sizes(monkeypatch)
+        assert_same_rows(Forest(forest.nodes).predict(df, list(table), "p").collect(), expected, tolerance=0)
+        assert sum(sizes) < nodes
+
+        monkeypatch.setattr(model, "opens_directly", lambda path: False)
+        assert_same_rows(Forest(forest.nodes).predict(df, list(table), "p").collect(), expected, tolerance=0)
+
+
 def test_complaint_rules(spark, disturbed, empty, store):
     x, y = complaint_features(disturbed)
     nodes = brute_force(x, y, np.where(y, 1 / y.sum(), 1 / (1 - y).sum()))
