@@ -113,6 +113,21 @@ def test_one_histogram_is_collected_however_many_tasks_there_are(spark, monkeypa
     assert 0 < sum(sizes) < 1.1 * 24 * 256 * 16
 
 
+@pytest.mark.parametrize("limits", [{}, {"spark.statloom.collectBytes": 1}], ids=["one_merge", "merge_tree"])
+def test_only_the_splits_are_collected_from_many_tasks(spark, monkeypatch, limits):
+    rng = np.random.default_rng(5)
+    x = pd.DataFrame(rng.random((1_200, 24))).add_prefix("x")
+    y = (x.x5 + x.x9 + rng.random(len(x)) > 1.5) * 1
+    training = TrainingSet.of(spark.createDataFrame(x.assign(y=y)), "y", list(x))
+    expected = Boosting(3, 4).fit(training).ensemble.trees
+    monkeypatch.setattr(training_sets, "_LARGEST_PARTITION", 300)
+    with session_settings(spark, limits), closing(Boosting(3, 4).grow(training)) as trees:
+        first, sizes = next(trees), collected_sizes(monkeypatch)
+        assert [first, *trees] == expected
+    assert all(len(tree) > 15 for tree in expected)
+    assert 0 < max(sizes) < 1_000
+
+
 def test_unusable_settings_and_labels_are_refused(spark):
     with pytest.raises(ValueError, match="depth"):
         Boosting(depth=40)
