@@ -14,14 +14,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.functions.labels import NULL_TOKENS
+from statloom.models.forest import Forest
+from statloom.models.linear import Design
+from statloom.models.trees import Classifier, Inputs, save_classifier
+from statloom.operators.features import GapFiller
 from statloom.plans.customers import deliveries
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, campaign_tsv_load, prepared_customers
 from statloom.plans.customers.study import CAMPAIGN_STUDY
 from statloom.plans.delivered_files import delivered_file_profile
 from statloom.plans.houses.data import HOUSE_SALES, house_csv_export
 from statloom.plans.houses.models import house_price_rescoring
+from statloom.session import session_settings
 from statloom.sources.tables import Table
-from tests.support import INF, NAN, assert_same_rows, read_pandas, rows_of, write_table
+from tests.support import INF, NAN, assert_same_rows, collected_sizes, read_pandas, rows_of, write_table
 
 SEPARATORS = {"house_files": ",", "booking_files": ",", "campaign_files": "\t"}
 
@@ -157,3 +162,22 @@ def test_reloaded_models_give_delivered_customers_the_same_scores(spark, small,
     assert_same_rows(scores.select("id", "income", F.isnull("probability")), list(expected) * 3)
     with pytest.raises(FileNotFoundError, match="neural_net"):
         deliveries.score_delivered_customers(spark, str(tmp_path), store, ["neural_net"])
+
+
+def test_a_large_saved_forest_scores_deliveries_without_being_collected(spark, tmp_path, store, monkeypatch):
+    trees = 2_000
+    # Tree i gives 1 to a recency above i, so the forest gives the recency over the number of trees.
+    stumps = spark.range(trees).selectExpr(
+        "id AS tree_id",
+        "stack(3, 'T', 'recency', double(id), 0.5D, 'TL', NULL, NULL, 0D, 'TR', NULL, NULL, 1D)"
+        " AS (path, feature, threshold, value)",
+    )
+    inputs = Inputs.unscaled(Design.fit(spark.range(1).toDF("recency"), ["recency"]), GapFiller({}))
+    save_classifier(Classifier(inputs, Forest(stumps)), store, "stumps")
+    deliver(tmp_path, "campaign_files", ("new.csv", 1, "id\trecency\n1\t10\n2\t1500\n3\t"))
+
+    sizes = collected_sizes(monkeypatch)
+    with session_settings(spark, {"spark.statloom.broadcastBytes": 10 * trees}):
+        scores = deliveries.score_delivered_customers(spark, str(tmp_path), store, ["stumps"])
+    assert sum(sizes) < 3 * trees
+    assert_same_rows(scores.select("id", "probability", "predicted"), [(1, 0.005, 0), (2, 0.75, 1), (3, None, None)])
