@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from statloom.cli import main
 from statloom.frames import small_frame
+from statloom.models import training as training_sets
+from statloom.operators import batches
 from statloom.plans import all_studies
 from statloom.plans.catalog import jobs
 from statloom.plans.customers import segments, training
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS
 from statloom.plans.customers.study import CAMPAIGN_STUDY
+from statloom.session import session_settings
 from statloom.sources.store import ResultStore
 from statloom.sources.tables import Table
-from statloom.studies import MissingStepError, Study
-from tests.support import NAN, assert_same_rows, rows_of, run_sql, write_table
+from statloom.studies import CustomerStudy, MissingStepError, Study
+from tests.support import NAN, assert_same_rows, collected_sizes, rows_of, run_sql, write_table
 
 # These tests are about how the steps fit together, which does not depend on the size of the ensembles.
 SMALL_ENSEMBLES = replace(CAMPAIGN_STUDY, trees=3)
@@ -156,6 +159,22 @@ def test_customers_are_modelled_if_any_income_is_known(spark, tmp_path, store, i
     assert store.read_json("row_counts") == {"rows_read": 3, "rows_modelled": modelled}
 
 
+def test_comparing_classifiers_collects_neither_histograms_nor_large_trees(spark, store, monkeypatch):
+    features = ("a", "b", "c")
+    noise = [f"pmod(hash(id, '{name}'), 30) AS {name}" for name in features]
+    rows = spark.range(0, 8_000, 1, 2).selectExpr("id", *noise, "pmod(hash(id), 2) AS y")
+    study = CustomerStudy("id", "y", features, (), features, ("a", "b"), trees=3)
+    monkeypatch.setattr(training_sets, "_LARGEST_PARTITION", 2_000)
+    # The cells of so few features would otherwise be small enough to be collected directly.
+    monkeypatch.setattr(batches, "_BYTES_PER_PASS", 0)
+    sizes = collected_sizes(monkeypatch)
+    with session_settings(spark, {"spark.statloom.broadcastBytes": 10_000}):
+        study.run(rows, store, ["prepare", "classify"])
+    assert sum(sizes) < 40_000
+    counts = store.read("model_comparison").select("model", "n_train", "n_test")
+    assert_same_rows(counts, [(name, 6_000, 2_000) for name in study.estimators()])
+
+
 def test_command_line(spark, small, store, capsys):
     assert main(["list"]) == 0
     assert set(jobs()) <= set(capsys.readouterr().out.splitlines())
