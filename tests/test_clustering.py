@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from statloom.frames import small_frame
 from statloom.models import kmeans
-from statloom.models.density import dbscan, tiles
+from statloom.models.density import dbscan, geometry, tiles
 from statloom.models.density.geometry import within_reach
 from statloom.models.kmeans import fit_kmeans
 from statloom.models.segments import Segmentation
@@ -114,6 +115,28 @@ def test_extrapolation_saves_passes_and_never_raises_the_cost(monkeypatch):
     assert few < 0.6 * many and accelerated.cost < 1.001 * plain.cost
 
 
+def test_a_lloyd_step_of_many_runs_gives_ties_to_the_first_centre():
+    rng = np.random.default_rng(3)
+    block = rng.integers(0, 9, (5_000, 4)).astype(float)
+    points, expected = block[:, 1:], []
+    runs = [points[rng.choice(len(points), k)] for k in (1, 2, 2, *[9] * 10, 2, 700)]
+    for centres in runs:
+        nearest = squared_distances(points, centres).argmin(axis=1)
+        clusters = (points[nearest == centre] for centre in range(len(centres)))
+        expected += [[len(own), (own * own).sum(), *own.sum(axis=0)] for own in clusters]
+    assert kmeans._all_totals(block, runs).tolist() == expected
+
+
+def test_the_nearest_of_many_centres_is_found_with_few_distances_at_once():
+    points = np.random.default_rng(3).normal(size=(5_000, 3))
+    tracemalloc.start()
+    nearest = kmeans._nearest(points, points[:700])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert nearest.tolist() == squared_distances(points, points[:700]).argmin(axis=1).tolist()
+    assert peak < 5_000_000
+
+
 def test_segment_jobs(spark, medium, store):
     points = standardised(medium)
     found = jobs.customer_kmeans(spark, medium, store.root).toPandas().set_index("id").loc[points.index]
@@ -180,6 +203,44 @@ def test_visits_grow_in_proportion_once_cells_are_divided(spark, monkeypatch):
     assert copies[1] <= 2.5**2 * copies[0]
 
 
+@pytest.mark.parametrize("count", [1, 7, 60, 900])
+@pytest.mark.parametrize(("eps", "min_samples"), [(0.5, 9), (1.0, 1), (2.0, 5), (5.0, 12), (500.0, 5)])
+def test_the_cores_of_a_tile_match_all_pairs(count, eps, min_samples):
+    rng = np.random.default_rng(count)
+    points = np.rint(rng.normal(0, 7, (count, 2))) + 50 * rng.integers(0, 3, (count, 1))
+    weights = rng.choice([1, 1, 1, 2, 6], count)
+    adjacent = squared_distances(points, points) <= eps * eps
+    expected = geometry.flood(adjacent, adjacent @ weights >= min_samples)
+    assert geometry.connected_cores(points, weights, eps, min_samples).tolist() == expected.tolist()
+
+
+def test_a_dense_tile_measures_few_of_its_pairs(monkeypatch):
+    points, pairs = np.random.default_rng(4).normal(size=(2_000, 3)), []
+
+    def counting(visitors, residents, eps):
+        pairs.append(len(visitors) * len(residents))
+        return within_reach(visitors, residents, eps)
+
+    monkeypatch.setattr(geometry, "within_reach", counting)
+    geometry.connected_cores(points, np.ones(len(points), int), 1.0, 5)
+    assert 0 < sum(pairs) < len(points) ** 2 / 3
+
+
+def test_a_visit_to_the_nearest_boxes_measures_few_gaps(monkeypatch):
+    rng, gaps = np.random.default_rng(6), []
+    points, centres = rng.uniform(0, 100, (200, 2)), rng.uniform(0, 100, (3_000, 2))
+    boxes = tiles.Boxes(np.arange(len(centres)), centres - 10, centres + 10, centres)
+
+    def counting(*corners):
+        gaps.append(geometry.box_gaps(*corners))
+        return gaps[-1]
+
+    monkeypatch.setattr(tiles, "box_gaps", counting)
+    cells = np.concatenate([cell for _, cell in tiles._destinations(points, boxes, boxes.cell, 1.0, 3)])
+    assert cells.tolist() == np.sort(squared_distances(points, centres).argsort(axis=1)[:, :3]).ravel().tolist()
+    assert sum(measured.size for measured in gaps) < len(centres) + 20 * len(points)
+
+
 def test_reach_is_exact_at_the_boundary():
     rng = np.random.default_rng(2)
     residents = rng.normal(0, 30, (300, 14))
