delivered_file_profile: shuffle records once, by file

Symptom: Profiling 12 MB of delivered files shuffled 230 MB.
Evidence: Records were dealt out at random (34 MB), their cells were tallied by shuffle (79 MB), and the tally was shuffled again to regroup it, rank it and join its types to its statistics.
Fix: Records of files up to 4 MiB are partitioned by file name, about 2 MiB a task, and one grouping gives types, gaps and statistics without a join. Larger files are still tallied and ranked across the cluster.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 959 -> 785 s, shuffle 2.00 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.41 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 587 -> 126 MB; at 6 GB of input CPU 4432 -> 3077 s, shuffle 11.98 -> 1.72 GB, spill 5.17 -> 0.00 GB, read 3.50 -> 2.46 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 1040 -> 185 MB; with hot keys, at 1 GB of input CPU 1122 -> 727 s, shuffle 2.00 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.41 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 587 -> 126 MB.

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.frames import all_quoted, literal_array
 from statloom.functions.labels import null_if_token
+from statloom.operators.cleaning import all_present
 from statloom.operators.groups import ROWS, tally
 from statloom.operators.quantiles import describe_counts
 from statloom.operators.shaping import VALUE
-from statloom.sources.delimited import INFERRED_TYPES, TOO_MANY_FIELDS, type_rank
+from statloom.sources.delimited import INFERRED_TYPES, TOGETHER, TOO_MANY_FIELDS, type_rank
 from statloom.sources.scratch import stash
 
 _TOO_LONG = "size(_fields) > _width"
+_STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
 def overlong_records(records: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -28,30 +30,54 @@ def profile_columns(records: DataFrame, file: Sequence[str]) -> DataFrame:
     """For each header field of each file of ``split_files``: its type, gaps and, if numeric, summary statistics.
 
     The type is the narrowest that holds all of the column's values in that file, and null if it has none. A field
-    that a short record lacks is ``missing``.
+    that a short record lacks is ``missing``. Files whose records are ``TOGETHER`` are profiled where they lie. The
+    values of the others are counted and ranked across the cluster.
     """
-    column, is_data = [*file, "column_no"], F.col("record_no") > 0
+    together = F.col(TOGETHER) if TOGETHER in records.columns else F.lit(False)
+    in_place = _profile(_cells(records.where(together), file).withColumn(ROWS, F.lit(1)), file, small=True)
+    return in_place.union(_profile(stash(tally(_cells(records.where(~together), file))), file, small=False))
+
+
+def _cells(records: DataFrame, file: Sequence[str]) -> DataFrame:
+    """A row per field: a header's as ``heading``, any other with its type ``rank`` and, if a number, its ``VALUE``."""
+    is_data = F.col("record_no") > 0
     absent = F.array_repeat(F.lit(None).cast("string"), F.col("_width") - F.size("_fields"))
     cells = records.where(f"NOT ({_TOO_LONG})").select(
         *all_quoted(file), "record_no", F.posexplode(F.concat("_fields", absent)).alias("index", "text")
     )
-    cells = cells.withColumn("rank", F.when(is_data, type_rank(null_if_token("text")))).select(
+    return cells.withColumn("rank", F.when(is_data, type_rank(null_if_token("text")))).select(
         *all_quoted(file),
         (F.col("index") + 1).alias("column_no"),
         F.when(~is_data, F.col("text")).alias("heading"),
         "rank",
         F.when(F.col("rank") < INFERRED_TYPES.index("string"), F.col("text").try_cast("double")).alias(VALUE),
     )
-    counts, rows = stash(tally(cells)), F.col(ROWS)
-    columns = counts.groupBy(all_quoted(column)).agg(
-        F.max("heading").alias("column_name"),
-        F.get(literal_array(INFERRED_TYPES), F.max("rank")).alias("inferred_type"),
-        F.sum(F.when(F.isnotnull("rank"), rows).otherwise(0)).alias("n"),
-        F.sum(F.when(F.isnull("rank") & F.isnull("heading"), rows).otherwise(0)).alias("missing"),
+
+
+def _profile(counts: DataFrame, file: Sequence[str], small: bool) -> DataFrame:
+    column = [*file, "column_no"]
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(ROWS)).otherwise(0))
+
+    # A column gets a row for each of its numbers, and one for its heading, texts and gaps.
+    values = counts.groupBy(*all_quoted(column), VALUE).agg(
+        F.max("heading").alias("heading"),
+        F.max("rank").alias("rank"),
+        count(F.isnotnull(VALUE)).alias(ROWS),
+        count(F.isnotnull("rank")).alias("present"),
+        count(F.isnull("rank") & F.isnull("heading")).alias("missing"),
     )
-    numbers = counts.where(F.isnotnull(VALUE)).groupBy(*all_quoted(column), VALUE).agg(F.sum(rows).alias(ROWS))
-    statistics = describe_counts(numbers, column).drop("n")
-    is_numeric = F.col("inferred_type") != "string"
-    return columns.join(statistics, column, "left").withColumns(
-        {name: F.when(is_numeric, F.col(name)) for name in statistics.drop(*column).columns}
+    columns = describe_counts(
+        values,
+        column,
+        small,
+        column_name=F.max("heading"),
+        inferred_type=F.get(literal_array(INFERRED_TYPES), F.max("rank")),
+        present=F.sum("present"),
+        missing=F.sum("missing"),
     )
+    has_statistics = (F.col("inferred_type") != "string") & all_present(file)
+    statistics = [F.when(has_statistics, F.col(name)).alias(name) for name in _STATISTICS]
+    n = F.col("present").alias("n")
+    return columns.select(*all_quoted(column), "column_name", "inferred_type", n, "missing", *statistics)

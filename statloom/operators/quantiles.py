@@ -80,13 +80,18 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return with_all_names(summary, "column_name", columns).fillna(0, "n")
 
 
-def describe_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The statistics of ``describe`` for each group of a tally of finite ``VALUE``."""
+def describe_counts(counts: DataFrame, by: Sequence[str], small: bool = False, **aggregates: Column) -> DataFrame:
+    """The statistics of ``describe`` for each group of a tally of finite ``VALUE``, and further ``aggregates``.
+
+    A row that only serves those has a null value and 0 ``ROWS``. Groups that are known to be ``small`` are neither
+    checkpointed nor measured.
+    """
     value, rows, n = F.col(VALUE), F.col(ROWS), F.col(TOTAL)
-    mean = F.when(rows == n, value).otherwise(F.col("_sum") / n)
+    mean = F.when(rows == n, value).when(rows > 0, F.col("_sum") / n)
     variance = F.try_divide(F.sum(rows * (value - mean) * (value - mean)), F.max(n) - 1)
-    ranked = Groups.of(counts, by).rank(VALUE, _sum=rows * value).derive(**{TOP: value})
-    return ranked.summarise(n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers())
+    groups = Groups.small(counts, by) if small else Groups.of(counts, by)
+    ranked = groups.rank(VALUE, _sum=rows * value).derive(**{TOP: value})
+    return ranked.summarise(n=F.max(n), mean=F.max(mean), std=F.sqrt(variance), **_five_numbers(), **aggregates)
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 1e-3) -> DataFrame:

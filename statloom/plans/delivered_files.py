@@ -11,6 +11,7 @@ from statloom.plans.bookings.data import BOOKING_FILES
 from statloom.plans.customers.data import CAMPAIGN_FILES
 from statloom.plans.houses.data import HOUSE_FILES
 from statloom.sources.delimited import split_files
+from statloom.sources.scratch import stash
 from statloom.sources.store import ResultStore
 
 _FILE = ["table_name", "file_name"]
@@ -18,14 +19,19 @@ _FILE = ["table_name", "file_name"]
 
 def delivered_file_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Each column of each delivered file with its inferred type, gaps and statistics. Long records are set aside."""
-    records = union_all(
+    tables = (HOUSE_FILES, BOOKING_FILES, CAMPAIGN_FILES)
+    records = [
+        split_files(files.read(spark, source), files.sep, together=True).withColumn("table_name", F.lit(files.name))
+        for files in tables
+    ]
+    ResultStore(spark, output).write("overlong_records", overlong_records(union_all(records), _FILE))
+    # Each table is partitioned by file in its own way, so each is profiled by tasks of its own.
+    return union_all(
         [
-            split_files(files.read(spark, source), files.sep).withColumn("table_name", F.lit(files.name))
-            for files in (HOUSE_FILES, BOOKING_FILES, CAMPAIGN_FILES)
+            stash(profile_columns(own, ["file_name"])).select(F.lit(files.name).alias("table_name"), "*")
+            for files, own in zip(tables, records)
         ]
     )
-    ResultStore(spark, output).write("overlong_records", overlong_records(records, _FILE))
-    return profile_columns(records, _FILE)
 
 
 JOBS = (delivered_file_profile,)

@@ -30,13 +30,14 @@ from statloom.frames import all_quoted, col, literal_array, quoted
 from statloom.functions.dates import parse_date, parse_timestamp
 from statloom.functions.labels import NULL_TOKENS, null_if_token
 from statloom.functions.numbers import to_integer, to_numeric, to_whole_number
+from statloom.operators.joins import broadcast_if_small
 from statloom.runtime import spread, task_count
 from statloom.sources.fields import checked_fields
 from statloom.sources.files import Files, literal_path
 from statloom.sources.quoting import Dialect
 from statloom.sources.ranges import Ranges
 from statloom.sources.schema import require_columns
-from statloom.sources.scratch import Scratch
+from statloom.sources.scratch import Scratch, stash
 from statloom.sources.store import ResultStore
 
 logger = logging.getLogger(__name__)
@@ -47,6 +48,8 @@ TOO_MANY_FIELDS = "more fields than the header"
 # A large delivered file comes as several rows, each the header and some records. This column numbers the first of
 # those records, and is 0 where they follow the header in the file too.
 FIRST_RECORD = "first_record"
+# Whether ``split_files`` has put all records of a record's file into one partition.
+TOGETHER = "_together"
 
 # Quotes are escaped by doubling them, and spaces belong to their field.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -56,6 +59,8 @@ _RECORDS_PER_FILE = 1_000_000
 
 _LARGE_FILE_BYTES = 4 * 1024 * 1024
 _BYTES_PER_TASK = 32 * 1024 * 1024
+# A task that groups the fields of its files needs some twenty times their size. Beyond the most tasks, it spills.
+_BYTES_PER_GROUPING_TASK, _MOST_TASKS = 2 * 1024 * 1024, 100_000
 _AS_WRITTEN, _OUTCOME = "_as_written", "load_outcome"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
@@ -248,12 +253,17 @@ def _parse(files: DataFrame, schema: StructType, day_first: bool, split: Callabl
     )
 
 
-def split_files(files: DataFrame, sep: str, **of_header: Column) -> DataFrame:
+def split_files(files: DataFrame, sep: str, together: bool = False, **of_header: Column) -> DataFrame:
     """Each ``record`` of each file's ``content``, with its ``_fields`` and a ``record_no`` that is 0 for the header.
 
     A record also has its file's other columns, the header's ``_width``, and the expressions ``of_header``, which
     see its fields as ``_header``. The records of very large files are shared out among many tasks.
+
+    With ``together``, the records of all other files are partitioned by ``file_name`` and marked as ``TOGETHER``.
+    Grouping those by file takes no further shuffle.
     """
+    if together:
+        return _split_by_name(files, sep, **of_header)
     size = F.octet_length("content")
     large, small = files.where(size > _LARGE_FILE_BYTES), files.where(size <= _LARGE_FILE_BYTES)
     if large_bytes := large.agg(F.sum(size)).first()[0]:
@@ -262,7 +272,26 @@ def split_files(files: DataFrame, sep: str, **of_header: Column) -> DataFrame:
     return _split(files, sep, **of_header)
 
 
-def _split(files: DataFrame, sep: str, tasks: int | None = None, **of_header: Column) -> DataFrame:
+def _split_by_name(files: DataFrame, sep: str, **of_header: Column) -> DataFrame:
+    # Several rows can have one name, as the pieces of a file do, and they must all go the same way.
+    sizes = files.groupBy("file_name").agg(F.sum(F.octet_length("content")).alias("size"))
+    size, is_large = F.col("size"), F.col("size") > _LARGE_FILE_BYTES
+    small_bytes, any_large = sizes.agg(F.zeroifnull(F.sum(F.when(~is_large, size))), F.bool_or(is_large)).first()
+    tasks = max(task_count(files.sparkSession), min(small_bytes // _BYTES_PER_GROUPING_TASK + 1, _MOST_TASKS))
+
+    def by_name(small: DataFrame) -> DataFrame:
+        return _split(small, sep, tasks, ["file_name"], **of_header).withColumn(TOGETHER, F.lit(True))
+
+    if not any_large:
+        return by_name(files)
+    names = broadcast_if_small(stash(sizes.where(is_large).selectExpr("file_name AS _large_name")))
+    small, large = (files.join(names, F.expr("file_name <=> _large_name"), how) for how in ("anti", "semi"))
+    return by_name(small).unionByName(split_files(large, sep, **of_header).withColumn(TOGETHER, F.lit(False)))
+
+
+def _split(
+    files: DataFrame, sep: str, tasks: int | None = None, by: Sequence[str] = (), **of_header: Column
+) -> DataFrame:
     field, others = _field_pattern(sep), all_quoted(files.drop("content").columns)
     record = rf"(?!\r?\n|\z){field}(?:{_literal(sep)}{field})*+"
     content = F.regexp_replace("content", r"\A\x{FEFF}", "")
@@ -277,7 +306,7 @@ def _split(files: DataFrame, sep: str, tasks: int | None = None, **of_header: Co
         number, first = F.col("record_no"), F.col(FIRST_RECORD)
         records = records.where((number > 0) | (first == 0))
         records = records.withColumn("record_no", number + F.greatest(first - 1, F.lit(0))).drop(FIRST_RECORD)
-    dealt = records.repartition(tasks) if tasks else spread(records)
+    dealt = records.repartition(tasks, *by) if tasks else spread(records)
     return dealt.withColumn("_fields", _fields(F.col("record"), sep))
 
 

@@ -18,6 +18,7 @@ from statloom.models.forest import Forest
 from statloom.models.linear import Design
 from statloom.models.trees import Classifier, Inputs, save_classifier
 from statloom.operators.features import GapFiller
+from statloom.operators.file_profile import profile_columns
 from statloom.plans.customers import deliveries
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, campaign_tsv_load, prepared_customers
 from statloom.plans.customers.study import CAMPAIGN_STUDY
@@ -25,8 +26,9 @@ from statloom.plans.delivered_files import delivered_file_profile
 from statloom.plans.houses.data import HOUSE_SALES, house_csv_export
 from statloom.plans.houses.models import house_price_rescoring
 from statloom.session import session_settings
+from statloom.sources import delimited
 from statloom.sources.tables import Table
-from tests.support import INF, NAN, assert_same_rows, collected_sizes, read_pandas, rows_of, write_table
+from tests.support import INF, NAN, assert_same_rows, collected_sizes, physical_plan, read_pandas, rows_of, write_table
 
 SEPARATORS = {"house_files": ",", "booking_files": ",", "campaign_files": "\t"}
 
@@ -77,6 +79,33 @@ def test_file_profile_agrees_with_the_csv_module(spark, small, tmp_path, store):
     assert_same_rows(store.read("overlong_records").select("table_name", "file_name", "record_no"), overlong)
 
 
+def test_small_files_are_profiled_after_one_shuffle_of_their_records(spark, capsys):
+    files = spark.createDataFrame([("a", "x,y\n1,2\n3,"), ("b", "x\n4")], "file_name string, content string")
+    profile = profile_columns(delimited.split_files(files, ",", together=True), ["file_name"])
+    in_place = physical_plan(profile, capsys).partition("Generate posexplode(_lines")[0]
+    assert in_place.count("Exchange") == 1
+    assert_same_rows(profile.select("file_name", "column_no", "median"), [("a", 1, 2.0), ("a", 2, 2.0), ("b", 1, 4.0)])
+
+
+def test_large_repeated_and_nameless_files_are_profiled_alike(spark, both_plans, monkeypatch):
+    monkeypatch.setattr(delimited, "_LARGE_FILE_BYTES", 30)
+    large = "x,y\n" + "".join(f"{number},0.1\n" for number in range(9))
+    rows = [("mixed", large), ("mixed", "z\n3.0"), *[("twice", "x,y\n1\n2,")] * 2, (None, "x\n5"), ("no", None), ("o", "")]
+    files = spark.createDataFrame(rows, "file_name string, content string")
+    records = delimited.split_files(files, ",", together=True)
+    assert {row.file_name for row in records.where(~F.col(delimited.TOGETHER)).collect()} == {"mixed"}
+
+    expected = [
+        ("mixed", 1, "z", *describe_column([*"012345678", "3.0"])),
+        ("mixed", 2, "y", "double", 9, 0, 0.1, 0.0, *[0.1] * 5),
+        ("twice", 1, "x", *describe_column([*"1212"])),
+        ("twice", 2, "y", *describe_column([None] * 4)),
+        (None, 1, "x", "bigint", 1, 0, *[None] * 7),
+    ]
+    assert_same_rows(profile_columns(records, ["file_name"]), expected)
+    assert_same_rows(profile_columns(delimited.split_files(files, ","), ["file_name"]), expected)
+
+
 def test_exported_sales_come_back_exactly(spark, tmp_path, store):
     sales = [
         {"id": -(2**63), "sale_date": ' a,"b"\\\r\né ', "price": 0.1 + 0.2, "floors": 2.0, "lat": 1e300},
