@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -19,7 +20,7 @@ from statloom.operators.histograms import histogram_fixed, histogram_nice, scatt
 from statloom.operators.normality import approx_probability_plot
 from statloom.operators.quantiles import approx_describe, box_minmax, box_tukey, column_quantiles, describe
 from statloom.sources.schema import SchemaError
-from tests.support import INF, NAN, assert_same_rows, rows_of
+from tests.support import INF, NAN, assert_same_rows, physical_plan, rows_of
 
 NINE = [1.0, 2.0, 3.0, 2.0, 4.0, 6.0, 5.0, 8.0, 14.0]
 
@@ -46,6 +47,23 @@ def test_union_sort_and_preview(spark):
     assert rows_of(shaping.preview(merged, ["s"], rows=2)) == [(None, "x"), (1.0, None)]
 
 
+def test_columns_that_are_not_kept_still_tell_rows_apart(spark):
+    texts = [None, "", " ", ",", '"', '""', '","', "a", "a,", ",a", "A"]
+    rows = [(1, a, b, y) for a in texts for b in texts for y in (None, NAN, 0.0, -0.0)]
+    df = small_frame(spark, rows * 2, "_line int, a string, `b.c` string, y double")
+    assert cleaning.drop_duplicates(df, keep=["_line"]).count() == 2 * len(texts) ** 2
+    for keep in (["y", "a"], df.columns):
+        expected = shaping.select_features(cleaning.drop_duplicates(df), keep)
+        assert_same_rows(cleaning.drop_duplicates(df, keep), expected)
+    assert cleaning.drop_duplicates(df.limit(0), keep=["y"]).isEmpty()
+
+
+def test_texts_that_are_not_kept_are_shuffled_as_one_key(spark, capsys):
+    df = small_frame(spark, [(n, "a", "b", "c") for n in range(9)], "n int, a string, b string, c string")
+    keys = re.search(r"hashpartitioning\((.*)\)", physical_plan(cleaning.drop_duplicates(df, keep=["n"]), capsys))[1]
+    assert re.findall(r"(\w+)#", keys) == ["n", "_line"]
+
+
 def test_all_kinds_of_missing_value_are_alike(spark):
     df = values(spark, [None, NAN, INF, -INF, 0.0, -0.0, -1.0, 1.0])
     assert_same_rows(cleaning.drop_duplicates(df), [(None,), (0.0,), (-1.0,), (1.0,)])
