@@ -6,14 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from statloom.models.forest import Forest, TreeGrower, crown, model
+from statloom.models.forest import Forest, TreeGrower, crown, growth, model
 from statloom.models.training import TrainingSet
 from statloom.models.trees import Classifier
 from statloom.plans.customers.data import CAMPAIGN_CUSTOMERS, with_derived_columns
 from statloom.plans.customers.training import complaint_tree_rules
 from statloom.session import session_settings
 from tests.samples import complaint_features
-from tests.support import assert_same_rows, collected_sizes
+from tests.support import assert_same_rows, collected_sizes, physical_plan
 
 
 def subtree_values(spark, count: int):
@@ -132,6 +132,11 @@ def test_a_fully_grown_tree_collects_far_less_than_its_rows(spark, monkeypatch):
     assert_same_rows(tree.nodes.select("feature"), [("x3",), ("x7",), ("x11",), *[(None,)] * 4])
 
 
+def test_the_rows_of_one_tree_reach_its_subtrees_in_one_shuffle(spark, table, monkeypatch, capsys):
+    monkeypatch.setattr(growth, "stash", lambda nodes: nodes)
+    assert physical_plan(grown(spark, table, TreeGrower()).nodes, capsys).count("Exchange") == 1
+
+
 def test_predicting_collects_two_numbers_per_node_and_takes_any_number_of_trees(spark, table, monkeypatch):
     forest = grown(spark, table, TreeGrower(20, features_per_split="sqrt", bootstrap=True))
     df, nodes, sizes = spark.createDataFrame(table.reset_index()), forest.nodes.count(), collected_sizes(monkeypatch)
